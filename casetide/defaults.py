@@ -14,5 +14,8 @@ REPORT_END = date(2024, 12, 22)
 RUN_DATE = date(2025, 1, 1)
 """The day of the weekly run."""
 
+CATCH_UP_DATES = (date(2024, 12, 2), date(2024, 12, 9), date(2024, 12, 23))
+"""The days of a series of weekly runs, in which one week was skipped."""
+
 HOLD_OUT_FROM = date(2024, 1, 1)
 """Models learn from the cases before this day and are measured on the others."""

@@ -33,7 +33,7 @@ def as_date(value: date | str) -> date:
 
 def date_literal(day: date | None) -> Column:
     """A date as a column."""
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS date)")
 
 
 def midnight(day: date | Column) -> Column:
@@ -84,6 +84,11 @@ def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} HOURS")
 
 
+def monday_run(sunday: Column) -> Column:
+    """When the run for a week is planned: 06:00 on the Monday after its Sunday."""
+    return midnight(sunday) + hours(30)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one timestamp to another; fractions go to the lower second."""
     return F.floor((end - start).cast("decimal(18,6)")).cast("bigint")
@@ -105,6 +110,12 @@ def run_labels(run_date: Column) -> dict[str, Column]:
     }
 
 
+def report_name(run_date: date) -> str:
+    """The ``report_name`` of :func:`run_labels` for a date parameter."""
+    week_before = (run_date - timedelta(days=7)).isocalendar().week
+    return REPORT_NAME % (f"{run_date:%Y%m%d}", week_before, run_date.year)
+
+
 def strict_date(text: Column) -> Column:
     """The date, if the text is exactly a real ``yyyy-MM-dd`` date; otherwise null."""
     return F.when(fits(text, ISO_DATE), text.try_cast("date"))

@@ -22,12 +22,19 @@ def display_address(address: Column) -> Column:
     return F.replace(F.coalesce(address, F.lit("")), F.lit("  "), F.lit(" "))
 
 
-def address_key(address: Column) -> Column:
-    """The form in which addresses are compared: lower case, no commas, single spaces.
+def display_length(value: Column) -> Column:
+    """The code points that a value takes in a report. A null gets room for four."""
+    return F.coalesce(F.length(value.cast("string")), F.lit(4))
 
-    Null for text without a digit, which is a placeholder rather than an address.
-    """
-    return F.when(address.rlike("[0-9]"), F.trim(F.regexp_replace(F.lower(address), "[ ,]+", " ")))
+
+def display_width(longest: Column, header: str) -> Column:
+    """The width of a column, given its longest value: room for that and the header, plus two."""
+    return F.greatest(longest, F.lit(len(header))) + 2
+
+
+def address_key(address: Column) -> Column:
+    """The form in which addresses are compared: lower case, no commas, single spaces."""
+    return F.trim(F.regexp_replace(F.lower(address), "[ ,]+", " "))
 
 
 def case_number(case_no: Column) -> Column:

@@ -1,13 +1,14 @@
 """Exclusion rules as data, turned into predicates that are tested during the scan."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.operators.frames import stack
 from casetide.sources.tables import EXCLUSION_RULES, Register
 
 MAX_RULES = 5_000
@@ -54,6 +55,11 @@ class RuleSet:
         rules = (Rule(**row.asDict()) for row in rows)
         return cls(tuple(sorted(rules, key=lambda rule: rule.rule_id)))
 
+    @property
+    def active(self) -> Self:
+        """Only the rules that are in use."""
+        return replace(self, rules=tuple(rule for rule in self.rules if rule.active))
+
     def on(self, column_name: str, active: bool | None = None) -> list[Rule]:
         """The rules for a column: all, or only the active or the inactive ones."""
         return [
@@ -133,14 +139,38 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return any_of(conditions[:half]) | any_of(conditions[half:])
 
 
-def tested_tables(register: Register) -> dict[str, DataFrame]:
-    """For each column that rules can test, the table that holds it."""
-    return {
+def tested_values(register: Register) -> dict[str, DataFrame]:
+    """For each column that rules can test, the ``case_id`` and ``value`` of its rows."""
+    tables = {
         "class_code": register.cases,
         "title": register.cases,
         "case_type": register.info,
         "field_value": register.fields,
     }
+    return {name: rows.selectExpr("case_id", f"{name} AS value") for name, rows in tables.items()}
+
+
+def rule_hits(values: Mapping[str, DataFrame], rules: RuleSet, tested: str = "value") -> DataFrame:
+    """Repeat each row of :func:`tested_values` for every rule that matches its column ``tested``.
+
+    Adds ``rule_id``, ``active``, and ``n_active``: how many active rules match the row.
+    """
+
+    def hits(column_name: str) -> DataFrame:
+        found = [
+            F.when(rule.matches(F.col(tested)), F.expr(f"({rule.rule_id:d}L, {rule.active})"))
+            for rule in rules.on(column_name)
+        ]
+        outcomes = F.array(*found).cast("array<struct<rule_id: bigint, active: boolean>>")
+        return (
+            values[column_name]
+            .withColumn("outcomes", outcomes)
+            .selectExpr("*", "inline(outcomes)")
+            .where("rule_id IS NOT NULL")
+        )
+
+    n_active = F.expr("size(filter(outcomes.active, is_active -> is_active))")
+    return stack(map(hits, values)).withColumn("n_active", n_active).drop("outcomes")
 
 
 def _folded(rule: Rule) -> Rule:

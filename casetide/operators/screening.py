@@ -5,14 +5,12 @@ address and a passing type, and it has no user fields or at least one with a pas
 Joining the three tables row by row would multiply them, so each is reduced per case first.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.dates import date_of
 from casetide.functions.text import display_address
+from casetide.operators.frames import named, stack
 from casetide.operators.rules import RuleSet
 from casetide.operators.skew import join_to_unique
 from casetide.sources.tables import Register, Table
@@ -38,10 +36,20 @@ REPORT_HEADERS = {
     "title": "Titel",
 }
 
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with null in the columns that a frame lacks."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+# How each fact follows from the stacked rows of a case; a column is null in other tables' rows.
+FACTS = {
+    "case_ts": "max(case_ts)",
+    "loaded_at": "max(loaded_at)",
+    "class_code_ok": "max(class_code_ok)",
+    "title_ok": "max(title_ok)",
+    "has_info": "max(case_type_ok) IS NOT NULL",
+    "case_type_ok": "max(case_type_ok) IS TRUE",
+    "info_ok": "max(case_type_ok AND has_address) IS TRUE",
+    "info_ok_at": "min(info_at) FILTER (WHERE case_type_ok AND has_address)",
+    "fields_ok": "max(field_ok) IS NOT FALSE",
+    "fields_at": "min(field_at)",
+    "fields_ok_at": "min(field_at) FILTER (WHERE field_ok)",
+}
 
 
 def case_passes(rules: RuleSet) -> Column:
@@ -75,58 +83,41 @@ def case_facts(
     rows in that table. The tables meet in a single aggregate, combined before the shuffle, so there
     is no join and a case with very many rows costs no more than any other. Unused facts are pruned.
     """
-    loaded_at, field_passes = F.col("loaded_at"), rules.passes("field_value")
-    sides = (
+    extras = of_cases or {}, of_info or {}, of_fields or {}
+    loaded_at = F.col("loaded_at")
+    tests = (
         {
             "case_ts": F.col("case_ts"),
             "loaded_at": loaded_at,
             "class_code_ok": rules.passes("class_code"),
             "title_ok": rules.passes("title"),
-            **(of_cases or {}),
         },
         {
             "case_type_ok": rules.passes("case_type"),
-            "info_ok": info_suits(rules),
-            "info_ok_at": F.when(info_suits(rules), loaded_at),
-            **(of_info or {}),
-        },
-        {
-            "fields_ok": field_passes,
-            "fields_at": loaded_at,
-            "fields_ok_at": F.when(field_passes, loaded_at),
-            **(of_fields or {}),
+            "has_address": F.col("address").isNotNull(),
+            "info_at": loaded_at,
         },
+        {"field_ok": rules.passes("field_value"), "field_at": loaded_at},
     )
     rows = stack(
-        table.select("case_id", *(value.alias(name) for name, value in side.items()))
-        for table, side in zip(register, sides)
-    )
-    earliest = {"info_ok_at", "fields_at", "fields_ok_at"}
-    facts = rows.groupBy("case_id").agg(
-        *((F.min if name in earliest else F.max)(name).alias(name) for name in rows.columns[1:])
+        table.select("case_id", *named(own | extra))
+        for table, own, extra in zip(register.tables, tests, extras)
     )
+    facts = FACTS | {name: f"max({name})" for extra in extras for name in extra}
     return (
-        facts.where("title_ok IS NOT NULL")
-        .withColumns(
-            {
-                "has_info": F.expr("info_ok IS NOT NULL"),
-                "case_type_ok": F.expr("case_type_ok IS TRUE"),
-                "info_ok": F.expr("info_ok IS TRUE"),
-                "fields_ok": F.expr("fields_ok IS NOT FALSE"),
-            }
-        )
+        rows.groupBy("case_id")
+        .agg(*(F.expr(f"{fact} AS {name}") for name, fact in facts.items()))
+        .where("title_ok IS NOT NULL")
         .withColumn("reportable", F.expr("class_code_ok AND title_ok AND info_ok AND fields_ok"))
     )
 
 
-def reportable_cases(register: Register, rules: RuleSet) -> DataFrame:
-    """``case_id``, ``case_ts`` and ``loaded_at`` of each reportable case."""
-    candidates = register._replace(
-        cases=register.cases.where(case_passes(rules)), info=register.info.where(info_suits(rules))
-    )
-    remaining = RuleSet(tuple(rules.on("field_value")), rules.ignore_case)
-    facts = case_facts(candidates, remaining)
-    return facts.where("reportable").select("case_id", "case_ts", "loaded_at")
+def details_pass(register: Register, rules: RuleSet) -> DataFrame:
+    """Each ``case_id``, known to ``cases`` or not, whose info and field rows allow a listing."""
+    info = register.info.where(info_suits(rules)).selectExpr("case_id", "true AS info_ok")
+    fields = register.fields.select("case_id", rules.passes("field_value").alias("field_ok"))
+    verdict = F.expr(f"max(info_ok) AND {FACTS['fields_ok']} AS ok")
+    return stack([info, fields]).groupBy("case_id").agg(verdict).where("ok").select("case_id")
 
 
 def rejected_by_fields(fields: DataFrame, rules: RuleSet) -> DataFrame:
@@ -140,13 +131,15 @@ def listings(register: Register, rules: RuleSet) -> DataFrame:
 
     Rows can repeat; :func:`report_rows` makes them distinct.
     """
+    # Spark would move an anti join below the step that removes copies, and so shuffle them all.
+    rejected = rejected_by_fields(register.fields, rules).selectExpr("case_id", "true AS rejected")
     cases = (
         register.cases.where(case_passes(rules))
-        .select(
-            "case_id", "case_ts", F.trim("case_no").alias("case_no"), F.trim("title").alias("title")
-        )
+        .selectExpr("case_id", "case_ts", "trim(case_no) AS case_no", "trim(title) AS title")
         .dropDuplicates(["case_id"])
-        .join(rejected_by_fields(register.fields, rules), "case_id", "left_anti")
+        .join(rejected, "case_id", "left")
+        .where("rejected IS NULL")
+        .drop("rejected")
     )
     info = register.info.where(info_suits(rules)).select(
         "case_id",
@@ -158,4 +151,4 @@ def listings(register: Register, rules: RuleSet) -> DataFrame:
 
 def report_rows(register: Register, rules: RuleSet) -> DataFrame:
     """The distinct rows of the report, in no order. Equal rows of different cases come once."""
-    return listings(register, rules).select(*REPORT.columns).distinct()
+    return listings(register, rules).selectExpr(*REPORT.columns).distinct()

@@ -3,12 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.dates import date_literal
 
 
+def mondays(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """One ``week_start`` row for every week from one Monday through another."""
+    offsets = spark.range(0, (last - first).days + 1, 7, numPartitions=1)
+    return offsets.select(F.date_add(date_literal(first), F.expr("int(id)")).alias("week_start"))
+
+
 def fill_gaps(
     counts: DataFrame, keys: Sequence[str], day: str, first: date, last: date, step_days: int
 ) -> DataFrame:

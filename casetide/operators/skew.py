@@ -6,19 +6,23 @@ hot keys first and treat those apart. That choice affects only speed: a key that
 taken for hot by chance, gives the same rows.
 """
 
-import math
-from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.operators.frames import rows_per_key
 from casetide.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.casetide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 200
+STORED_BYTES_PER_ROW = 40
+PIECES_PER_TASK = 4
+
+HotKeys = dict[Any, int]
+"""Keys with their estimated numbers of rows."""
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -26,11 +30,19 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
-    """The heaviest keys with their estimated row counts, from one scan of the key column.
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether, by the size of their files, all the rows together are less than one hot key."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) < hot_key_rows(rows.sparkSession) * STORED_BYTES_PER_ROW
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The heaviest keys, from one scan of the key column.
 
     At most ``MAX_HOT_KEYS`` are returned, so any other key holds under a thousandth of the rows.
     """
+    if fits_one_task(rows):
+        return {}
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
@@ -41,14 +53,14 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     }
 
 
-def split_hot(rows: DataFrame, key: str, hot: Collection) -> tuple[DataFrame, DataFrame]:
+def split_hot(rows: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """The rows of the hot keys, and all others."""
     is_hot = F.col(key).isin(list(hot))
     return rows.where(is_hot), rows.where(F.col(key).isNull() | ~is_hot)
 
 
 def join_to_unique(
-    many: DataFrame, unique: DataFrame, key: str, how: str = "inner", hot: Collection | None = None
+    many: DataFrame, unique: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``many`` to a table with at most one row per key (inner, left, semi or anti).
 
@@ -65,49 +77,51 @@ def join_to_unique(
     )
 
 
-def left_join_salted(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Left-join Parquet tables of which any may have hot keys, keeping every combination of rows.
+def left_join_salted(key: str, *tables: DataFrame) -> DataFrame:
+    """Left-join Parquet tables to the first of them, keeping every combination of rows.
 
-    A table deals the rows of its hot keys out over shards, and the other tables repeat their rows
-    of those keys for each shard. The shard follows from a row's position in its file, which spreads
-    exact copies too and stays the same when a lost task is run again.
+    Here a key is hot if it yields many combinations. The table with most of its rows deals them
+    out over shards, and the other tables repeat theirs for each shard. The shard follows from a
+    row's position in its file, which spreads exact copies too and stays the same when a lost task
+    is run again.
     """
-    tables = [first, *others]
-    shards = {
-        index: _shard_count(table.sparkSession, key, hot)
-        for index, table in enumerate(tables)
-        if (hot := hot_keys(table, key))
-    }
+    hot = F.broadcast(_shard_plan(key, tables))
 
     def sharded(index: int) -> DataFrame:
+        shards = f"""
+            CASE WHEN _shards IS NULL THEN array(0L)
+                 WHEN _dealer = {index} THEN array(pmod(_position, _shards))
+                 ELSE sequence(0L, _shards - 1) END"""
         table = tables[index]
-        if index in shards:
-            position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            table = table.withColumn(f"_shard{index}", F.pmod(position, shards[index]).cast("int"))
-        for other in sorted(shards.keys() - {index}):
-            table = table.withColumn(
-                f"_shard{other}", F.explode(F.sequence(F.lit(0), shards[other] - 1))
-            )
-        return table
-
-    shard_columns = [f"_shard{index}" for index in shards]
+        rows = table.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) _position")
+        return rows.join(hot, key, "left").selectExpr(
+            *table.columns, f"_dealer AS _dealer{index}", f"explode({shards}) AS _shard"
+        )
+
     joined = sharded(0)
     for index in range(1, len(tables)):
-        right = sharded(index).withColumn("_matched", F.lit(True))
-        joined = joined.join(right, [key, *shard_columns], "left")
-        if index in shards:
-            # A hot key has partners, so a shard that happens to get none adds no unmatched row.
-            joined = joined.where(F.col("_matched").isNotNull() | (shards[index] == 1))
-        joined = joined.drop("_matched")
-    return joined.drop(*shard_columns)
-
-
-def _shard_count(spark: SparkSession, key: str, hot: dict[Any, int]) -> Column:
-    """Per row, over how many shards its key is spread: 1 unless the key is hot."""
-    rows_per_shard, most = hot_key_rows(spark) / 4, shuffle_partitions(spark) * 4
-    keys_by_count: dict[int, list] = {}
-    for value, rows in hot.items():
-        count = min(2 ** math.ceil(math.log2(rows / rows_per_shard)), most)
-        keys_by_count.setdefault(count, []).append(value)
-    choices = (F.when(F.col(key).isin(values), count) for count, values in keys_by_count.items())
-    return F.coalesce(*choices, F.lit(1))
+        joined = joined.join(sharded(index), [key, "_shard"], "left")
+        # The dealer has rows of the key, so a shard that happens to get none adds no unmatched row.
+        joined = joined.where(f"NOT _dealer0 <=> {index} OR _dealer{index} IS NOT NULL")
+    return joined.drop("_shard", *(f"_dealer{index}" for index in range(len(tables))))
+
+
+def _shard_plan(key: str, tables: tuple[DataFrame, ...]) -> DataFrame:
+    """For at most ``MAX_HOT_KEYS`` keys: which table deals, and over how many shards."""
+    spark = tables[0].sparkSession
+    threshold, most_shards = hot_key_rows(spark), shuffle_partitions(spark) * PIECES_PER_TASK
+    sides = {f"n{index}": table for index, table in enumerate(tables)}
+    counts = ", ".join(sides)
+    combinations = " * ".join(f"greatest(double({name}), 1)" for name in sides)
+    return (
+        rows_per_key(key, sides)
+        .selectExpr("*", f"{combinations} / {threshold} AS tasks", f"greatest({counts}) AS dealt")
+        .where("tasks >= 1")
+        .orderBy(F.desc("tasks"), key)
+        .limit(MAX_HOT_KEYS)
+        .selectExpr(
+            key,
+            f"array_position(array({counts}), dealt) - 1 AS _dealer",
+            f"bigint(least(tasks * {PIECES_PER_TASK}, dealt, {most_shards})) AS _shards",
+        )
+    )

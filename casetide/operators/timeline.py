@@ -1,24 +1,40 @@
-"""Running totals and neighbouring values within groups of any size.
+"""Row numbers, running totals and neighbouring values within groups of any size.
 
 A window sorts each group in one task. Here a hot group is first cut into consecutive blocks. The
 window runs within each block, and a second window over one summary row per block supplies what
 comes before and after it.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.operators.skew import hot_keys, split_hot
+from casetide.operators.skew import PIECES_PER_TASK, HotKeys, hot_key_rows, hot_keys, split_hot
 from casetide.session import shuffle_partitions
 from casetide.sources.folders import materialize
 
 BLOCK = "_block"
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 in the given order. The rows are computed once and stored."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The ids are consecutive within a task, so a block only needs its own offset.
+    blocks = materialize(
+        ranges.withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    sizes = blocks.groupBy(BLOCK).agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
+    last_number = F.sum("size").over(Window.orderBy(BLOCK)) - 1
+    # One row for each shuffle partition.
+    offsets = F.broadcast(sizes.select(BLOCK, (last_number - F.col("last_id")).alias("_offset")))
+    shifted = blocks.join(offsets, BLOCK).withColumn(name, F.col(name) + F.col("_offset"))
+    return shifted.drop(BLOCK, "_offset")
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``key`` and ordered by ``order``, in which only exact copies may tie."""
@@ -33,7 +49,7 @@ class Timeline:
         rows: DataFrame,
         key: str,
         order: Sequence[str],
-        hot: Collection | None = None,
+        hot: HotKeys | None = None,
         drop_hot_copies: bool = False,
     ) -> Self:
         """Order the rows, cutting hot groups into blocks.
@@ -43,15 +59,17 @@ class Timeline:
         """
         hot = hot_keys(rows, key) if hot is None else hot
         if hot:
+            spark = rows.sparkSession
+            tasks = min(sum(hot.values()) / hot_key_rows(spark), shuffle_partitions(spark))
             large, small = split_hot(rows, key, hot)
             large = large.distinct() if drop_hot_copies else large
-            ranges = large.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+            ranges = large.repartitionByRange(math.ceil(tasks * PIECES_PER_TASK), key, *order)
             # The cuts come from a sample, so they are stored to be the same for every reader.
             blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
             rows = blocks.unionByName(small, allowMissingColumns=True)
         return cls(rows, key, order)
 
-    def where(self, condition: Column) -> Self:
+    def where(self, condition: Column | str) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
     def scan(
@@ -69,12 +87,12 @@ class Timeline:
         rows = self.rows.withColumns({**sums, **lasts, **firsts})
 
         def windowed(frame: DataFrame, group: list[str], order: Sequence[str]) -> DataFrame:
-            others = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-            earlier, later = others.orderBy(*order), others.orderBy(*map(F.desc, order))
+            ordered = Window.partitionBy(*group).orderBy(*order)
+            earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
             return frame.withColumns(
                 {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
                 | {name: F.last(name, ignorenulls=True).over(earlier) for name in lasts}
-                | {name: F.last(name, ignorenulls=True).over(later) for name in firsts}
+                | {name: F.expr(f"lead({name}) IGNORE NULLS").over(ordered) for name in firsts}
             )
 
         if BLOCK not in rows.columns:
@@ -93,7 +111,7 @@ class Timeline:
                 *(F.min_by(name, position(name)).alias(name) for name in firsts),
             )
         )
-        # At most one row for each hot key and each shuffle partition.
+        # At most one row for each hot key plus one for each block.
         outside = windowed(summaries, [self.key], [BLOCK]).select(
             *block, F.struct(*sums, *lasts, *firsts).alias("_outside")
         )
@@ -103,6 +121,3 @@ class Timeline:
             | {name: F.coalesce(name, f"_outside.{name}") for name in (*lasts, *firsts)}
         )
         return replace(self, rows=combined.drop("_outside"))
-
-    def to_frame(self) -> DataFrame:
-        return self.rows.drop(BLOCK)

@@ -1,7 +1,9 @@
 """A Spark session set up for the jobs. They also run on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -27,3 +29,10 @@ def create_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the cluster wants a shuffle spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run independent Spark actions side by side, so that none waits for another's last task."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in started]

@@ -12,8 +12,7 @@ class SharedPath:
     """The few file operations that the DataFrame API lacks, through Hadoop's file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def matches(self) -> list[str]:
@@ -24,12 +23,9 @@ class SharedPath:
         """The content of a small UTF-8 file, without a byte order mark."""
         stream = self._files.open(self._path)
         try:
-            content = self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(
-                self._jvm.java.io.DataInputStream(stream)
-            )
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
         finally:
             stream.close()
-        return bytes(content).decode("utf-8-sig")
 
     def touch(self) -> None:
         """Create an empty file, and fail if it exists."""
@@ -41,7 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="casetide-"))
         shared = context.getCheckpointDir()

@@ -3,14 +3,15 @@
 A source is a folder with one ``<table>.parquet`` per table, each a file or a folder of files.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.dates import as_date, date_literal, midnight
+from casetide.sources.folders import SharedPath
 
 MONTH = "month"
 """The column by which the store divides its tables."""
@@ -34,6 +35,14 @@ class Table:
     def path(self, source: str) -> str:
         return f"{source}/{self.name}.parquet"
 
+    def exists(self, spark: SparkSession, source: str) -> bool:
+        return bool(SharedPath(spark, self.path(source)).matches())
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a form that lets Spark drop joins and unions with them."""
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
+
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(source))
 
@@ -42,11 +51,11 @@ class Table:
         self.check(spark.read.parquet(self.path(source)))
         return self.read(spark, source)
 
-    def read_stream(self, spark: SparkSession, source: str, options: dict[str, str]) -> DataFrame:
+    def read_stream(self, spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
         """Follow the table's files as they arrive."""
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # As a pattern the path may also name a single file, which a stream otherwise refuses.
-        pattern = f"{source}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
+        return reader.parquet(f"{source}/{{{self.name}.parquet}}")
 
     def check(self, rows: DataFrame) -> None:
         """Raise :class:`SchemaMismatch` unless the rows have every declared column and type."""
@@ -127,6 +136,9 @@ EXCLUSION_RULES = Table(
     },
 )
 
+LOAD_SPANS = Table("load_spans", {MONTH: "date", "first_month": "date", "last_month": "date"})
+"""Kept by the store: for each month of cases, when their info and field rows were loaded."""
+
 REGISTER_TABLES = (CASES, CASE_INFO, CASE_FIELDS)
 ALL_TABLES = (
     *REGISTER_TABLES,
@@ -139,7 +151,8 @@ ALL_TABLES = (
 )
 
 
-class Register(NamedTuple):
+@dataclass(frozen=True)
+class Register:
     """The three tables that describe cases, linked by ``case_id``.
 
     Rows of ``cases`` with the same id are copies. A case has any number of info and field rows.
@@ -148,28 +161,39 @@ class Register(NamedTuple):
     cases: DataFrame
     info: DataFrame
     fields: DataFrame
+    load_spans: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> Self:
-        return cls(*(table.read(spark, source) for table in REGISTER_TABLES))
+    def read(cls, spark: SparkSession, source: str, checked: bool = False) -> Self:
+        read = Table.read_checked if checked else Table.read
+        cases, info, fields = (read(table, spark, source) for table in REGISTER_TABLES)
+        is_store = MONTH in cases.columns and LOAD_SPANS.exists(spark, source)
+        return cls(cases, info, fields, LOAD_SPANS.read(spark, source) if is_store else None)
 
-    @classmethod
-    def read_checked(cls, spark: SparkSession, source: str) -> Self:
-        return cls(*(table.read_checked(spark, source) for table in REGISTER_TABLES))
+    @property
+    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.cases, self.info, self.fields
 
     def between(self, date_from: date | str, date_to: date | str) -> Self:
         """Keep the cases from 00:00 of one date through 00:00 of another, both included.
 
-        A case stamped later on the last day is left to the next range. Where the cases are divided
-        by month, only the months of the range are read.
+        A case stamped later on the last day is left to the next range. From the store, only the
+        months that can hold these cases and their info and field rows are read.
         """
         first, last = as_date(date_from), as_date(date_to)
         cases = self.cases.where(F.col("case_ts").between(midnight(first), midnight(last)))
-        if MONTH in cases.columns:
-            months = date_literal(first.replace(day=1)), date_literal(last)
-            cases = cases.where(F.col(MONTH).between(*months))
-        return self._replace(cases=cases)
+        if self.load_spans is None:
+            return replace(self, cases=cases)
+        in_range = F.col(MONTH).between(date_literal(first.replace(day=1)), date_literal(last))
+        span = self.load_spans.where(in_range).agg(F.min("first_month"), F.max("last_month"))
+        in_span = F.col(MONTH).between(*map(date_literal, span.first()))
+        return replace(
+            self,
+            cases=cases.where(in_range),
+            info=self.info.where(in_span),
+            fields=self.fields.where(in_span),
+        )
 
     def dated(self) -> Self:
         """Keep the cases that have a date."""
-        return self._replace(cases=self.cases.where(F.col("case_ts").isNotNull()))
+        return replace(self, cases=self.cases.where("case_ts IS NOT NULL"))

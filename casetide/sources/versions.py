@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.sources.folders import SharedPath
+from casetide.sources.tables import Table
 
 MARKER = "_COMMITTED"
 FULL, DELTA = "full", "delta"
@@ -37,16 +38,14 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        return self._find(f"/{MARKER}")
+    def versions(self, before: str | None = None) -> list[Version]:
+        """The finished versions, oldest first, up to the first with the label ``before``."""
+        return list(takewhile(lambda version: version.label != before, self._find(f"/{MARKER}")))
 
-    def current(self) -> str:
-        """The path of the newest finished version."""
+    def current(self) -> str | None:
+        """The path of the newest finished version, if there is one."""
         versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return versions[-1].path
+        return versions[-1].path if versions else None
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished, so that a repeat can be skipped."""
@@ -64,7 +63,8 @@ class VersionedFolder:
 
     def _find(self, suffix: str) -> list[Version]:
         found = []
-        for match in SharedPath(self.spark, f"{self.path}/[0-9]*.{{full,delta}}*{suffix}").matches():
+        pattern = f"{self.path}/[0-9]*.{{{FULL},{DELTA}}}*{suffix}"
+        for match in SharedPath(self.spark, pattern).matches():
             path = match.removesuffix(suffix)
             number, kind, *label = path.rpartition("/")[2].split(".")
             found.append(Version(int(number), kind, "".join(label), path))
@@ -72,26 +72,32 @@ class VersionedFolder:
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table that takes inserts and updates at a cost that follows their size.
+    """A Parquet table in ``<output>/<name>`` that takes changes at a cost that follows their size.
 
     An upsert stores only its own rows, which hide older rows with the same ``keys`` when the table
-    is read. Without keys it only adds rows. Every ``MAX_DELTAS`` upserts the table is written in
-    full again, to keep reading cheap.
+    is read. Every ``MAX_DELTAS`` upserts the table is written in full again, to keep reading cheap.
+    A table without keys is only appended to.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
-        super().__init__(spark, path)
-        self.schema = schema
+    def __init__(self, spark: SparkSession, output: str, table: Table, keys: Sequence[str] = ()):
+        super().__init__(spark, f"{output}/{table.name}")
+        self.table = table
         self.keys = list(keys)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table now, or as it was before the first write with the label ``before``."""
-        live = _since_last_full(list(takewhile(lambda v: v.label != before, self.versions())))
-        if len(live) < 2 or not self.keys:
-            return self._scan(*live)
-        base, changed = self._scan(live[0]), self._newest_rows(live[1:])
-        unchanged = base.join(self._scan(*live[1:]).select(*self.keys), self.keys, "left_anti")
-        return unchanged.select(*base.columns).unionByName(changed)
+        live = _since_last_full(self.versions(before))
+        if not live:
+            return self.table.empty(self.spark)
+        if len(live) == 1 or not self.keys:
+            return self._scan(live)
+        changed_keys = self._scan(live[1:]).select(*self.keys)
+        unchanged = self._scan(live[:1]).join(changed_keys, self.keys, "left_anti")
+        return self._newest_rows(live[1:]).unionByName(unchanged)
+
+    def read_written(self, label: str) -> DataFrame:
+        """Only the rows that were appended with this label."""
+        return self._scan([version for version in self.versions() if version.label == label])
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these rows the whole table."""
@@ -103,19 +109,26 @@ class StoredTable(VersionedFolder):
             self.replace(self.read())
         self._write(rows, label, DELTA)
 
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows, unless a write with the same label has added them already."""
+        if not (label and self.holds(label)):
+            self._write(rows, label, DELTA)
+
     def _write(self, rows: DataFrame, label: str, kind: str) -> None:
+        self.table.check(rows)
         with self.new_version(label, kind) as path:
-            rows.to(self._scan().schema).write.parquet(path)
+            rows.selectExpr(*self.table.columns).write.parquet(path)
 
-    def _scan(self, *versions: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        paths = (version.path for version in versions)
+        return self.spark.read.schema(self.table.schema).parquet(*paths)
 
     def _newest_rows(self, deltas: list[Version]) -> DataFrame:
-        rows = self._scan(*deltas)
+        rows = self._scan(deltas)
         if len(deltas) == 1:
             return rows
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        newest = F.max_by(F.struct(*rows.columns), folder)
+        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
+        newest = F.max_by(F.struct(*self.table.columns), folder)
         return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
 
