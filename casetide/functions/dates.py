@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from casetide.functions.text import fits
 
+WEEKS_PER_YEAR = 52
+
 ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 

@@ -5,7 +5,9 @@ A job takes a session and a source, and returns a DataFrame. A job that writes a
 starts afresh in a new folder under ``spark.checkpoint.dir``.
 """
 
+from casetide.learning import case_types, forecast, rule_suggestions, topics
 from casetide.plans import (
+    addresses,
     corrections,
     estimates,
     exclusions,
@@ -37,6 +39,7 @@ JOBS = {
         weekly.watermark_upsert,
         weekly.weekly_runs_with_restart,
         export.report_file_export,
+        export.report_workbook_export,
         export.report_column_widths,
         export.report_backfill,
         loading.source_tables_load,
@@ -75,6 +78,7 @@ JOBS = {
         sites.address_case_history,
         sites.address_spelling_pairs,
         sites.related_case_groups,
+        addresses.address_canonical_forms,
         fields.case_fields_latest,
         fields.case_referral_chains,
         logs.run_log_outcomes,
@@ -89,5 +93,9 @@ JOBS = {
         feeds.stream_changes_upsert,
         feeds.stream_queue_outcomes,
         incidents.stream_error_bursts,
+        case_types.case_type_classifier,
+        forecast.weekly_volume_forecast,
+        topics.title_topic_clusters,
+        rule_suggestions.exclusion_rule_suggestions,
     )
 }

@@ -1,10 +1,12 @@
-"""Combining tables by stacking them, which unlike a join cannot multiply rows."""
+"""Small helpers for putting tables together. Stacking, unlike a join, cannot multiply rows."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +19,13 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows of numbers and text as part of the plan, which needs no Python on the executors."""
+    fields = StructType.fromDDL(schema)
+    items = json.dumps([dict(zip(fields.names, row)) for row in rows])
+    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(items), ArrayType(fields))))
+
+
 def rows_per_key(key: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every key in any of the tables, its number of rows in each, under that table's name."""
     rows = stack(table.selectExpr(key, f"true AS {name}") for name, table in tables.items())

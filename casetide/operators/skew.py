@@ -45,7 +45,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
         return {}
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     heavy = counts.where(F.col("count") >= threshold * fraction)
     return {
         value: int(count / fraction)
@@ -54,9 +54,10 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 def split_hot(rows: DataFrame, key: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """The rows of the hot keys, and all others."""
-    is_hot = F.col(key).isin(list(hot))
-    return rows.where(is_hot), rows.where(F.col(key).isNull() | ~is_hot)
+    """The rows of the hot keys, of which null can be one, and all others."""
+    is_listed = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = is_listed | F.col(key).isNull() if None in hot else is_listed
+    return rows.where(is_hot), rows.where(~is_hot.eqNullSafe(True))
 
 
 def join_to_unique(

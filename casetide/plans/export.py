@@ -1,5 +1,6 @@
 """The report as files for its recipients."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,12 @@ from casetide.operators.screening import (
     report_rows,
 )
 from casetide.sources.delimited import ROWS_PER_FILE, read_delimited, write_delimited
-from casetide.sources.folders import new_folder
+from casetide.sources.folders import materialize, new_folder
 from casetide.sources.tables import Register, Table
 from casetide.sources.versions import DELTA, FULL, VersionedFolder
+from casetide.sources.workbook import write_workbooks
+
+SHEET = "Byggesager"
 
 WEEKLY_REPORTS = Table("weekly_reports", {"date_to": "date", **REPORT.columns})
 
@@ -50,6 +54,43 @@ def report_file_export(
     return read_delimited(spark, path, shown.schema).toDF("line_no", *REPORT.columns)
 
 
+def report_workbook_export(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    date_from: date | str = FIRST_DAY,
+    date_to: date | str = REPORT_END,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
+    """Write the report as Excel workbooks, and list the files with their sizes.
+
+    An export replaces the one before it. A report without rows gives no file.
+    """
+    register = Register.read(spark, source).between(date_from, date_to)
+    rows = materialize(report_rows(register, RuleSet.read(spark, source)))
+    folder = VersionedFolder(spark, f"{output or new_folder(spark, 'export')}/report_workbooks")
+    with folder.new_version() as path:
+        write_report_workbooks(rows, path, f"{SHEET} {date_from} - {date_to}", rows_per_file)
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "length AS n_bytes")
+
+
+def write_report_workbooks(
+    rows: DataFrame, path: str, name: str, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write stored report rows in date order, as tables whose columns fit their content."""
+    widths = (
+        display_width(F.max(display_length(F.col(column))), header)
+        for column, header in REPORT_HEADERS.items()
+    )
+    n_rows, *widths = rows.agg(F.count("*"), *widths).first()
+    # The cuts come from a sample, so the ranges aim well below a full file.
+    n_files = 1 if n_rows <= rows_per_file else math.ceil(n_rows / rows_per_file * 1.25)
+    in_order = rows.repartitionByRange(n_files, *REPORT_ORDER).sortWithinPartitions(*REPORT_ORDER)
+    shown = in_order.withColumnsRenamed(REPORT_HEADERS)
+    write_workbooks(shown, path, name, SHEET, widths, rows_per_file)
+
+
 def report_column_widths(
     spark: SparkSession,
     source: str,
@@ -101,8 +142,9 @@ def report_backfill(
     register, rules = Register.read(spark, source).dated(), RuleSet.read(spark, source)
     label, wanted = "", F.lit(True)
     if first_week or last_week:
-        first, last = as_date(first_week), as_date(last_week)
-        register = register.between(first - timedelta(days=7), last)
+        week = timedelta(days=7)
+        first, last = as_date(first_week or date.min + week), as_date(last_week or date.max)
+        register = register.between(first - week, last)
         label = f"{first}_{last}"
         wanted = _in_weeks(label)
     rows = listings(register, rules).withColumn("date_to", cutoff_sunday(F.col("case_ts")))

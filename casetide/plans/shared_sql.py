@@ -11,13 +11,18 @@ tested AS (
 LIKE_PATTERN = r"replace(replace(match_pattern, '\', '\\'), '_', '\_')"
 
 RULE_MATCHES = rf"""{TESTED_VALUES},
+known_values AS (
+    SELECT column_name, value FROM tested
+    UNION SELECT 'class_code', class_code FROM case_changes
+    UNION SELECT 'title', title FROM case_changes
+),
 matches AS (
     SELECT rule_id, active, column_name, value
-    FROM (SELECT DISTINCT column_name, value FROM tested) JOIN exclusion_rules USING (column_name)
+    FROM known_values JOIN exclusion_rules USING (column_name)
     WHERE if(trimmed, trim(value, ' '), value) LIKE {LIKE_PATTERN} ESCAPE '\'
 ),
 passing AS (
-    SELECT column_name, value FROM tested WHERE value IS NOT NULL
+    SELECT column_name, value FROM known_values WHERE value IS NOT NULL
     EXCEPT SELECT column_name, value FROM matches WHERE active
 )"""
 

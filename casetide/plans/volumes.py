@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.defaults import FIRST_DAY, LAST_DAY
-from casetide.functions.dates import as_date, date_literal, date_of, mondays_within, week_start
+from casetide.functions.dates import (
+    WEEKS_PER_YEAR,
+    as_date,
+    date_literal,
+    date_of,
+    mondays_within,
+    week_start,
+)
 from casetide.functions.text import fits
 from casetide.operators.frames import stack
 from casetide.operators.rules import RuleSet
@@ -14,7 +21,6 @@ from casetide.operators.screening import case_facts, listings
 from casetide.operators.series import fill_gaps, mondays
 from casetide.sources.tables import CASES, Register
 
-WEEKS_PER_YEAR = 52
 USUAL_WEEKS = 8
 CLASS_CODE_FORM = r"[0-9]{2}\.[0-9]{2}\.[0-9]{2}"
 

@@ -20,6 +20,7 @@ from casetide.functions.dates import (
 from casetide.operators.frames import named, stack
 from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.operators.screening import REPORT, REPORT_ORDER, case_facts, listings, report_rows
+from casetide.plans.export import write_report_workbooks
 from casetide.sources.constants import (
     FIRST_WATERMARK,
     MalformedWatermark,
@@ -40,13 +41,15 @@ log = logging.getLogger(__name__)
 class WeeklyReports:
     """The reports in an output folder, and the watermark that leads from each to the next.
 
-    ``rows_between`` gives the report rows of a date range.
+    ``rows_between`` gives the report rows of a date range. With ``workbook``, each report is also
+    written for Excel.
     """
 
     spark: SparkSession
     output: str
     constants: StoredConstants
     rows_between: Callable[[date, date], DataFrame]
+    workbook: bool = False
 
     def run(self, run_date: date) -> None:
         """Publish a run's report, and only then move the watermark, so that no case is skipped."""
@@ -69,6 +72,8 @@ class WeeklyReports:
             with self._folder(run_date).new_version() as path:
                 rows.orderBy(*REPORT_ORDER).write.parquet(REPORT.path(path))
                 summary.withColumn("text", text).write.json(f"{path}/notice.json")
+                if self.workbook:
+                    write_report_workbooks(rows, f"{path}/workbook", _stem(run_date))
         return figures.max_case_date
 
     def read(self, run_date: date) -> DataFrame:
@@ -77,8 +82,7 @@ class WeeklyReports:
         return REPORT.read(self.spark, path) if path else REPORT.empty(self.spark)
 
     def _folder(self, run_date: date) -> VersionedFolder:
-        name = report_name(run_date).removesuffix(".xlsx")
-        return VersionedFolder(self.spark, f"{self.output}/reports/{name}")
+        return VersionedFolder(self.spark, f"{self.output}/reports/{_stem(run_date)}")
 
 
 def summarize(rows: DataFrame, run_date: date, date_from: date | None) -> DataFrame:
@@ -93,7 +97,11 @@ def summarize(rows: DataFrame, run_date: date, date_from: date | None) -> DataFr
 
 
 def weekly_report_run(
-    spark: SparkSession, source: str, output: str | None = None, run_date: date | str = RUN_DATE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_date: date | str = RUN_DATE,
+    workbook: bool = False,
 ) -> DataFrame:
     """The weekly job from end to end. Returns the report that it wrote.
 
@@ -110,7 +118,7 @@ def weekly_report_run(
     for try_no in range(1, MAX_TRIES + 1):
         try:
             constants = StoredConstants(JOB_CONSTANTS.read(spark, source), output)
-            reports = WeeklyReports(spark, output, constants, rows_between)
+            reports = WeeklyReports(spark, output, constants, rows_between, workbook)
             reports.run(run_date)
             return reports.read(run_date)
         except MalformedWatermark as error:
@@ -180,6 +188,10 @@ def weekly_runs_with_restart(
     )
 
 
+def _stem(run_date: date) -> str:
+    return report_name(run_date).removesuffix(".xlsx")
+
+
 def _usable_watermark(constants: DataFrame) -> date | None:
     try:
         return read_watermark(constants)

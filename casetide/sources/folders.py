@@ -12,9 +12,13 @@ class SharedPath:
     """The few file operations that the DataFrame API lacks, through Hadoop's file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def matches(self) -> list[str]:
         """The existing paths that fit this one, read as a glob pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path) or ()]
@@ -27,6 +31,11 @@ class SharedPath:
         finally:
             stream.close()
 
+    def rename(self, name: str) -> None:
+        """Give the file another name in the same folder."""
+        if not self._files.rename(self._path, self._new_path(self._path.getParent(), name)):
+            raise OSError(f"Could not rename {self} to {name}")
+
     def touch(self) -> None:
         """Create an empty file, and fail if it exists."""
         self._files.create(self._path, False).close()

@@ -4,17 +4,20 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.sources.folders import SharedPath
 from casetide.sources.tables import ALL_TABLES
 
 ARROW_TYPES = {
@@ -116,3 +119,39 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def failing_commits(folder_name: str, times: int = 1_000) -> Iterator[None]:
+    """Make writes to a table fail after their files are written, but before they count."""
+    touch, failures = SharedPath.touch, iter(range(times))
+
+    def touch_or_fail(path: SharedPath) -> None:
+        if f"/{folder_name}/" in str(path) and next(failures, None) is not None:
+            raise OSError("made-up outage")
+        touch(path)
+
+    with patch.object(SharedPath, "touch", touch_or_fail):
+        yield
+
+
+def files_under(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def groups_of(members: Iterable[tuple]) -> list[set]:
+    """The sets of nodes that ``(node, link)`` pairs connect, by plain merging."""
+    group_of, first_of = {}, {}
+    for node, link in members:
+        own = group_of.setdefault(node, {node})
+        other = group_of[first_of.setdefault(link, node)]
+        if own is not other:
+            other |= own
+            group_of.update(dict.fromkeys(own, other))
+    return list({id(group): group for group in group_of.values()}.values())
