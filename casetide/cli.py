@@ -6,20 +6,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
-from pathlib import Path
 
 from casetide.functions.dates import as_date
 from casetide.jobs import JOBS
 from casetide.session import create_session
+from casetide.sources.store import current_source
 from casetide.streaming.runner import Pace
 
 
-def read_properties(path: str) -> dict[str, str]:
-    """The ``name=value`` lines of a file, which keeps passwords off the command line."""
-    lines = Path(path).read_text(encoding="utf-8").splitlines()
-    return dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-
-
 def _day(text: str, **more) -> dict:
     return {"type": as_date, "metavar": "YYYY-MM-DD", "help": text, **more}
 
@@ -36,6 +30,7 @@ OPTIONS = {
     "stopped_dates": _day("the runs to stop and start again, as a drill", nargs="*"),
     "date_from": _day("the first case date"),
     "date_to": _day("the day at whose 00:00 the range ends"),
+    "as_of": _day("use only what was known at the start of this day"),
     "first_day": _day("the first day of the overview"),
     "last_day": _day("the last day of the overview"),
     "first_week": _day("rebuild only the weeks that end from this day on"),
@@ -44,8 +39,7 @@ OPTIONS = {
     "workbook": {"action": "store_true", "help": "also write the report for Excel"},
     "rows_per_file": _number("the most rows in one file"),
     "query_file": {"help": "a UTF-8 file with one Spark SQL query"},
-    "connections": _number("how many database connections to use at once"),
-    "properties": {"type": read_properties, "metavar": "FILE", "help": "JDBC name=value lines"},
+    "database": {"help": "read the cases live from this JDBC URL or database file"},
     "queue_name": {"help": "the queue to work on"},
     "limit": _number("the most elements to take"),
     "run_id": {"help": "a name for the run, with which starting it again takes nothing more"},
@@ -53,7 +47,6 @@ OPTIONS = {
     "choices": _number("the look-back periods to compare, in days", nargs="+"),
     "size": _number("the cases to draw per rule"),
     "topics": _number("the most topics to form"),
-    "shortlist": _number("the most patterns to try"),
     "files_per_batch": _number("the most new files in one batch"),
     "poll_seconds": _number("keep running, and look for new files this often"),
 }
@@ -66,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
-        command.add_argument("source", help="the folder with the source tables, or a JDBC URL")
+        command.add_argument("source", help="the folder with the source tables, or a store")
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
         defaults = {item.name: item.default for item in inspect.signature(job).parameters.values()}
         if "pace" in defaults:
@@ -88,7 +81,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casetide").setLevel(logging.INFO)
 
-    result = job(create_session(), **options)
+    spark = create_session()
+    result = job(spark, current_source(spark, options.pop("source")), **options)
     if save:
         result.write.parquet(save)
     else:

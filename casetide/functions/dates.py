@@ -43,6 +43,14 @@ def midnight(day: date | Column) -> Column:
     return (day if isinstance(day, Column) else date_literal(day)).cast("timestamp_ntz")
 
 
+def in_range(date_from: date | str, date_to: date | str) -> Column:
+    """Whether ``case_ts`` lies from 00:00 of one date through 00:00 of another, both included.
+
+    A case stamped later on the last day is left to the next range.
+    """
+    return F.col("case_ts").between(midnight(as_date(date_from)), midnight(as_date(date_to)))
+
+
 def date_of(moment: str | Column) -> Column:
     """The date of a timestamp."""
     return (F.col(moment) if isinstance(moment, str) else moment).cast("date")

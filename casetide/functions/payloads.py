@@ -23,10 +23,8 @@ def with_members(elements: DataFrame, *names: str) -> DataFrame:
 
     body, end = F.get("_items", 0), F.get("_items", 1)
     is_object = body.isNotNull() & end["_seal"].try_cast("bigint").eqNullSafe(seal)
+    # Every JSON value can be cast to text, but only a string can be cast to bytes.
     texts = {
-        name: F.when(
-            is_object & (F.schema_of_variant(body[name]) == "STRING"), body[name].cast("string")
-        )
-        for name in names
+        name: F.when(is_object, body[name].try_cast("binary").cast("string")) for name in names
     }
     return parsed.withColumns({"payload_ok": is_object, **texts}).drop("_items")

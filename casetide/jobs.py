@@ -46,6 +46,7 @@ JOBS = {
         loading.database_source_extract,
         query_file.query_file_run,
         queues.queue_run,
+        queues.queue_release_stuck,
         queues.queue_drain,
         queues.queue_report_requests,
         queues.queue_date_parse,
@@ -61,6 +62,7 @@ JOBS = {
         corrections.case_changes_merge,
         corrections.case_version_history,
         corrections.report_corrections,
+        corrections.case_report_as_of,
         exclusions.case_exclusion_reasons,
         exclusions.exclusion_funnel,
         exclusions.exclusion_rule_hits,
@@ -68,6 +70,7 @@ JOBS = {
         exclusions.rule_near_misses,
         exclusions.excluded_review_sample,
         quality.case_outcome_split,
+        quality.intake_reconciliation,
         quality.source_column_profile,
         quality.join_key_audit,
         quality.duplicate_case_numbers,
@@ -83,6 +86,8 @@ JOBS = {
         fields.case_referral_chains,
         logs.run_log_outcomes,
         logs.silent_delivery_failures,
+        logs.run_failure_causes,
+        logs.process_freshness,
         estimates.approx_distinct_addresses,
         estimates.approx_load_lag_quantiles,
         estimates.approx_frequent_field_values,

@@ -62,10 +62,12 @@ def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
     sizes = training.groupBy("label").count().orderBy(F.desc("count"), "label")
     types = dict(sizes.take(MAX_TYPES))
     if not types:
-        return others.selectExpr("*", "string(NULL) AS predicted_type", "double(NULL) AS confidence")
+        unknown = "string(NULL) AS predicted_type", "double(NULL) AS confidence"
+        return others.selectExpr("*", *unknown)
 
+    terms = common_terms(training, sum(types.values()) * MIN_TERM_SHARE, MAX_TERMS)
     # With no common term, one that never occurs leaves the model with the sizes of the types.
-    vocabulary = list(common_terms(training, sum(types.values()) * MIN_TERM_SHARE, MAX_TERMS)) or [""]
+    vocabulary = list(terms) or [""]
     indexer = StringIndexerModel.from_labels(list(types), "label", "type_no", handleInvalid="skip")
     examples = with_term_vector(indexer.transform(training), vocabulary)
     model = NaiveBayes(labelCol="type_no").fit(examples)

@@ -1,16 +1,19 @@
-"""Proposing rules for the mistaken and test cases that still reach the report."""
+"""Proposing rules for the mistaken and test cases that still reach the report.
 
-from pyspark.sql import DataFrame, SparkSession
+A *mark* is a word that mostly occurs in excluded titles. A *phrase* is a word or two neighbouring
+words of a passing title. A *spelling* is a phrase that is a mark in other letter case, cut short or
+split in two.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.learning.terms import LETTER, words
-from casetide.operators.frames import literal_table
-from casetide.operators.rules import Rule, RuleSet, any_of, rule_hits
+from casetide.operators.rules import RuleSet, any_of
+from casetide.operators.skew import join_to_unique
 from casetide.sources.folders import materialize
 from casetide.sources.tables import CASES
 
-SHORTLIST = 50
-MAX_MARKS = 1_000
 MIN_MARK_LENGTH = 4
 MAX_MARK_LENGTH = 40
 MIN_MARKED_CASES = 3
@@ -18,88 +21,98 @@ MIN_EXCLUDED_SHARE = 0.5
 MIN_PRECISION = 0.9
 
 
-def exclusion_rule_suggestions(
-    spark: SparkSession, source: str, shortlist: int = SHORTLIST
-) -> DataFrame:
+def exclusion_rule_suggestions(spark: SparkSession, source: str) -> DataFrame:
     """Learn how staff mark unwanted titles, and propose patterns for the spellings that slip past.
 
-    A *mark* is a word that mostly occurs in excluded titles. A passing title may hold it in other
-    letter case, cut short, or split in two. The ``shortlist`` commonest such spellings become
-    patterns and are tried on all passing titles. A pattern is proposed unless it also matches inside
-    other words, as "test" does in a street name.
+    Every spelling becomes a pattern and is tried on all passing titles. It is proposed unless it
+    also matches inside other words, as "test" does in a street name.
 
     Each row has the columns of a rule, its ``mark`` and the ``n_excluded`` cases that teach it, the
-    ``n_cases`` it would exclude, the ``n_new`` of them that no inactive rule covers, and an example.
+    ``n_cases`` it would exclude, the ``n_new`` of them that no proposal covers, and an example.
     """
     rules = RuleSet.read(spark, source)
+    is_covered = any_of(rule.matches() for rule in rules.on("title", active=False))
     titles = materialize(
         CASES.read(spark, source)
         .where("title IS NOT NULL")
         .groupBy("title")
         .agg(F.count_distinct("case_id").alias("n"))
-        .withColumn("passes", rules.passes("title"))
-    )
-    passing = titles.where("passes")
-    spellings = _spellings(passing, _marks(titles)).orderBy(F.desc("n_spelt"), "spelling")
-    found = [(number, *row) for number, row in enumerate(spellings.take(shortlist))]
-    candidates = literal_table(
-        spark, found, "rule_id long, spelling string, mark string, n_excluded long, n_spelt long"
+        .withColumns(
+            {"title_id": F.sha1("title"), "passes": rules.passes("title"), "is_covered": is_covered}
+        )
     )
-
-    patterns = RuleSet(tuple(Rule("title", f"%{row[1]}%", rule_id=row[0]) for row in found))
-    is_proposed = any_of(rule.matches() for rule in rules.on("title", active=False))
-    return (
-        rule_hits({"title": passing}, patterns, tested="title")
-        .groupBy("rule_id")
+    uses = titles.where("passes").withColumn("phrase", F.explode(_phrases("title")))
+    phrases = materialize(uses.groupBy("phrase").agg(F.sum("n").alias("n_spelt")))
+    spellings = materialize(_spellings(phrases, _marks(titles)))
+    uses = uses.selectExpr("title_id", "n", "is_covered", "sha1(phrase) AS phrase_id")
+    tried = (
+        join_to_unique(uses, materialize(_spellings_within(phrases, spellings)), "phrase_id")
+        .selectExpr("title_id", "n", "is_covered", "inline(spellings)")
+        .distinct()
+        .groupBy(*spellings.columns)
         .agg(
             F.sum("n").alias("n_cases"),
-            F.sum(F.when(is_proposed, 0).otherwise(F.col("n"))).alias("n_new"),
-            F.expr("max_by(title, (n, title)) AS example"),
+            F.expr("sum(if(is_covered, 0, n)) AS n_new"),
+            F.expr("max_by(title_id, (n, title_id)) AS title_id"),
         )
-        .join(candidates, "rule_id")
-        .where(f"n_spelt >= {MIN_PRECISION} * n_cases")
+    )
+    return (
+        tried.where(f"n_spelt >= {MIN_PRECISION} * n_cases")
+        .join(titles, "title_id")
         .selectExpr(
             "'title' AS column_name",
             "'%' || spelling || '%' AS match_pattern",
             "false AS trimmed",
-            *("mark", "n_excluded", "n_cases", "n_new", "example"),
+            *("mark", "n_excluded", "n_cases", "n_new", "title AS example"),
         )
     )
 
 
+def _phrases(text: str) -> Column:
+    # An opening bracket stays with its word, since it tells a mark from a part of a longer word.
+    single = F.regexp_extract_all(text, F.lit(rf"[(\[]?{LETTER}+"), 0)
+    double = F.regexp_extract_all(text, F.lit(f"(?<!{LETTER})(?=({LETTER}++[ -]{LETTER}+))"), 1)
+    return F.array_union(single, double)
+
+
 def _marks(titles: DataFrame) -> DataFrame:
-    """The commonest words of which at least half the cases are excluded."""
     return (
         titles.select("n", "passes", F.explode(words("title", MIN_MARK_LENGTH)).alias("mark"))
         .where(F.length("mark") <= MAX_MARK_LENGTH)
         .groupBy("mark")
         .agg(F.expr("sum(if(passes, 0, n)) AS n_excluded"), F.sum("n").alias("n"))
         .where(f"n_excluded >= greatest({MIN_MARKED_CASES}, {MIN_EXCLUDED_SHARE} * n)")
-        .orderBy(F.desc("n_excluded"), "mark")
-        .limit(MAX_MARKS)
     )
 
 
-def _spellings(passing: DataFrame, marks: DataFrame) -> DataFrame:
-    """The words and pairs of words in passing titles that spell a mark, or more than half of it."""
-    stems = marks.selectExpr(
-        "mark", "n_excluded", "explode(sequence(int(length(mark) / 2) + 1, length(mark))) AS kept"
-    ).selectExpr("mark", "n_excluded", "left(mark, kept) AS letters")
-
-    # An opening bracket stays with its word, since it tells a mark from a part of a longer word.
-    word = rf"[(\[]?{LETTER}+"
-    single = F.regexp_extract_all("title", F.lit(word), 0)
-    double = F.regexp_extract_all("title", F.lit(f"(?<!{LETTER})(?=({LETTER}++[ -]{LETTER}+))"), 1)
-    letters = F.lower(F.translate("spelling", "([ -", ""))
-    return (
-        passing.select("n", F.explode(F.array_union(single, double)).alias("spelling"))
-        .withColumn("letters", letters)
-        .join(F.broadcast(stems), "letters")
-        .groupBy("spelling", "mark", "n_excluded")
-        .agg(F.sum("n").alias("n_spelt"))
-        # A spelling that is commoner than its mark is an ordinary word that begins like it.
-        .where("n_spelt <= n_excluded")
-        .groupBy("spelling", "n_spelt")
+def _spellings(phrases: DataFrame, marks: DataFrame) -> DataFrame:
+    """The phrases that spell more than half of a mark, each with the commonest such mark."""
+    stems = (
+        marks.selectExpr("*", "explode(sequence(int(length(mark) / 2) + 1, length(mark))) AS kept")
+        .groupBy(F.expr("left(mark, kept) AS letters"))
         .agg(F.expr("max((n_excluded, mark)) AS best"))
-        .select("spelling", "best.mark", "best.n_excluded", "n_spelt")
     )
+    return (
+        phrases.withColumn("letters", F.lower(F.translate("phrase", "([ -", "")))
+        .join(stems, "letters")
+        # A phrase that is commoner than its mark is an ordinary word that begins like it.
+        .where("n_spelt <= best.n_excluded")
+        .selectExpr("phrase AS spelling", "best.mark", "best.n_excluded", "n_spelt")
+    )
+
+
+def _spellings_within(phrases: DataFrame, spellings: DataFrame) -> DataFrame:
+    """For each ``phrase_id`` that holds any, the ``spellings`` that are a part of it.
+
+    Wherever a title holds a spelling, one of its phrases does. So looking up the parts of the
+    distinct phrases tries every pattern on every title, without pairing the two.
+    """
+    parts = (
+        phrases.selectExpr("phrase", "sha1(phrase) AS phrase_id")
+        .selectExpr("*", "explode(sequence(1, length(phrase))) AS start")
+        .selectExpr("phrase_id", f"substr(phrase, start, {MAX_MARK_LENGTH + 1}) AS longest")
+        .selectExpr("*", "explode(sequence(1, length(longest))) AS size")
+        .selectExpr("phrase_id", "left(longest, size) AS spelling")
+    )
+    held = F.collect_set(F.struct(*spellings.columns)).alias("spellings")
+    return join_to_unique(parts, spellings, "spelling").groupBy("phrase_id").agg(held)

@@ -61,7 +61,8 @@ def title_topic_clusters(spark: SparkSession, source: str, topics: int = TOPICS)
 def _word_vectors(mentions: DataFrame, rarity: dict[str, float]) -> DataFrame:
     """Each word's ``rarity``, and a ``vector`` that is close to those of words in like company."""
     company = Summarizer.sum(F.col("features"), F.expr("count / size(terms)"))
-    sums = dict(with_term_vector(mentions, list(rarity)).groupBy("word").agg(company).take(MAX_WORDS))
+    per_word = with_term_vector(mentions, list(rarity)).groupBy("word").agg(company)
+    sums = dict(per_word.take(MAX_WORDS))
     contexts = np.sqrt([sums[word].toArray() for word in rarity])
     contexts /= np.linalg.norm(contexts, axis=1, keepdims=True)
     directions, strengths, _ = np.linalg.svd(contexts)

@@ -20,7 +20,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few rows of numbers and text as part of the plan, which needs no Python on the executors."""
+    """A few rows of numbers and text as part of the plan, so that no executor runs Python."""
     fields = StructType.fromDDL(schema)
     items = json.dumps([dict(zip(fields.names, row)) for row in rows])
     return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(items), ArrayType(fields))))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.operators.frames import stack
-from casetide.sources.tables import EXCLUSION_RULES, Register
+from casetide.sources.register import Register
+from casetide.sources.tables import EXCLUSION_RULES
 
 MAX_RULES = 5_000
 """Rules are written by hand and become part of the plan, so a longer table is refused."""
@@ -157,20 +158,18 @@ def rule_hits(values: Mapping[str, DataFrame], rules: RuleSet, tested: str = "va
     """
 
     def hits(column_name: str) -> DataFrame:
-        found = [
-            F.when(rule.matches(F.col(tested)), F.expr(f"({rule.rule_id:d}L, {rule.active})"))
-            for rule in rules.on(column_name)
-        ]
-        outcomes = F.array(*found).cast("array<struct<rule_id: bigint, active: boolean>>")
-        return (
-            values[column_name]
-            .withColumn("outcomes", outcomes)
-            .selectExpr("*", "inline(outcomes)")
-            .where("rule_id IS NOT NULL")
-        )
-
-    n_active = F.expr("size(filter(outcomes.active, is_active -> is_active))")
-    return stack(map(hits, values)).withColumn("n_active", n_active).drop("outcomes")
+        own = rules.on(column_name)
+        tests = [rule.matches(F.col(tested)) for rule in own]
+        labels = (F.expr(f"({rule.rule_id:d}L, {rule.active})") for rule in own)
+        found = F.array(*map(F.when, tests, labels))
+        outcomes = found.cast("array<struct<rule_id: bigint, active: boolean>>")
+        # Most rows match no rule, and are dropped without the array being built.
+        matched = F.when(any_of(tests), F.array(outcomes))
+        return values[column_name].select("*", F.explode(matched).alias("outcomes"))
+
+    n_active = "size(filter(outcomes.active, is_active -> is_active)) AS n_active"
+    rows = stack(map(hits, values)).selectExpr("*", n_active, "inline(outcomes)")
+    return rows.where("rule_id IS NOT NULL").drop("outcomes")
 
 
 def _folded(rule: Rule) -> Rule:

@@ -74,7 +74,8 @@ class Schedule:
             return F.greatest(F.max("_date").over(runs), date_literal(FIRST_WATERMARK))
 
         marks = {"watermark": reached(-1), "next_watermark": reached(0)}
-        return self.runs.join(self.lookup(latest), "run_no", "left").withColumns(marks).drop("_date")
+        runs = self.runs.join(self.lookup(latest), "run_no", "left")
+        return runs.withColumns(marks).drop("_date")
 
 
 def in_reach_from(case_ts: Column) -> Column:

@@ -12,8 +12,9 @@ from casetide.functions.dates import date_of
 from casetide.functions.text import display_address
 from casetide.operators.frames import named, stack
 from casetide.operators.rules import RuleSet
-from casetide.operators.skew import join_to_unique
-from casetide.sources.tables import Register, Table
+from casetide.operators.skew import hot_keys, join_to_unique
+from casetide.sources.register import Register
+from casetide.sources.tables import Table
 
 REPORT = Table(
     "report",
@@ -146,7 +147,8 @@ def listings(register: Register, rules: RuleSet) -> DataFrame:
         F.trim("case_type").alias("case_type"),
         display_address(F.col("address")).alias("address"),
     )
-    return join_to_unique(info, cases, "case_id").withColumn("case_date", date_of("case_ts"))
+    pairs = join_to_unique(info, cases, "case_id", hot=hot_keys(register.info, "case_id"))
+    return pairs.withColumn("case_date", date_of("case_ts"))
 
 
 def report_rows(register: Register, rules: RuleSet) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One spelling for each site. A site is a street, a house number and a postcode, without a floor."""
+"""One spelling for each site. A site is a street, a house number and a postcode."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from casetide.sources.tables import CASE_INFO
 ADDRESS_PARTS = r"\A([^0-9]+?) ?([0-9]+[a-z]?)\b(?:.*? ([0-9]{4})\b ?(.*))?"
 
 # Letters that arrive as a base letter and a combining mark.
-COMPOSED_LETTERS = {"å": "å", "é": "é"}
+COMPOSED_LETTERS = {"a\N{COMBINING RING ABOVE}": "å", "e\N{COMBINING ACUTE ACCENT}": "é"}
 
 # A misspelt street is seen with few house numbers, and much less often than the right one.
 MAX_TYPO_NUMBERS = 2
@@ -96,7 +96,9 @@ def _right_streets(spellings: DataFrame) -> DataFrame:
         )
     )
     compared = streets.selectExpr(
-        "*", "substring_index(street_key, ' ', 1) AS area", "substr(street_key, length(area) + 2) name"
+        "*",
+        "substring_index(street_key, ' ', 1) AS area",
+        "substr(street_key, length(area) + 2) AS name",
     )
     typos = (
         one_edit_pairs(compared, "name", "area")

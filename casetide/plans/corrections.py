@@ -1,8 +1,12 @@
 """Applying the feed of later corrections to the register, and following up on them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.defaults import FIRST_DAY, REPORT_END, RUN_DATE
+from casetide.functions.dates import as_date, in_range, midnight
 from casetide.operators.changes import (
     CASE_STATES,
     QUARANTINED_CHANGES,
@@ -15,10 +19,11 @@ from casetide.operators.changes import (
 )
 from casetide.operators.frames import stack
 from casetide.operators.rules import RuleSet
-from casetide.operators.screening import case_passes, details_pass
+from casetide.operators.screening import REPORT_ORDER, case_passes, details_pass, report_rows
 from casetide.operators.timeline import Timeline
 from casetide.sources.folders import new_folder
-from casetide.sources.tables import CASE_CHANGES, CASE_VALUES, CASES, Register
+from casetide.sources.register import Register
+from casetide.sources.tables import CASE_CHANGES, CASE_VALUES, CASES
 from casetide.sources.versions import StoredTable
 
 
@@ -78,6 +83,26 @@ def report_corrections(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def case_report_as_of(
+    spark: SparkSession,
+    source: str,
+    as_of: date | str = RUN_DATE,
+    date_from: date | str = FIRST_DAY,
+    date_to: date | str = REPORT_END,
+) -> DataFrame:
+    """The case report as the live, corrected register would have given it at the start of a day.
+
+    Only the rows loaded and the changes made by 00:00 of ``as_of`` count. This settles what a past
+    report should have said, or with a coming day, gives the report with all corrections.
+    """
+    register, moment = Register.read(spark, source), midnight(as_date(as_of))
+    cases, info, fields = (rows.where(F.col("loaded_at") <= moment) for rows in register.tables)
+    changes = CASE_CHANGES.read(spark, source).where(F.col("changed_at") <= moment)
+    states = latest_states(stack([first_states(cases), changed_states(changes)]))
+    corrected = Register(states.where(in_range(date_from, date_to)), info, fields)
+    return report_rows(corrected, RuleSet.read(spark, source)).orderBy(*REPORT_ORDER)
+
+
 def _all_states(spark: SparkSession, source: str) -> DataFrame:
     cases, changes = CASES.read(spark, source), CASE_CHANGES.read(spark, source)
     return stack([first_states(cases), changed_states(changes)])

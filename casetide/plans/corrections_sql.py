@@ -1,6 +1,14 @@
 """The results of :mod:`casetide.plans.corrections` as DuckDB SQL."""
 
-from casetide.plans.shared_sql import LATEST_CHANGES, RULE_MATCHES, is_reportable
+from casetide.plans.shared_sql import (
+    CLEANED_COLUMNS,
+    IN_REPORT_RANGE,
+    LATEST_CHANGES,
+    RULE_MATCHES,
+    fields_pass,
+    is_reportable,
+    passes,
+)
 
 VALUES = "case_no, case_ts, class_code, title"
 
@@ -41,3 +49,22 @@ SELECT case_id,
 FROM was FULL JOIN now USING (case_id)
 WHERE was.day IS DISTINCT FROM now.day OR was.case_no IS DISTINCT FROM now.case_no
     OR was.title IS DISTINCT FROM now.title"""
+
+AS_OF = "TIMESTAMP '2025-01-01'"
+
+CASE_REPORT_AS_OF = f"""
+WITH {RULE_MATCHES},
+latest AS (
+    SELECT * FROM case_changes WHERE op IN ('insert', 'update', 'delete') AND changed_at <= {AS_OF}
+    QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY changed_at DESC, change_id DESC) = 1
+),
+corrected AS (
+    SELECT case_id, {VALUES} FROM latest WHERE op != 'delete'
+    UNION SELECT case_id, {VALUES} FROM cases ANTI JOIN latest USING (case_id)
+    WHERE loaded_at <= {AS_OF}
+)
+SELECT DISTINCT {CLEANED_COLUMNS}
+FROM corrected c JOIN case_info i USING (case_id)
+WHERE {IN_REPORT_RANGE} AND {passes("c.class_code")} AND {passes("c.title")}
+    AND i.loaded_at <= {AS_OF} AND i.address IS NOT NULL AND {passes("i.case_type")}
+    AND {fields_pass("c", f"f.loaded_at <= {AS_OF}")}"""

@@ -9,7 +9,8 @@ from casetide.functions.dates import date_of, week_start
 from casetide.operators.frames import stack
 from casetide.operators.rules import RuleSet, rule_hits, tested_values
 from casetide.operators.screening import case_facts, info_suits
-from casetide.sources.tables import EXCLUSION_RULES, Register
+from casetide.sources.register import Register
+from casetide.sources.tables import EXCLUSION_RULES
 
 SAMPLE_SIZE = 20
 PADDING = " \t\r\n"

@@ -22,9 +22,10 @@ from casetide.operators.screening import (
 )
 from casetide.sources.delimited import ROWS_PER_FILE, read_delimited, write_delimited
 from casetide.sources.folders import materialize, new_folder
-from casetide.sources.tables import Register, Table
+from casetide.sources.register import Register
+from casetide.sources.tables import Table
 from casetide.sources.versions import DELTA, FULL, VersionedFolder
-from casetide.sources.workbook import write_workbooks
+from casetide.sources.workbook import ROWS_PER_WORKBOOK, write_workbooks
 
 SHEET = "Byggesager"
 
@@ -60,7 +61,7 @@ def report_workbook_export(
     output: str | None = None,
     date_from: date | str = FIRST_DAY,
     date_to: date | str = REPORT_END,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_file: int = ROWS_PER_WORKBOOK,
 ) -> DataFrame:
     """Write the report as Excel workbooks, and list the files with their sizes.
 
@@ -76,7 +77,7 @@ def report_workbook_export(
 
 
 def write_report_workbooks(
-    rows: DataFrame, path: str, name: str, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, path: str, name: str, rows_per_file: int = ROWS_PER_WORKBOOK
 ) -> None:
     """Write stored report rows in date order, as tables whose columns fit their content."""
     widths = (

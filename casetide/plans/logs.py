@@ -3,37 +3,52 @@
 Log lines carry no run id. A run is everything from one ``Run started`` of a process to the next.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.functions.dates import seconds_between, strict_date
+from casetide import runs
+from casetide.defaults import LAST_DAY
+from casetide.functions.dates import (
+    as_date,
+    date_literal,
+    date_of,
+    seconds_between,
+    strict_date,
+    week_start,
+)
 from casetide.functions.text import fits
 from casetide.operators.timeline import Timeline
-from casetide.plans.weekly import MAX_TRIES
 from casetide.sources.tables import RUN_LOGS
 
 LINE_ORDER = ("log_ts", "log_id")
+FAILURES = {
+    "try": runs.TRY_FAILED,
+    "rule": runs.RULE_BROKEN,
+    "upload": runs.UPLOAD_FAILED,
+    "mail": runs.MAIL_FAILED,
+}
 
 
 def run_log_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """How each run ended, which its exit code does not tell: ok, stopped, gave up or unfinished."""
-    number = _text_after("Rows found: ")
+    message, number = F.col("message"), _text_after(f"{runs.ROWS_FOUND} ")
     lines = RUN_LOGS.read(spark, source).select(
         "process_name",
         *LINE_ORDER,
-        F.expr("if(message = 'Run started', log_id, NULL) AS opens"),
-        F.expr("message = 'Run ended' AS ends"),
-        F.expr("startswith(message, 'Try failed:') AS fails"),
-        F.expr("startswith(message, 'Rule broken:') AS stops"),
+        F.when(message == runs.RUN_STARTED, F.col("log_id")).alias("opens"),
+        (message == runs.RUN_ENDED).alias("ends"),
+        message.startswith(runs.TRY_FAILED).alias("fails"),
+        message.startswith(runs.RULE_BROKEN).alias("stops"),
         F.when(fits(number, "[0-9]{1,9}"), number.try_cast("bigint")).alias("rows_found"),
     )
     timeline = Timeline.of(lines, "process_name", LINE_ORDER)
     outcome = f"""
         CASE WHEN bool_or(stops) THEN 'stopped'
-             WHEN count_if(fails) >= {MAX_TRIES} THEN 'gave up'
+             WHEN count_if(fails) >= {runs.MAX_TRIES} THEN 'gave up'
              WHEN bool_or(ends) THEN 'ok'
              ELSE 'unfinished' END"""
-    last_count = F.when(F.col("rows_found").isNotNull(), F.struct(*LINE_ORDER))
     return (
         timeline.scan(last_before={"opened": F.col("opens")})
         .rows.withColumn("start_log_id", F.coalesce("opens", "opened"))
@@ -43,23 +58,22 @@ def run_log_outcomes(spark: SparkSession, source: str) -> DataFrame:
             F.count_if("fails").alias("n_failed_tries"),
             F.expr(outcome).alias("outcome"),
             seconds_between(F.min("log_ts"), F.max("log_ts")).alias("seconds"),
-            F.max_by("rows_found", last_count).alias("rows_found"),
+            _last_logged(F.col("rows_found")).alias("rows_found"),
         )
     )
 
 
 def silent_delivery_failures(spark: SparkSession, source: str) -> DataFrame:
     """The runs that moved the watermark after a failed upload, and the dates to send again."""
+    message = F.col("message")
     # A new run also counts as an event, so that it hides the failure of the run before.
-    event = """
-        CASE WHEN message = 'Run started' THEN 'started'
-             WHEN message = 'Upload done' THEN 'uploaded'
-             WHEN startswith(message, 'Upload failed:') THEN 'failed' END"""
+    event = (
+        F.when(message == runs.RUN_STARTED, "started")
+        .when(message == runs.UPLOAD_DONE, "uploaded")
+        .when(message.startswith(runs.UPLOAD_FAILED), "failed")
+    )
     lines = RUN_LOGS.read(spark, source).select(
-        "process_name",
-        *LINE_ORDER,
-        F.expr(event).alias("event"),
-        strict_date(_text_after("Watermark set to ")).alias("resend_to"),
+        "process_name", *LINE_ORDER, event.alias("event"), _new_watermark().alias("resend_to")
     )
     relevant = lines.where("event IS NOT NULL OR resend_to IS NOT NULL")
     timeline = Timeline.of(relevant, "process_name", LINE_ORDER).scan(
@@ -73,7 +87,64 @@ def silent_delivery_failures(spark: SparkSession, source: str) -> DataFrame:
     return silent.select("log_id", "process_name", "resend_from", "resend_to")
 
 
+def run_failure_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Week by week, which step fails for which cause, and in how many processes.
+
+    A cause that many processes share points to an outage rather than to a job. It is the first line
+    of the message, with ``#`` for each number. Failed uploads and mails count too, although they
+    are not logged as errors.
+    """
+    message = F.col("message")
+    step = F.coalesce(*(F.when(message.startswith(text), name) for name, text in FAILURES.items()))
+    first_line = F.regexp_extract(F.coalesce(*map(_text_after, FAILURES.values())), "[^\r\n]*", 0)
+    return (
+        RUN_LOGS.read(spark, source)
+        .where(step.isNotNull())
+        .groupBy(
+            week_start(date_of("log_ts")).alias("week_start"),
+            step.alias("step"),
+            F.regexp_replace(F.trim(first_line), "[0-9]+", "#").alias("cause"),
+        )
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("process_name").alias("n_processes"))
+    )
+
+
+def process_freshness(
+    spark: SparkSession, source: str, last_day: date | str = LAST_DAY
+) -> DataFrame:
+    """How far each process is behind at the end of ``last_day``, and how many weeks it has skipped.
+
+    A job that no longer starts, or whose watermark has stuck, logs no error. ``n_weeks_skipped``
+    counts the weeks without a run, from that of the first run through that of ``last_day``.
+    """
+    today = date_literal(as_date(last_day))
+    started_at = F.when(F.col("message") == runs.RUN_STARTED, F.col("log_ts"))
+    run_week, watermark = week_start(date_of(started_at)), _last_logged(_new_watermark())
+    n_weeks = F.floor(F.date_diff(today, F.min(run_week)) / 7) + 1
+    return (
+        RUN_LOGS.read(spark, source)
+        .where(date_of("log_ts") <= today)
+        .groupBy("process_name")
+        .agg(
+            F.count(started_at).alias("n_runs"),
+            F.max(started_at).alias("last_run_ts"),
+            (n_weeks - F.count_distinct(run_week)).alias("n_weeks_skipped"),
+            watermark.alias("watermark"),
+            F.date_diff(today, watermark).alias("days_behind"),
+        )
+    )
+
+
 def _text_after(prefix: str) -> Column:
     """The rest of a message that starts with the prefix; null for any other."""
     message = F.col("message")
     return F.when(message.startswith(prefix), F.substr(message, F.lit(len(prefix) + 1)))
+
+
+def _new_watermark() -> Column:
+    return strict_date(_text_after(f"{runs.WATERMARK_SET} "))
+
+
+def _last_logged(value: Column) -> Column:
+    """The value in the last line of a group that has one."""
+    return F.max_by(value, F.when(value.isNotNull(), F.struct(*LINE_ORDER)))

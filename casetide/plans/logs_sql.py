@@ -35,3 +35,35 @@ FROM moves m JOIN uploads u
     ON u.process_name = m.process_name AND u.run_no = m.run_no AND u.line_no < m.line_no
 WHERE m.run_no > 0
 GROUP BY ALL HAVING arg_max(u.message, u.line_no) != 'Upload done'"""
+
+RUN_FAILURE_CAUSES = r"""
+WITH failures AS (
+    SELECT process_name, log_ts,
+        regexp_extract(message, '^(Try failed|Rule broken|Upload failed|Mail failed):([^\r\n]*)',
+            ['what', 'why']) AS parts
+    FROM run_logs
+)
+SELECT date_trunc('week', log_ts)::DATE AS week_start,
+    lower(split_part(parts.what, ' ', 1)) AS step,
+    regexp_replace(trim(parts.why, ' '), '[0-9]+', '#', 'g') AS cause,
+    count(*) AS n_lines, count(DISTINCT process_name) AS n_processes
+FROM failures WHERE parts.what != '' GROUP BY ALL"""
+
+PROCESS_FRESHNESS = f"""
+WITH lines AS (SELECT * FROM run_logs WHERE log_ts < DATE '2025-01-06'),
+starts AS (SELECT *, date_trunc('week', log_ts) AS week FROM lines WHERE message = 'Run started'),
+runs AS (
+    SELECT process_name, count(*) AS n_runs, max(log_ts) AS last_run_ts,
+        len(generate_series(min(week), TIMESTAMP '2025-01-05', INTERVAL 7 DAY))
+            - count(DISTINCT week) AS n_weeks_skipped
+    FROM starts GROUP BY process_name
+),
+last_moves AS (
+    SELECT process_name, {strict_date("message[18:]")} AS watermark
+    FROM lines WHERE message LIKE 'Watermark set to %' AND watermark IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY process_name ORDER BY log_ts DESC, log_id DESC) = 1
+)
+SELECT process_name, coalesce(n_runs, 0) AS n_runs, last_run_ts, n_weeks_skipped, watermark,
+    (DATE '2025-01-05' - watermark)::INT AS days_behind
+FROM (SELECT DISTINCT process_name FROM lines)
+LEFT JOIN runs USING (process_name) LEFT JOIN last_moves USING (process_name)"""

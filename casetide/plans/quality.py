@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.text import case_number, fits, is_blank
+from casetide.functions.text import address_key, case_number, fits, is_blank
 from casetide.operators.frames import rows_per_key, stack
-from casetide.operators.intake import with_status
-from casetide.sources.folders import new_folder
-from casetide.sources.tables import CASE_INFO, CASES, REGISTER_TABLES, Register
+from casetide.operators.intake import INTAKE_QUEUE, check_intake, with_status
+from casetide.operators.skew import hot_keys, join_to_unique
+from casetide.sources.folders import materialize, new_folder
+from casetide.sources.register import Register
+from casetide.sources.tables import CASE_INFO, CASES, QUEUE_ELEMENTS, REGISTER_TABLES
 from casetide.sources.versions import VersionedFolder
 
 NUMBER_FORM = "[A-Z][0-9]{3}-[0-9]{4}-[0-9]{6}"
@@ -39,6 +41,35 @@ def case_outcome_split(spark: SparkSession, source: str, output: str | None = No
     return spark.read.schema(outcomes.schema).parquet(path).select("case_id", "status", "message")
 
 
+def intake_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Check that each intake element that is marked DONE has reached the register as it was sent.
+
+    ``finding`` is the first that applies: ``unreadable`` (it would fail the intake checks),
+    ``unknown case``, ``other date``, ``other address`` (the case has no such address, letter case,
+    commas and spacing aside), or ``agrees``.
+    """
+    # The length keeps apart two pairs that join to the same text.
+    site = F.concat_ws(" ", F.length("case_id"), "case_id", address_key(F.col("address")))
+    is_done = (F.col("queue_name") == INTAKE_QUEUE) & (F.col("status") == "DONE")
+    checked = check_intake(QUEUE_ELEMENTS.read(spark, source).where(is_done))
+    sent = materialize(
+        checked.select("element_id", "status", "case_id", "case_date", site.alias("site"))
+    )
+    known = F.max("case_ts").alias("case_ts"), F.lit(True).alias("is_known")
+    cases = CASES.read(spark, source).groupBy("case_id").agg(*known)
+    sites = CASE_INFO.read(spark, source).select(site.alias("site"), F.lit(True).alias("has_site"))
+    compared = join_to_unique(sent.where("status = 'DONE'"), cases, "case_id", "left")
+    compared = join_to_unique(compared, sites.distinct(), "site", "left", hot_keys(sent, "site"))
+    finding = """
+        CASE WHEN status = 'FAILED' THEN 'unreadable'
+             WHEN is_known IS NULL THEN 'unknown case'
+             WHEN NOT date(case_ts) <=> case_date THEN 'other date'
+             WHEN has_site IS NULL THEN 'other address'
+             ELSE 'agrees' END"""
+    elements = stack([compared, sent.where("status = 'FAILED'")])
+    return elements.selectExpr("element_id", "case_id", f"{finding} AS finding")
+
+
 def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, blanks, padding and lengths per text column, which decide how the filters behave."""
     counted = {

@@ -1,5 +1,8 @@
 """The results of :mod:`casetide.plans.quality` as DuckDB SQL."""
 
+from casetide.plans.queues_sql import checked_intake
+from casetide.plans.shared_sql import ADDRESS_KEY
+
 CASE_OUTCOME_SPLIT = """
 SELECT case_id, if(message IS NULL, 'DONE', 'FAILED') AS status, message
 FROM (
@@ -13,6 +16,19 @@ FROM (
         END AS message
     FROM cases)"""
 
+INTAKE_RECONCILIATION = f"""
+WITH {checked_intake("DONE")},
+sent AS (SELECT *, {ADDRESS_KEY} AS sent_key FROM checked)
+SELECT element_id, case_id,
+    CASE WHEN fault IS NOT NULL THEN 'unreadable'
+        WHEN case_id NOT IN (SELECT case_id FROM cases) THEN 'unknown case'
+        WHEN NOT EXISTS (FROM cases c WHERE c.case_id = s.case_id AND case_ts::DATE = case_date)
+            THEN 'other date'
+        WHEN NOT EXISTS (FROM case_info i WHERE i.case_id = s.case_id AND {ADDRESS_KEY} = sent_key)
+            THEN 'other address'
+        ELSE 'agrees' END AS finding
+FROM sent s"""
+
 TEXT_COLUMNS = {
     "cases": ("case_no", "class_code", "title"),
     "case_info": ("case_type", "address"),

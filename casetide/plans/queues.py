@@ -10,8 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetide.defaults import FIRST_DAY, LAST_DAY
-from casetide.functions.dates import as_date, date_literal, date_of, typed_timestamp
+from casetide.defaults import FIRST_DAY, LAST_DAY, RUN_DATE
+from casetide.functions.dates import (
+    as_date,
+    date_literal,
+    date_of,
+    hours,
+    midnight,
+    typed_timestamp,
+)
 from casetide.functions.payloads import with_members
 from casetide.operators.frames import stack
 from casetide.operators.intake import (
@@ -27,13 +34,16 @@ from casetide.operators.rules import RuleSet
 from casetide.operators.screening import REPORT, listings
 from casetide.operators.series import fill_gaps
 from casetide.operators.timeline import numbered
+from casetide.runs import run_with_retries
 from casetide.sources.folders import materialize, new_folder
-from casetide.sources.tables import QUEUE_ELEMENTS, Register, Table
+from casetide.sources.register import Register
+from casetide.sources.tables import QUEUE_ELEMENTS, Table
 from casetide.sources.versions import StoredTable
 
 ELEMENTS_PER_RUN = 100
+STUCK_AFTER_HOURS = 24
 
-STORED_QUEUE = Table(QUEUE_ELEMENTS.name, {**QUEUE_ELEMENTS.columns, "taken_by": "string"})
+STORED_QUEUE = QUEUE_ELEMENTS.plus({"taken_by": "string"})
 ANSWERED_REQUESTS = Table(
     "answered_requests", {"element_id": "bigint", "status": "string", "n_rows": "bigint"}
 )
@@ -57,16 +67,37 @@ def queue_run(
 ) -> DataFrame:
     """Check a queue's oldest waiting elements, and record DONE or FAILED for each.
 
-    Returns the whole stored queue, with ``taken`` true for this run's elements. A run that is
-    started again with the same ``run_id`` takes no further elements.
+    Returns the whole stored queue, with ``taken`` true for this run's elements. A run is tried up
+    to three times. One that is started again with the same ``run_id`` takes no further elements.
     """
-    queue = stored_queue(spark, source, output or new_folder(spark, "queue"))
-    run_id = run_id or uuid.uuid4().hex
-    if not queue.holds(run_id):
-        oldest = waiting(queue.read(), queue_name).orderBy(*QUEUE_ORDER).limit(limit)
-        queue.upsert(check_intake(oldest).withColumn("taken_by", F.lit(run_id)), run_id)
+    output, run_id = output or new_folder(spark, "queue"), run_id or uuid.uuid4().hex
+
+    def attempt() -> DataFrame:
+        queue = stored_queue(spark, source, output)
+        if not queue.holds(run_id):
+            oldest = waiting(queue.read(), queue_name).orderBy(*QUEUE_ORDER).limit(limit)
+            queue.upsert(check_intake(oldest).withColumn("taken_by", F.lit(run_id)), run_id)
+        return queue.read()
+
     taken = F.col("taken_by").eqNullSafe(run_id).alias("taken")
-    return queue.read().select("element_id", "queue_name", "status", "message", taken)
+    return run_with_retries(attempt).select("element_id", "queue_name", "status", "message", taken)
+
+
+def queue_release_stuck(
+    spark: SparkSession, source: str, output: str | None = None, run_date: date | str = RUN_DATE
+) -> DataFrame:
+    """Put back the elements that a lost worker left IN_PROGRESS, which no run would ever take.
+
+    An element is stuck if it was started, or failing that created, more than a day before the start
+    of ``run_date``. It keeps its place in the queue. Returns the released elements that still wait.
+    """
+    queue = stored_queue(spark, source, output or new_folder(spark, "queue"))
+    deadline = midnight(as_date(run_date)) - hours(STUCK_AFTER_HOURS)
+    unfinished = queue.read().where("status = 'IN_PROGRESS'")
+    stuck = unfinished.where(F.coalesce("started_at", "created_at") < deadline)
+    queue.upsert(stuck.withColumns({"status": F.lit("NEW"), "taken_by": F.lit("release")}))
+    still_waiting = queue.read().where("taken_by = 'release'")
+    return still_waiting.select("element_id", "queue_name", "status", "created_at", "started_at")
 
 
 def queue_drain(
@@ -84,12 +115,12 @@ def queue_drain(
 
     written = []
     for status, table in OUTCOME_TABLES.items():
-        with_run = Table(table.name, {**table.columns, "run_no": "bigint"})
-        stored = StoredTable(spark, output, with_run, ["element_id"])
+        stored = StoredTable(spark, output, table.plus({"run_no": "bigint"}), ["element_id"])
         stored.upsert(outcomes.where(F.col("status") == status))
         written.append(stored.read())
     queue.upsert(outcomes.withColumn("taken_by", F.lit("drain")))
-    return stack(written).select("element_id", "run_no", "status", "message", "case_id", "case_date")
+    handled = stack(written)
+    return handled.select("element_id", "run_no", "status", "message", "case_id", "case_date")
 
 
 def queue_report_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -102,7 +133,8 @@ def queue_report_requests(spark: SparkSession, source: str, output: str | None =
     queue = stored_queue(spark, source, output)
     requests = check_requests(waiting(queue.read(), REQUEST_QUEUE))
     register = Register.read(spark, source).between(date.min, date.max)
-    answered = materialize(with_row_counts(requests, listings(register, RuleSet.read(spark, source))))
+    listed = listings(register, RuleSet.read(spark, source))
+    answered = materialize(with_row_counts(requests, listed))
 
     answers = StoredTable(spark, output, ANSWERED_REQUESTS, ["element_id"])
     answers.upsert(answered)

@@ -13,27 +13,34 @@ def member(name: str) -> str:
     return f"if(json_type(body, '$.{name}') = 'VARCHAR', body ->> '$.{name}', NULL)"
 
 
-CHECKED_INTAKE = f"""{PARSED_ELEMENTS},
+def checked_intake(status: str) -> str:
+    return f"""{PARSED_ELEMENTS},
 checked AS (
     SELECT element_id, created_at, row_number() OVER (ORDER BY created_at, element_id) AS place,
         {member("case_id")} AS case_id, {strict_date(member("case_date"))} AS case_date,
+        {member("address")} AS address,
         CASE WHEN body IS NULL THEN 'bad payload'
             WHEN coalesce(trim(case_id, ' '), '') = '' THEN 'missing key'
             WHEN case_date IS NULL THEN 'bad date'
-            WHEN coalesce(trim({member("address")}, ' '), '') = '' THEN 'missing address'
+            WHEN coalesce(trim(address, ' '), '') = '' THEN 'missing address'
         END AS fault,
         if(fault IS NULL, 'DONE', 'FAILED') AS outcome
-    FROM parsed WHERE queue_name = 'case_intake' AND status = 'NEW'
+    FROM parsed WHERE queue_name = 'case_intake' AND status = '{status}'
 )"""
 
+
 QUEUE_RUN = f"""
-WITH {CHECKED_INTAKE}
+WITH {checked_intake("NEW")}
 SELECT element_id, queue_name, coalesce(outcome, status) AS status,
     if(outcome IS NULL, message, fault) AS message, outcome IS NOT NULL AS taken
 FROM queue_elements LEFT JOIN (SELECT * FROM checked WHERE place <= 100) USING (element_id)"""
 
+QUEUE_RELEASE_STUCK = """
+SELECT element_id, queue_name, 'NEW' AS status, created_at, started_at FROM queue_elements e
+WHERE e.status = 'IN_PROGRESS' AND coalesce(started_at, created_at) < TIMESTAMP '2024-12-31'"""
+
 QUEUE_DRAIN = f"""
-WITH {CHECKED_INTAKE}
+WITH {checked_intake("NEW")}
 SELECT element_id, (place + 99) // 100 AS run_no, outcome AS status, fault AS message,
     if(fault IS NULL, case_id, NULL) AS case_id, if(fault IS NULL, case_date, NULL) AS case_date
 FROM checked"""

@@ -15,7 +15,8 @@ from casetide.operators.rules import RuleSet
 from casetide.operators.schedule import Schedule
 from casetide.operators.screening import case_facts
 from casetide.sources.folders import materialize, new_folder
-from casetide.sources.tables import Register, Table
+from casetide.sources.register import Register
+from casetide.sources.tables import Table
 from casetide.sources.versions import StoredTable
 
 LOOK_BACK_DAYS = 28

@@ -13,7 +13,8 @@ from casetide.operators.frames import stack
 from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.operators.screening import REPORT_ORDER, report_rows
 from casetide.operators.skew import left_join_salted
-from casetide.sources.tables import CASE_FIELDS, CASES, Register
+from casetide.sources.register import Register
+from casetide.sources.tables import CASE_FIELDS, CASES
 
 
 def case_report(

@@ -80,10 +80,11 @@ WEEK_START = "date_trunc('week', case_ts)::DATE"
 
 CUTOFF = f"({WEEK_START} + if(case_ts > {WEEK_START} + 6, 13, 6))"
 
-ADDRESS_KEYS = """
+ADDRESS_KEY = "trim(regexp_replace(replace(lower(address), ',', ' '), ' +', ' ', 'g'), ' ')"
+
+ADDRESS_KEYS = f"""
 address_keys AS (
-    SELECT case_id, loaded_at,
-        trim(regexp_replace(replace(lower(address), ',', ' '), ' +', ' ', 'g'), ' ') AS address_key
+    SELECT case_id, loaded_at, {ADDRESS_KEY} AS address_key
     FROM case_info WHERE regexp_matches(address, '[0-9]')
 )"""
 

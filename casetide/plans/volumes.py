@@ -19,7 +19,8 @@ from casetide.operators.frames import stack
 from casetide.operators.rules import RuleSet
 from casetide.operators.screening import case_facts, listings
 from casetide.operators.series import fill_gaps, mondays
-from casetide.sources.tables import CASES, Register
+from casetide.sources.register import Register
+from casetide.sources.tables import CASES
 
 USUAL_WEEKS = 8
 CLASS_CODE_FORM = r"[0-9]{2}\.[0-9]{2}\.[0-9]{2}"
@@ -100,7 +101,8 @@ def class_code_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
     full = "format_string('%02d.%02d.%02d', digits DIV 10000, digits DIV 100 % 100, digits % 100)"
     levels = """
-        if(digits IS NULL, array('all', 'unknown'), array('all', left(leaf, 2), left(leaf, 5), leaf))"""
+        CASE WHEN digits IS NULL THEN array('all', 'unknown')
+             ELSE array('all', left(leaf, 2), left(leaf, 5), leaf) END"""
     return (
         leaves.selectExpr("*", f"{full} AS leaf")
         .selectExpr("*", f"posexplode({levels}) AS (level, code)")

@@ -1,18 +1,19 @@
 """The weekly run: list the cases since the watermark, publish them, and move the watermark."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.defaults import CATCH_UP_DATES, RUN_DATE
 from casetide.functions.dates import (
     as_date,
     date_literal,
-    midnight,
+    in_range,
     report_name,
     run_labels,
     sunday_before,
@@ -21,18 +22,15 @@ from casetide.operators.frames import named, stack
 from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.operators.screening import REPORT, REPORT_ORDER, case_facts, listings, report_rows
 from casetide.plans.export import write_report_workbooks
-from casetide.sources.constants import (
-    FIRST_WATERMARK,
-    MalformedWatermark,
-    StoredConstants,
-    read_watermark,
-)
-from casetide.sources.folders import materialize, new_folder
-from casetide.sources.tables import JOB_CONSTANTS, Register
+from casetide.runs import ROWS_FOUND, UPLOAD_DONE, run_with_retries
+from casetide.sources.constants import MalformedWatermark, StoredConstants, read_watermark
+from casetide.sources.database import Database
+from casetide.sources.folders import SharedPath, materialize, new_folder
+from casetide.sources.register import Register
+from casetide.sources.tables import JOB_CONSTANTS
 from casetide.sources.versions import VersionedFolder
 
-MAX_TRIES = 3
-NOTICE = "Nye byggesager i uge %d: %d. Se %s."
+NOTICE = "Nye byggesager i uge {iso_week_current}: {n_cases}."
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +51,25 @@ class WeeklyReports:
 
     def run(self, run_date: date) -> None:
         """Publish a run's report, and only then move the watermark, so that no case is skipped."""
-        latest = self.publish(run_date)
-        if latest:
-            self.constants.advance_watermark(latest, label=run_date.isoformat())
+        if latest := self.publish(run_date):
+            self.constants.advance_watermark(latest, run_date)
 
     def publish(self, run_date: date) -> date | None:
         """Write the report and its notice, if there are rows, and return the latest case date.
 
         A run that is repeated starts from the same watermark as before and replaces its own report.
         """
-        date_from = read_watermark(self.constants.read(before=run_date.isoformat()))
+        date_from = self.constants.watermark_of_run(run_date)
         rows = materialize(self.rows_between(date_from, sunday_before(run_date)))
-        summary = summarize(rows, run_date, date_from)
-        figures = summary.first()
-        log.info("Run of %s found %d rows from %s on", run_date, figures.n_cases, date_from)
+        figures = summarize(rows, run_date, date_from).first()
+        log.info("%s %d", ROWS_FOUND, figures.n_cases)
         if figures.n_cases:
-            text = F.format_string(NOTICE, "iso_week_current", "n_cases", "report_name")
             with self._folder(run_date).new_version() as path:
                 rows.orderBy(*REPORT_ORDER).write.parquet(REPORT.path(path))
-                summary.withColumn("text", text).write.json(f"{path}/notice.json")
                 if self.workbook:
                     write_report_workbooks(rows, f"{path}/workbook", _stem(run_date))
+                SharedPath(self.spark, f"{path}/notice.json").write_text(_notice(figures))
+            log.info(UPLOAD_DONE)
         return figures.max_case_date
 
     def read(self, run_date: date) -> DataFrame:
@@ -87,7 +83,8 @@ class WeeklyReports:
 
 def summarize(rows: DataFrame, run_date: date, date_from: date | None) -> DataFrame:
     """One row of figures for a run and its report rows."""
-    return rows.agg(F.count("*").alias("n_cases"), F.max("case_date").alias("max_case_date")).select(
+    totals = rows.agg(F.count("*").alias("n_cases"), F.max("case_date").alias("max_case_date"))
+    return totals.select(
         date_literal(run_date).alias("run_date"),
         date_literal(date_from).alias("date_from"),
         date_literal(sunday_before(run_date)).alias("date_to"),
@@ -102,32 +99,37 @@ def weekly_report_run(
     output: str | None = None,
     run_date: date | str = RUN_DATE,
     workbook: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """The weekly job from end to end. Returns the report that it wrote.
 
     It lists the cases from the watermark through the last Sunday before ``run_date``. The first run
-    into an output folder takes the watermark from the source's constants. A run without rows writes
-    nothing, and neither does one with a malformed watermark, which is logged as an error. After any
-    other failure the run starts over, and the error of the last try is raised.
+    into an output folder takes the watermark from the source's constants. With ``database``, a JDBC
+    URL or a file that describes one, the cases come live from there instead of from the source.
+
+    A run without rows writes nothing, and neither does one with a malformed watermark, which is
+    logged as an error. A source with a wrong column is refused. After any other failure the run
+    starts over, and the error of the third try is raised.
     """
     run_date, output = as_date(run_date), output or new_folder(spark, "weekly")
 
     def rows_between(first: date, last: date) -> DataFrame:
-        return report_rows(Register.read(spark, source).between(first, last), STANDARD_RULES)
-
-    for try_no in range(1, MAX_TRIES + 1):
-        try:
-            constants = StoredConstants(JOB_CONSTANTS.read(spark, source), output)
-            reports = WeeklyReports(spark, output, constants, rows_between, workbook)
-            reports.run(run_date)
-            return reports.read(run_date)
-        except MalformedWatermark as error:
-            log.error("Run of %s wrote nothing. %s", run_date, error)
-            return REPORT.empty(spark)
-        except Exception:
-            log.exception("Try %d of %d failed", try_no, MAX_TRIES)
-            if try_no == MAX_TRIES:
-                raise
+        if database:
+            register = Database.at(spark, database).extract(first, last)
+        else:
+            register = Register.read(spark, source, checked=True).between(first, last)
+        return report_rows(register, STANDARD_RULES)
+
+    def attempt() -> DataFrame:
+        constants = StoredConstants(JOB_CONSTANTS.read(spark, source), output)
+        reports = WeeklyReports(spark, output, constants, rows_between, workbook)
+        reports.run(run_date)
+        return reports.read(run_date)
+
+    try:
+        return run_with_retries(attempt)
+    except MalformedWatermark:
+        return REPORT.empty(spark)
 
 
 def weekly_run_summary(
@@ -170,14 +172,14 @@ def weekly_runs_with_restart(
     between writing the report and storing the watermark, and are started again.
     """
     run_dates, output = sorted(map(as_date, run_dates)), output or new_folder(spark, "weekly")
-    register = Register.read(spark, source).between(FIRST_WATERMARK, sunday_before(run_dates[-1]))
+    constants = StoredConstants(JOB_CONSTANTS.empty(spark), output)
+    date_from = constants.watermark_of_run(run_dates[0])
+    register = Register.read(spark, source).between(date_from, sunday_before(run_dates[-1]))
     listed = materialize(listings(register, RuleSet.read(spark, source)).drop("case_id"))
 
     def rows_between(first: date, last: date) -> DataFrame:
-        in_range = F.col("case_ts").between(midnight(first), midnight(last))
-        return listed.where(in_range).selectExpr(*REPORT.columns).distinct()
+        return listed.where(in_range(first, last)).selectExpr(*REPORT.columns).distinct()
 
-    constants = StoredConstants(JOB_CONSTANTS.empty(spark), output)
     reports = WeeklyReports(spark, output, constants, rows_between)
     for run_date in run_dates:
         if run_date in map(as_date, stopped_dates):
@@ -192,6 +194,12 @@ def _stem(run_date: date) -> str:
     return report_name(run_date).removesuffix(".xlsx")
 
 
+def _notice(figures: Row) -> str:
+    """A run's figures and the line for its recipients, as JSON for whatever sends the mail."""
+    members = figures.asDict()
+    return json.dumps({**members, "text": NOTICE.format(**members)}, default=str, indent=2)
+
+
 def _usable_watermark(constants: DataFrame) -> date | None:
     try:
         return read_watermark(constants)

@@ -1,20 +1,24 @@
 """The job's named settings, among them the watermark: the latest case date reported so far."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.dates import as_date
+from casetide.runs import WATERMARK_SET, BrokenRule
 from casetide.sources.tables import JOB_CONSTANTS
 from casetide.sources.versions import StoredTable
 
 WATERMARK = "report_watermark"
 FIRST_WATERMARK = date(1900, 1, 1)
 
+log = logging.getLogger(__name__)
 
-class MalformedWatermark(ValueError):
-    """The stored watermark is not a date. Someone has to correct it; trying again cannot help."""
+
+class MalformedWatermark(BrokenRule):
+    """The stored watermark is not a date."""
 
 
 def read_watermark(constants: DataFrame) -> date:
@@ -36,7 +40,7 @@ class StoredConstants:
         self._table = StoredTable(initial.sparkSession, output, JOB_CONSTANTS)
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The constants now, or as the run with the label ``before`` found them."""
+        """The constants now, or as they were before the write with the label ``before``."""
         return self._table.read(before) if self._table.versions(before) else self._initial
 
     def create(self) -> None:
@@ -44,10 +48,15 @@ class StoredConstants:
         if not self._table.versions():
             self._table.replace(self._initial)
 
-    def advance_watermark(self, day: date, label: str = "") -> None:
+    def watermark_of_run(self, run_date: date) -> date:
+        """Where a run starts. One that has moved the watermark before starts where it did then."""
+        return read_watermark(self.read(before=run_date.isoformat()))
+
+    def advance_watermark(self, day: date, run_date: date | None = None) -> None:
         """Store a later watermark, and leave all else as it is. An earlier one is ignored."""
         constants = self.read()
         if day > read_watermark(constants):
             moved = constants.sparkSession.sql("SELECT ?, ?", [WATERMARK, day.isoformat()])
             others = constants.where(F.col("constant_name") != WATERMARK)
-            self._table.replace(others.union(moved), label)
+            self._table.replace(others.union(moved), run_date.isoformat() if run_date else "")
+            log.info("%s %s", WATERMARK_SET, day)

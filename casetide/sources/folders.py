@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +26,13 @@ class SharedPath:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file, without a byte order mark."""
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
-        finally:
-            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file, and fail if it exists."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode("utf-8"))
 
     def rename(self, name: str) -> None:
         """Give the file another name in the same folder."""
@@ -40,6 +43,14 @@ class SharedPath:
         """Create an empty file, and fail if it exists."""
         self._files.create(self._path, False).close()
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> str:
+        """A new, empty folder in the shared one, which is removed when the application ends."""
+        own = cls(spark, new_folder(spark, "step"))
+        own._files.mkdirs(own._path)
+        own._files.deleteOnExit(own._path)
+        return str(own)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -59,6 +70,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the result outlives any executor and has no lineage to replay.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    path = SharedPath.scratch(spark)
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,20 +4,18 @@ A source is a folder with one ``<table>.parquet`` per table, each a file or a fo
 """
 
 from dataclasses import dataclass, replace
-from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from casetide.functions.dates import as_date, date_literal, midnight
+from casetide.runs import BrokenRule
 from casetide.sources.folders import SharedPath
 
 MONTH = "month"
 """The column by which the store divides its tables."""
 
 
-class SchemaMismatch(ValueError):
+class SchemaMismatch(BrokenRule):
     """A source lacks a declared column, or holds it with another type."""
 
 
@@ -32,6 +30,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def plus(self, columns: dict[str, str]) -> Self:
+        """The same table with more columns."""
+        return replace(self, columns=self.columns | columns)
+
     def path(self, source: str) -> str:
         return f"{source}/{self.name}.parquet"
 
@@ -44,6 +46,7 @@ class Table:
         return spark.sql(f"SELECT {nulls} LIMIT 0")
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
+        """The table's rows, with the declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(source))
 
     def read_checked(self, spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +55,9 @@ class Table:
         return self.read(spark, source)
 
     def read_stream(self, spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-        """Follow the table's files as they arrive."""
+        """Follow the table's files as they arrive. Its folder may be empty, but must exist."""
+        if not self.exists(spark, source):
+            raise FileNotFoundError(self.path(source))
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # As a pattern the path may also name a single file, which a stream otherwise refuses.
         return reader.parquet(f"{source}/{{{self.name}.parquet}}")
@@ -140,6 +145,7 @@ LOAD_SPANS = Table("load_spans", {MONTH: "date", "first_month": "date", "last_mo
 """Kept by the store: for each month of cases, when their info and field rows were loaded."""
 
 REGISTER_TABLES = (CASES, CASE_INFO, CASE_FIELDS)
+STORE_TABLES = tuple(table.plus({MONTH: "date"}) for table in REGISTER_TABLES)
 ALL_TABLES = (
     *REGISTER_TABLES,
     CASE_CHANGES,
@@ -149,51 +155,3 @@ ALL_TABLES = (
     JOB_CONSTANTS,
     EXCLUSION_RULES,
 )
-
-
-@dataclass(frozen=True)
-class Register:
-    """The three tables that describe cases, linked by ``case_id``.
-
-    Rows of ``cases`` with the same id are copies. A case has any number of info and field rows.
-    """
-
-    cases: DataFrame
-    info: DataFrame
-    fields: DataFrame
-    load_spans: DataFrame | None = None
-
-    @classmethod
-    def read(cls, spark: SparkSession, source: str, checked: bool = False) -> Self:
-        read = Table.read_checked if checked else Table.read
-        cases, info, fields = (read(table, spark, source) for table in REGISTER_TABLES)
-        is_store = MONTH in cases.columns and LOAD_SPANS.exists(spark, source)
-        return cls(cases, info, fields, LOAD_SPANS.read(spark, source) if is_store else None)
-
-    @property
-    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return self.cases, self.info, self.fields
-
-    def between(self, date_from: date | str, date_to: date | str) -> Self:
-        """Keep the cases from 00:00 of one date through 00:00 of another, both included.
-
-        A case stamped later on the last day is left to the next range. From the store, only the
-        months that can hold these cases and their info and field rows are read.
-        """
-        first, last = as_date(date_from), as_date(date_to)
-        cases = self.cases.where(F.col("case_ts").between(midnight(first), midnight(last)))
-        if self.load_spans is None:
-            return replace(self, cases=cases)
-        in_range = F.col(MONTH).between(date_literal(first.replace(day=1)), date_literal(last))
-        span = self.load_spans.where(in_range).agg(F.min("first_month"), F.max("last_month"))
-        in_span = F.col(MONTH).between(*map(date_literal, span.first()))
-        return replace(
-            self,
-            cases=cases.where(in_range),
-            info=self.info.where(in_span),
-            fields=self.fields.where(in_span),
-        )
-
-    def dated(self) -> Self:
-        """Keep the cases that have a date."""
-        return replace(self, cases=self.cases.where("case_ts IS NOT NULL"))

@@ -8,17 +8,17 @@ import io
 import re
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.sources.delimited import ROWS_PER_FILE
 from casetide.sources.folders import SharedPath
 
 SCHEMAS = "http://schemas.openxmlformats.org"
+PACKAGE = f"{SCHEMAS}/package/2006"
 RELATIONS = f"{SCHEMAS}/officeDocument/2006/relationships"
 NAMESPACES = f'xmlns="{SCHEMAS}/spreadsheetml/2006/main" xmlns:r="{RELATIONS}"'
 CONTENT_TYPES = {
@@ -38,6 +38,10 @@ STYLES = f"""<styleSheet {NAMESPACES}>
 TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 DATE_CELL = '<c s="1"><v>', "</v></c>"
 MAX_COLUMN_WIDTH = 255
+MAX_SHEET_ROWS = 1_048_576
+
+ROWS_PER_WORKBOOK = 100_000
+"""Few enough for a workbook to open quickly, and for a task to hold it in memory."""
 
 
 def write_workbooks(
@@ -46,12 +50,14 @@ def write_workbooks(
     name: str,
     sheet: str,
     widths: Sequence[int],
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_file: int = ROWS_PER_WORKBOOK,
 ) -> None:
     """Write rows in their order to the new folder ``path``, under their column names.
 
     A single workbook is called ``<name>.xlsx``, and several ``<name> (1).xlsx`` and so on.
     """
+    if not 0 < rows_per_file < MAX_SHEET_ROWS:
+        raise ValueError(f"A sheet cannot hold {rows_per_file} rows under its header")
     cells = (_cell(rows[column], kind) for column, kind in rows.dtypes)
     lines = rows.select(F.concat(F.lit("<row>"), *cells, F.lit("</row>")))
     books = lines.mapInArrow(_packer(rows.columns, sheet, widths, rows_per_file), "book binary")
@@ -83,7 +89,7 @@ def _cell(value: Column, kind: str) -> Column:
 def _packer(
     headers: Sequence[str], sheet: str, widths: Sequence[int], rows_per_file: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The function that a task runs. It is self-contained, so executors need not have this package."""
+    """The function that a task runs. It is self-contained, so executors need not import it."""
     fixed_parts = _fixed_parts(sheet)
     columns = "".join(
         f'<col min="{at}" max="{at}" width="{min(width, MAX_COLUMN_WIDTH)}" customWidth="1"/>'
@@ -97,7 +103,10 @@ def _packer(
     )
     last_column = _column_letters(len(headers))
     # What XML cannot hold is written as _xHHHH_, and so is the start of text that looks like that.
-    unwritable = re.compile("[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+    unwritable = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+
+    def escaped(found: re.Match) -> str:
+        return f"_x{ord(found[0]):04X}_"
 
     def table(n_rows: int) -> str:
         area = f'ref="A1:{last_column}{n_rows + 1}"'
@@ -110,9 +119,9 @@ def _packer(
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
             with io.TextIOWrapper(archive.open("xl/sheet.xml", "w"), "utf-8", newline="") as part:
                 part.write(head)
-                for line in lines:
-                    part.write(unwritable.sub(lambda found: f"_x{ord(found[0]):04X}_", line))
-                    n_rows += 1
+                for chunk in batched(lines, 1_000):
+                    part.write(unwritable.sub(escaped, "".join(chunk)))
+                    n_rows += len(chunk)
                 part.write(tail)
             for part_name, text in {**fixed_parts, "xl/table.xml": table(n_rows)}.items():
                 archive.writestr(part_name, text)
@@ -123,7 +132,8 @@ def _packer(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = chain.from_iterable(batch.column(0).to_pylist() for batch in batches)
         for first in lines:
-            yield pa.record_batch({"book": [book(chain([first], islice(lines, rows_per_file - 1)))]})
+            rest = islice(lines, rows_per_file - 1)
+            yield pa.record_batch({"book": [book(chain([first], rest))]})
 
     return pack
 
@@ -134,7 +144,7 @@ def _fixed_parts(sheet: str) -> dict[str, str]:
             f'<Relationship Id="{kind}" Type="{RELATIONS}/{kind}" Target="/xl/{target}.xml"/>'
             for kind, target in targets.items()
         )
-        return f'<Relationships xmlns="{SCHEMAS}/package/2006/relationships">{items}</Relationships>'
+        return f'<Relationships xmlns="{PACKAGE}/relationships">{items}</Relationships>'
 
     vendor = "application/vnd.openxmlformats"
     types = "".join(
@@ -143,7 +153,7 @@ def _fixed_parts(sheet: str) -> dict[str, str]:
         for part, kind in CONTENT_TYPES.items()
     )
     return {
-        "[Content_Types].xml": f"""<Types xmlns="{SCHEMAS}/package/2006/content-types">
+        "[Content_Types].xml": f"""<Types xmlns="{PACKAGE}/content-types">
             <Default Extension="rels" ContentType="{vendor}-package.relationships+xml"/>
             {types}</Types>""",
         "_rels/.rels": links(officeDocument="workbook"),

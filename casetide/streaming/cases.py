@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from casetide.functions.dates import date_of, hours, monday_run, week_start
 from casetide.operators.frames import stack
+from casetide.operators.narrowing import narrowed_to
 from casetide.operators.rules import STANDARD_RULES
 from casetide.operators.screening import REPORT, REPORT_ORDER, report_rows
 from casetide.operators.skew import join_to_unique
 from casetide.sources.folders import new_folder
-from casetide.sources.tables import CASE_FIELDS, CASE_INFO, CASES, Register, Table
+from casetide.sources.register import Register
+from casetide.sources.tables import CASE_FIELDS, CASE_INFO, CASES, Table
 from casetide.sources.versions import StoredTable
 from casetide.streaming.runner import CATCH_UP, Pace, follow
 
@@ -46,7 +48,9 @@ def stream_case_report(
 
     def report(cases: DataFrame, label: str) -> None:
         register = Register(cases, CASE_INFO.read(spark, source), CASE_FIELDS.read(spark, source))
-        rows, earlier = report_rows(register.dated(), STANDARD_RULES), reports.read()
+        rows = report_rows(register.dated().narrowed(), STANDARD_RULES)
+        shown = cases.selectExpr("trim(case_no) AS case_no", "date(case_ts) AS case_date")
+        (earlier,) = narrowed_to(shown, shown.columns, reports.read())
         is_same = reduce(and_, (rows[name].eqNullSafe(earlier[name]) for name in REPORT.columns))
         reports.append(rows.join(earlier, is_same, "left_anti").orderBy(*REPORT_ORDER), label)
 
@@ -91,8 +95,8 @@ def stream_case_info_match(
     def match(batch: DataFrame, label: str) -> None:
         arrivals.append(batch, label)
         new = arrivals.read_written(label)
-        touched = new.select("case_id").distinct()
-        earlier = join_to_unique(arrivals.read(before=label), touched, "case_id", "left_semi")
+        (stored,) = narrowed_to(new, ["case_id"], arrivals.read(before=label))
+        earlier = join_to_unique(stored, new.select("case_id").distinct(), "case_id", "left_semi")
         matches.upsert(_match_outcomes(stack([new, earlier])))
 
     cases = CASES.read_stream(spark, source, pace.files_per_batch).select("case_id", "loaded_at")

@@ -14,10 +14,10 @@ from casetide.operators.changes import (
 from casetide.operators.frames import stack
 from casetide.operators.intake import INTAKE_QUEUE, OUTCOME_TABLES, check_intake, waiting
 from casetide.operators.rules import STANDARD_RULES
-from casetide.sources.folders import materialize, new_folder
+from casetide.sources.folders import new_folder
 from casetide.sources.tables import CASE_CHANGES, CASE_FIELDS, CASE_VALUES, QUEUE_ELEMENTS, Table
 from casetide.sources.versions import StoredTable
-from casetide.streaming.runner import CATCH_UP, Pace, follow
+from casetide.streaming.runner import CATCH_UP, Pace, cached, follow
 
 FIELD_VERDICTS = Table(
     "field_verdicts",
@@ -69,9 +69,9 @@ def stream_changes_upsert(
     quarantine = StoredTable(spark, output, QUARANTINED_CHANGES, ["change_id"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        changes = materialize(batch)
-        quarantine.upsert(unusable_changes(changes), label)
-        states.upsert(changed_states(changes), label)
+        with cached(batch) as changes:
+            quarantine.upsert(unusable_changes(changes), label)
+            states.upsert(changed_states(changes), label)
 
     # An unusable change forms a group of its own, so that it neither wins nor is lost.
     latest = (
@@ -95,12 +95,13 @@ def stream_queue_outcomes(
     tables = {status: StoredTable(spark, output, table) for status, table in OUTCOME_TABLES.items()}
 
     def route(batch: DataFrame, label: str) -> None:
-        outcomes = materialize(batch)
-        for status, table in tables.items():
-            table.append(outcomes.where(F.col("status") == status), label)
+        with cached(batch) as outcomes:
+            for status, table in tables.items():
+                table.append(outcomes.where(F.col("status") == status), label)
 
-    elements = waiting(QUEUE_ELEMENTS.read_stream(spark, source, pace.files_per_batch), INTAKE_QUEUE)
-    follow(check_intake(elements), f"{output}/progress/queue_outcomes", pace, route)
+    elements = QUEUE_ELEMENTS.read_stream(spark, source, pace.files_per_batch)
+    checked = check_intake(waiting(elements, INTAKE_QUEUE))
+    follow(checked, f"{output}/progress/queue_outcomes", pace, route)
     return (
         stack(table.read() for table in tables.values())
         .groupBy(F.expr("date(created_at) AS day"), F.expr("coalesce(message, 'done') AS outcome"))

@@ -1,7 +1,7 @@
 """The final results of :mod:`casetide.streaming.feeds` as DuckDB SQL."""
 
 from casetide.plans.corrections_sql import VALUES
-from casetide.plans.queues_sql import CHECKED_INTAKE
+from casetide.plans.queues_sql import checked_intake
 from casetide.plans.report_sql import IS_ACCEPTED_VALUE
 from casetide.plans.shared_sql import LATEST_CHANGES
 
@@ -19,6 +19,6 @@ SELECT case_id, change_id, false AS deleted, {VALUES} FROM latest WHERE op != 'd
 UNION ALL SELECT case_id, change_id, true, NULL, NULL, NULL, NULL FROM latest WHERE op = 'delete'"""
 
 STREAM_QUEUE_OUTCOMES = f"""
-WITH {CHECKED_INTAKE}
+WITH {checked_intake("NEW")}
 SELECT created_at::DATE AS day, coalesce(fault, 'done') AS outcome, count(*) AS n_elements
 FROM checked GROUP BY day, fault"""

@@ -35,12 +35,14 @@ def stream_error_bursts(
     stored = StoredTable(spark, output, INCIDENTS, ["process_name", "first_ts"])
 
     def merge(errors: DataFrame, label: str) -> None:
-        known = stored.read(before=label).where("n_errors > 0")
-        stored.upsert(changed_incidents(known, _bursts(errors)), label)
+        known, bursts = stored.read(before=label).where("n_errors > 0"), _bursts(errors)
+        of_same_processes = known.join(bursts, "process_name", "left_semi")
+        stored.upsert(changed_incidents(of_same_processes, bursts), label)
 
     errors = RUN_LOGS.read_stream(spark, source, pace.files_per_batch).where("log_level = 'ERROR'")
     follow(errors.select("process_name", "log_ts"), f"{output}/progress/incidents", pace, merge)
-    return stored.read().where("n_errors > 0").withColumn("alert", F.col("n_errors") >= ALERT_ERRORS)
+    incidents = stored.read().where("n_errors > 0")
+    return incidents.withColumn("alert", F.col("n_errors") >= ALERT_ERRORS)
 
 
 def changed_incidents(known: DataFrame, bursts: DataFrame) -> DataFrame:

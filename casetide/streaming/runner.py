@@ -62,6 +62,15 @@ def follow(
         query.stop()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for a block that writes it to several tables, so that it is computed once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A stream copies them as it starts."""

@@ -15,12 +15,16 @@ HOT_CASE = "case-007"
 IDS = [f"case-{number:03d}" for number in range(260)] + ["", "CASE-001", "Ø", "😀", "\uff5e"]
 STRANGE_IDS = ["unknown-1", "unknown-2"]
 
-CASE_NUMBERS = [None, "", "  ", "\t", "b100/2024/000003", "\tB100-2024-000009 ", "B100-2024-000001\n"]
+CASE_NUMBERS = [
+    *(None, "", "  ", "\t"),
+    *("b100/2024/000003", "\tB100-2024-000009 ", "B100-2024-000001\n"),
+]
 CLASS_CODES = [None, "", " ", "02.00.20", "02.00.20 ", " 01.02.05", "02.41", "02.41.95", "00.00.07"]
 TITLES = [
     *(None, "", " ", " Plansager ", "plansager", "\tPlansager", "Plansager\u00a0", "TESTSAG"),
-    *("en testsag", "Fejl oprettet", "HENVIST TIL ny\nANSØGNINGSTYPE", "ANSØGNINGSTYPE HENVIST TIL"),
-    *("henvist til ansøgningstype", "BBR Erhvervsindsats  ", "Fejloprettet testsag", "Hus (test_1)"),
+    *("en testsag", "Fejl oprettet", "HENVIST TIL ny\nANSØGNINGSTYPE"),
+    *("ANSØGNINGSTYPE HENVIST TIL", "henvist til ansøgningstype", "BBR Erhvervsindsats  "),
+    *("Fejloprettet testsag", "Hus (test_1)"),
     *("Hus (testx1)", 'a "b"; c\\', "a\r\nb\rc", "pa\u030a 😀", "c:\\temp", "aba", "abba", "#1"),
 ]
 CASE_TYPES = [
@@ -106,7 +110,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     def field() -> dict:
         name = pick([*FIELD_VALUES, "Kategori", "Kategori", "Henvist til"])
         value = pick(FIELD_VALUES.get(name) or [f" {case_id()}", case_id(), case_id(), " ", None])
-        return {"case_id": case_id(), "field_name": name, "field_value": value, "loaded_at": moment()}
+        saved = {"field_name": name, "field_value": value}
+        return {"case_id": case_id(), **saved, "loaded_at": moment()}
 
     def change(change_id: int) -> dict:
         row = {**pick([cases[0], pick(cases), {**values(), "case_id": case_id()}])}

@@ -4,6 +4,7 @@ import pytest
 
 from casetide.operators.skew import HOT_KEY_ROWS_SETTING
 from casetide.session import create_session
+from casetide.sources.tables import REGISTER_TABLES
 from tests.awkward import awkward_tables
 from tests.support import sample_source, settings, write_source
 
@@ -13,7 +14,11 @@ def spark(tmp_path_factory):
     session = create_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with summer time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "Europe/Copenhagen",
@@ -49,8 +54,32 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def database_with(spark, tmp_path):
+    """Copy a source's register into an embedded database, which lives in Spark's own process."""
+
+    def copy(source, prefix=""):
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+        url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+        for table in REGISTER_TABLES:
+            names = (f"{prefix}{name}".upper() for name in table.columns)
+            writer = table.read(spark, source).toDF(*names).write
+            writer.option("createTableColumnTypes", f"{prefix}case_id VARCHAR(64)")
+            writer.jdbc(url, f"{prefix}{table.name}")
+        return url
+
+    return copy
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for large tables: nothing is small enough to broadcast, and eight rows are hot."""
     with settings(spark, {HOT_KEY_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test both with the plans for small tables and with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

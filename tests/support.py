@@ -65,7 +65,8 @@ def info(case_id: str, address: str | None = "Vej 1", **values) -> dict:
 
 def field(case_id: str, value: str | None, name: str = "Kategori", **values) -> dict:
     """A row of ``case_fields``."""
-    return {"case_id": case_id, "field_name": name, "field_value": value, "loaded_at": NOON} | values
+    row = {"field_name": name, "field_value": value, "loaded_at": NOON}
+    return {"case_id": case_id, **row, **values}
 
 
 def rows_of(frame: DataFrame) -> Counter:
@@ -99,7 +100,8 @@ def sql_of(job: Callable) -> str | None:
 def assert_matches_sql(frame: DataFrame, source: str, sql: str) -> None:
     """The frame has the statement's column names, types and rows."""
     described = [(name, kind) for name, kind, *_ in query(source, f"DESCRIBE {sql}")]
-    assert [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes] == described
+    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
+    assert columns == described
     actual, expected = rows_of(frame), Counter(query(source, sql))
     surplus, missing = list(actual - expected), list(expected - actual)
     assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"

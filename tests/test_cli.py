@@ -7,7 +7,7 @@ import pytest
 
 from casetide.cli import OPTIONS, build_parser, main
 from casetide.jobs import JOBS
-from tests.support import case, column_of, info
+from tests.support import add_rows, case, column_of, info
 
 
 def test_every_parameter_of_every_job_is_an_option():
@@ -30,3 +30,12 @@ def test_a_result_is_shown_or_saved(spark, make_source, output, tmp_path, capsys
     saved = str(tmp_path / "saved")
     main(["stream_case_report", source, "--output", output, "--save", saved])
     assert column_of(spark.read.parquet(saved), "case_no") == ["B100"]
+
+
+def test_a_store_is_read_in_its_newest_version(spark, make_source, output, capsys):
+    source = make_source(case_info=[info("B100")])
+    main(["source_tables_load", source, "--output", output])
+    add_rows(source, "cases", [case("B100")])
+    main(["source_tables_load", source, "--output", output])
+    main(["case_report", f"{output}/store"])
+    assert "B100" in capsys.readouterr().out

@@ -14,7 +14,7 @@ from casetide.plans.export_sql import REPORT_COLUMN_WIDTHS, REPORT_FILE_EXPORT
 from tests.support import assert_matches_sql, case, column_of, info, query, rows_of, write_source
 
 HEADERS = list(REPORT_HEADERS.values())
-ODD_TEXTS = ["", '"', '""', "\\", '\\"', ";", "a\rb", "a\r\nb", "\n", "#", "\0", "﻿a", "\x0b"]
+ODD_TEXTS = ["", '"', '""', "\\", '\\"', ";", "a\rb", "a\r\nb", "\n", "#", "\0", "\ufeffa", "\x0b"]
 ODD_TEXTS += ["<a & b>", "&lt;", "_x0041_", "=1+1", "Sagsnummer", "😀" * 9_000]
 
 
@@ -101,4 +101,5 @@ def test_rebuilding_some_weeks_replaces_only_those(spark, tmp_path, output):
     assert len(list(Path(output).glob("weekly_reports/*/date_to=*"))) == 4
     weeks = report_backfill(spark, register("new", [2, 4, 17]), output, "2024-06-09", "2024-06-16")
     assert column_of(weeks, "case_no") == ["new 04", "old 02", "old 17"]
-    assert column_of(report_backfill(spark, register("last", [5]), output), "case_no") == ["last 05"]
+    weeks = report_backfill(spark, register("last", [5]), output)
+    assert column_of(weeks, "case_no") == ["last 05"]

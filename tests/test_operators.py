@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from casetide.operators import schedule
+from casetide.operators import narrowing, schedule
 from casetide.operators.frames import literal_table
 from casetide.operators.graph import chain_ends, linked_groups
 from casetide.operators.skew import hot_keys, join_to_unique, left_join_salted
@@ -21,12 +21,6 @@ from tests.support import assert_matches_sql, column_of, groups_of, plan_of, row
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
 @pytest.fixture
 def skewed(spark, as_if_large):
     """3,000 rows, of which two thirds have the key 0, and each of the others a key of its own."""
@@ -35,7 +29,8 @@ def skewed(spark, as_if_large):
 
 
 def largest_task_share(rows):
-    sizes = column_of(rows.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*")).alias("n")), "n")
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*")).alias("n"))
+    sizes = column_of(tasks, "n")
     return max(sizes) / sum(sizes)
 
 
@@ -45,7 +40,8 @@ def test_joining_hot_keys_apart_equals_a_plain_join(spark, as_if_large, how):
     many = materialize(literal_table(spark, enumerate(keys), "id int, key int"))
     unique = literal_table(spark, [(None, "-"), (1, "a"), (3, "c"), (5, "e")], "key int, x string")
     assert hot_keys(many, "key") == {None: 20, 1: 20, 2: 20}
-    assert rows_of(join_to_unique(many, unique, "key", how)) == rows_of(many.join(unique, "key", how))
+    expected = rows_of(many.join(unique, "key", how))
+    assert rows_of(join_to_unique(many, unique, "key", how)) == expected
 
 
 def test_a_hot_key_is_joined_in_many_tasks(spark, skewed):
@@ -57,11 +53,23 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed):
     assert rows_of(salted) == rows_of(unique.join(skewed, "key", "left"))
 
 
+def test_a_table_is_narrowed_only_to_keys_that_are_counted_few(spark, skewed, monkeypatch):
+    few = literal_table(spark, [(1,), (4,), (4,), (5,), (None,)], "key long")
+    (narrowed,) = narrowing.narrowed_to(few, ["key"], skewed)
+    assert column_of(narrowed, "id") == [1, 4]
+    assert "hashpartitioning" not in plan_of(narrowed)
+
+    assert narrowing.narrowed_to(skewed.where("key > 0"), ["key"], skewed)[0] is skewed
+    monkeypatch.setattr(narrowing, "MAX_WANTED_ROWS", 4)
+    assert narrowing.narrowed_to(few, ["key"], skewed)[0] is skewed
+
+
 def test_a_hot_group_is_scanned_in_many_tasks(skewed):
     sparse = F.expr("if(id % 500 = 0, id, NULL)")
     timeline = Timeline.of(skewed, "key", ["id"])
     scanned = timeline.scan({"total": F.col("id")}, {"before": sparse}, {"after": sparse}).rows
-    found = scanned.select("key", "id", "total", "before", "after", F.spark_partition_id()).collect()
+    task = F.spark_partition_id()
+    found = scanned.select("key", "id", "total", "before", "after", task).collect()
     assert max(Counter(row[-1] for row in found).values()) < 900
 
     groups = defaultdict(list)
@@ -128,4 +136,5 @@ def test_all_pairs_one_edit_apart_come_once(spark):
     rows = [(text, "same") for text in texts] + [("aa", "other")]
     pairs = one_edit_pairs(literal_table(spark, rows, "word string, place string"), "word", "place")
     found = Counter(frozenset((a.word, b.word)) for a, b in pairs.collect())
-    assert found == Counter(frozenset(pair) for pair in combinations(texts, 2) if is_one_edit(*pair))
+    expected = (frozenset(pair) for pair in combinations(texts, 2) if is_one_edit(*pair))
+    assert found == Counter(expected)

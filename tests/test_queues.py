@@ -7,9 +7,25 @@ import pytest
 
 from casetide.operators.intake import QUARANTINED_ELEMENTS
 from casetide.plans import queues_sql
-from casetide.plans.queues import queue_drain, queue_report_requests, queue_run, stored_queue
+from casetide.plans.quality import intake_reconciliation
+from casetide.plans.queues import (
+    queue_drain,
+    queue_release_stuck,
+    queue_report_requests,
+    queue_run,
+    stored_queue,
+)
 from casetide.sources.versions import StoredTable
-from tests.support import NOON, add_rows, assert_matches_sql, column_of, failing_commits, rows_of
+from tests.support import (
+    NOON,
+    add_rows,
+    assert_matches_sql,
+    case,
+    column_of,
+    failing_commits,
+    info,
+    rows_of,
+)
 
 GOOD = json.dumps({"case_id": "a", "case_date": "2024-06-05", "address": "Vej 1"})
 
@@ -59,7 +75,8 @@ def test_a_drain_that_stops_or_is_repeated_handles_nothing_twice(spark, awkward,
     outcome, raw = ["element_id", "status", "message"], ["element_id", "payload", "message"]
     assert rows_of(drained.select(outcome)) == rows_of(outcomes.select(outcome))
     quarantine = StoredTable(spark, output, QUARANTINED_ELEMENTS, ["element_id"]).read()
-    assert rows_of(quarantine.select(raw)) == rows_of(drained.where("status = 'FAILED'").select(raw))
+    failed = drained.where("status = 'FAILED'")
+    assert rows_of(quarantine.select(raw)) == rows_of(failed.select(raw))
 
 
 def test_answered_requests_are_recorded_and_not_answered_again(spark, awkward, output):
@@ -68,3 +85,37 @@ def test_answered_requests_are_recorded_and_not_answered_again(spark, awkward, o
     assert_matches_sql(answers, awkward, queues_sql.QUEUE_REPORT_REQUESTS)
     recorded = stored_queue(spark, awkward, output).read().where("taken_by IS NOT NULL")
     assert rows_of(recorded.select("element_id", "status")) == rows_of(answers.drop("n_rows"))
+
+
+def test_a_released_element_keeps_its_place_and_is_released_once(spark, make_source, output):
+    def started(element_id, at):
+        return element(element_id) | {"status": "IN_PROGRESS", "started_at": at}
+
+    recent = started(4, NOON + timedelta(hours=12))
+    source = make_source(queue_elements=[element(1), started(2, NOON), started(3, None), recent])
+
+    def release():
+        return column_of(queue_release_stuck(spark, source, output, "2024-06-07"), "element_id")
+
+    assert release() == release() == [2, 3]
+    assert taken(queue_run(spark, source, output, limit=1)) == [3]
+    assert release() == [2]
+
+
+def test_finished_intake_is_compared_with_the_register(spark, make_source, either_size):
+    findings = {
+        "agrees": ("a", "2024-06-05", " VEJ,  1"),
+        "other address": ("a", "2024-06-05", "Vej 2"),
+        "other date": ("undated", "2024-06-05", "Vej 2"),
+        "unknown case": ("A", "2024-06-05", "Vej 1"),
+        "unreadable": ("a", "05-06-2024", "Vej 1"),
+    }
+    members = "case_id", "case_date", "address"
+    payloads = [json.dumps(dict(zip(members, sent))) for sent in findings.values()] * 9
+    source = make_source(
+        cases=[case("a"), case("a"), case("undated", None)],
+        case_info=[info("a"), info("a"), info("a", None), info("undated", "Vej 2")],
+        queue_elements=[element(*sent) | {"status": "DONE"} for sent in enumerate(payloads)],
+    )
+    found = sorted(intake_reconciliation(spark, source).collect())
+    assert [row.finding for row in found] == list(findings) * 9

@@ -8,7 +8,9 @@ from casetide.operators import rules as rules_module
 from casetide.operators.rules import RuleSet
 from casetide.plans.query_file import query_file_run
 from casetide.plans.report import case_report, case_report_ignore_case
-from tests.support import case, column_of, field, info, plan_of
+from casetide.plans.report_sql import STANDARD_ROWS
+from casetide.sources.register import Register
+from tests.support import assert_matches_sql, case, column_of, field, info, plan_of
 
 
 def test_one_acceptable_field_value_outweighs_barred_ones(spark, make_source):
@@ -75,6 +77,15 @@ def test_the_report_is_in_date_order_and_filters_at_the_scan(spark, sample):
     assert "loaded_at" not in plan and "field_name" not in plan
 
 
+def test_a_week_shuffles_only_the_rows_of_its_own_cases(spark, sample, as_if_large):
+    first, last = "2024-06-02", "2024-06-09"
+    week = Register.read(spark, sample).between(first, last)
+    own, *details = (set(column_of(rows, "case_id")) for rows in week.tables)
+    assert all(case_ids and case_ids <= own for case_ids in details)
+    expected = f"{STANDARD_ROWS} AND case_ts BETWEEN DATE '{first}' AND DATE '{last}'"
+    assert_matches_sql(case_report(spark, sample, first, last), sample, expected)
+
+
 def test_an_overlong_table_of_rules_is_refused_rather_than_cut(spark, awkward, monkeypatch):
     monkeypatch.setattr(rules_module, "MAX_RULES", 3)
     with pytest.raises(ValueError, match="more than 3 rules"):

@@ -8,7 +8,7 @@ import pytest
 
 from casetide.operators.changes import CASE_STATES, QUARANTINED_CHANGES
 from casetide.operators.frames import literal_table
-from casetide.plans.corrections import case_changes_merge
+from casetide.plans.corrections import case_changes_merge, case_report_as_of
 from casetide.plans.quality import case_outcome_split
 from casetide.plans.replay import report_deliver_once
 from casetide.plans.replay_sql import REPORT_DELIVER_ONCE
@@ -96,6 +96,13 @@ def test_merging_in_steps_with_a_stop_and_a_late_change(spark, make_source, outp
     assert column_of(quarantine.read(), "title") == ["unusable"]
 
 
+def test_a_past_report_knows_only_the_changes_made_by_then(spark, make_source):
+    changes = [change(24, "a", "update", "Skur"), change(48, "a", "delete")]
+    source = make_source(cases=[case("a")], case_info=[info("a")], case_changes=changes)
+    reports = (case_report_as_of(spark, source, f"2024-06-0{day}") for day in (5, 6, 7, 8))
+    assert [column_of(report, "title") for report in reports] == [[], ["Carport"], ["Skur"], []]
+
+
 def test_delivering_again_adds_nothing_to_the_ledger(spark, awkward, output):
     report_deliver_once(spark, awkward, output)
     assert_matches_sql(report_deliver_once(spark, awkward, output), awkward, REPORT_DELIVER_ONCE)

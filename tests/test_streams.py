@@ -67,13 +67,28 @@ def test_splits_stops_and_repeats_change_nothing(spark, tmp_path, output, name,
     assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize("name", ["stream_case_report", "stream_case_info_match"])
+def test_a_small_batch_after_a_large_one(spark, make_source, output, as_if_large, name):
+    tables = awkward_tables(seed=2)
+    source = make_source(**tables | {"cases": tables["cases"][15:]})
+    JOBS[name](spark, source, output)
+    add_rows(source, "cases", tables["cases"][:30])
+    assert_matches_sql(JOBS[name](spark, source, output), source, sql_of(JOBS[name]))
+
+
+def test_a_stream_refuses_a_source_that_does_not_exist(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="run_logs"):
+        stream_error_bursts(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_late_error_joins_two_incidents_into_an_alert(spark, make_source, output):
     def error(minute):
         at = NOON + timedelta(minutes=minute)
         return {"log_id": minute, "process_name": "job", "log_ts": at, "log_level": "ERROR"}
 
     source = make_source(run_logs=[error(0), error(60)])
-    assert [row.alert for row in stream_error_bursts(spark, source, output).collect()] == [False] * 2
+    apart = stream_error_bursts(spark, source, output)
+    assert [row.alert for row in apart.collect()] == [False, False]
     add_rows(source, "run_logs", [error(30)])
     joined = ("job", NOON, NOON + timedelta(hours=1), 3, True)
     assert stream_error_bursts(spark, source, output).collect() == [joined]

@@ -1,21 +1,35 @@
 """The weekly run: what it writes, when it moves the watermark, and how it recovers."""
 
 import json
+import logging
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from casetide.plans.logs import process_freshness, run_log_outcomes
 from casetide.plans.weekly import (
     watermark_upsert,
     weekly_report_run,
     weekly_run_summary,
     weekly_runs_with_restart,
 )
+from casetide.plans.weekly_sql import WEEKLY_REPORT_RUN
 from casetide.sources.constants import FIRST_WATERMARK, read_watermark
-from casetide.sources.tables import JOB_CONSTANTS
+from casetide.sources.tables import JOB_CONSTANTS, REGISTER_TABLES
 from casetide.sources.versions import StoredTable
-from tests.support import add_rows, case, column_of, failing_commits, files_under, info, rows_of
+from tests.awkward import awkward_tables
+from tests.support import (
+    NOON,
+    add_rows,
+    assert_matches_sql,
+    case,
+    column_of,
+    failing_commits,
+    files_under,
+    info,
+    rows_of,
+)
 
 DAYS = {"old": 1, "first": 5, "second": 7, "next week": 12}
 
@@ -45,7 +59,7 @@ def test_runs_hand_on_the_watermark_and_repeat_its_date(spark, register, output)
 
     name = "20240610 Byggesager fra uge 23 2024"
     folder = Path(output, "reports", name)
-    (notice,) = (json.loads(file.read_text()) for file in folder.glob("*/notice.json/part-*"))
+    (notice,) = (json.loads(file.read_text()) for file in folder.glob("*/notice.json"))
     assert (notice["n_cases"], notice["iso_week_current"]) == (2, 24)
     assert [file.name for file in folder.glob("*/workbook/2*")] == [f"{name}.xlsx"]
 
@@ -70,8 +84,13 @@ def test_a_run_without_rows_writes_nothing(spark, register, output):
 
 def test_a_malformed_watermark_is_logged_and_changes_nothing(spark, register, output, caplog):
     source = register("03/06/2024")
-    assert weekly_report_run(spark, source, output).isEmpty()
-    assert [record.levelname for record in caplog.records] == ["ERROR"]
+    with caplog.at_level(logging.INFO, "casetide"):
+        assert weekly_report_run(spark, source, output).isEmpty()
+    assert [(record.levelname, record.message[:24]) for record in caplog.records] == [
+        ("INFO", "Run started"),
+        ("ERROR", "Rule broken: Malformed r"),
+        ("INFO", "Run ended"),
+    ]
     assert not files_under(output)
     summary = weekly_run_summary(spark, source).first()
     assert (summary.date_from, summary.n_cases, summary.max_case_date) == (None, 0, None)
@@ -86,6 +105,33 @@ def test_a_third_try_succeeds_without_duplicates(spark, register, output, failin
     assert stored_watermark(spark, output) == date(2024, 6, 7)
 
 
+def test_the_log_jobs_understand_what_a_run_logs(spark, register, output, caplog):
+    source = register("2024-06-03")
+    with caplog.at_level(logging.INFO, "casetide"), failing_commits("reports", times=1):
+        weekly_report_run(spark, source, output, "2024-06-10")
+    lines = (
+        {"log_id": number, "process_name": "weekly", "log_ts": NOON, "message": message}
+        for number, message in enumerate(caplog.messages)
+    )
+    add_rows(source, "run_logs", lines)
+    assert run_log_outcomes(spark, source).collect() == [(0, "weekly", 1, "ok", 0, 2)]
+    assert process_freshness(spark, source).first().watermark == date(2024, 6, 7)
+
+
+def test_a_run_reads_a_database_with_names_of_its_own(
+    spark, awkward, database_with, make_source, tmp_path
+):
+    lines = [f'url = "{database_with(awkward, prefix="own_")}"', "connections = 3", "[tables]"]
+    for table in REGISTER_TABLES:
+        columns = ", ".join(f"own_{name} AS {name}" for name in table.columns)
+        lines.append(f'{table.name} = "SELECT {columns} FROM own_{table.name}"')
+    described = tmp_path / "database.toml"
+    described.write_text("\n".join(lines))
+    only_constants = make_source(job_constants=awkward_tables()["job_constants"])
+    report = weekly_report_run(spark, only_constants, database=str(described))
+    assert_matches_sql(report, awkward, WEEKLY_REPORT_RUN)
+
+
 def test_three_failed_tries_raise_and_leave_the_watermark(spark, register, output):
     with failing_commits("reports", times=3), pytest.raises(OSError):
         weekly_report_run(spark, register(), output, "2024-06-10")
