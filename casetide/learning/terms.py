@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 LETTER = r"[\p{L}\p{M}]"
 
 
-def words(text: str, min_length: int) -> Column:
+def words(text: str | Column, min_length: int) -> Column:
     """The distinct lower-case words of a whole text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.array_distinct(F.regexp_extract_all(lowered, F.lit(f"{LETTER}{{{min_length},}}"), 0))

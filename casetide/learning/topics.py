@@ -12,16 +12,22 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.learning.terms import common_terms, with_term_vector, words
+from casetide.learning.terms import LETTER, common_terms, with_term_vector, words
 from casetide.operators.frames import literal_table
 from casetide.operators.skew import join_to_unique
 from casetide.session import shuffle_partitions
 from casetide.sources.folders import materialize
 from casetide.sources.tables import CASES
 
-TOPICS = 16
+TOPICS = 20
+PIECES_PER_TOPIC = 5
 OTHER_TOPIC = "other"
 WORDS_PER_NAME = 3
+MIN_NAME_SCORE = 0.2
+"""A word with less than this share of the best word's score does not help to name a topic."""
+
+STREET = rf"(?<!{LETTER}){LETTER}++ (?=[0-9])"
+"""A word right before a number says where the work is, not what it is."""
 
 MAX_WORDS = 1_000
 """Bounds the table of which word occurs with which at 8 MB."""
@@ -37,7 +43,8 @@ def title_topic_clusters(spark: SparkSession, source: str, topics: int = TOPICS)
     topic 0, ``other``.
     """
     cases = CASES.read(spark, source).select("case_id", "title").distinct()
-    cases = materialize(cases.select("case_id", words("title", min_length=4).alias("terms")))
+    terms = words(F.regexp_replace("title", STREET, ""), min_length=4)
+    cases = materialize(cases.select("case_id", terms.alias("terms")))
     n_cases = cases.count()
     vocabulary = common_terms(cases, max(2, n_cases * MIN_WORD_SHARE), MAX_WORDS)
     known = F.filter("terms", lambda word: word.isin(list(vocabulary)))
@@ -63,9 +70,10 @@ def _word_vectors(mentions: DataFrame, rarity: dict[str, float]) -> DataFrame:
     company = Summarizer.sum(F.col("features"), F.expr("count / size(terms)"))
     per_word = with_term_vector(mentions, list(rarity)).groupBy("word").agg(company)
     sums = dict(per_word.take(MAX_WORDS))
-    contexts = np.sqrt([sums[word].toArray() for word in rarity])
-    contexts /= np.linalg.norm(contexts, axis=1, keepdims=True)
-    directions, strengths, _ = np.linalg.svd(contexts)
+    shares = np.array([sums[word].toArray() for word in rarity])
+    shares /= shares.sum(axis=1, keepdims=True)
+    # The company of a word's company also reaches the words that can stand in its place.
+    directions, strengths, _ = np.linalg.svd(np.sqrt(shares @ shares))
     vectors = (directions * strengths)[:, :DIMENSIONS]
     rows = [
         (word, weight, (weight * vector).tolist())
@@ -76,36 +84,60 @@ def _word_vectors(mentions: DataFrame, rarity: dict[str, float]) -> DataFrame:
 
 
 def _cluster(mentions: DataFrame, topics: int) -> DataFrame:
-    """The ``cluster`` of each wording."""
+    """The ``cluster`` of each wording.
+
+    K-means picks its starting points without regard to their weight, and so would spend topics on
+    rare wordings. It therefore forms several times too many pieces, which are then merged.
+    """
+    spark = mentions.sparkSession
     vector = Summarizer.sum(array_to_vector("vector")).alias("features")
     # The seeded start depends on the order of the points, which is therefore fixed.
     points = (
         mentions.groupBy("wording", "count")
         .agg(vector)
-        .repartition(shuffle_partitions(mentions.sparkSession), "wording")
+        .repartition(shuffle_partitions(spark), "wording")
         .sortWithinPartitions("wording")
     )
-    k_means = KMeans(
-        k=topics,
+    model = KMeans(
+        k=topics * PIECES_PER_TOPIC,
         distanceMeasure="cosine",
         weightCol="count",
-        predictionCol="cluster",
-        maxIter=12,
+        predictionCol="piece",
+        maxIter=3,
         seed=0,
-    )
-    return materialize(k_means.fit(points).transform(points).select("wording", "cluster"))
+    ).fit(points)
+    pieces = materialize(model.transform(points).drop("features"))
+    sizes = dict(pieces.groupBy("piece").sum("count").take(model.getK()))
+    merged = _merge_closest(model.clusterCenters(), sizes, topics)
+    clusters = F.broadcast(literal_table(spark, merged.items(), "piece int, cluster int"))
+    return pieces.join(clusters, "piece").select("wording", "cluster")
+
+
+def _merge_closest(centres: list[np.ndarray], sizes: dict[int, int], topics: int) -> dict[int, int]:
+    """The cluster of each piece. Close clusters merge first, and small ones before large ones."""
+    clusters = [[piece] for piece in sorted(sizes)]
+    while len(clusters) > topics:
+        weights = np.array([sum(sizes[piece] for piece in own) for own in clusters], dtype=float)
+        means = np.array([sum(sizes[piece] * centres[piece] for piece in own) for own in clusters])
+        means /= np.linalg.norm(means, axis=1, keepdims=True)
+        costs = (1 - means @ means.T) / np.sqrt(np.add.outer(1 / weights, 1 / weights))
+        np.fill_diagonal(costs, np.inf)
+        kept, absorbed = sorted(np.unravel_index(costs.argmin(), costs.shape))
+        clusters[kept] += clusters.pop(absorbed)
+    return {piece: number for number, own in enumerate(clusters) for piece in own}
 
 
 def _names(mentions: DataFrame) -> DataFrame:
     """One row per cluster, from at most ``MAX_WORDS`` rows each: its number and its name."""
     share = F.expr("count / size(terms)").cast("decimal(28,6)")
     scores = mentions.groupBy("cluster", "word", "rarity").agg(F.sum(share).alias("share"))
-    best_first = "sort_array(collect_list(struct(-share * rarity, word))).word"
+    telling = f"filter(ranked, item -> item.score >= {MIN_NAME_SCORE} * ranked[0].score).word"
     return (
         scores.groupBy("cluster")
         .agg(
-            F.expr(f"array_join(slice({best_first}, 1, {WORDS_PER_NAME}), ', ') AS topic"),
+            F.expr("sort_array(collect_list((share * rarity AS score, word)), false) AS ranked"),
             F.sum("share").alias("size"),
         )
+        .withColumn("topic", F.expr(f"array_join(slice({telling}, 1, {WORDS_PER_NAME}), ', ')"))
         .selectExpr("cluster", "topic", "row_number() OVER (ORDER BY size DESC, topic) AS topic_no")
     )

@@ -5,6 +5,14 @@ from pyspark.sql import functions as F
 
 from casetide.sources.folders import materialize
 
+# The start and the end of a text, cut for a partner that is shorter and for one that is not.
+HALVES = (
+    "'start', left(text, int((length(text) - 1) / 2))",
+    "'end', right(text, int(length(text) / 2))",
+    "'start', left(text, int(length(text) / 2))",
+    "'end', right(text, int((length(text) + 1) / 2))",
+)
+
 
 def one_edit_pairs(rows: DataFrame, text: str, context: str) -> DataFrame:
     """Pair the rows with equal ``context`` whose ``text`` differs by exactly one character.
@@ -15,14 +23,16 @@ def one_edit_pairs(rows: DataFrame, text: str, context: str) -> DataFrame:
     A text is filed under each pattern that has a blank for one of its characters or in one of its
     gaps. Two texts share a pattern just if they are one edit apart, so the join yields only wanted
     pairs, however many texts share a context, and no pattern holds more texts than there are
-    characters. Only hashes and row ids are shuffled, which keeps long texts cheap.
+    characters. Only hashes and row ids are shuffled per pattern, which keeps long texts cheap.
     """
     items = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-    blanks = items.selectExpr("_id", f"{text} AS text", f"xxhash64({context}) AS context").select(
-        "*", F.expr("explode(sequence(0, 2 * length(text))) AS at")
-    )
+    texts = items.selectExpr("_id", f"{text} AS text", f"xxhash64({context}) AS context")
     pattern = "xxhash64(context, left(text, int(at / 2)), substr(text, int((at + 3) / 2)))"
-    patterns = blanks.selectExpr(f"{pattern} AS pattern", "_id")
+    patterns = (
+        texts.join(_loners(texts), "_id", "left_anti")
+        .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS at")
+        .selectExpr(f"{pattern} AS pattern", "_id")
+    )
     # Spark's size estimate ignores the explosion, and would otherwise invite a broadcast.
     shared = patterns.toDF("pattern", "id_a").join(
         patterns.toDF("pattern", "id_b").hint("merge"), "pattern"
@@ -34,3 +44,20 @@ def one_edit_pairs(rows: DataFrame, text: str, context: str) -> DataFrame:
     # Rules out pairs that only a hash collision brought together.
     is_pair = f"a.{context} = b.{context} AND levenshtein(a.{text}, b.{text}, 1) = 1"
     return pairs.where(is_pair).select("a", "b")
+
+
+def _loners(texts: DataFrame) -> DataFrame:
+    """The ``_id`` of the texts that share no half with another, which most texts do not.
+
+    One edit leaves one half as it was, so these can have no partner and need no patterns.
+    """
+    hashes = ", ".join(f"xxhash64(context, {half})" for half in HALVES)
+    return (
+        texts.selectExpr("_id", f"explode(array({hashes})) AS half")
+        .groupBy("half")
+        .agg(F.min("_id").alias("_id"), F.max("_id").alias("other"), F.count("*").alias("n"))
+        .where("_id = other")
+        .groupBy("_id")
+        .agg(F.sum("n").alias("n_unshared"))
+        .where(F.col("n_unshared") == len(HALVES))
+    )

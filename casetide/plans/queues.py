@@ -158,10 +158,10 @@ def with_row_counts(requests: DataFrame, listed: DataFrame) -> DataFrame:
         days.groupBy("day")
         .agg(F.count("at_midnight").alias("n"), F.count_if("at_midnight").alias("n_midnight"))
         .withColumn("n_before", F.sum("n").over(Window.orderBy("day")) - F.col("n"))
-        .selectExpr("day", "struct(n_before, n_midnight)")
+        .selectExpr("day", "struct(n_before, n_midnight) AS reached")
     )
     # One row per day of the years 1 to 9999 at most, whatever the size of the tables.
-    totals = F.broadcast(totals)
+    totals = F.broadcast(materialize(totals))
     n_rows = "if(date_from > date_to, 0, last.n_before + last.n_midnight - first.n_before)"
     return (
         requests.join(totals.toDF("date_from", "first"), "date_from", "left")

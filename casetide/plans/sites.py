@@ -74,15 +74,15 @@ def address_spelling_pairs(spark: SparkSession, source: str) -> DataFrame:
 def related_case_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the cases that share an address or a land parcel, directly or through other cases."""
     cases = CASES.read(spark, source).selectExpr("case_id AS node").distinct()
-    addresses = keyed_addresses(CASE_INFO.read(spark, source))
-    parcels = CASE_FIELDS.read(spark, source).where(F.col("field_name") == PARCEL_FIELD)
+    info, fields = CASE_INFO.read(spark, source), CASE_FIELDS.read(spark, source)
+    parcels = fields.where((F.col("field_name") == PARCEL_FIELD) & (F.trim("field_value") != ""))
     links = stack(
         [
-            addresses.selectExpr("case_id AS node", "'a' || address_key AS link"),
-            parcels.selectExpr("case_id AS node", "'p' || nullif(trim(field_value), '') AS link"),
+            keyed_addresses(info).selectExpr("case_id AS node", "'a' || address_key AS link"),
+            parcels.selectExpr("case_id AS node", "'p' || trim(field_value) AS link"),
         ]
     )
-    members = materialize(linked_groups(join_to_unique(links.dropna(), cases, "node").distinct()))
+    members = materialize(linked_groups(join_to_unique(links, cases, "node").distinct()))
     groups = members.groupBy("leader").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     return cases.join(join_to_unique(members, groups, "leader"), "node", "left").selectExpr(
         "node AS case_id", "coalesce(first, node) AS group_id", "coalesce(size, 1) AS group_size"
