@@ -22,18 +22,16 @@ MAX_WANTED_SHARE = 0.3
 def narrowed_to(wanted: DataFrame, keys: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
     """The tables, with the rows whose ``keys`` are not in ``wanted`` dropped during the scan.
 
-    This happens only if ``wanted`` is counted few, and hashes can collide. So unwanted rows may
-    remain, and the join that follows still decides the result. Null keys equal each other.
+    This happens only if ``wanted`` is counted few, in itself and beside the first table. Hashes can
+    collide too, so the join that follows still decides the result. Null keys equal each other.
     """
-    if all(map(fits_one_task, tables)) or not _is_few(wanted, tables):
+    if all(map(fits_one_task, tables)) or not _is_few(wanted, tables[0]):
         return list(tables)
     key_hash = F.xxhash64(*keys)
     hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
     return [rows.join(hashes, key_hash == F.col("_wanted"), "left_semi") for rows in tables]
 
 
-def _is_few(wanted: DataFrame, tables: Sequence[DataFrame]) -> bool:
+def _is_few(wanted: DataFrame, rows: DataFrame) -> bool:
     n_wanted = wanted.count()
-    return n_wanted <= MAX_WANTED_ROWS and all(
-        n_wanted <= MAX_WANTED_SHARE * rows.count() for rows in tables
-    )
+    return n_wanted <= MAX_WANTED_ROWS and n_wanted <= MAX_WANTED_SHARE * rows.count()

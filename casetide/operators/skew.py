@@ -6,6 +6,7 @@ hot keys first and treat those apart. That choice affects only speed: a key that
 taken for hot by chance, gives the same rows.
 """
 
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,8 @@ def left_join_salted(key: str, *tables: DataFrame) -> DataFrame:
     row's position in its file, which spreads exact copies too and stays the same when a lost task
     is run again.
     """
+    if all(map(fits_one_task, tables)):
+        return reduce(lambda left, right: left.join(right, key, "left"), tables)
     hot = F.broadcast(_shard_plan(key, tables))
 
     def sharded(index: int) -> DataFrame:

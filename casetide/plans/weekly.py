@@ -1,98 +1,28 @@
 """The weekly run: list the cases since the watermark, publish them, and move the watermark."""
 
-import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from casetide.defaults import CATCH_UP_DATES, RUN_DATE
-from casetide.functions.dates import (
-    as_date,
-    date_literal,
-    in_range,
-    report_name,
-    run_labels,
-    sunday_before,
-)
-from casetide.operators.frames import named, stack
+from casetide.functions.dates import as_date, date_literal, in_range, sunday_before
+from casetide.operators.frames import stack
 from casetide.operators.rules import STANDARD_RULES, RuleSet
-from casetide.operators.screening import REPORT, REPORT_ORDER, case_facts, listings, report_rows
-from casetide.plans.export import write_report_workbooks
-from casetide.runs import ROWS_FOUND, UPLOAD_DONE, run_with_retries
+from casetide.operators.screening import REPORT, case_facts, listings, report_rows
+from casetide.plans.publishing import DELIVERED_ROWS, DeliverOnce, WeeklyReports, summarize
+from casetide.runs import run_with_retries
 from casetide.sources.constants import MalformedWatermark, StoredConstants, read_watermark
 from casetide.sources.database import Database
-from casetide.sources.folders import SharedPath, materialize, new_folder
+from casetide.sources.folders import materialize, new_folder
 from casetide.sources.register import Register
 from casetide.sources.tables import JOB_CONSTANTS
-from casetide.sources.versions import VersionedFolder
-
-NOTICE = "Nye byggesager i uge {iso_week_current}: {n_cases}."
+from casetide.sources.versions import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class WeeklyReports:
-    """The reports in an output folder, and the watermark that leads from each to the next.
-
-    ``rows_between`` gives the report rows of a date range. With ``workbook``, each report is also
-    written for Excel.
-    """
-
-    spark: SparkSession
-    output: str
-    constants: StoredConstants
-    rows_between: Callable[[date, date], DataFrame]
-    workbook: bool = False
-
-    def run(self, run_date: date) -> None:
-        """Publish a run's report, and only then move the watermark, so that no case is skipped."""
-        if latest := self.publish(run_date):
-            self.constants.advance_watermark(latest, run_date)
-
-    def publish(self, run_date: date) -> date | None:
-        """Write the report and its notice, if there are rows, and return the latest case date.
-
-        A run that is repeated starts from the same watermark as before and replaces its own report.
-        """
-        date_from = self.constants.watermark_of_run(run_date)
-        rows = materialize(self.rows_between(date_from, sunday_before(run_date)))
-        figures = summarize(rows, run_date, date_from).first()
-        log.info("%s %d", ROWS_FOUND, figures.n_cases)
-        if figures.n_cases:
-            with self._folder(run_date).new_version() as path:
-                rows.orderBy(*REPORT_ORDER).write.parquet(REPORT.path(path))
-                if self.workbook:
-                    write_report_workbooks(rows, f"{path}/workbook", _stem(run_date))
-                SharedPath(self.spark, f"{path}/notice.json").write_text(_notice(figures))
-            log.info(UPLOAD_DONE)
-        return figures.max_case_date
-
-    def read(self, run_date: date) -> DataFrame:
-        """A run's report; no rows if it wrote none."""
-        path = self._folder(run_date).current()
-        return REPORT.read(self.spark, path) if path else REPORT.empty(self.spark)
-
-    def _folder(self, run_date: date) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.output}/reports/{_stem(run_date)}")
-
-
-def summarize(rows: DataFrame, run_date: date, date_from: date | None) -> DataFrame:
-    """One row of figures for a run and its report rows."""
-    totals = rows.agg(F.count("*").alias("n_cases"), F.max("case_date").alias("max_case_date"))
-    return totals.select(
-        date_literal(run_date).alias("run_date"),
-        date_literal(date_from).alias("date_from"),
-        date_literal(sunday_before(run_date)).alias("date_to"),
-        "*",
-        *named(run_labels(date_literal(run_date))),
-    )
-
-
 def weekly_report_run(
     spark: SparkSession,
     source: str,
@@ -100,18 +30,22 @@ def weekly_report_run(
     run_date: date | str = RUN_DATE,
     workbook: bool = False,
     database: str | None = None,
+    look_back_days: int | None = None,
 ) -> DataFrame:
     """The weekly job from end to end. Returns the report that it wrote.
 
     It lists the cases from the watermark through the last Sunday before ``run_date``. The first run
     into an output folder takes the watermark from the source's constants. With ``database``, a JDBC
     URL or a file that describes one, the cases come live from there instead of from the source.
+    With ``look_back_days``, it starts that much earlier and leaves out what such runs have sent.
 
     A run without rows writes nothing, and neither does one with a malformed watermark, which is
     logged as an error. A source with a wrong column is refused. After any other failure the run
     starts over, and the error of the third try is raised.
     """
     run_date, output = as_date(run_date), output or new_folder(spark, "weekly")
+    ledger = StoredTable(spark, output, DELIVERED_ROWS)
+    once = None if look_back_days is None else DeliverOnce(timedelta(look_back_days), ledger)
 
     def rows_between(first: date, last: date) -> DataFrame:
         if database:
@@ -122,7 +56,7 @@ def weekly_report_run(
 
     def attempt() -> DataFrame:
         constants = StoredConstants(JOB_CONSTANTS.read(spark, source), output)
-        reports = WeeklyReports(spark, output, constants, rows_between, workbook)
+        reports = WeeklyReports(spark, output, constants, rows_between, workbook, once)
         reports.run(run_date)
         return reports.read(run_date)
 
@@ -190,16 +124,6 @@ def weekly_runs_with_restart(
     )
 
 
-def _stem(run_date: date) -> str:
-    return report_name(run_date).removesuffix(".xlsx")
-
-
-def _notice(figures: Row) -> str:
-    """A run's figures and the line for its recipients, as JSON for whatever sends the mail."""
-    members = figures.asDict()
-    return json.dumps({**members, "text": NOTICE.format(**members)}, default=str, indent=2)
-
-
 def _usable_watermark(constants: DataFrame) -> date | None:
     try:
         return read_watermark(constants)

@@ -1,8 +1,5 @@
 """Streams of arriving cases."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +48,7 @@ def stream_case_report(
         rows = report_rows(register.dated().narrowed(), STANDARD_RULES)
         shown = cases.selectExpr("trim(case_no) AS case_no", "date(case_ts) AS case_date")
         (earlier,) = narrowed_to(shown, shown.columns, reports.read())
-        is_same = reduce(and_, (rows[name].eqNullSafe(earlier[name]) for name in REPORT.columns))
-        reports.append(rows.join(earlier, is_same, "left_anti").orderBy(*REPORT_ORDER), label)
+        reports.append(rows.subtract(earlier).orderBy(*REPORT_ORDER), label)
 
     cases = CASES.read_stream(spark, source, pace.files_per_batch)
     follow(cases, f"{output}/progress/case_report", pace, report)

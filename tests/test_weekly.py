@@ -77,6 +77,20 @@ def test_repeating_an_old_run_replaces_its_report_and_keeps_the_watermark(spark,
     assert stored_watermark(spark, output) == date(2024, 6, 12)
 
 
+def test_looking_back_finds_a_late_case_and_sends_no_row_twice(spark, register, output):
+    def run(run_date):
+        report = weekly_report_run(spark, source, output, run_date, look_back_days=3)
+        return column_of(report, "case_no")
+
+    source = register("2024-06-05")
+    with failing_commits("job_constants", times=1), failing_commits("delivered_rows", times=1):
+        assert run("2024-06-10") == ["first", "second"]
+    add_rows(source, "cases", [case("late", datetime(2024, 6, 4))])
+    assert run("2024-06-17") == ["late", "next week"]
+    assert run("2024-06-10") == ["first", "second"]
+    assert run("2024-06-24") == []
+
+
 def test_a_run_without_rows_writes_nothing(spark, register, output):
     assert weekly_report_run(spark, register("2024-06-13"), output, "2024-06-24").isEmpty()
     assert not files_under(output)
