@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import date
 
 from casetide.functions.dates import as_date
 from casetide.jobs import JOBS
+from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.session import create_session
 from casetide.sources.store import current_source
 from casetide.streaming.runner import Pace
@@ -37,6 +38,8 @@ OPTIONS = {
     "last_week": _day("rebuild only the weeks that end by this day"),
     "hold_out_from": _day("learn only from the cases before this day"),
     "workbook": {"action": "store_true", "help": "also write the report for Excel"},
+    "stored_rules": {"action": "store_true", "help": "use the source's exclusion_rules"},
+    "ignore_case": {"action": "store_true", "help": "test the rules regardless of letter case"},
     "rows_per_file": _number("the most rows in one file"),
     "query_file": {"help": "a UTF-8 file with one Spark SQL query"},
     "database": {"help": "read the cases live from this JDBC URL or database file"},
@@ -53,6 +56,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("casetide", description="Reports on building cases.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -61,14 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=purpose)
         command.add_argument("source", help="the folder with the source tables, or a store")
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
-        defaults = {item.name: item.default for item in inspect.signature(job).parameters.values()}
-        if "pace" in defaults:
-            defaults |= asdict(defaults["pace"])
-        if "run_date" in defaults:
-            defaults["run_date"] = date.today()
-        for option in filter(OPTIONS.__contains__, defaults):
+        for option, default in _defaults(job).items():
             flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=defaults[option], **OPTIONS[option])
+            command.add_argument(flag, default=default, **OPTIONS[option])
     return parser
 
 
@@ -76,14 +75,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows of it."""
     options = vars(build_parser().parse_args(argv))
     job, save = JOBS[options.pop("job")], options.pop("save")
-    if "poll_seconds" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casetide").setLevel(logging.INFO)
 
     spark = create_session()
-    result = job(spark, current_source(spark, options.pop("source")), **options)
+    source = current_source(spark, options.pop("source"))
+    if "poll_seconds" in options:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
+    if "stored_rules" in options:
+        rules = RuleSet.read(spark, source) if options.pop("stored_rules") else STANDARD_RULES
+        options["rules"] = replace(rules, ignore_case=options.pop("ignore_case"))
+
+    result = job(spark, source, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=60)
+
+
+def _defaults(job: Callable) -> dict[str, object]:
+    """A job's options with their defaults. ``pace`` and ``rules`` are each given by two options."""
+    defaults = {item.name: item.default for item in inspect.signature(job).parameters.values()}
+    if "pace" in defaults:
+        defaults |= asdict(defaults["pace"])
+    if "rules" in defaults:
+        defaults |= {"stored_rules": False, "ignore_case": False}
+    if "run_date" in defaults:
+        defaults["run_date"] = date.today()
+    return {name: default for name, default in defaults.items() if name in OPTIONS}

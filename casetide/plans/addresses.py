@@ -13,6 +13,9 @@ from casetide.sources.tables import CASE_INFO
 # Street, house number, and after anything in between, postcode and town.
 ADDRESS_PARTS = r"\A([^0-9]+?) ?([0-9]+[a-z]?)\b(?:.*? ([0-9]{4})\b ?(.*))?"
 
+# From the first opening bracket through the last closing one, or to the end without one.
+REMARK = r"(?s)\((.*\)|.*)"
+
 # Letters that arrive as a base letter and a combining mark.
 COMPOSED_LETTERS = {"a\N{COMBINING RING ABOVE}": "å", "e\N{COMBINING ACUTE ACCENT}": "é"}
 
@@ -55,7 +58,7 @@ def address_canonical_forms(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _parsed(addresses: DataFrame) -> DataFrame:
-    text = F.lower(F.substring_index("address", "(", 1))
+    text = F.lower(F.regexp_replace("address", REMARK, " "))
     for parts, letter in COMPOSED_LETTERS.items():
         text = F.replace(text, F.lit(parts), F.lit(letter))
     plain = addresses.withColumn("plain", F.trim(F.regexp_replace(text, r"[\s\p{Z},]+", " ")))

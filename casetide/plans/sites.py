@@ -33,12 +33,13 @@ def address_case_history(spark: SparkSession, source: str) -> DataFrame:
     cases = CASES.read(spark, source).groupBy("case_id").agg(F.max("case_ts").alias("case_ts"))
     visits = join_to_unique(addresses.select("case_id", "address_key"), cases.dropna(), "case_id")
     expiry = f"CAST(date_add(date(case_ts), {RECENT_DAYS + 1}) AS timestamp_ntz)"
-    events = visits.distinct().selectExpr(
+    # Cutting a hot address into blocks reads the rows several times.
+    hot = hot_keys(addresses, "address_key")
+    visits = materialize(visits.distinct()) if hot else visits.distinct()
+    events = visits.selectExpr(
         "address_key", "case_id", f"stack(2, case_ts, true, {expiry}, false) AS (moment, opens)"
     )
-    timeline = Timeline.of(
-        events, "address_key", ("moment", "opens", "case_id"), hot_keys(addresses, "address_key")
-    ).scan(
+    timeline = Timeline.of(events, "address_key", ("moment", "opens", "case_id"), hot).scan(
         sum_before={"n_earlier": F.expr("int(opens)"), "n_past_year": F.expr("if(opens, 1, -1)")},
         last_before={"previous": F.expr("if(opens, struct(case_id, moment), NULL)")},
     )

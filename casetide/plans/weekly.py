@@ -31,6 +31,7 @@ def weekly_report_run(
     workbook: bool = False,
     database: str | None = None,
     look_back_days: int | None = None,
+    rules: RuleSet = STANDARD_RULES,
 ) -> DataFrame:
     """The weekly job from end to end. Returns the report that it wrote.
 
@@ -52,7 +53,7 @@ def weekly_report_run(
             register = Database.at(spark, database).extract(first, last)
         else:
             register = Register.read(spark, source, checked=True).between(first, last)
-        return report_rows(register, STANDARD_RULES)
+        return report_rows(register, rules)
 
     def attempt() -> DataFrame:
         constants = StoredConstants(JOB_CONSTANTS.read(spark, source), output)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetide.functions.dates import date_of, hours, monday_run, week_start
 from casetide.operators.frames import stack
 from casetide.operators.narrowing import narrowed_to
-from casetide.operators.rules import STANDARD_RULES
+from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.operators.screening import REPORT, REPORT_ORDER, report_rows
 from casetide.operators.skew import join_to_unique
 from casetide.sources.folders import new_folder
@@ -33,7 +33,11 @@ INFO_MATCHES = Table(
 
 
 def stream_case_report(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    rules: RuleSet = STANDARD_RULES,
 ) -> DataFrame:
     """Report cases as their files arrive, and return all rows reported so far.
 
@@ -45,7 +49,7 @@ def stream_case_report(
 
     def report(cases: DataFrame, label: str) -> None:
         register = Register(cases, CASE_INFO.read(spark, source), CASE_FIELDS.read(spark, source))
-        rows = report_rows(register.dated().narrowed(), STANDARD_RULES)
+        rows = report_rows(register.dated().narrowed(), rules)
         shown = cases.selectExpr("trim(case_no) AS case_no", "date(case_ts) AS case_date")
         (earlier,) = narrowed_to(shown, shown.columns, reports.read())
         reports.append(rows.subtract(earlier).orderBy(*REPORT_ORDER), label)

@@ -1,12 +1,14 @@
 """The command line offers every job with its parameters."""
 
 import inspect
+from dataclasses import asdict
 from datetime import date
 
 import pytest
 
 from casetide.cli import OPTIONS, build_parser, main
 from casetide.jobs import JOBS
+from casetide.operators.rules import Rule
 from tests.support import add_rows, case, column_of, info
 
 
@@ -39,3 +41,14 @@ def test_a_store_is_read_in_its_newest_version(spark, make_source, output, capsy
     main(["source_tables_load", source, "--output", output])
     main(["case_report", f"{output}/store"])
     assert "B100" in capsys.readouterr().out
+
+
+def test_the_weekly_run_can_use_stored_rules_and_ignore_case(spark, make_source, output, tmp_path):
+    source = make_source(
+        cases=[case("a", title="SKUR"), case("b", title="testsag")],
+        case_info=map(info, "ab"),
+        exclusion_rules=[asdict(Rule("title", "Skur", rule_id=1))],
+    )
+    saved, flags = str(tmp_path / "saved"), ["--stored-rules", "--ignore-case"]
+    main(["weekly_report_run", source, "--output", output, "--save", saved, *flags])
+    assert column_of(spark.read.parquet(saved), "case_no") == ["b"]

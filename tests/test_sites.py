@@ -42,6 +42,8 @@ def test_each_kind_of_damage_is_repaired_and_nothing_is_guessed(spark, make_sour
             "Ta\u030age Alle\u0301\u00a012b, 2. th, 8000 Store By",
             "Taage Allé 12B, 8000 Stor By (nabo i nr. 14, 9000 Anden By)",
             "Tåge Alllé 12B, 8000 Store By",
+            "Tåge Allé (før nr. 3 (bag)) 12B, 8000 Store By",
+            "Tåge Allé 12B (nabo i 9000 Anden By",
             "Tåge Allé 12B",
         ],
         site,
