@@ -16,7 +16,13 @@ from casetide.streaming.runner import Pace
 
 
 def _day(text: str, **more) -> dict:
-    return {"type": as_date, "metavar": "YYYY-MM-DD", "help": text, **more}
+    def day(value: str) -> date:
+        try:
+            return as_date(value)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(error) from None
+
+    return {"type": day, "metavar": "YYYY-MM-DD", "help": text, **more}
 
 
 def _number(text: str, **more) -> dict:

@@ -30,41 +30,29 @@ def exclusion_rule_suggestions(spark: SparkSession, source: str) -> DataFrame:
     Each row has the columns of a rule, its ``mark`` and the ``n_excluded`` cases that teach it, the
     ``n_cases`` it would exclude, the ``n_new`` of them that no proposal covers, and an example.
     """
-    rules = RuleSet.read(spark, source)
-    is_covered = any_of(rule.matches() for rule in rules.on("title", active=False))
-    titles = materialize(
-        CASES.read(spark, source)
-        .where("title IS NOT NULL")
-        .groupBy("title")
-        .agg(F.count_distinct("case_id").alias("n"))
-        .withColumns(
-            {"title_id": F.sha1("title"), "passes": rules.passes("title"), "is_covered": is_covered}
-        )
-    )
+    titles = materialize(_titles(CASES.read(spark, source), RuleSet.read(spark, source)))
     uses = titles.where("passes").withColumn("phrase", F.explode(_phrases("title")))
     phrases = materialize(uses.groupBy("phrase").agg(F.sum("n").alias("n_spelt")))
     spellings = materialize(_spellings(phrases, _marks(titles)))
-    uses = uses.selectExpr("title_id", "n", "is_covered", "sha1(phrase) AS phrase_id")
-    tried = (
-        join_to_unique(uses, materialize(_spellings_within(phrases, spellings)), "phrase_id")
-        .selectExpr("title_id", "n", "is_covered", "inline(spellings)")
-        .distinct()
-        .groupBy(*spellings.columns)
-        .agg(
-            F.sum("n").alias("n_cases"),
-            F.expr("sum(if(is_covered, 0, n)) AS n_new"),
-            F.expr("max_by(title_id, (n, title_id)) AS title_id"),
-        )
+    precise = _tried(spellings, phrases, uses).where(f"n_spelt >= {MIN_PRECISION} * n_cases")
+    return precise.join(titles, "title_id").selectExpr(
+        "'title' AS column_name",
+        "'%' || spelling || '%' AS match_pattern",
+        "false AS trimmed",
+        "mark",
+        "n_excluded",
+        "n_cases",
+        "n_new",
+        "title AS example",
     )
-    return (
-        tried.where(f"n_spelt >= {MIN_PRECISION} * n_cases")
-        .join(titles, "title_id")
-        .selectExpr(
-            "'title' AS column_name",
-            "'%' || spelling || '%' AS match_pattern",
-            "false AS trimmed",
-            *("mark", "n_excluded", "n_cases", "n_new", "title AS example"),
-        )
+
+
+def _titles(cases: DataFrame, rules: RuleSet) -> DataFrame:
+    """Each distinct title, its ``n`` cases, and what the rules and the proposals make of it."""
+    is_covered = any_of(rule.matches() for rule in rules.on("title", active=False))
+    counted = cases.groupBy("title").agg(F.count_distinct("case_id").alias("n")).dropna()
+    return counted.withColumns(
+        {"title_id": F.sha1("title"), "passes": rules.passes("title"), "is_covered": is_covered}
     )
 
 
@@ -101,6 +89,22 @@ def _spellings(phrases: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def _tried(spellings: DataFrame, phrases: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add the cases that each spelling matches as a pattern, and their commonest ``title_id``."""
+    by_id = uses.selectExpr("title_id", "n", "is_covered", "sha1(phrase) AS phrase_id")
+    return (
+        join_to_unique(by_id, materialize(_spellings_within(phrases, spellings)), "phrase_id")
+        .selectExpr("title_id", "n", "is_covered", "inline(spellings)")
+        .distinct()
+        .groupBy(*spellings.columns)
+        .agg(
+            F.sum("n").alias("n_cases"),
+            F.expr("sum(if(is_covered, 0, n)) AS n_new"),
+            F.expr("max_by(title_id, (n, title_id)) AS title_id"),
+        )
+    )
+
+
 def _spellings_within(phrases: DataFrame, spellings: DataFrame) -> DataFrame:
     """For each ``phrase_id`` that holds any, the ``spellings`` that are a part of it.
 

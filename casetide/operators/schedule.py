@@ -3,7 +3,8 @@
 Runs depend on each other through the watermark, yet need not be replayed one by one. A case is
 *due* from the first run that starts after it was loaded and whose range reaches its date, and stays
 due. A run's watermark is the latest date among the cases due before it, so it is a running maximum
-over one row per run. The cases are read once, however many runs there are.
+over one row per run. The cases are read once, however many runs there are. The windows here see
+only the runs, whose number follows the calendar and not the size of the register.
 """
 
 from dataclasses import dataclass

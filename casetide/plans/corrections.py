@@ -18,6 +18,7 @@ from casetide.operators.changes import (
     unusable_changes,
 )
 from casetide.operators.frames import stack
+from casetide.operators.narrowing import narrowed_to
 from casetide.operators.rules import RuleSet
 from casetide.operators.screening import REPORT_ORDER, case_passes, details_pass, report_rows
 from casetide.operators.timeline import Timeline
@@ -67,10 +68,11 @@ def case_version_history(spark: SparkSession, source: str) -> DataFrame:
 
 def report_corrections(spark: SparkSession, source: str) -> DataFrame:
     """The cases that later changes have added to, withdrawn from or amended in the reports."""
-    register, rules = Register.read(spark, source), RuleSet.read(spark, source)
+    changes, rules = CASE_CHANGES.read(spark, source), RuleSet.read(spark, source)
+    register = Register(*narrowed_to(changes, ["case_id"], *Register.read(spark, source).tables))
     shown = _as_shown(rules)
     before = register.cases.groupBy("case_id").agg(F.first(shown).alias("old"))
-    after = latest_states(changed_states(CASE_CHANGES.read(spark, source)))
+    after = latest_states(changed_states(changes))
     differing = (
         after.select("case_id", shown.alias("new"))
         .join(before, "case_id", "left")

@@ -52,7 +52,11 @@ ANSWERED_REQUESTS = Table(
 def stored_queue(spark: SparkSession, source: str, output: str) -> StoredTable:
     """The copy of the queue, after adding the source's elements that it does not hold yet."""
     queue = StoredTable(spark, output, STORED_QUEUE, ["element_id"])
-    arrived = QUEUE_ELEMENTS.read(spark, source).join(queue.read(), "element_id", "left_anti")
+    arrived = QUEUE_ELEMENTS.read(spark, source)
+    if queue.versions():
+        # Only ids are shuffled to find the new ones. Once stored, Spark sees if they are few.
+        new_ids = arrived.select("element_id").join(queue.read(), "element_id", "left_anti")
+        arrived = arrived.join(materialize(new_ids), "element_id", "left_semi")
     queue.upsert(arrived.selectExpr("*", "string(NULL) AS taken_by"))
     return queue
 

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from contextlib import closing
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,12 +45,12 @@ class SharedPath:
         self._files.create(self._path, False).close()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> str:
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty folder in the shared one, which is removed when the application ends."""
         own = cls(spark, new_folder(spark, "step"))
         own._files.mkdirs(own._path)
         own._files.deleteOnExit(own._path)
-        return str(own)
+        return own
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -70,6 +71,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the result outlives any executor and has no lineage to replay.
     """
     spark = rows.sparkSession
-    path = SharedPath.scratch(spark)
+    path = str(SharedPath.scratch(spark))
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

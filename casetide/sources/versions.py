@@ -18,12 +18,13 @@ from casetide.sources.folders import SharedPath
 from casetide.sources.tables import Table
 
 MARKER = "_COMMITTED"
-FULL, DELTA = "full", "delta"
+FULL, DELTA, MERGED = "full", "delta", "merged"
 MAX_DELTAS = 32
+MAX_DELTA_SHARE = 0.25
 
 
 class Version(NamedTuple):
-    """One write: a full state or a delta on top of one, and the label its writer gave it."""
+    """One write and its label: a full state, a delta on top of one, or all its deltas merged."""
 
     number: int
     kind: str
@@ -63,7 +64,7 @@ class VersionedFolder:
 
     def _find(self, suffix: str) -> list[Version]:
         found = []
-        pattern = f"{self.path}/[0-9]*.{{{FULL},{DELTA}}}*{suffix}"
+        pattern = f"{self.path}/[0-9]*.{{{FULL},{DELTA},{MERGED}}}*{suffix}"
         for match in SharedPath(self.spark, pattern).matches():
             path = match.removesuffix(suffix)
             number, kind, *label = path.rpartition("/")[2].split(".")
@@ -75,8 +76,7 @@ class StoredTable(VersionedFolder):
     """A Parquet table in ``<output>/<name>`` that takes changes at a cost that follows their size.
 
     An upsert stores only its own rows, which hide older rows with the same ``keys`` when the table
-    is read. Every ``MAX_DELTAS`` upserts the table is written in full again, to keep reading cheap.
-    A table without keys is only appended to.
+    is read. A table without keys is only appended to.
     """
 
     def __init__(self, spark: SparkSession, output: str, table: Table, keys: Sequence[str] = ()):
@@ -86,7 +86,7 @@ class StoredTable(VersionedFolder):
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table now, or as it was before the first write with the label ``before``."""
-        live = _since_last_full(self.versions(before))
+        live = _live(self.versions(before))
         if not live:
             return self.table.empty(self.spark)
         if len(live) == 1 or not self.keys:
@@ -105,14 +105,24 @@ class StoredTable(VersionedFolder):
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, or replace those with the same keys. Keys are non-null and come once each."""
-        if len(_since_last_full(self.versions())) > MAX_DELTAS:
-            self.replace(self.read())
+        self._compact()
         self._write(rows, label, DELTA)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, unless a write with the same label has added them already."""
         if not (label and self.holds(label)):
-            self._write(rows, label, DELTA)
+            self.upsert(rows, label)
+
+    def _compact(self) -> None:
+        """Keep reading cheap: merge many deltas with each other, or if large, into the base."""
+        live = _live(self.versions())
+        if len(live) <= MAX_DELTAS:
+            return
+        base, deltas = live[:1], live[1:]
+        if self._scan(deltas).count() < MAX_DELTA_SHARE * self._scan(base).count():
+            self._write(self._newest_rows(deltas), "", MERGED)
+        else:
+            self.replace(self.read())
 
     def _write(self, rows: DataFrame, label: str, kind: str) -> None:
         self.table.check(rows)
@@ -125,13 +135,17 @@ class StoredTable(VersionedFolder):
 
     def _newest_rows(self, deltas: list[Version]) -> DataFrame:
         rows = self._scan(deltas)
-        if len(deltas) == 1:
+        if len(deltas) == 1 or not self.keys:
             return rows
         folder = F.expr("split_part(_metadata.file_path, '/', -2)")
         newest = F.max_by(F.struct(*self.table.columns), folder)
         return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
 
-def _since_last_full(versions: list[Version]) -> list[Version]:
-    start = max((at for at, version in enumerate(versions) if version.kind == FULL), default=0)
-    return versions[start:]
+def _live(versions: list[Version]) -> list[Version]:
+    """The versions that no later one stands in for: the base first, then its deltas."""
+    live = []
+    for version in versions:
+        kept = {FULL: [], MERGED: live[:1], DELTA: live}[version.kind]
+        live = [*kept, version]
+    return live

@@ -1,8 +1,12 @@
 """The command line offers every job with its parameters."""
 
 import inspect
+import os
+import subprocess
+import sys
 from dataclasses import asdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -52,3 +56,19 @@ def test_the_weekly_run_can_use_stored_rules_and_ignore_case(spark, make_source,
     saved, flags = str(tmp_path / "saved"), ["--stored-rules", "--ignore-case"]
     main(["weekly_report_run", source, "--output", output, "--save", saved, *flags])
     assert column_of(spark.read.parquet(saved), "case_no") == ["b"]
+
+
+def test_a_finished_process_leaves_its_output_and_no_intermediate_table(make_source, tmp_path):
+    source, shared = make_source(cases=[case("a")], case_info=[info("a")]), tmp_path / "shared"
+    (shared / "step-of-another-run").mkdir(parents=True)
+    # Reading the output to its end also waits for the JVM, which ends after Python does.
+    subprocess.run(
+        [sys.executable, "-m", "casetide", "weekly_report_run", source, "--output", shared / "out"],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"-c spark.checkpoint.dir={shared} pyspark-shell"},
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        check=True,
+        timeout=300,
+    )
+    assert [folder.name for folder in shared.glob("step-*")] == ["step-of-another-run"]
+    assert list(shared.glob("out/reports/*/*/notice.json"))

@@ -3,7 +3,7 @@
 import pytest
 
 from casetide.jobs import JOBS
-from tests.support import assert_matches_sql, plan_of, sql_of
+from tests.support import assert_matches_sql, plan_of, rows_of, sql_of
 
 EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
 
@@ -17,6 +17,15 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "run_log_outcomes",
     "silent_delivery_failures",
     "stream_case_info_match",
+    "case_report_as_of",
+]
+
+JOBS_THAT_USE_ROW_POSITIONS = [
+    "case_detail_join",
+    "queue_drain",
+    "report_file_export",
+    "run_log_outcomes",
+    "address_spelling_pairs",
 ]
 
 
@@ -33,3 +42,16 @@ def test_job_matches_its_sql(spark, request, name, tables):
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_HOT_KEYS)
 def test_splitting_hot_keys_changes_nothing(spark, awkward, as_if_large, name):
     assert_matches_sql(JOBS[name](spark, awkward), awkward, sql_of(JOBS[name]))
+
+
+@pytest.mark.parametrize("name", ["report_corrections", "weekly_run_summary", "watermark_upsert"])
+def test_narrowing_to_few_cases_changes_nothing(spark, sample, as_if_large, name):
+    assert_matches_sql(JOBS[name](spark, sample), sample, sql_of(JOBS[name]))
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_USE_ROW_POSITIONS)
+def test_shuffles_that_are_lost_and_redone_give_the_same_rows(spark, awkward, as_if_large, name):
+    result = JOBS[name](spark, awkward)
+    before, environment = rows_of(result), spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before

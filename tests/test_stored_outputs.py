@@ -51,6 +51,20 @@ def test_the_newest_upsert_wins_also_after_a_rewrite(spark, output, monkeypatch)
     assert [version.kind for version in table.versions()].count(versions.FULL) == 1
 
 
+@pytest.mark.parametrize("keys", [["name"], []])
+def test_small_deltas_are_merged_without_rewriting_the_table(spark, output, monkeypatch, keys):
+    monkeypatch.setattr(versions, "MAX_DELTAS", 3)
+    table, rows = StoredTable(spark, output, PAIRS, keys), [(f"k{n}", n) for n in range(100)]
+    table.append(pairs(spark, **dict(rows)))
+    for n, name in enumerate(["k1", "new", "k1", "k2", "new", "k3"]):
+        table.append(pairs(spark, **{name: -n}), f"batch-{n}")
+        rows.append((name, -n))
+    for stored, written in ((table.read(), rows), (table.read(before="batch-5"), rows[:-1])):
+        assert rows_of(stored) == Counter(dict(written).items() if keys else written)
+    kinds = Counter(version.kind for version in table.versions())
+    assert kinds == {versions.DELTA: 7, versions.MERGED: 2}
+
+
 def test_a_labelled_append_counts_once_and_an_unfinished_one_never(spark, output):
     table = StoredTable(spark, output, PAIRS)
     table.append(pairs(spark, a=1), "first")
