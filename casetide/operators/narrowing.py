@@ -1,7 +1,7 @@
 """Keeping the cost of an incremental job in step with its increment.
 
 A week's cases need only their own rows of the large tables, yet a join would shuffle all rows to
-find them. Spark's runtime filters do not step in, because they judge the week by the size of the
+find them. Spark's runtime filters do not step in, because they take the week to be as large as the
 whole table that it was filtered from.
 """
 

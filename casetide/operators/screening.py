@@ -13,6 +13,7 @@ from casetide.functions.text import display_address
 from casetide.operators.frames import named, stack
 from casetide.operators.rules import RuleSet
 from casetide.operators.skew import hot_keys, join_to_unique
+from casetide.sources.folders import materialize
 from casetide.sources.register import Register
 from casetide.sources.tables import Table
 
@@ -132,8 +133,11 @@ def listings(register: Register, rules: RuleSet) -> DataFrame:
 
     Rows can repeat; :func:`report_rows` makes them distinct.
     """
-    # Spark would move an anti join below the step that removes copies, and so shuffle them all.
     rejected = rejected_by_fields(register.fields, rules).selectExpr("case_id", "true AS rejected")
+    if hot := hot_keys(register.info, "case_id"):
+        # Hot cases are looked up apart, which should not scan the largest table a second time.
+        rejected = materialize(rejected)
+    # Spark would move an anti join below the step that removes copies, and so shuffle them all.
     cases = (
         register.cases.where(case_passes(rules))
         .selectExpr("case_id", "case_ts", "trim(case_no) AS case_no", "trim(title) AS title")
@@ -147,7 +151,7 @@ def listings(register: Register, rules: RuleSet) -> DataFrame:
         F.trim("case_type").alias("case_type"),
         display_address(F.col("address")).alias("address"),
     )
-    pairs = join_to_unique(info, cases, "case_id", hot=hot_keys(register.info, "case_id"))
+    pairs = join_to_unique(info, cases, "case_id", hot=hot)
     return pairs.withColumn("case_date", date_of("case_ts"))
 
 

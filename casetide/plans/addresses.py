@@ -19,9 +19,11 @@ REMARK = r"(?s)\((.*\)|.*)"
 # Letters that arrive as a base letter and a combining mark.
 COMPOSED_LETTERS = {"a\N{COMBINING RING ABOVE}": "å", "e\N{COMBINING ACUTE ACCENT}": "é"}
 
-# A misspelt street is seen with few house numbers, and much less often than the right one.
+# A misspelt street is seen with few house numbers, and less often than the right one. On a busy
+# street the same error recurs at many numbers, but there it is far rarer than the right spelling.
 MAX_TYPO_NUMBERS = 2
 MIN_TYPO_RATIO = 2
+MIN_RECURRING_TYPO_RATIO = 100
 
 
 def address_canonical_forms(spark: SparkSession, source: str) -> DataFrame:
@@ -103,11 +105,11 @@ def _right_streets(spellings: DataFrame) -> DataFrame:
         "substring_index(street_key, ' ', 1) AS area",
         "substr(street_key, length(area) + 2) AS name",
     )
+    ratio = f"if(rare.n_numbers > {MAX_TYPO_NUMBERS}, {MIN_RECURRING_TYPO_RATIO}, {MIN_TYPO_RATIO})"
     typos = (
         one_edit_pairs(compared, "name", "area")
         .selectExpr("if(a.n_rows < b.n_rows, a, b) rare", "if(a.n_rows < b.n_rows, b, a) common")
-        .where(f"rare.n_numbers <= {MAX_TYPO_NUMBERS}")
-        .where(f"rare.n_rows * {MIN_TYPO_RATIO} <= common.n_rows")
+        .where(f"rare.n_rows * {ratio} <= common.n_rows")
         .groupBy(F.col("rare.street_key").alias("node"))
         .agg(F.expr("max_by(common.street_key, (common.n_rows, common.street_key)) AS target"))
     )

@@ -1,4 +1,7 @@
-"""The queue workers handle every element once, also across stops and repeated runs."""
+"""The queue workers handle every element once, also across stops and repeated runs.
+
+The payloads, broken ones included, are made up for the tests.
+"""
 
 import json
 from datetime import timedelta

@@ -102,6 +102,7 @@ def test_another_query_file_needs_no_change_to_the_job(spark, make_source, tmp_p
     assert not spark.catalog.tableExists("case_fields")
 
 
+# The hostile parameter here and the hostile file below are made up for the tests.
 @pytest.mark.parametrize("value", ["2024-01-01' OR 1=1 --", "2023-02-29", "20240101", None, 5])
 def test_a_query_parameter_must_be_a_date(spark, empty, value):
     with pytest.raises(ValueError, match="not a date"):

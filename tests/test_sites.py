@@ -56,6 +56,12 @@ def test_each_kind_of_damage_is_repaired_and_nothing_is_guessed(spark, make_sour
     assert canonical_forms(spark, make_source, [*expected, *[site] * 5, None]) == expected
 
 
+def test_an_error_that_recurs_on_a_busy_street_is_still_corrected(spark, make_source):
+    sites = [f"Hovedgaden {number}, 8000 By" for number in range(1, 401)]
+    typos = {site.replace("ga", "gga"): site for site in sites[:4]}
+    assert typos.items() <= canonical_forms(spark, make_source, [*sites, *typos]).items()
+
+
 def test_randomly_damaged_addresses_find_their_site(spark, make_source):
     chance, truth, addresses = random.Random(3), {}, []
     for _ in range(120):
