@@ -2,9 +2,11 @@
 
 Titles are too short to share many words: a carport and a garage have none in common. But both are
 "put up", so each word is described by the words it occurs with, and a title by the sum of its
-words. Titles with the same words are clustered as one weighted point.
+words. Titles with the same common words have one *wording*, which is clustered as a weighted point.
 """
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from casetide.learning.terms import LETTER, common_terms, with_term_vector, words
 from casetide.operators.frames import literal_table
 from casetide.operators.skew import join_to_unique
-from casetide.session import shuffle_partitions
 from casetide.sources.folders import materialize
 from casetide.sources.tables import CASES
 
@@ -34,6 +35,7 @@ MAX_WORDS = 1_000
 
 MIN_WORD_SHARE = 0.002
 DIMENSIONS = 32
+WORDINGS_PER_TASK = 50_000
 
 
 def title_topic_clusters(spark: SparkSession, source: str, topics: int = TOPICS) -> DataFrame:
@@ -53,12 +55,11 @@ def title_topic_clusters(spark: SparkSession, source: str, topics: int = TOPICS)
         return worded.selectExpr("case_id", "0 AS topic_no", f"'{OTHER_TOPIC}' AS topic")
 
     wordings = materialize(worded.where("wording != ''").groupBy("wording").count())
-    mentions = wordings.withColumn("terms", F.split("wording", " ")).withColumn(
-        "word", F.explode("terms")
-    )
+    mentions = wordings.withColumn("terms", F.split("wording", " "))
+    mentions = mentions.withColumn("word", F.explode("terms"))
     rarity = {word: float(np.log1p(n_cases / count)) for word, count in vocabulary.items()}
     mentions = mentions.join(F.broadcast(_word_vectors(mentions, rarity)), "word")
-    clusters = _cluster(mentions, topics)
+    clusters = _cluster(mentions, wordings.count(), topics)
     names = F.broadcast(_names(mentions.join(clusters, "wording")))
     return join_to_unique(worded, clusters.join(names, "cluster"), "wording", "left").selectExpr(
         "case_id", "coalesce(topic_no, 0) AS topic_no", f"coalesce(topic, '{OTHER_TOPIC}') AS topic"
@@ -67,10 +68,11 @@ def title_topic_clusters(spark: SparkSession, source: str, topics: int = TOPICS)
 
 def _word_vectors(mentions: DataFrame, rarity: dict[str, float]) -> DataFrame:
     """Each word's ``rarity``, and a ``vector`` that is close to those of words in like company."""
-    company = Summarizer.sum(F.col("features"), F.expr("count / size(terms)"))
+    # A word's share of its title is in whole percent, so that no order of adding changes the sums.
+    company = Summarizer.sum(F.col("features"), F.expr("double(count * ceil(100 / size(terms)))"))
     per_word = with_term_vector(mentions, list(rarity)).groupBy("word").agg(company)
     sums = dict(per_word.take(MAX_WORDS))
-    shares = np.array([sums[word].toArray() for word in rarity])
+    shares = np.rint([sums[word].toArray() for word in rarity])
     shares /= shares.sum(axis=1, keepdims=True)
     # The company of a word's company also reaches the words that can stand in its place.
     directions, strengths, _ = np.linalg.svd(np.sqrt(shares @ shares))
@@ -83,7 +85,7 @@ def _word_vectors(mentions: DataFrame, rarity: dict[str, float]) -> DataFrame:
     return literal_table(mentions.sparkSession, rows, schema)
 
 
-def _cluster(mentions: DataFrame, topics: int) -> DataFrame:
+def _cluster(mentions: DataFrame, n_wordings: int, topics: int) -> DataFrame:
     """The ``cluster`` of each wording.
 
     K-means picks its starting points without regard to their weight, and so would spend topics on
@@ -95,7 +97,7 @@ def _cluster(mentions: DataFrame, topics: int) -> DataFrame:
     points = (
         mentions.groupBy("wording", "count")
         .agg(vector)
-        .repartition(shuffle_partitions(spark), "wording")
+        .repartition(math.ceil(n_wordings / WORDINGS_PER_TASK), "wording")
         .sortWithinPartitions("wording")
     )
     model = KMeans(
@@ -103,6 +105,7 @@ def _cluster(mentions: DataFrame, topics: int) -> DataFrame:
         distanceMeasure="cosine",
         weightCol="count",
         predictionCol="piece",
+        initMode="random",
         maxIter=3,
         seed=0,
     ).fit(points)

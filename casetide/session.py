@@ -26,6 +26,11 @@ def create_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone, rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the cluster wants a shuffle spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

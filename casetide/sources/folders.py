@@ -7,6 +7,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.session import is_one_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -58,7 +60,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="casetide-"))
         shared = context.getCheckpointDir()

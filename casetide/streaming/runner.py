@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.session import is_one_machine
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,7 +56,7 @@ def follow(
         .trigger(**trigger)
         .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
     )
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -72,11 +74,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A stream copies them as it starts."""
-    missing = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_one_machine(spark):
+        # Each partition is a store that every batch opens, so Spark's default of 200 is too many.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is split, ordered or interrupted."""
 
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +12,15 @@ from casetide.jobs import JOBS
 from casetide.streaming.incidents import stream_error_bursts
 from casetide.streaming.runner import STATE_SETTINGS, Pace
 from tests.awkward import awkward_tables
-from tests.support import NOON, add_rows, assert_matches_sql, failing_commits, files_under, sql_of
+from tests.support import (
+    NOON,
+    add_rows,
+    assert_matches_sql,
+    failing_commits,
+    files_under,
+    settings,
+    sql_of,
+)
 
 # Each stream, the table that it writes last in a batch, and the tables that it follows.
 STREAMS = [
@@ -76,6 +85,15 @@ def test_a_small_batch_after_a_large_one(spark, make_source, output, as_if_large
     assert_matches_sql(JOBS[name](spark, source, output), source, sql_of(JOBS[name]))
 
 
+def test_one_machine_keeps_one_state_store_per_core_unless_told(spark, awkward, output):
+    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        JOBS["stream_field_verdicts"](spark, awkward, output)
+        assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+    stores = Path(output).glob("progress/field_verdicts/state/0/[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+
+
 def test_a_stream_refuses_a_source_that_does_not_exist(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="run_logs"):
         stream_error_bursts(spark, str(tmp_path / "mistyped"))
