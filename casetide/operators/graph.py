@@ -4,6 +4,8 @@ Both methods need a number of passes that grows with the logarithm of the longes
 until they are done. Each pass is stored, so a lost executor costs at most a part of one pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,22 +41,32 @@ def linked_groups(members: DataFrame) -> DataFrame:
     """Group the values of ``node`` that share a ``link``, directly or through other nodes.
 
     Returns ``node`` and ``leader``, some node of its group, for each node that is not alone.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node merges into the lowest ranked of itself and its
-    neighbours, so the graph shrinks by a steady factor. At the end the merges are traced back.
     """
     members = materialize(members)
     # Tying each member to one hub connects a link's nodes with as many edges as it has members.
     hubs = members.groupBy("link").agg(F.min_by("node", _rank("node", 0)).alias("b"))
-    edges = _stored_edges(join_to_unique(members, hubs, "link").withColumnRenamed("node", "a"))
+    return connected_groups(join_to_unique(members, hubs, "link").withColumnRenamed("node", "a"))
+
 
+def connected_groups(
+    edges: DataFrame,
+    last_edges: int = 0,
+    finish: Callable[[DataFrame], DataFrame] = lambda edges: edges.toDF("node", "leader"),
+) -> DataFrame:
+    """``node`` and ``leader`` for the ends of the edges ``a``-``b``, with one leader per group.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). In each pass every node merges into the lowest ranked of itself and its
+    neighbours, so the graph shrinks by a steady factor. Once no more than ``last_edges`` are left,
+    ``finish`` groups those, and the merges are traced back.
+    """
+    edges = _stored_edges(edges)
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > last_edges:
         merges.append(_leaders(edges, len(merges)))
         edges = _stored_edges(_contracted(edges, merges[-1]))
 
-    groups = merges.pop() if merges else edges.toDF("node", "leader")
+    groups = finish(edges)
     for merge in reversed(merges):
         hot = hot_keys(merge, "leader")
         later = (materialize(groups) if hot else groups).toDF("leader", "last_leader")

@@ -79,6 +79,13 @@ def join_to_unique(
     )
 
 
+def look_up(many: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`join_to_unique` for a stored table, which is counted and broadcast whole if small."""
+    if stored.count() <= hot_key_rows(many.sparkSession):
+        return many.join(F.broadcast(stored), key, how)
+    return join_to_unique(many, stored, key, how)
+
+
 def left_join_salted(key: str, *tables: DataFrame) -> DataFrame:
     """Left-join Parquet tables to the first of them, keeping every combination of rows.
 

@@ -28,7 +28,7 @@ def create_session(
 
 def is_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone, rather than on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -23,6 +23,14 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, as code outside Spark needs it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def matches(self) -> list[str]:
         """The existing paths that fit this one, read as a glob pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path) or ()]
@@ -34,8 +42,12 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, and fail if it exists."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, and fail if it exists."""
         with closing(self._files.create(self._path, False)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
 
     def rename(self, name: str) -> None:
         """Give the file another name in the same folder."""
