@@ -45,20 +45,25 @@ def as_matrix(chunks: Sequence[bytes]) -> np.ndarray:
 class Training:
     """Adam on batches of chunks, with a learning rate that falls evenly to zero."""
 
-    steps: int = 500
+    steps: int = 700
     batch: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.007
     seed: int = 0
 
 
 class ByteNetwork(NamedTuple):
-    """The weights. ``filters`` has one per offset in a filter, byte value and filter."""
+    """The weights. ``filters`` has one per offset in a filter, byte value and filter.
+
+    ``usual`` is no weight but the running mean of the pooled features. Maxima are far from zero,
+    and would saturate the hidden layer if it were not taken off.
+    """
 
     filters: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    usual: np.ndarray
 
     @classmethod
     def trained(cls, chunks: np.ndarray, labels: np.ndarray, training: Training) -> Self:
@@ -70,13 +75,15 @@ class ByteNetwork(NamedTuple):
             hidden_bias=np.zeros(HIDDEN, np.float32),
             output=np.zeros(HIDDEN, np.float32),
             output_bias=np.zeros(1, np.float32),
+            usual=np.zeros(FEATURES, np.float32),
         )
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
         for step in range(1, training.steps + 1 if len(chunks) else 0):
             batch = random.integers(len(chunks), size=training.batch)
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            gradients = network.gradients(chunks[batch], labels[batch])
+            gradients, features = network.gradients(chunks[batch], labels[batch])
+            network.usual[:] += features.mean(axis=0) * max(1 / step, 0.05)
             for weights, gradient, (mean, square) in zip(network, gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
@@ -100,11 +107,11 @@ class ByteNetwork(NamedTuple):
         pooled = self._responses(windows, 0)
         for place in range(1, CELL_BYTES):
             np.maximum(pooled, self._responses(windows, place), out=pooled)
-        features, _ = _features(pooled, chunks)
+        features = _features(pooled, chunks)[0] - self.usual
         return np.tanh(features @ self.hidden + self.hidden_bias) @ self.output + self.output_bias
 
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> Self:
-        """The slope of the mean cross-entropy by every weight."""
+    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray]:
+        """The slopes of the mean cross-entropy by the weights, and the centred features."""
         windows = _windows(chunks)
         pooled = self._responses(windows, 0)
         places = np.zeros(pooled.shape, np.uint8)
@@ -113,6 +120,7 @@ class ByteNetwork(NamedTuple):
             np.maximum(places, (responses > pooled) * np.uint8(place), out=places)
             np.maximum(pooled, responses, out=pooled)
         features, mixtures = _features(pooled, chunks)
+        features -= self.usual
         hidden = np.tanh(features @ self.hidden + self.hidden_bias)
 
         by_logit = (_sigmoid(hidden @ self.output + self.output_bias) - labels) / len(labels)
@@ -127,13 +135,8 @@ class ByteNetwork(NamedTuple):
         for offset, slopes in enumerate(by_filter):
             weight = text[winners + offset] * FILTERS + np.arange(FILTERS)
             slopes.flat = np.bincount(weight.ravel(), by_cell.ravel(), slopes.size)
-        return type(self)(
-            by_filter,
-            features.T @ by_hidden,
-            by_hidden.sum(axis=0),
-            hidden.T @ by_logit,
-            by_logit.sum(keepdims=True),
-        )
+        by_head = [features.T @ by_hidden, by_hidden.sum(axis=0), hidden.T @ by_logit]
+        return [by_filter, *by_head, by_logit.sum(keepdims=True)], features
 
     def _responses(self, windows: np.ndarray, place: int) -> np.ndarray:
         """By chunk, cell and filter, the response at one place in the cell.
