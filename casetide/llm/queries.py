@@ -4,6 +4,8 @@ A corpus folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, e
 ``<table>.parquet``. A query needs only the tables that it reads.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from casetide.llm.embedding_dedup import embedding_duplicates
 from casetide.llm.line_dedup import delete_common_blocks
 from casetide.llm.simhash import with_duplicate_groups
 from casetide.llm.tasks import utf8
+from casetide.llm.tokenization import with_token_ids
 from casetide.sources.folders import SharedPath
 from casetide.sources.tables import Table
 
@@ -32,6 +35,12 @@ BALANCED_MIX = dict.fromkeys(("source", "lang", "topic"), mixing.Flattened(0.7))
 """Evens out large and small values, while a larger one still gets more."""
 
 MIXED_TOKEN_SHARE = 0.6
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def default_model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
 def document_shards(spark: SparkSession, corpus: str) -> DataFrame:
@@ -70,7 +79,7 @@ def archived_pages(spark: SparkSession, corpus: str, output: str | None = None)
     folder = output or str(SharedPath.scratch(spark))
     warc.write_archive(PAGES.read(spark, corpus), folder)
     return warc.read_archive(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
@@ -123,3 +132,9 @@ def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's fingerprint, and its group by links of up to three differing bits."""
     docs = DOCUMENTS.read(spark, corpus).select("doc_id", "text")
     return with_duplicate_groups(docs, shingle_words=3, max_distance=3, keep_text=False)
+
+
+def token_ids(spark: SparkSession, corpus: str, model_file: str | None = None) -> DataFrame:
+    """Each document's token ids, whether SentencePiece agrees, and whether they decode to it."""
+    docs = DOCUMENTS.read(spark, corpus).select("doc_id", "text")
+    return with_token_ids(docs, model_file or default_model_file()).drop("text")
