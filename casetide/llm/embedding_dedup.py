@@ -31,7 +31,7 @@ Families = Mapping[int, CrossPolytopes]
 def embedding_duplicates(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
-    recall: float = 0.999,
+    recall: float = 0.99999,
     probes: int = 4,
     slice_rows: int = 2_048,
     id_column: str = "vec_id",
