@@ -9,10 +9,10 @@ Pairs are formed of sections of a few hundred lines, as hashes. That bounds what
 if one huge document overlaps thousands of others. The texts are shuffled once, to be edited.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -147,7 +147,7 @@ def _cut(text: bytes, overlap: Overlap) -> Iterator[tuple]:
         digests, words, numbers = zip(*own)
         is_short = range(overlap.rare_line_words, overlap.passage_words).__contains__
         short_lines = {_key(digest) for digest, n_words, _ in own if is_short(n_words)}
-        passages = {_key(b"".join(digests[run])) for run in _passages(words, overlap)}
+        passages = {_key(b"".join(digests[a:b])) for a, b in _passages(words, overlap)}
         yield number, (b"".join(digests), words, numbers), sorted(short_lines), sorted(passages)
 
 
@@ -155,17 +155,15 @@ def _key(digests: bytes) -> int:
     return xxh3_64_intdigest(digests) - (1 << 63)
 
 
-def _passages(words: Sequence[int], overlap: Overlap) -> Iterator[slice]:
-    """From each line on, the shortest run of lines that has the words of a passage."""
-    stop = total = 0
-    for start, own in enumerate(words):
-        while total < overlap.passage_words and stop < len(words):
-            total += words[stop]
-            stop += 1
-        if total < overlap.passage_words:
-            return
-        yield slice(start, stop)
-        total -= own
+def _passages(words: Sequence[int], overlap: Overlap) -> list[tuple[int, int]]:
+    """The shortest runs with the words of a passage that start, or end, at each line.
+
+    Any longer run is covered by those that lie within it.
+    """
+    before, least = list(accumulate(words, initial=0)), overlap.passage_words
+    runs = {(at, bisect_left(before, total + least)) for at, total in enumerate(before)}
+    runs |= {(bisect_right(before, total - least) - 1, at) for at, total in enumerate(before)}
+    return sorted((start, stop) for start, stop in runs if start >= 0 and stop <= len(words))
 
 
 def _blocks(earlier: dict, later: dict, overlap: Overlap) -> Iterator[tuple[int, int]]:
@@ -180,29 +178,15 @@ def _blocks(earlier: dict, later: dict, overlap: Overlap) -> Iterator[tuple[int,
     covered, known = {line for run in runs for line in run}, set(old)
     if any(digest in known for line, digest in enumerate(new) if line not in covered):
         # An alignment keeps the order of both sides, so it misses moved and repeated passages.
-        for run in _shared_passages(old, earlier["words"], new, later["words"], overlap):
-            if not covered.issuperset(run):
+        held = {old[start:stop] for start, stop in _passages(earlier["words"], overlap)}
+        for start, stop in _passages(later["words"], overlap):
+            if new[start:stop] in held and not covered.issuperset(run := range(start, stop)):
                 covered.update(run)
                 runs.append(run)
     for run in runs:
         yield later["numbers"][run[0]], later["numbers"][run[-1]]
 
 
-def _shared_passages(
-    old: tuple, old_words: list[int], new: tuple, new_words: list[int], overlap: Overlap
-) -> Iterator[range]:
-    """Each passage of ``new`` that ``old`` holds anywhere, with the equal lines that follow."""
-    ends: dict[tuple, list[int]] = {}
-    for run in _passages(old_words, overlap):
-        ends.setdefault(old[run], []).append(run.stop)
-    for run in _passages(new_words, overlap):
-        # Lines further on than one passage are reached from a later start.
-        ahead = new[run.stop : run.stop + overlap.passage_words]
-        if tails := {old[end : end + len(ahead)] for end in ends.get(new[run], ())}:
-            same = max(len(commonprefix([tail, ahead])) for tail in tails)
-            yield range(run.start, run.stop + same)
-
-
 def _digests(section: dict) -> tuple[bytes, ...]:
     packed = section["digests"]
     return tuple(packed[at : at + DIGEST_BYTES] for at in range(0, len(packed), DIGEST_BYTES))
