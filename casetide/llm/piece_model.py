@@ -60,7 +60,7 @@ class PieceModel:
         unsupported = {
             "no unknown piece": UNKNOWN not in kinds,
             "neither unigram nor BPE pieces": model.algorithm not in (UNIGRAM, BPE),
-            "unused BPE pieces": model.algorithm == BPE and UNUSED in kinds,
+            "unmergeable BPE pieces": model.algorithm == BPE and kinds & {UNUSED, USER_DEFINED},
             "the marker at the end of words": trainer.get(WHITESPACE_AS_SUFFIX),
             "no marker for spaces": not normalizer.get(ESCAPE_WHITESPACES, True),
             "rules for denormalising": denormalizer.get(CHARSMAP),
@@ -90,13 +90,7 @@ class PieceModel:
             # The marker step would leave the prefix out where a text starts with a space.
             steps.append(normalizers.Prepend(MARKER))
         tokenizer.normalizer = normalizers.Sequence(steps)
-
-        cuts = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
-        fixed = [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
-        if fixed and self.algorithm == BPE:
-            longest_first = "|".join(map(_literal, sorted(fixed, key=len, reverse=True)))
-            cuts.append(pre_tokenizers.Split(Regex(longest_first), "isolated"))
-        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(cuts)
+        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
 
         back = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
         tokenizer.decoder = decoders.Sequence([*back, decoders.Strip(" ", int(self.dummy_prefix))])
@@ -141,14 +135,9 @@ class PieceModel:
             unk_token=names[unknown],
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
-            ignore_merges=any(piece.kind == USER_DEFINED for piece in self.pieces),
         )
 
 
-def _literal(text: str) -> str:
-    return "".join(f"\\x{{{ord(char):x}}}" for char in text)
-
-
 def _piece(message: bytes) -> Piece:
     values = _last_values(message)
     (score,) = struct.unpack("<f", values.get(SCORE, bytes(4)))
