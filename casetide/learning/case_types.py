@@ -2,24 +2,22 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.defaults import HOLD_OUT_FROM
 from casetide.functions.dates import as_date, midnight
-from casetide.learning.terms import common_terms, with_term_vector, words
+from casetide.learning.terms import words
+from casetide.operators.skew import look_up
 from casetide.sources.folders import materialize
 from casetide.sources.tables import CASE_INFO, CASES
 
-# The model has one weight per type and term, so these two bound its size at 32 MB.
-MAX_TYPES = 1_000
-MAX_TERMS = 4_000
+PRIOR_CASES = 4
+"""Each term counts as seen in this many more cases of the usual mix of types. So a street name
+that was seen once says little, and no term has to be left out for being rare."""
 
-MIN_TERM_SHARE = 0.001
-"""Rarer words are mostly street names, which say nothing about the type."""
+EVERY_CASE = ""
+"""A term that all cases have. It makes the commonest type a candidate for each."""
 
 
 def case_type_classifier(
@@ -30,7 +28,8 @@ def case_type_classifier(
     A case is labelled if its info rows agree on one type. The model learns from the labelled cases
     dated before ``hold_out_from``. Each other case is a ``test`` case or ``unlabelled``.
 
-    The model is naive Bayes. It only counts, so it needs no iterations, and gives the same
+    The model is naive Bayes over all words and codes. It is a table of the terms and types that
+    occur together, which is joined to the cases, so it can have any size. It gives the same
     predictions however the rows are spread over tasks.
     """
     case_type = F.expr("nullif(trim(case_type), '')")
@@ -59,20 +58,42 @@ def case_type_classifier(
 
 
 def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
-    sizes = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    types = dict(sizes.take(MAX_TYPES))
-    if not types:
+    """A type's score is the logarithm of its share, plus its weight for each of the case's terms.
+
+    A type that was seen with none of them keeps its bare share, so it cannot beat the commonest.
+    """
+    n_cases = training.count()
+    if not n_cases:
         unknown = "string(NULL) AS predicted_type", "double(NULL) AS confidence"
         return others.selectExpr("*", *unknown)
 
-    terms = common_terms(training, sum(types.values()) * MIN_TERM_SHARE, MAX_TERMS)
-    # With no common term, one that never occurs leaves the model with the sizes of the types.
-    vocabulary = list(terms) or [""]
-    indexer = StringIndexerModel.from_labels(list(types), "label", "type_no", handleInvalid="skip")
-    examples = with_term_vector(indexer.transform(training), vocabulary)
-    model = NaiveBayes(labelCol="type_no").fit(examples)
-
-    predicted = model.transform(with_term_vector(others, vocabulary))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(types))
-    confidence = F.array_max(vector_to_array("probability"))
-    return names.transform(predicted).withColumn("confidence", confidence)
+    terms = F.explode(F.array_append("terms", EVERY_CASE)).alias("term")
+    votes = look_up(others.select("case_id", "label", terms), _model(training, n_cases), "term")
+    unseen = "greatest(1 - aggregate(types.share, 0D, (a, b) -> a + b), 0) * exp(-types[0].score)"
+    odds = f"aggregate(types.score, {unseen}, (total, own) -> total + exp(own - types[0].score))"
+    return (
+        votes.select("case_id", "label", F.inline("types"))
+        .groupBy("case_id", "label", "type", "share")
+        .agg(F.expr("ln(share) + sum(weight) AS score"))
+        .groupBy("case_id", "label")
+        .agg(F.expr("sort_array(collect_list(struct(score, type, share)), false) AS types"))
+        .selectExpr("*", "types[0].type AS predicted_type", f"1 / {odds} AS confidence")
+    )
+
+
+def _model(training: DataFrame, n_cases: int) -> DataFrame:
+    """Per ``term``, the ``types`` it was seen with, each with its share and the term's weight.
+
+    The weight follows from Cestnik's m-estimate. It is a decimal, whose sums have no order.
+    """
+    typed = training.withColumnRenamed("label", "type")
+    shares = materialize(typed.groupBy("type").agg((F.count("*") / n_cases).alias("share")))
+    counts = typed.select("type", F.explode("terms").alias("term")).groupBy("type", "term").count()
+    commonest = shares.orderBy(F.desc("share"), "type").limit(1)
+    weight = F.expr(f"CAST(log1p(count / share / {PRIOR_CASES}) AS decimal(8, 6)) AS weight")
+    return materialize(
+        look_up(counts, shares, "type")
+        .unionByName(commonest.withColumns({"term": F.lit(EVERY_CASE), "count": F.lit(0)}))
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("type", "share", weight)).alias("types"))
+    )

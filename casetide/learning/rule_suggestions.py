@@ -15,7 +15,6 @@ from casetide.sources.folders import materialize
 from casetide.sources.tables import CASES
 
 MIN_MARK_LENGTH = 4
-MAX_MARK_LENGTH = 40
 MIN_MARKED_CASES = 3
 MIN_EXCLUDED_SHARE = 0.5
 MIN_PRECISION = 0.9
@@ -66,7 +65,6 @@ def _phrases(text: str) -> Column:
 def _marks(titles: DataFrame) -> DataFrame:
     return (
         titles.select("n", "passes", F.explode(words("title", MIN_MARK_LENGTH)).alias("mark"))
-        .where(F.length("mark") <= MAX_MARK_LENGTH)
         .groupBy("mark")
         .agg(F.expr("sum(if(passes, 0, n)) AS n_excluded"), F.sum("n").alias("n"))
         .where(f"n_excluded >= greatest({MIN_MARKED_CASES}, {MIN_EXCLUDED_SHARE} * n)")
@@ -109,14 +107,15 @@ def _spellings_within(phrases: DataFrame, spellings: DataFrame) -> DataFrame:
     """For each ``phrase_id`` that holds any, the ``spellings`` that are a part of it.
 
     Wherever a title holds a spelling, one of its phrases does. So looking up the parts of the
-    distinct phrases tries every pattern on every title, without pairing the two.
+    distinct phrases tries every pattern on every title, without pairing the two. Only parts as
+    long as some spelling are cut out.
     """
+    sizes = spellings.agg(F.collect_set(F.length("spelling"))).scalar()
     parts = (
-        phrases.selectExpr("phrase", "sha1(phrase) AS phrase_id")
-        .selectExpr("*", "explode(sequence(1, length(phrase))) AS start")
-        .selectExpr("phrase_id", f"substr(phrase, start, {MAX_MARK_LENGTH + 1}) AS longest")
-        .selectExpr("*", "explode(sequence(1, length(longest))) AS size")
-        .selectExpr("phrase_id", "left(longest, size) AS spelling")
+        phrases.select("phrase", F.sha1("phrase").alias("phrase_id"), sizes.alias("sizes"))
+        .selectExpr("*", "explode(filter(sizes, size -> size <= length(phrase))) AS size")
+        .selectExpr("*", "explode(sequence(1, length(phrase) - size + 1)) AS start")
+        .selectExpr("phrase_id", "substr(phrase, start, size) AS spelling")
     )
     held = F.collect_set(F.struct(*spellings.columns)).alias("spellings")
     return join_to_unique(parts, spellings, "spelling").groupBy("phrase_id").agg(held)

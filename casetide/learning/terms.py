@@ -1,7 +1,6 @@
-"""The words of a title, and the vocabulary from which models learn."""
+"""The words of a title."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LETTER = r"[\p{L}\p{M}]"
@@ -11,15 +10,3 @@ def words(text: str | Column, min_length: int) -> Column:
     """The distinct lower-case words of a whole text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.array_distinct(F.regexp_extract_all(lowered, F.lit(f"{LETTER}{{{min_length},}}"), 0))
-
-
-def common_terms(rows: DataFrame, min_rows: float, size: int) -> dict[str, int]:
-    """Up to ``size`` of the commonest items of ``terms``, each with the number of rows it is in."""
-    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "term")
-    return dict(common.take(size))
-
-
-def with_term_vector(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add ``features``, a sparse vector that marks which terms of the vocabulary a row has."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(rows)

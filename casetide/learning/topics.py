@@ -2,19 +2,23 @@
 
 Titles are too short to share many words: a carport and a garage have none in common. But both are
 "put up", so each word is described by the words it occurs with, and a title by the sum of its
-words. Titles with the same common words have one *wording*, which is clustered as a weighted point.
+words. Titles with the same words have one *wording*, which is clustered as a weighted point.
+
+Every word counts, however rare. Words are hashed to the dimensions of the vectors, and all tables
+of words stay in Spark, so the vocabulary can have any size.
 """
 
 import math
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetide.learning.terms import LETTER, common_terms, with_term_vector, words
+from casetide.learning.terms import LETTER, words
 from casetide.operators.frames import literal_table
 from casetide.operators.skew import join_to_unique
 from casetide.sources.folders import materialize
@@ -30,90 +34,102 @@ MIN_NAME_SCORE = 0.2
 STREET = rf"(?<!{LETTER}){LETTER}++ (?=[0-9])"
 """A word right before a number says where the work is, not what it is."""
 
-MAX_WORDS = 1_000
-"""Bounds the table of which word occurs with which at 8 MB."""
+DIMENSIONS = 256
+PRECISION = 10_000
+"""Vectors hold whole numbers of about this size, so that no order of adding changes their sums."""
+
+TOLERANCE = 1e-4
+"""K-means ends when no centre moves by more than this cosine distance."""
 
-MIN_WORD_SHARE = 0.002
-DIMENSIONS = 32
 WORDINGS_PER_TASK = 50_000
 
 
 def title_topic_clusters(spark: SparkSession, source: str, topics: int = TOPICS) -> DataFrame:
     """Give each case one of at most ``topics`` topics, named by its most telling words.
 
-    ``topic_no`` counts from 1, the largest topic first. A title without any common word gets
-    topic 0, ``other``.
+    ``topic_no`` counts from 1, the largest topic first. A title without any word of four letters
+    gets topic 0, ``other``.
     """
     cases = CASES.read(spark, source).select("case_id", "title").distinct()
-    terms = words(F.regexp_replace("title", STREET, ""), min_length=4)
-    cases = materialize(cases.select("case_id", terms.alias("terms")))
-    n_cases = cases.count()
-    vocabulary = common_terms(cases, max(2, n_cases * MIN_WORD_SHARE), MAX_WORDS)
-    known = F.filter("terms", lambda word: word.isin(list(vocabulary)))
-    worded = cases.withColumn("wording", F.array_join(F.array_sort(known), " "))
-    if not vocabulary:
-        return worded.selectExpr("case_id", "0 AS topic_no", f"'{OTHER_TOPIC}' AS topic")
-
-    wordings = materialize(worded.where("wording != ''").groupBy("wording").count())
-    mentions = wordings.withColumn("terms", F.split("wording", " "))
-    mentions = mentions.withColumn("word", F.explode("terms"))
-    rarity = {word: float(np.log1p(n_cases / count)) for word, count in vocabulary.items()}
-    mentions = mentions.join(F.broadcast(_word_vectors(mentions, rarity)), "word")
-    clusters = _cluster(mentions, wordings.count(), topics)
-    names = F.broadcast(_names(mentions.join(clusters, "wording")))
-    return join_to_unique(worded, clusters.join(names, "cluster"), "wording", "left").selectExpr(
+    terms = F.array_sort(words(F.regexp_replace("title", STREET, ""), min_length=4))
+    cases = cases.select("case_id", terms.alias("terms"))
+    cases = materialize(cases.withColumn("wording", F.sha1(F.array_join("terms", " "))))
+    wordings = materialize(cases.where("size(terms) > 0").groupBy("wording", "terms").count())
+    if not (n_wordings := wordings.count()):
+        return cases.selectExpr("case_id", "0 AS topic_no", f"'{OTHER_TOPIC}' AS topic")
+
+    vectors = _word_vectors(wordings, cases.count())
+    clusters = _cluster(_with_summed_vectors(wordings, vectors), n_wordings, topics)
+    names = F.broadcast(_names(_mentions(clusters, vectors)))
+    named = clusters.select("wording", "cluster").join(names, "cluster")
+    return join_to_unique(cases.drop("terms"), named, "wording", "left").selectExpr(
         "case_id", "coalesce(topic_no, 0) AS topic_no", f"coalesce(topic, '{OTHER_TOPIC}') AS topic"
     )
 
 
-def _word_vectors(mentions: DataFrame, rarity: dict[str, float]) -> DataFrame:
+def _word_vectors(wordings: DataFrame, n_cases: int) -> DataFrame:
     """Each word's ``rarity``, and a ``vector`` that is close to those of words in like company."""
-    # A word's share of its title is in whole percent, so that no order of adding changes the sums.
-    company = Summarizer.sum(F.col("features"), F.expr("double(count * ceil(100 / size(terms)))"))
-    per_word = with_term_vector(mentions, list(rarity)).groupBy("word").agg(company)
-    sums = dict(per_word.take(MAX_WORDS))
-    shares = np.rint([sums[word].toArray() for word in rarity])
-    shares /= shares.sum(axis=1, keepdims=True)
+
+    def company(described: DataFrame, entry: str) -> DataFrame:
+        """Per word, ``entry`` of each dimension's ``share`` in the features of its wordings."""
+        summed = _whole_sum("features", F.expr("double(count * ceil(100 / size(terms)))"))
+        shares = "aggregate(summed, 0D, (a, b) -> a + b, total -> transform(summed, n -> n / total))"
+        vector = F.expr(f"transform({shares}, share -> rint({PRECISION} * {entry}))")
+        return materialize(
+            described.withColumn("word", F.explode("terms"))
+            .groupBy("word")
+            .agg(summed.alias("summed"), F.log1p(n_cases / F.sum("count")).alias("rarity"))
+            .select("word", "rarity", array_to_vector(vector).alias("vector"))
+        )
+
+    hashed = HashingTF(numFeatures=DIMENSIONS, inputCol="terms", outputCol="features")
+    neighbours = company(hashed.transform(wordings), "share")
     # The company of a word's company also reaches the words that can stand in its place.
-    directions, strengths, _ = np.linalg.svd(np.sqrt(shares @ shares))
-    vectors = (directions * strengths)[:, :DIMENSIONS]
-    rows = [
-        (word, weight, (weight * vector).tolist())
-        for (word, weight), vector in zip(rarity.items(), vectors)
-    ]
-    schema = "word string, rarity double, vector array<double>"
-    return literal_table(mentions.sparkSession, rows, schema)
+    return company(_with_summed_vectors(wordings, neighbours), "rarity * sqrt(share)")
+
+
+def _whole_sum(vector: str, weight: Column | None = None) -> Column:
+    summed = vector_to_array(Summarizer.sum(F.col(vector), weight))
+    return F.transform(summed, lambda part: F.rint(part))
 
 
-def _cluster(mentions: DataFrame, n_wordings: int, topics: int) -> DataFrame:
-    """The ``cluster`` of each wording.
+def _mentions(wordings: DataFrame, vectors: DataFrame) -> DataFrame:
+    """A row per ``word`` of a wording, with what is known of that word."""
+    mentions = wordings.selectExpr("*", "size(terms) AS n_words", "explode(terms) AS word")
+    mentions = mentions.drop("terms")
+    return join_to_unique(mentions, vectors, "word")
+
+
+def _with_summed_vectors(wordings: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add ``features``, the sum of the vectors of each wording's words."""
+    features = array_to_vector(_whole_sum("vector")).alias("features")
+    return wordings.join(_mentions(wordings, vectors).groupBy("wording").agg(features), "wording")
+
+
+def _cluster(points: DataFrame, n_wordings: int, topics: int) -> DataFrame:
+    """The wordings, each with its ``cluster`` in place of its features.
 
     K-means picks its starting points without regard to their weight, and so would spend topics on
     rare wordings. It therefore forms several times too many pieces, which are then merged.
     """
-    spark = mentions.sparkSession
-    vector = Summarizer.sum(array_to_vector("vector")).alias("features")
+    spark, n_tasks = points.sparkSession, math.ceil(n_wordings / WORDINGS_PER_TASK)
     # The seeded start depends on the order of the points, which is therefore fixed.
-    points = (
-        mentions.groupBy("wording", "count")
-        .agg(vector)
-        .repartition(math.ceil(n_wordings / WORDINGS_PER_TASK), "wording")
-        .sortWithinPartitions("wording")
-    )
+    points = materialize(points).repartition(n_tasks, "wording").sortWithinPartitions("wording")
     model = KMeans(
         k=topics * PIECES_PER_TOPIC,
         distanceMeasure="cosine",
         weightCol="count",
         predictionCol="piece",
         initMode="random",
-        maxIter=3,
+        tol=TOLERANCE,
+        maxIter=2**31 - 1,
         seed=0,
     ).fit(points)
     pieces = materialize(model.transform(points).drop("features"))
     sizes = dict(pieces.groupBy("piece").sum("count").take(model.getK()))
     merged = _merge_closest(model.clusterCenters(), sizes, topics)
     clusters = F.broadcast(literal_table(spark, merged.items(), "piece int, cluster int"))
-    return pieces.join(clusters, "piece").select("wording", "cluster")
+    return pieces.join(clusters, "piece").drop("piece")
 
 
 def _merge_closest(centres: list[np.ndarray], sizes: dict[int, int], topics: int) -> dict[int, int]:
@@ -131,16 +147,20 @@ def _merge_closest(centres: list[np.ndarray], sizes: dict[int, int], topics: int
 
 
 def _names(mentions: DataFrame) -> DataFrame:
-    """One row per cluster, from at most ``MAX_WORDS`` rows each: its number and its name."""
-    share = F.expr("count / size(terms)").cast("decimal(28,6)")
-    scores = mentions.groupBy("cluster", "word", "rarity").agg(F.sum(share).alias("share"))
+    """One row per cluster: its number and its name."""
+    share = F.expr("count / n_words").cast("decimal(28,6)")
+    shares = mentions.groupBy("cluster", "word", "rarity").agg(F.sum(share).alias("share"))
+    best_first = Window.partitionBy("cluster").orderBy(F.desc("score"), F.desc("word"))
+    best = (
+        shares.withColumn("score", F.expr("share * rarity"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= WORDS_PER_NAME)
+        .groupBy("cluster")
+        .agg(F.expr("sort_array(collect_list((score, word)), false) AS ranked"))
+    )
     telling = f"filter(ranked, item -> item.score >= {MIN_NAME_SCORE} * ranked[0].score).word"
     return (
-        scores.groupBy("cluster")
-        .agg(
-            F.expr("sort_array(collect_list((share * rarity AS score, word)), false) AS ranked"),
-            F.sum("share").alias("size"),
-        )
-        .withColumn("topic", F.expr(f"array_join(slice({telling}, 1, {WORDS_PER_NAME}), ', ')"))
+        best.join(shares.groupBy("cluster").agg(F.sum("share").alias("size")), "cluster")
+        .withColumn("topic", F.expr(f"array_join({telling}, ', ')"))
         .selectExpr("cluster", "topic", "row_number() OVER (ORDER BY size DESC, topic) AS topic_no")
     )
