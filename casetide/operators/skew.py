@@ -6,13 +6,14 @@ hot keys first and treat those apart. That choice affects only speed: a key that
 taken for hot by chance, gives the same rows.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.operators.frames import rows_per_key
+from casetide.operators.frames import literal_table, rows_per_key
 from casetide.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.casetide.hotKeyRows"
@@ -89,32 +90,38 @@ def look_up(many: DataFrame, stored: DataFrame, key: str, how: str = "inner") ->
 def left_join_salted(key: str, *tables: DataFrame) -> DataFrame:
     """Left-join Parquet tables to the first of them, keeping every combination of rows.
 
-    Here a key is hot if it yields many combinations. The table with most of its rows deals them
-    out over shards, and the other tables repeat theirs for each shard. The shard follows from a
-    row's position in its file, which spreads exact copies too and stays the same when a lost task
-    is run again.
+    Here a key is hot if it yields many combinations, which takes exact counts: rows that repeat
+    compress to almost nothing. The table with most of a hot key's rows deals them out over shards,
+    and the other tables repeat theirs for each shard. The shard follows from a row's position in
+    its file, which spreads exact copies too and stays the same when a lost task is run again.
     """
-    if all(map(fits_one_task, tables)):
-        return reduce(lambda left, right: left.join(right, key, "left"), tables)
-    hot = F.broadcast(_shard_plan(key, tables))
+
+    def joined_plainly(parts: Iterable[DataFrame]) -> DataFrame:
+        return reduce(lambda left, right: left.join(right, key, "left"), parts)
+
+    spark, plan = tables[0].sparkSession, _shard_plan(key, tables)
+    if not (planned := plan.collect()):
+        return joined_plainly(tables)
+    hot = {value: shards for value, _, shards in planned}
+    plan = F.broadcast(literal_table(spark, planned, plan.schema.toDDL()))
+    n_tasks = min(sum(hot.values()), shuffle_partitions(spark) * PIECES_PER_TASK)
 
     def sharded(index: int) -> DataFrame:
-        shards = f"""
-            CASE WHEN _shards IS NULL THEN array(0L)
-                 WHEN _dealer = {index} THEN array(pmod(_position, _shards))
-                 ELSE sequence(0L, _shards - 1) END"""
+        shards = f"if(_dealer = {index}, array(pmod(_position, _shards)), sequence(0L, _shards - 1))"
         table = tables[index]
         rows = table.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) _position")
-        return rows.join(hot, key, "left").selectExpr(
-            *table.columns, f"_dealer AS _dealer{index}", f"explode({shards}) AS _shard"
-        )
+        dealt = split_hot(rows, key, hot)[0].join(plan, key)
+        dealt = dealt.selectExpr(*table.columns, f"_dealer _dealer{index}", f"explode({shards}) _shard")
+        # Spark merges tasks by the bytes that they read, unless their number is stated.
+        return dealt.repartition(n_tasks, key, "_shard").hint("merge")
 
     joined = sharded(0)
     for index in range(1, len(tables)):
         joined = joined.join(sharded(index), [key, "_shard"], "left")
         # The dealer has rows of the key, so a shard that happens to get none adds no unmatched row.
-        joined = joined.where(f"NOT _dealer0 <=> {index} OR _dealer{index} IS NOT NULL")
-    return joined.drop("_shard", *(f"_dealer{index}" for index in range(len(tables))))
+        joined = joined.where(f"_dealer0 != {index} OR _dealer{index} IS NOT NULL")
+    joined = joined.drop("_shard", *(f"_dealer{index}" for index in range(len(tables))))
+    return joined_plainly(split_hot(table, key, hot)[1] for table in tables).unionByName(joined)
 
 
 def _shard_plan(key: str, tables: tuple[DataFrame, ...]) -> DataFrame:

@@ -15,8 +15,19 @@ from casetide.operators.spelling import one_edit_pairs
 from casetide.operators.timeline import Timeline, numbered
 from casetide.plans.replay import missed_late_cases
 from casetide.plans.replay_sql import MISSED_LATE_CASES
+from casetide.plans.report import case_detail_join
 from casetide.sources.folders import materialize
-from tests.support import assert_matches_sql, column_of, groups_of, plan_of, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    case,
+    column_of,
+    field,
+    groups_of,
+    info,
+    plan_of,
+    rows_of,
+    settings,
+)
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -53,6 +64,17 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed):
     assert rows_of(salted) == rows_of(unique.join(skewed, "key", "left"))
 
 
+def test_a_hot_case_that_compresses_to_nothing_is_spread_as_shipped(spark, make_source):
+    source = make_source(
+        cases=[case("hot"), case("other")],
+        case_info=[info("hot", f"Vej {number}") for number in range(50)],
+        case_fields=[field("hot", "x")] * 400_000,
+    )
+    tasks = case_detail_join(spark, source).groupBy(F.spark_partition_id()).count()
+    sizes = column_of(tasks, "count")
+    assert sum(sizes) == 20_000_001 and len(sizes) > 16 and max(sizes) < 0.15 * sum(sizes)
+
+
 def test_a_table_is_narrowed_only_to_keys_that_are_counted_few(spark, skewed, monkeypatch):
     few = literal_table(spark, [(1,), (4,), (4,), (5,), (None,)], "key long")
     (narrowed,) = narrowing.narrowed_to(few, ["key"], skewed)
