@@ -11,7 +11,6 @@ from casetide.functions.dates import as_date
 from casetide.jobs import JOBS
 from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.session import create_session
-from casetide.sources.store import current_source
 from casetide.streaming.runner import Pace
 
 
@@ -43,7 +42,7 @@ OPTIONS = {
     "first_week": _day("rebuild only the weeks that end from this day on"),
     "last_week": _day("rebuild only the weeks that end by this day"),
     "hold_out_from": _day("learn only from the cases before this day"),
-    "workbook": {"action": "store_true", "help": "also write the report for Excel"},
+    "workbook": {"action": argparse.BooleanOptionalAction, "help": "write the report for Excel"},
     "stored_rules": {"action": "store_true", "help": "use the source's exclusion_rules"},
     "ignore_case": {"action": "store_true", "help": "test the rules regardless of letter case"},
     "rows_per_file": _number("the most rows in one file"),
@@ -84,8 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casetide").setLevel(logging.INFO)
 
-    spark = create_session()
-    source = current_source(spark, options.pop("source"))
+    spark, source = create_session(), options.pop("source")
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
     if "stored_rules" in options:

@@ -5,6 +5,7 @@ or locale.
 """
 
 import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -16,6 +17,8 @@ WEEKS_PER_YEAR = 52
 
 ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+# Any ISO calendar or week date, and perhaps a time, which is left to the standard library to check.
+ISO_MOMENT = r"\d{4}(-\d\d-\d\d|\d{4}|-W\d\d(-\d)?|W\d\d\d?)([T ]\d.*)?"
 
 # What recipients know the weekly report as: run day, week before the run, year of the run.
 REPORT_NAME = "%s Byggesager fra uge %d %d.xlsx"
@@ -26,13 +29,19 @@ def as_date(value: date | str) -> date:
     if isinstance(value, date) and not isinstance(value, datetime):
         return value
     if isinstance(value, str) and re.fullmatch(ISO_DATE, value):
-        try:
+        with suppress(ValueError):
             return date.fromisoformat(value)
-        except ValueError:
-            pass
     raise ValueError(f"{value!r} is not a date of the form yyyy-MM-dd")
 
 
+def written_date(text: str) -> date:
+    """The date in an ISO calendar or week date, whatever time and zone may follow it."""
+    if re.fullmatch(ISO_MOMENT, text, re.ASCII):
+        with suppress(ValueError):
+            return datetime.fromisoformat(text).date()
+    raise ValueError(f"{text!r} is not an ISO date")
+
+
 def date_literal(day: date | None) -> Column:
     """A date as a column."""
     return F.expr(f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS date)")
@@ -56,6 +65,11 @@ def date_of(moment: str | Column) -> Column:
     return (F.col(moment) if isinstance(moment, str) else moment).cast("date")
 
 
+def month_of(moment: str | Column) -> Column:
+    """The first day of the month of a date or timestamp."""
+    return F.trunc(date_of(moment), "month")
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

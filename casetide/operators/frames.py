@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,3 +31,9 @@ def rows_per_key(key: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every key in any of the tables, its number of rows in each, under that table's name."""
     rows = stack(table.selectExpr(key, f"true AS {name}") for name, table in tables.items())
     return rows.groupBy(key).agg(*(F.count(name).alias(name) for name in tables))
+
+
+def distinct_dates(rows: DataFrame, *days: Column) -> list[date]:
+    """The dates that occur in some columns. The calendar bounds them, however many the rows are."""
+    found = rows.select(F.explode(F.array(*days)).alias("day")).distinct()
+    return sorted(day for (day,) in found.where(F.year("day").between(1, 9999)).collect())

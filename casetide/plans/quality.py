@@ -7,10 +7,10 @@ from casetide.functions.text import address_key, case_number, fits, is_blank
 from casetide.operators.frames import rows_per_key, stack
 from casetide.operators.intake import INTAKE_QUEUE, check_intake, with_status
 from casetide.operators.skew import hot_keys, join_to_unique
+from casetide.sources.commits import VersionedFolder
 from casetide.sources.folders import materialize, new_folder
 from casetide.sources.register import Register
 from casetide.sources.tables import CASE_INFO, CASES, QUEUE_ELEMENTS, REGISTER_TABLES
-from casetide.sources.versions import VersionedFolder
 
 NUMBER_FORM = "[A-Z][0-9]{3}-[0-9]{4}-[0-9]{6}"
 """Series, year and sequence number."""

@@ -1,15 +1,18 @@
 """The register: the cases with their info rows and user fields, and ranges of it."""
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.functions.dates import as_date, date_literal, in_range
+from casetide.functions.dates import as_date, date_literal, date_of, in_range, week_start
+from casetide.operators.frames import distinct_dates
 from casetide.operators.narrowing import narrowed_to
-from casetide.sources.tables import LOAD_SPANS, MONTH, REGISTER_TABLES, STORE_TABLES, Table
+from casetide.session import in_parallel
+from casetide.sources.commits import current_source
+from casetide.sources.tables import LOAD_MONTHS, MONTH, REGISTER_TABLES, STORE_TABLES
 
 
 @dataclass(frozen=True)
@@ -17,13 +20,13 @@ class Register:
     """The three tables that describe cases, linked by ``case_id``.
 
     Rows of ``cases`` with the same id are copies. A case has any number of info and field rows.
-    Only a register that is read from the store has ``load_spans``.
+    Only a register that is read from the store has ``load_months``.
     """
 
     cases: DataFrame
     info: DataFrame
     fields: DataFrame
-    load_spans: DataFrame | None = None
+    load_months: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, source: str, checked: bool = False) -> Self:
@@ -31,10 +34,12 @@ class Register:
 
         With ``checked``, files of another schema are refused. A store was checked as it was loaded.
         """
-        if LOAD_SPANS.exists(spark, source):
-            return cls(*(table.read(spark, source) for table in (*STORE_TABLES, LOAD_SPANS)))
-        read = Table.read_checked if checked else Table.read
-        return cls(*(read(table, spark, source) for table in REGISTER_TABLES))
+        source = current_source(spark, source)
+        if LOAD_MONTHS.exists(spark, source):
+            return cls(*(table.read(spark, source) for table in (*STORE_TABLES, LOAD_MONTHS)))
+        if checked:
+            return cls(*in_parallel(spark, lambda t: t.read_checked(spark, source), REGISTER_TABLES))
+        return cls(*(table.read(spark, source) for table in REGISTER_TABLES))
 
     @property
     def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -43,8 +48,21 @@ class Register:
     def between(self, date_from: date | str, date_to: date | str) -> Self:
         """Keep the cases from 00:00 of one date through 00:00 of another, both included."""
         first, last = as_date(date_from), as_date(date_to)
-        months = self if self.load_spans is None else self._months_of(first, last)
-        return replace(months, cases=months.cases.where(in_range(first, last))).narrowed()
+        register = replace(self, cases=self.cases.where(in_range(first, last)))
+        if self.load_months is not None:
+            month, monday = first.replace(day=1), first - timedelta(first.weekday())
+            of_range = F.col(MONTH).between(date_literal(month), date_literal(last))
+            weeks = F.col("case_week").between(date_literal(monday), date_literal(last))
+            register = replace(register, cases=register.cases.where(of_range))._months_of(weeks)
+        return register.narrowed()
+
+    def only(self, cases: DataFrame) -> Self:
+        """Keep some of the cases, given as rows with a date."""
+        register = replace(self, cases=cases)
+        if self.load_months is not None:
+            weeks = distinct_dates(cases, week_start(date_of("case_ts")))
+            register = register._months_of(F.col("case_week").isin(weeks))
+        return register.narrowed()
 
     def narrowed(self) -> Self:
         """If the cases are few, drop the info and field rows of others before they are shuffled."""
@@ -55,14 +73,8 @@ class Register:
         """Keep the cases that have a date."""
         return replace(self, cases=self.cases.where("case_ts IS NOT NULL"))
 
-    def _months_of(self, first: date, last: date) -> Self:
-        """Only the store's months that can hold a range's cases and their info and field rows."""
-        of_range = F.col(MONTH).between(date_literal(first.replace(day=1)), date_literal(last))
-        span = self.load_spans.where(of_range).agg(F.min("first_month"), F.max("last_month"))
-        in_span = F.col(MONTH).between(*map(date_literal, span.first()))
-        return replace(
-            self,
-            cases=self.cases.where(of_range),
-            info=self.info.where(in_span),
-            fields=self.fields.where(in_span),
-        )
+    def _months_of(self, weeks: Column) -> Self:
+        """Only the store's months that hold info and field rows of some weeks' cases."""
+        months = distinct_dates(self.load_months.where(weeks), F.col(MONTH))
+        needed = F.col(MONTH).isin(months)
+        return replace(self, info=self.info.where(needed), fields=self.fields.where(needed))

@@ -1,19 +1,30 @@
 """The source tables and their declared schemas.
 
-A source is a folder with one ``<table>.parquet`` per table, each a file or a folder of files.
+A source is a folder with one ``<table>.parquet`` per table, each a file or a folder of files. The
+folder of a store stands for its newest version.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from casetide.runs import BrokenRule
+from casetide.sources.commits import current_source
 from casetide.sources.folders import SharedPath
 
 MONTH = "month"
 """The column by which the store divides its tables."""
 
+# Values that no real row has, which Spark is told to give where a file lacks a column.
+ABSENT = {
+    "string": "'\U0010ffff absent'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:57:53.475911'",
+}
+
 
 class SchemaMismatch(BrokenRule):
     """A source lacks a declared column, or holds it with another type."""
@@ -38,7 +49,7 @@ class Table:
         return f"{source}/{self.name}.parquet"
 
     def exists(self, spark: SparkSession, source: str) -> bool:
-        return bool(SharedPath(spark, self.path(source)).matches())
+        return bool(SharedPath(spark, self.path(current_source(spark, source))).matches())
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets Spark drop joins and unions with them."""
@@ -47,11 +58,26 @@ class Table:
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         """The table's rows, with the declared schema."""
-        return spark.read.schema(self.schema).parquet(self.path(source))
+        return spark.read.schema(self.schema).parquet(self.path(current_source(spark, source)))
 
     def read_checked(self, spark: SparkSession, source: str) -> DataFrame:
-        """Read the table after looking at its files: Spark reads a missing column as nulls."""
-        self.check(spark.read.parquet(self.path(source)))
+        """Read the table after tasks have looked at every one of its files.
+
+        Merging their schemas shows a wrong type, but not a column that only some files lack, which
+        Spark would read as nulls. Those files are found by the default that it then gives instead.
+        """
+        path = self.path(current_source(spark, source))
+        try:
+            self.check(spark.read.parquet(path, mergeSchema=True))
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            raise SchemaMismatch(f"{self.name}: the files differ in a column's type") from error
+
+        # Footers rule the default out for text, so only the times are read, and only in one scan.
+        probes = [self._lacking(spark, path, kind) for kind in dict.fromkeys(self.columns.values())]
+        if faults := reduce(DataFrame.union, probes).selectExpr("min(fault)").first()[0]:
+            raise SchemaMismatch(f"{self.name}: {faults}")
         return self.read(spark, source)
 
     def read_stream(self, spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
@@ -60,7 +86,7 @@ class Table:
             raise FileNotFoundError(self.path(source))
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # As a pattern the path may also name a single file, which a stream otherwise refuses.
-        return reader.parquet(f"{source}/{{{self.name}.parquet}}")
+        return reader.parquet(f"{current_source(spark, source)}/{{{self.name}.parquet}}")
 
     def check(self, rows: DataFrame) -> None:
         """Raise :class:`SchemaMismatch` unless the rows have every declared column and type."""
@@ -73,6 +99,18 @@ class Table:
         if faults:
             raise SchemaMismatch(f"{self.name}: {'; '.join(faults)}")
 
+    def _lacking(self, spark: SparkSession, path: str, kind: str) -> DataFrame:
+        """A ``fault`` for each row whose file lacks one of the columns of a type."""
+        names = [name for name in self.columns if self.columns[name] == kind]
+        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name in names))
+        for field in schema:
+            field.metadata = {"EXISTS_DEFAULT": ABSENT[kind]}
+        tests = {name: f"{name} = {ABSENT[kind]}" for name in names}
+        column = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
+        fault = f"CASE {column} END || ' should be {kind} but is missing in ' || _metadata.file_name"
+        rows = spark.read.schema(schema).parquet(path).where(" OR ".join(tests.values()))
+        return rows.selectExpr(f"{fault} AS fault")
+
 
 CASE_VALUES = {
     "case_no": "string",
@@ -141,8 +179,8 @@ EXCLUSION_RULES = Table(
     },
 )
 
-LOAD_SPANS = Table("load_spans", {MONTH: "date", "first_month": "date", "last_month": "date"})
-"""Kept by the store: for each month of cases, when their info and field rows were loaded."""
+LOAD_MONTHS = Table("load_months", {"case_week": "date", MONTH: "date"})
+"""Kept by the store: for each week of cases, the months that hold their info and field rows."""
 
 REGISTER_TABLES = (CASES, CASE_INFO, CASE_FIELDS)
 STORE_TABLES = tuple(table.plus({MONTH: "date"}) for table in REGISTER_TABLES)

@@ -1,77 +1,20 @@
-"""Outputs that change safely on plain files.
+"""Tables that take upserts and appends, kept as the versions of a folder."""
 
-Nothing is overwritten or removed. Every write goes to a new numbered folder, and counts from the
-moment its marker file exists. So a job that stops at any point leaves the old or the new state
-readable, and needs no cleaning up before it is started again. An output has one writer at a time.
-"""
+from collections.abc import Collection, Sequence
+from datetime import date
 
-import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from itertools import takewhile
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.functions.dates import month_of
+from casetide.sources.commits import DELTA, FULL, MERGED, Version, VersionedFolder
 from casetide.sources.folders import SharedPath
-from casetide.sources.tables import Table
+from casetide.sources.tables import MONTH, Table
 
-MARKER = "_COMMITTED"
-FULL, DELTA, MERGED = "full", "delta", "merged"
 MAX_DELTAS = 32
 MAX_DELTA_SHARE = 0.25
 
 
-class Version(NamedTuple):
-    """One write and its label: a full state, a delta on top of one, or all its deltas merged."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-
-
-class VersionedFolder:
-    """A folder of versions named ``<number>.<kind>.<label>``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def versions(self, before: str | None = None) -> list[Version]:
-        """The finished versions, oldest first, up to the first with the label ``before``."""
-        return list(takewhile(lambda version: version.label != before, self._find(f"/{MARKER}")))
-
-    def current(self) -> str | None:
-        """The path of the newest finished version, if there is one."""
-        versions = self.versions()
-        return versions[-1].path if versions else None
-
-    def holds(self, label: str) -> bool:
-        """Whether a write with this label has finished, so that a repeat can be skipped."""
-        return any(version.label == label for version in self.versions())
-
-    @contextmanager
-    def new_version(self, label: str = "", kind: str = FULL) -> Iterator[str]:
-        """Give the path of the next version, and make it count if the block ends without error."""
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}")
-        number = 1 + max((version.number for version in self._find("")), default=0)
-        path = f"{self.path}/{number:08d}.{kind}.{label}".rstrip(".")
-        yield path
-        SharedPath(self.spark, f"{path}/{MARKER}").touch()
-
-    def _find(self, suffix: str) -> list[Version]:
-        found = []
-        pattern = f"{self.path}/[0-9]*.{{{FULL},{DELTA},{MERGED}}}*{suffix}"
-        for match in SharedPath(self.spark, pattern).matches():
-            path = match.removesuffix(suffix)
-            number, kind, *label = path.rpartition("/")[2].split(".")
-            found.append(Version(int(number), kind, "".join(label), path))
-        return sorted(found)
-
-
 class StoredTable(VersionedFolder):
     """A Parquet table in ``<output>/<name>`` that takes changes at a cost that follows their size.
 
@@ -127,11 +70,14 @@ class StoredTable(VersionedFolder):
     def _write(self, rows: DataFrame, label: str, kind: str) -> None:
         self.table.check(rows)
         with self.new_version(label, kind) as path:
-            rows.selectExpr(*self.table.columns).write.parquet(path)
+            self._writer(rows.selectExpr(*self.table.columns)).parquet(path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         paths = (version.path for version in versions)
-        return self.spark.read.schema(self.table.schema).parquet(*paths)
+        return self.spark.read.schema(self.table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _newest_rows(self, deltas: list[Version]) -> DataFrame:
         rows = self._scan(deltas)
@@ -142,6 +88,32 @@ class StoredTable(VersionedFolder):
         return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
 
+class MonthlyTable(StoredTable):
+    """A table that is only appended to, with each write sorted and divided by month.
+
+    The month is that of the first column of ``order``.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, table: Table, order: Sequence[str]):
+        super().__init__(spark, output, table)
+        self.order = order
+
+    def read_months(self, months: Collection[date], before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but without so much as listing the files of any other month."""
+        pattern = f"{MONTH}={{{','.join(map(str, months))}}}"
+        versions = _live(self.versions(before)) if months else []
+        parts = [
+            version._replace(path=folder)
+            for version in versions
+            for folder in SharedPath(self.spark, f"{version.path}/{pattern}").matches()
+        ]
+        return self._scan(parts) if parts else self.table.empty(self.spark)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        dated = rows.withColumn(MONTH, month_of(self.order[0])).hint("rebalance", MONTH)
+        return dated.sortWithinPartitions(MONTH, *self.order).write.partitionBy(MONTH)
+
+
 def _live(versions: list[Version]) -> list[Version]:
     """The versions that no later one stands in for: the base first, then its deltas."""
     live = []
