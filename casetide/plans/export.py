@@ -1,7 +1,10 @@
 """The report as files for its recipients."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +23,70 @@ from casetide.operators.screening import (
     listings,
     report_rows,
 )
+from casetide.runs import BrokenRule
+from casetide.sources.commits import DELTA, FULL, VersionedFolder
 from casetide.sources.delimited import ROWS_PER_FILE, read_delimited, write_delimited
 from casetide.sources.folders import materialize, new_folder
 from casetide.sources.register import Register
 from casetide.sources.tables import Table
-from casetide.sources.versions import DELTA, FULL, VersionedFolder
 from casetide.sources.workbook import ROWS_PER_WORKBOOK, write_workbooks
 
 SHEET = "Byggesager"
+DATE_HEADER = REPORT_HEADERS["case_date"]
 
 WEEKLY_REPORTS = Table("weekly_reports", {"date_to": "date", **REPORT.columns})
 
 
+@dataclass(frozen=True)
+class Listing:
+    """Rows for recipients. Beside those shown, ``rows`` has ``case_date`` and the ``order``.
+
+    ``columns`` are the shown ones, under the ``names`` that they have in a table and the
+    ``headers`` that they have in a workbook.
+    """
+
+    rows: DataFrame
+    columns: Sequence[str] = tuple(REPORT_HEADERS)
+    names: Sequence[str] = tuple(REPORT_HEADERS)
+    headers: Sequence[str] = tuple(REPORT_HEADERS.values())
+    order: Sequence[str] = REPORT_ORDER
+
+    @classmethod
+    def of_query(cls, result: DataFrame) -> Self:
+        """Any query's rows, with its headers and in its order. One column must be the date."""
+        folded = [header.lower() for header in result.columns]
+        if DATE_HEADER.lower() not in folded or len(set(folded)) < len(folded):
+            raise BrokenRule(f"The query needs a column {DATE_HEADER}, and no name twice")
+        columns = [f"column{number}" for number in range(len(folded))]
+        day = F.col(columns[folded.index(DATE_HEADER.lower())]).try_cast("date")
+        added = {"case_date": day, "place": F.monotonically_increasing_id()}
+        rows = result.toDF(*columns).withColumns(added)
+        return cls(rows, columns, result.columns, result.columns, ["place"])
+
+    def stored(self) -> Self:
+        """The same rows computed once, so that all outputs show the same."""
+        return replace(self, rows=materialize(self.rows))
+
+    def shown(self) -> DataFrame:
+        """The rows in order, as a table."""
+        return self.rows.orderBy(*self.order).select(*self.columns).toDF(*self.names)
+
+    def write_workbooks(
+        self, path: str, name: str, rows_per_file: int = ROWS_PER_WORKBOOK
+    ) -> list[str]:
+        """Write stored rows in order, in columns that fit them, and return the files' names."""
+        widths = (
+            display_width(F.max(display_length(F.col(column))), header)
+            for column, header in zip(self.columns, self.headers)
+        )
+        n_rows, *widths = self.rows.agg(F.count("*"), *widths).first()
+        # The cuts come from a sample, so the ranges aim well below a full file.
+        n_files = 1 if n_rows <= rows_per_file else math.ceil(n_rows / rows_per_file * 1.25)
+        ranges = self.rows.repartitionByRange(n_files, *self.order)
+        shown = ranges.sortWithinPartitions(*self.order).select(*self.columns)
+        return write_workbooks(shown.toDF(*self.headers), path, name, SHEET, widths, rows_per_file)
+
+
 def report_file_export(
     spark: SparkSession,
     source: str,
@@ -68,30 +123,14 @@ def report_workbook_export(
     An export replaces the one before it. A report without rows gives no file.
     """
     register = Register.read(spark, source).between(date_from, date_to)
-    rows = materialize(report_rows(register, RuleSet.read(spark, source)))
+    listing = Listing(report_rows(register, RuleSet.read(spark, source))).stored()
     folder = VersionedFolder(spark, f"{output or new_folder(spark, 'export')}/report_workbooks")
     with folder.new_version() as path:
-        write_report_workbooks(rows, path, f"{SHEET} {date_from} - {date_to}", rows_per_file)
+        listing.write_workbooks(path, f"{SHEET} {date_from} - {date_to}", rows_per_file)
     files = spark.read.format("binaryFile").load(path)
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "length AS n_bytes")
 
 
-def write_report_workbooks(
-    rows: DataFrame, path: str, name: str, rows_per_file: int = ROWS_PER_WORKBOOK
-) -> None:
-    """Write stored report rows in date order, as tables whose columns fit their content."""
-    widths = (
-        display_width(F.max(display_length(F.col(column))), header)
-        for column, header in REPORT_HEADERS.items()
-    )
-    n_rows, *widths = rows.agg(F.count("*"), *widths).first()
-    # The cuts come from a sample, so the ranges aim well below a full file.
-    n_files = 1 if n_rows <= rows_per_file else math.ceil(n_rows / rows_per_file * 1.25)
-    in_order = rows.repartitionByRange(n_files, *REPORT_ORDER).sortWithinPartitions(*REPORT_ORDER)
-    shown = in_order.withColumnsRenamed(REPORT_HEADERS)
-    write_workbooks(shown, path, name, SHEET, widths, rows_per_file)
-
-
 def report_column_widths(
     spark: SparkSession,
     source: str,

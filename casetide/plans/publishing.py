@@ -10,53 +10,64 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.dates import date_literal, report_name, run_labels, sunday_before
-from casetide.operators.frames import named
-from casetide.operators.screening import REPORT, REPORT_ORDER
-from casetide.plans.export import write_report_workbooks
+from casetide.operators.frames import named, stack
+from casetide.operators.screening import REPORT
+from casetide.plans.export import Listing
 from casetide.runs import ROWS_FOUND, UPLOAD_DONE
+from casetide.session import in_parallel
+from casetide.sources.commits import VersionedFolder
 from casetide.sources.constants import StoredConstants
-from casetide.sources.folders import SharedPath, materialize
-from casetide.sources.tables import Table
-from casetide.sources.versions import StoredTable, VersionedFolder
+from casetide.sources.folders import SharedPath
 
 NOTICE = "Nye byggesager i uge {iso_week_current}: {n_cases}."
 
-DELIVERED_ROWS = Table("delivered_rows", {"run_date": "date", **REPORT.columns})
-
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class DeliverOnce:
-    """Looking back behind the watermark for late cases, with a ledger of the rows already sent."""
+class StoredReports:
+    """The reports in an output folder. They are also the record of what has been sent."""
+
+    spark: SparkSession
+    output: str
+
+    def folder(self, run_date: date) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.output}/reports/{_stem(run_date)}")
+
+    def read(self, run_date: date) -> DataFrame:
+        """A run's report of the usual columns; no rows if it wrote none."""
+        path = self.folder(run_date).current()
+        return REPORT.read(self.spark, path) if path else REPORT.empty(self.spark)
 
-    look_back: timedelta
-    ledger: StoredTable
+    def notice(self, run_date: date) -> dict | None:
+        """A run's notice, if it wrote one."""
+        path = self.folder(run_date).current()
+        return path and json.loads(SharedPath(self.spark, f"{path}/notice.json").read_text())
 
     def unsent(self, rows: DataFrame, run_date: date, date_from: date) -> DataFrame:
-        """The rows that no other run has delivered. A repeated run delivers its own again."""
-        by_others = self.ledger.read().where(F.col("run_date") != date_literal(run_date))
-        in_view = by_others.where(F.col("case_date") >= date_literal(date_from))
-        return rows.subtract(in_view.drop("run_date"))
+        """The rows from a date on that no other run has sent. A repeated run sends its own again.
 
-    def record(self, rows: DataFrame, run_date: date) -> None:
-        self.ledger.append(rows.withColumn("run_date", date_literal(run_date)))
+        Only the reports of runs after that date are read, since no other can hold such a row.
+        """
+        folders = SharedPath(self.spark, f"{self.output}/reports/{'[0-9]' * 8} *").matches()
+        days = {date.fromisoformat(folder.rpartition("/")[2][:8]) for folder in folders}
+        sent = [self.read(day) for day in days - {run_date} if day > date_from]
+        in_view = F.col("case_date") >= date_literal(date_from)
+        return rows.subtract(stack(sent).where(in_view)) if sent else rows
 
 
 @dataclass(frozen=True)
-class WeeklyReports:
-    """The reports in an output folder, and the watermark that leads from each to the next.
+class WeeklyRuns:
+    """Runs that write ``reports``, and the watermark that leads from each to the next.
 
-    ``rows_between`` gives the report rows of a date range. With ``workbook``, each report is also
-    written for Excel. With ``once``, no row is in two reports.
+    ``listing_between`` gives the rows of a date range. With ``workbook``, each report is also
+    written for Excel.
     """
 
-    spark: SparkSession
-    output: str
+    reports: StoredReports
     constants: StoredConstants
-    rows_between: Callable[[date, date], DataFrame]
-    workbook: bool = False
-    once: DeliverOnce | None = None
+    listing_between: Callable[[date, date], Listing]
+    workbook: bool
 
     def run(self, run_date: date) -> None:
         """Publish a run's report, and only then move the watermark, so that no case is skipped."""
@@ -68,37 +79,21 @@ class WeeklyReports:
 
         A run that is repeated starts from the same watermark as before and replaces its own report.
         """
-        date_from, rows = self._select(run_date)
-        figures = summarize(rows, run_date, date_from).first()
+        spark, date_from = self.reports.spark, self.constants.watermark_of_run(run_date)
+        listing = self.listing_between(date_from, sunday_before(run_date)).stored()
+        figures = summarize(listing.rows, run_date, date_from).first()
         log.info("%s %d", ROWS_FOUND, figures.n_cases)
         if figures.n_cases:
-            with self._folder(run_date).new_version() as path:
-                rows.orderBy(*REPORT_ORDER).write.parquet(REPORT.path(path))
+            with self.reports.folder(run_date).new_version() as path:
+                writes = [lambda: listing.shown().write.parquet(REPORT.path(path))]
                 if self.workbook:
-                    write_report_workbooks(rows, f"{path}/workbook", _stem(run_date))
-                SharedPath(self.spark, f"{path}/notice.json").write_text(_notice(figures))
+                    folder, name = f"{path}/workbook", _stem(run_date)
+                    writes.append(lambda: listing.write_workbooks(folder, name))
+                workbooks = in_parallel(spark, lambda write: write(), writes)[-1] or []
+                SharedPath(spark, f"{path}/notice.json").write_text(_notice(figures, workbooks))
             log.info(UPLOAD_DONE)
-            if self.once:
-                self.once.record(rows, run_date)
         return figures.max_case_date
 
-    def read(self, run_date: date) -> DataFrame:
-        """A run's report; no rows if it wrote none."""
-        path = self._folder(run_date).current()
-        return REPORT.read(self.spark, path) if path else REPORT.empty(self.spark)
-
-    def _select(self, run_date: date) -> tuple[date, DataFrame]:
-        """Where a run's range starts, and its rows, stored so that all outputs show the same."""
-        look_back = self.once.look_back if self.once else timedelta(0)
-        date_from = self.constants.watermark_of_run(run_date) - look_back
-        rows = self.rows_between(date_from, sunday_before(run_date))
-        if self.once:
-            rows = self.once.unsent(rows, run_date, date_from)
-        return date_from, materialize(rows)
-
-    def _folder(self, run_date: date) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.output}/reports/{_stem(run_date)}")
-
 
 def summarize(rows: DataFrame, run_date: date, date_from: date | None) -> DataFrame:
     """One row of figures for a run and its report rows."""
@@ -116,7 +111,7 @@ def _stem(run_date: date) -> str:
     return report_name(run_date).removesuffix(".xlsx")
 
 
-def _notice(figures: Row) -> str:
-    """A run's figures and the line for its recipients, as JSON for whatever sends the mail."""
-    members = figures.asDict()
+def _notice(figures: Row, workbooks: list[str]) -> str:
+    """A run's figures, its files and the line for its recipients, for whatever sends the mail."""
+    members = figures.asDict() | {"workbooks": workbooks}
     return json.dumps({**members, "text": NOTICE.format(**members)}, default=str, indent=2)

@@ -1,17 +1,20 @@
 """Running the queries that staff keep in text files."""
 
 import re
+from dataclasses import dataclass
 from datetime import date
 from importlib.resources import files
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.defaults import FIRST_DAY, REPORT_END
 from casetide.functions.dates import as_date
+from casetide.sources.commits import current_source
 from casetide.sources.folders import SharedPath
-from casetide.sources.tables import ALL_TABLES
+from casetide.sources.tables import ALL_TABLES, REGISTER_TABLES, Table
 
-EXAMPLE_QUERY = files(__package__) / "cases_by_class_code.sql"
+EXAMPLE_QUERY = "cases_by_class_code.sql"
 
 
 def query_file_run(
@@ -27,18 +30,48 @@ def query_file_run(
     are checked and bound as parameters, never pasted into the text. The text runs as a subquery, so
     a file that holds any other statement is refused.
     """
-    dates = {"date_from": as_date(date_from), "date_to": as_date(date_to)}
-    if query_file:
-        text = SharedPath(spark, query_file).read_text()
-    else:
-        text = EXAMPLE_QUERY.read_text(encoding="utf-8")
-    tables = {
-        table.name: table.read(spark, source)
-        for table in ALL_TABLES
-        if re.search(rf"\b{table.name}\b", text, re.IGNORECASE) and table.exists(spark, source)
-    }
-    if not tables:
-        raise ValueError(f"The query names none of the tables in {source}")
-    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {names} ({body}\n)", dates, **tables)
+    dates = as_date(date_from), as_date(date_to)
+    return QueryFile.read(spark, source, query_file, EXAMPLE_QUERY).run(*dates)
+
+
+@dataclass(frozen=True)
+class QueryFile:
+    """A query's text and the source tables that it names."""
+
+    text: str
+    tables: dict[str, DataFrame]
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, source: str, path: str | None, example: str, checked: bool = False
+    ) -> Self:
+        """The query at ``path``, or else the package's ``example``.
+
+        With ``checked``, register tables with files of another schema are refused.
+        """
+        if path:
+            text = SharedPath(spark, path).read_text()
+        else:
+            text = files(__package__).joinpath(example).read_text(encoding="utf-8")
+        source = current_source(spark, source)
+        named = [
+            table
+            for table in ALL_TABLES
+            if re.search(rf"\b{table.name}\b", text, re.IGNORECASE) and table.exists(spark, source)
+        ]
+        if not named:
+            raise ValueError(f"The query names none of the tables in {source}")
+
+        def rows(table: Table) -> DataFrame:
+            read = table.read_checked if checked and table in REGISTER_TABLES else table.read
+            return read(spark, source).select(*table.columns)
+
+        return cls(text, {table.name: rows(table) for table in named})
+
+    def run(self, date_from: date, date_to: date) -> DataFrame:
+        """The query's result for two dates."""
+        spark = next(iter(self.tables.values())).sparkSession
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self.tables)
+        body = self.text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        dates = {"date_from": date_from, "date_to": date_to}
+        return spark.sql(f"WITH {names} ({body}\n)", dates, **self.tables)

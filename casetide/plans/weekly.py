@@ -1,24 +1,29 @@
 """The weekly run: list the cases since the watermark, publish them, and move the watermark."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetide.defaults import CATCH_UP_DATES, RUN_DATE
-from casetide.functions.dates import as_date, date_literal, in_range, sunday_before
+from casetide.functions.dates import as_date, date_literal, in_range, sunday_before, written_date
 from casetide.operators.frames import stack
 from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.operators.screening import REPORT, case_facts, listings, report_rows
-from casetide.plans.publishing import DELIVERED_ROWS, DeliverOnce, WeeklyReports, summarize
+from casetide.plans.export import DATE_HEADER, Listing
+from casetide.plans.publishing import StoredReports, WeeklyRuns, summarize
+from casetide.plans.query_file import QueryFile
 from casetide.runs import run_with_retries
 from casetide.sources.constants import MalformedWatermark, StoredConstants, read_watermark
 from casetide.sources.database import Database
 from casetide.sources.folders import materialize, new_folder
 from casetide.sources.register import Register
 from casetide.sources.tables import JOB_CONSTANTS
-from casetide.sources.versions import StoredTable
+from casetide.sources.workbook import read_workbooks
+
+EXAMPLE_QUERY = "new_cases_with_address.sql"
 
 log = logging.getLogger(__name__)
 
@@ -28,43 +33,74 @@ def weekly_report_run(
     source: str,
     output: str | None = None,
     run_date: date | str = RUN_DATE,
-    workbook: bool = False,
+    workbook: bool = True,
     database: str | None = None,
     look_back_days: int | None = None,
     rules: RuleSet = STANDARD_RULES,
 ) -> DataFrame:
     """The weekly job from end to end. Returns the report that it wrote.
 
-    It lists the cases from the watermark through the last Sunday before ``run_date``. The first run
-    into an output folder takes the watermark from the source's constants. With ``database``, a JDBC
-    URL or a file that describes one, the cases come live from there instead of from the source.
-    With ``look_back_days``, it starts that much earlier and leaves out what such runs have sent.
+    It lists the cases from the watermark through the last Sunday before ``run_date``, as a table
+    and for Excel. The first run into an output folder takes the watermark, any ISO date with or
+    without a time, from the source's constants. With ``database``, a JDBC URL or a file that
+    describes one, the cases come live from there instead of from the source. With
+    ``look_back_days``, it starts that much earlier and leaves out what any other run has sent.
 
     A run without rows writes nothing, and neither does one with a malformed watermark, which is
     logged as an error. A source with a wrong column is refused. After any other failure the run
     starts over, and the error of the third try is raised.
     """
-    run_date, output = as_date(run_date), output or new_folder(spark, "weekly")
-    ledger = StoredTable(spark, output, DELIVERED_ROWS)
-    once = None if look_back_days is None else DeliverOnce(timedelta(look_back_days), ledger)
+    run_date = as_date(run_date)
+    reports = StoredReports(spark, output or new_folder(spark, "weekly"))
 
-    def rows_between(first: date, last: date) -> DataFrame:
+    def listing_between(first: date, last: date) -> Listing:
+        first -= timedelta(look_back_days or 0)
         if database:
             register = Database.at(spark, database).extract(first, last)
         else:
             register = Register.read(spark, source, checked=True).between(first, last)
-        return report_rows(register, rules)
+        rows = report_rows(register, rules)
+        return Listing(rows if look_back_days is None else reports.unsent(rows, run_date, first))
 
-    def attempt() -> DataFrame:
-        constants = StoredConstants(JOB_CONSTANTS.read(spark, source), output)
-        reports = WeeklyReports(spark, output, constants, rows_between, workbook, once)
-        reports.run(run_date)
-        return reports.read(run_date)
+    watermark = _deliver(reports, source, run_date, listing_between, workbook)
+    return reports.read(run_date) if watermark else REPORT.empty(spark)
 
-    try:
-        return run_with_retries(attempt)
-    except MalformedWatermark:
-        return REPORT.empty(spark)
+
+def query_file_weekly_delivery(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_date: date | str = RUN_DATE,
+    query_file: str | None = None,
+) -> DataFrame:
+    """The weekly job with a query file as its report; by default all new cases with an address.
+
+    The query gets the watermark as ``:date_from`` and the last Sunday as ``:date_to``. Its rows go
+    to Excel in its order and under its headers, whatever they are, and the latest date in its
+    column ``Sagsdato`` becomes the watermark. All else is as in ``weekly_report_run``.
+
+    Returns the rows as read back from the workbooks, with that column as ``case_date``, beside the
+    notice's ``n_rows`` and the ``next_watermark``.
+    """
+    run_date = as_date(run_date)
+    reports = StoredReports(spark, output or new_folder(spark, "weekly"))
+
+    def listing_between(first: date, last: date, checked: bool = True) -> Listing:
+        query = QueryFile.read(spark, source, query_file, EXAMPLE_QUERY, checked)
+        return Listing.of_query(query.run(first, last))
+
+    watermark = _deliver(reports, source, run_date, listing_between, workbook=True)
+    if notice := watermark and reports.notice(run_date):
+        path = reports.folder(run_date).current()
+        schema = spark.read.parquet(REPORT.path(path)).schema
+        rows = read_workbooks(spark, f"{path}/workbook", schema)
+    else:
+        rows = listing_between(run_date, run_date, checked=False).shown().limit(0)
+    return rows.withColumnRenamed(DATE_HEADER, "case_date").select(
+        "*",
+        F.lit(notice["n_cases"] if notice else 0).cast("bigint").alias("n_rows"),
+        date_literal(watermark).alias("next_watermark"),
+    )
 
 
 def weekly_run_summary(
@@ -112,19 +148,41 @@ def weekly_runs_with_restart(
     register = Register.read(spark, source).between(date_from, sunday_before(run_dates[-1]))
     listed = materialize(listings(register, RuleSet.read(spark, source)).drop("case_id"))
 
-    def rows_between(first: date, last: date) -> DataFrame:
-        return listed.where(in_range(first, last)).selectExpr(*REPORT.columns).distinct()
+    def listing_between(first: date, last: date) -> Listing:
+        return Listing(listed.where(in_range(first, last)).selectExpr(*REPORT.columns).distinct())
 
-    reports = WeeklyReports(spark, output, constants, rows_between)
+    reports = StoredReports(spark, output)
+    runs = WeeklyRuns(reports, constants, listing_between, workbook=False)
     for run_date in run_dates:
         if run_date in map(as_date, stopped_dates):
-            reports.publish(run_date)
-        reports.run(run_date)
+            runs.publish(run_date)
+        runs.run(run_date)
     return stack(
         reports.read(day).select(date_literal(day).alias("run_date"), "*") for day in run_dates
     )
 
 
+def _deliver(
+    reports: StoredReports,
+    source: str,
+    run_date: date,
+    listing_between: Callable[[date, date], Listing],
+    workbook: bool,
+) -> date | None:
+    """Make one run with all its tries. Returns the watermark afterwards, unless it is malformed."""
+
+    def attempt() -> date:
+        initial = JOB_CONSTANTS.read(reports.spark, source)
+        constants = StoredConstants(initial, reports.output, written_date)
+        WeeklyRuns(reports, constants, listing_between, workbook).run(run_date)
+        return read_watermark(constants.read(), written_date)
+
+    try:
+        return run_with_retries(attempt)
+    except MalformedWatermark:
+        return None
+
+
 def _usable_watermark(constants: DataFrame) -> date | None:
     try:
         return read_watermark(constants)

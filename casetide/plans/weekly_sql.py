@@ -3,15 +3,31 @@
 from casetide.plans.report_sql import STANDARD_ROWS
 from casetide.plans.shared_sql import LISTED, REPORT_COLUMNS, REPORTABLE, strict_date
 
-WATERMARK = f"""(
-    SELECT {strict_date("stored")}
-    FROM (
-        SELECT coalesce(max(constant_value), '1900-01-01') AS stored
-        FROM job_constants WHERE constant_name = 'report_watermark'))"""
+STORED = """(
+    SELECT coalesce(max(constant_value), '1900-01-01') AS stored
+    FROM job_constants WHERE constant_name = 'report_watermark')"""
+
+WATERMARK = f"(SELECT {strict_date('stored')} FROM {STORED})"
+
+ISO_WATERMARK = f"""(
+    SELECT try_strptime(
+        regexp_extract(stored, '^[^T ]*'), ['%Y-%m-%d', '%Y%m%d', '%G-W%V-%u', '%GW%V%u', '%G-W%V']
+    )::DATE FROM {STORED})"""
 
 IN_RUN_RANGE = f"case_ts BETWEEN {WATERMARK} AND TIMESTAMP '2024-12-29'"
 
-WEEKLY_REPORT_RUN = f"{STANDARD_ROWS} AND {IN_RUN_RANGE}"
+IN_DELIVERY_RANGE = f"case_ts BETWEEN {ISO_WATERMARK} AND TIMESTAMP '2024-12-29'"
+
+WEEKLY_REPORT_RUN = f"{STANDARD_ROWS} AND {IN_DELIVERY_RANGE}"
+
+QUERY_FILE_WEEKLY_DELIVERY = f"""
+SELECT nullif(case_no, '') AS case_no, case_date, nullif(class_code, '') AS class_code,
+    nullif(case_type, '') AS case_type, nullif(address, '') AS address, nullif(title, '') AS title,
+    count(*) OVER () AS n_rows, max(case_date) OVER () AS next_watermark
+FROM (
+    SELECT DISTINCT case_no, case_ts::DATE AS case_date, class_code, case_type, address, title
+    FROM cases JOIN case_info USING (case_id)
+    WHERE address IS NOT NULL AND {IN_DELIVERY_RANGE})"""
 
 WEEKLY_RUN_SUMMARY = f"""
 WITH {LISTED}

@@ -1,6 +1,7 @@
 """The job's named settings, among them the watermark: the latest case date reported so far."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,22 +22,26 @@ class MalformedWatermark(BrokenRule):
     """The stored watermark is not a date."""
 
 
-def read_watermark(constants: DataFrame) -> date:
+def read_watermark(constants: DataFrame, parse: Callable[[str], date] = as_date) -> date:
     """The watermark in a table of constants; ``FIRST_WATERMARK`` if it is absent or null."""
     row = constants.where(F.col("constant_name") == WATERMARK).first()
     if row is None or row.constant_value is None:
         return FIRST_WATERMARK
     try:
-        return as_date(row.constant_value)
+        return parse(row.constant_value)
     except ValueError as error:
         raise MalformedWatermark(f"Malformed {WATERMARK}: {error}") from None
 
 
 class StoredConstants:
-    """A copy of the constants in an output folder. Until it is written, ``initial`` applies."""
+    """A copy of the constants in an output folder. Until it is written, ``initial`` applies.
 
-    def __init__(self, initial: DataFrame, output: str):
+    ``parse`` says which forms the watermark may have. It is always written as ``yyyy-MM-dd``.
+    """
+
+    def __init__(self, initial: DataFrame, output: str, parse: Callable[[str], date] = as_date):
         self._initial = initial
+        self._parse = parse
         self._table = StoredTable(initial.sparkSession, output, JOB_CONSTANTS)
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -50,12 +55,12 @@ class StoredConstants:
 
     def watermark_of_run(self, run_date: date) -> date:
         """Where a run starts. One that has moved the watermark before starts where it did then."""
-        return read_watermark(self.read(before=run_date.isoformat()))
+        return read_watermark(self.read(before=run_date.isoformat()), self._parse)
 
     def advance_watermark(self, day: date, run_date: date | None = None) -> None:
         """Store a later watermark, and leave all else as it is. An earlier one is ignored."""
         constants = self.read()
-        if day > read_watermark(constants):
+        if day > read_watermark(constants, self._parse):
             moved = constants.sparkSession.sql("SELECT ?, ?", [WATERMARK, day.isoformat()])
             others = constants.where(F.col("constant_name") != WATERMARK)
             self._table.replace(others.union(moved), run_date.isoformat() if run_date else "")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casetide.operators.skew import look_up
+from casetide.sources.folders import materialize
+
 ROWS_PER_FILE = 1_000_000
 """A little under what a spreadsheet can show."""
 
@@ -35,19 +38,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
     # By default Spark reads "" as null too. With a null marker that no file holds, it does not.
     options = {**FORMAT, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
     rows = spark.read.schema(schema).options(**options).csv(path)
-    lines = rows.selectExpr("*", "_metadata.file_name AS _file")
-
-    # One window sees a row per file, and the other the rows of one file, which writing has limited.
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        lines.groupBy("_file")
-        .count()
-        .select("_file", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias("_start"))
-    )
-    within_file = F.row_number().over(Window.partitionBy("_file").orderBy("_position"))
-    return (
-        lines.withColumn("_position", F.monotonically_increasing_id())
-        .withColumn("_line", within_file)
-        .join(starts, "_file")
-        .select(F.expr("_start + _line AS line_no"), *rows.columns)
-    )
+    # Such a file is never split, so its rows get consecutive ids as they are read.
+    places = "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id"
+    lines = materialize(rows.selectExpr("*", *places))
+
+    files = lines.groupBy("_file").agg(F.count("*").alias("n"), F.max("_id").alias("last_id"))
+    last_line = F.sum("n").over(Window.orderBy("_file"))
+    shifts = materialize(files.select("_file", (last_line - F.col("last_id")).alias("_shift")))
+    return look_up(lines, shifts, "_file").select(F.expr("_id + _shift AS line_no"), *rows.columns)

@@ -1,4 +1,4 @@
-"""Writing rows of text and dates as Excel workbooks, each with one sheet that holds one table.
+"""Writing rows as Excel workbooks, each with one sheet that holds one table, and reading them.
 
 Spark renders the cells, and every task zips its own rows, so a result of any size is written in
 parallel as as many workbooks as it needs. The format is Office Open XML (ECMA-376).
@@ -9,11 +9,22 @@ import re
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain, islice
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    AtomicType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from casetide.sources.folders import SharedPath
 
@@ -37,6 +48,13 @@ STYLES = f"""<styleSheet {NAMESPACES}>
 </styleSheet>"""
 TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 DATE_CELL = '<c s="1"><v>', "</v></c>"
+NUMBER_CELL = "<c><v>", "</v></c>"
+BOOLEAN_CELL = '<c t="b"><v>', "</v></c>"
+MOMENTS = DateType, TimestampType, TimestampNTZType
+DAY_ZERO = "1899-12-30"
+MILLIS_PER_DAY = 86_400_000
+MAX_CELL_CHARS = 32_767
+MAX_EXACT_NUMBER = 1e15
 MAX_COLUMN_WIDTH = 255
 MAX_SHEET_ROWS = 1_048_576
 
@@ -51,41 +69,107 @@ def write_workbooks(
     sheet: str,
     widths: Sequence[int],
     rows_per_file: int = ROWS_PER_WORKBOOK,
-) -> None:
-    """Write rows in their order to the new folder ``path``, under their column names.
+) -> list[str]:
+    """Write rows in their order to the new folder ``path``, and return the files' names.
 
-    A single workbook is called ``<name>.xlsx``, and several ``<name> (1).xlsx`` and so on.
+    A single workbook is called ``<name>.xlsx``, and several ``<name> (1).xlsx`` and so on. The
+    headers are the column names. A text is cut where Excel's cells end, at 32,767 characters.
     """
     if not 0 < rows_per_file < MAX_SHEET_ROWS:
         raise ValueError(f"A sheet cannot hold {rows_per_file} rows under its header")
-    cells = (_cell(rows[column], kind) for column, kind in rows.dtypes)
-    lines = rows.select(F.concat(F.lit("<row>"), *cells, F.lit("</row>")))
+    values = rows.toDF(*(f"value{number}" for number in range(len(rows.columns))))
+    cells = (_cell(F.col(field.name), field.dataType) for field in values.schema)
+    lines = values.select(F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("line"))
     books = lines.mapInArrow(_packer(rows.columns, sheet, widths, rows_per_file), "book binary")
     # Spark has no writer for binary files, but its text writer passes bytes through. That keeps its
     # guarantee that a task which is run again leaves its files only once.
     books.selectExpr("string(book)").write.option("maxRecordsPerFile", 1).text(path)
 
-    files = sorted(SharedPath(rows.sparkSession, f"{path}/part-*").matches())
+    files, names = sorted(SharedPath(rows.sparkSession, f"{path}/part-*").matches()), []
     for number, file in enumerate(files, start=1):
         suffix = f" ({number:0{len(str(len(files)))}d})" if len(files) > 1 else ""
-        SharedPath(rows.sparkSession, file).rename(f"{name}{suffix}.xlsx")
+        names.append(f"{name}{suffix}.xlsx")
+        SharedPath(rows.sparkSession, file).rename(names[-1])
+    return names
 
 
-def _cell(value: Column, kind: str) -> Column:
+def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the workbooks that :func:`write_workbooks` put in a folder, in no order.
+
+    A sheet does not tell empty text from null, so both come back null. Arrays, maps and structs
+    come back as the text that was shown.
+    """
+    books = spark.read.format("binaryFile").load(path).select("content")
+    rows = books.mapInArrow(_unpacker(), "cells array<string>")
+    return rows.select(
+        *(_value(rows.cells[at], field.dataType).alias(field.name) for at, field in enumerate(schema))
+    )
+
+
+def _cell(value: Column, kind: DataType) -> Column:
+    """A cell of the type that holds the value exactly, or else of text."""
+
     def wrapped(content: Column, tags: tuple[str, str]) -> Column:
         return F.concat(F.lit(tags[0]), content, F.lit(tags[1]))
 
-    text = value.cast("string")
+    text = _fitting(value.cast("string"))
     for character in "&<>":
         text = F.replace(text, F.lit(character), F.lit(escape(character)))
     cell = wrapped(text, TEXT_CELL)
-    if kind == "date":
+    if isinstance(kind, MOMENTS):
+        day_no = F.date_diff(value, F.expr(f"DATE '{DAY_ZERO}'"))
+        if not isinstance(kind, DateType):
+            start = F.expr(f"TIMESTAMP_NTZ '{DAY_ZERO}'")
+            day_no = F.timestamp_diff("MILLISECOND", start, value.cast("timestamp_ntz"))
+            day_no /= MILLIS_PER_DAY
         # Excel's day numbers are right only from March 1900, so earlier dates stay text.
-        day_no = F.date_diff(value, F.expr("DATE '1899-12-30'"))
-        cell = F.when(day_no > 60, wrapped(day_no, DATE_CELL)).otherwise(cell)
+        early = wrapped(F.date_format(value, "dd-MM-yyyy"), TEXT_CELL)
+        cell = F.when(day_no >= 61, wrapped(day_no, DATE_CELL)).otherwise(early)
+    elif isinstance(kind, NumericType):
+        is_exact = F.abs(value.cast("double")) < MAX_EXACT_NUMBER
+        cell = F.when(is_exact, wrapped(text, NUMBER_CELL)).otherwise(cell)
+    elif isinstance(kind, BooleanType):
+        cell = wrapped(value.cast("int"), BOOLEAN_CELL)
     return F.coalesce(cell, F.lit("<c/>"))
 
 
+def _fitting(text: Column) -> Column:
+    """The text, cut if a cell cannot hold it. Excel counts a character beyond U+FFFF as two."""
+    n_wide = F.regexp_count(text, F.lit(r"[^\x{0}-\x{FFFF}]"))
+    room = F.greatest(MAX_CELL_CHARS - n_wide, F.lit(MAX_CELL_CHARS // 2))
+    return F.when(F.octet_length(text) > MAX_CELL_CHARS, F.left(text, room)).otherwise(text)
+
+
+def _value(cell: Column, kind: DataType) -> Column:
+    if isinstance(kind, MOMENTS):
+        millis = F.round(cell.try_cast("double") * MILLIS_PER_DAY).cast("bigint")
+        moment = F.expr(f"TIMESTAMP_NTZ '{DAY_ZERO}'") + F.expr("INTERVAL 1 MILLISECOND") * millis
+        return F.coalesce(moment.cast(kind), F.try_to_date(cell, "dd-MM-yyyy").cast(kind))
+    return cell.try_cast(kind) if isinstance(kind, AtomicType) else cell
+
+
+def _unpacker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that a task runs. It is self-contained, so executors need not import it."""
+    escaped = re.compile("_x([0-9A-F]{4})_")
+
+    def text(cell: ElementTree.Element) -> str | None:
+        return escaped.sub(lambda code: chr(int(code[1], 16)), "".join(cell.itertext())) or None
+
+    def lines(book: bytes) -> Iterator[list[str | None]]:
+        with zipfile.ZipFile(io.BytesIO(book)) as archive, archive.open("xl/sheet.xml") as sheet:
+            for _, element in ElementTree.iterparse(sheet):
+                if element.tag.endswith("}row"):
+                    yield list(map(text, element))
+                    element.clear()
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for book in chain.from_iterable(batch.column(0) for batch in batches):
+            for rows in batched(islice(lines(book.as_py()), 1, None), 10_000):
+                yield pa.record_batch({"cells": pa.array(rows, pa.list_(pa.string()))})
+
+    return unpack
+
+
 def _packer(
     headers: Sequence[str], sheet: str, widths: Sequence[int], rows_per_file: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,7 +1,9 @@
 """Building small sources, and comparing results."""
 
 import os
+import re
 import uuid
+import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -11,6 +13,7 @@ from importlib.util import find_spec
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
@@ -141,6 +144,16 @@ def files_under(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def part(workbook: Path, name: str) -> ElementTree.Element:
+    """One XML part of a workbook, after checking that all its parts parse and are linked."""
+    with zipfile.ZipFile(workbook) as archive:
+        assert archive.testzip() is None and archive.comment == b"\n"
+        parts = {path: ElementTree.fromstring(archive.read(path)) for path in archive.namelist()}
+    linked = {item.get("Target") or item.get("PartName") for xml in parts.values() for item in xml}
+    assert linked - {None} == {f"/{path}" for path in parts if re.fullmatch(r"xl/\w+.xml", path)}
+    return parts[f"xl/{name}.xml"]
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")

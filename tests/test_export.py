@@ -2,16 +2,25 @@
 
 import csv
 import re
-import zipfile
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
-from xml.etree import ElementTree
 
 from casetide.operators.screening import REPORT_HEADERS
 from casetide.plans.export import report_backfill, report_file_export, report_workbook_export
 from casetide.plans.export_sql import REPORT_COLUMN_WIDTHS, REPORT_FILE_EXPORT
-from tests.support import assert_matches_sql, case, column_of, info, query, rows_of, write_source
+from casetide.plans.weekly import query_file_weekly_delivery
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    case,
+    column_of,
+    info,
+    part,
+    query,
+    rows_of,
+    write_source,
+)
 
 HEADERS = list(REPORT_HEADERS.values())
 ODD_TEXTS = ["", '"', '""', "\\", '\\"', ";", "a\rb", "a\r\nb", "\n", "#", "\0", "\ufeffa", "\x0b"]
@@ -36,15 +45,6 @@ def sheet_rows(workbook: Path) -> list[tuple]:
     return [tuple(map(value, row)) for row in part(workbook, "sheet").iterfind(".//{*}row")]
 
 
-def part(workbook: Path, name: str):
-    with zipfile.ZipFile(workbook) as archive:
-        assert archive.testzip() is None and archive.comment == b"\n"
-        parts = {path: ElementTree.fromstring(archive.read(path)) for path in archive.namelist()}
-    linked = {item.get("Target") or item.get("PartName") for xml in parts.values() for item in xml}
-    assert linked - {None} == {f"/{path}" for path in parts if re.fullmatch(r"xl/\w+.xml", path)}
-    return parts[f"xl/{name}.xml"]
-
-
 def test_many_text_files_each_have_a_header_and_keep_the_order(spark, awkward, output):
     lines = report_file_export(spark, awkward, output, rows_per_file=40)
     assert_matches_sql(lines, awkward, REPORT_FILE_EXPORT)
@@ -87,6 +87,14 @@ def test_odd_text_survives_in_a_workbook(spark, make_source, output):
     assert {row[0] for row in sheet_rows(file)[1:]} == {*ODD_TEXTS, None}
 
 
+def test_odd_text_is_read_back_from_a_workbook_as_far_as_a_cell_holds_it(spark, make_source):
+    source = odd_register(make_source)
+    add_rows(source, "cases", [case("long", case_no="😀" + "<" * 40_000)])
+    add_rows(source, "case_info", [info("long")])
+    found = {row.case_no for row in query_file_weekly_delivery(spark, source).collect()}
+    assert found == {*ODD_TEXTS, None, "😀" + "<" * 32_765} - {""}
+
+
 def test_an_empty_report_gives_no_workbook(spark, empty):
     assert report_workbook_export(spark, empty).isEmpty()
 

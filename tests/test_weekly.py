@@ -7,14 +7,17 @@ from pathlib import Path
 
 import pytest
 
+from casetide.functions.dates import written_date
 from casetide.plans.logs import process_freshness, run_log_outcomes
 from casetide.plans.weekly import (
+    query_file_weekly_delivery,
     watermark_upsert,
     weekly_report_run,
     weekly_run_summary,
     weekly_runs_with_restart,
 )
 from casetide.plans.weekly_sql import WEEKLY_REPORT_RUN
+from casetide.runs import BrokenRule
 from casetide.sources.constants import FIRST_WATERMARK, read_watermark
 from casetide.sources.tables import JOB_CONSTANTS, REGISTER_TABLES
 from casetide.sources.versions import StoredTable
@@ -28,6 +31,7 @@ from tests.support import (
     failing_commits,
     files_under,
     info,
+    part,
     rows_of,
 )
 
@@ -53,7 +57,7 @@ def stored_watermark(spark, output):
 
 def test_runs_hand_on_the_watermark_and_repeat_its_date(spark, register, output):
     source = register("2024-06-03")
-    first = weekly_report_run(spark, source, output, "2024-06-10", workbook=True)
+    first = weekly_report_run(spark, source, output, "2024-06-10")
     assert [row.case_no for row in first.collect()] == ["first", "second"]
     assert stored_watermark(spark, output) == date(2024, 6, 7)
 
@@ -62,6 +66,7 @@ def test_runs_hand_on_the_watermark_and_repeat_its_date(spark, register, output)
     (notice,) = (json.loads(file.read_text()) for file in folder.glob("*/notice.json"))
     assert (notice["n_cases"], notice["iso_week_current"]) == (2, 24)
     assert [file.name for file in folder.glob("*/workbook/2*")] == [f"{name}.xlsx"]
+    assert notice["workbooks"] == [notice["report_name"]] == [f"{name}.xlsx"]
 
     second = weekly_report_run(spark, source, output, "2024-06-17")
     assert column_of(second, "case_no") == ["next week", "second"]
@@ -83,7 +88,7 @@ def test_looking_back_finds_a_late_case_and_sends_no_row_twice(spark, register,
         return column_of(report, "case_no")
 
     source = register("2024-06-05")
-    with failing_commits("job_constants", times=1), failing_commits("delivered_rows", times=1):
+    with failing_commits("job_constants", times=1), failing_commits("reports", times=1):
         assert run("2024-06-10") == ["first", "second"]
     add_rows(source, "cases", [case("late", datetime(2024, 6, 4))])
     assert run("2024-06-17") == ["late", "next week"]
@@ -91,6 +96,64 @@ def test_looking_back_finds_a_late_case_and_sends_no_row_twice(spark, register,
     assert run("2024-06-24") == []
 
 
+def test_switching_on_look_back_resends_nothing(spark, register, output):
+    source = register("2024-06-01")
+    with failing_commits("job_constants", times=2):
+        weekly_report_run(spark, source, output, "2024-06-10")
+    add_rows(source, "cases", [case("late", datetime(2024, 6, 4))])
+    report = weekly_report_run(spark, source, output, "2024-06-17", look_back_days=28)
+    assert column_of(report, "case_no") == ["late", "next week"]
+
+
+@pytest.mark.parametrize(
+    "text", ["2024-06-05T23:30:00-05:00", "2024-06-05 12:00", "20240605", "2024-W23-3", "2024W233T01"]
+)
+def test_a_watermark_may_be_any_iso_date(text):
+    assert written_date(text) == date(2024, 6, 5)
+
+
+@pytest.mark.parametrize("text", ["", "2024-06-05T", "2024-06-05_12", "2024-06-05 25:00", "2024-W54"])
+def test_other_watermarks_are_malformed(text):
+    with pytest.raises(ValueError):
+        written_date(text)
+
+
+def test_a_run_starts_at_midnight_whatever_time_the_watermark_has(spark, register):
+    source = register("2024-W23-3T18:00")
+    assert_matches_sql(report := weekly_report_run(spark, source), source, WEEKLY_REPORT_RUN)
+    assert column_of(report, "case_no") == ["first", "next week", "second"]
+
+
+def test_any_query_file_can_be_the_weekly_report(spark, register, output, tmp_path):
+    source, query_file = register("2024-06-03"), tmp_path / "own.sql"
+    query_file.write_text(
+        """SELECT case_no AS `Nr. (sag)`, length(case_no) / 2 AS half, case_no > 'g' AS late,
+            case_ts AS SAGSDATO, DATE '1900-01-01' AS since
+        FROM cases WHERE case_ts BETWEEN :date_from AND :date_to ORDER BY case_no DESC"""
+    )
+
+    def deliver(run_date):
+        return query_file_weekly_delivery(spark, source, output, run_date, str(query_file))
+
+    with failing_commits("job_constants", times=1):
+        first = sorted(deliver("2024-06-10").collect())
+    shared = date(1900, 1, 1), 2, date(2024, 6, 7)
+    assert first == [
+        ("first", 2.5, False, datetime(2024, 6, 5, 9), *shared),
+        ("second", 3.0, True, datetime(2024, 6, 7, 9), *shared),
+    ]
+    deliver("2024-06-17")
+    (workbook,) = Path(output).rglob("20240617 Byggesager fra uge 24 2024.xlsx")
+    header, *rows = ([*row.itertext()] for row in part(workbook, "sheet").iterfind(".//{*}row"))
+    assert header == ["Nr. (sag)", "half", "late", "SAGSDATO", "since"]
+    assert [row[0] for row in rows] == ["second", "next week"]
+
+    query_file.write_text("SELECT case_no FROM cases")
+    with pytest.raises(BrokenRule, match="Sagsdato"):
+        deliver("2024-06-24")
+    assert stored_watermark(spark, output) == date(2024, 6, 12)
+
+
 def test_a_run_without_rows_writes_nothing(spark, register, output):
     assert weekly_report_run(spark, register("2024-06-13"), output, "2024-06-24").isEmpty()
     assert not files_under(output)
