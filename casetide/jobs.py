@@ -35,6 +35,7 @@ JOBS = {
         report.case_detail_join,
         report.field_rule_verdicts,
         weekly.weekly_report_run,
+        weekly.query_file_weekly_delivery,
         weekly.weekly_run_summary,
         weekly.watermark_upsert,
         weekly.weekly_runs_with_restart,
@@ -43,6 +44,7 @@ JOBS = {
         export.report_column_widths,
         export.report_backfill,
         loading.source_tables_load,
+        loading.deleted_case_erasure,
         loading.database_source_extract,
         query_file.query_file_run,
         queues.queue_run,

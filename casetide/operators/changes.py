@@ -52,6 +52,13 @@ def latest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("case_id").agg(latest.alias("state")).select("case_id", "state.*")
 
 
+def deleted_cases(changes: DataFrame) -> DataFrame:
+    """The ``case_id`` of each case whose latest usable change is a delete."""
+    is_deleted = F.max_by("deleted", F.struct(*STATE_ORDER)).alias("deleted")
+    latest = changed_states(changes).groupBy("case_id").agg(is_deleted)
+    return latest.where("deleted").select("case_id")
+
+
 def newer_states(states: DataFrame, known: DataFrame) -> DataFrame:
     """The states that are later than what is known of their case. Both hold one row per case."""
     position = F.struct(*STATE_ORDER)

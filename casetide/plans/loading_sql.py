@@ -1,5 +1,7 @@
 """The results of :mod:`casetide.plans.loading` as DuckDB SQL."""
 
+from casetide.plans.shared_sql import LATEST_CHANGES
+
 
 def counts_per_month(condition: str) -> str:
     """The counts of a store that holds the register's rows that meet a condition."""
@@ -17,3 +19,16 @@ def counts_per_month(condition: str) -> str:
 
 
 SOURCE_TABLES_LOAD = counts_per_month("true")
+
+DELETED_CASE_ERASURE = f"""
+WITH {LATEST_CHANGES},
+register AS (
+    SELECT 'cases' AS table_name, case_ts AS moment, case_id FROM cases
+    UNION ALL SELECT 'case_info', loaded_at, case_id FROM case_info
+    UNION ALL SELECT 'case_fields', loaded_at, case_id FROM case_fields
+)
+SELECT table_name, date_trunc('month', moment)::DATE AS month,
+    count(*) FILTER (op = 'delete') AS n_erased_rows,
+    count(DISTINCT case_id) FILTER (op = 'delete') AS n_erased_cases,
+    count(*) - n_erased_rows AS n_kept_rows
+FROM register LEFT JOIN latest USING (case_id) GROUP BY table_name, month"""
