@@ -32,6 +32,12 @@ def with_status(checked: DataFrame) -> DataFrame:
     return checked.withColumn("status", F.expr("if(message IS NULL, 'DONE', 'FAILED')"))
 
 
+def check_payload(elements: DataFrame) -> DataFrame:
+    """Set ``status`` and ``message`` by the one rule of all queues: the payload is an object."""
+    fault = F.when(~F.col("payload_ok"), "bad payload")
+    return with_status(with_members(elements).withColumn("message", fault)).drop("payload_ok")
+
+
 def check_intake(elements: DataFrame) -> DataFrame:
     """Set ``status`` and ``message``, and add ``case_id``, ``case_date`` and ``address``."""
     parsed = with_members(elements, "case_id", "case_date", "address")

@@ -27,6 +27,7 @@ from casetide.operators.intake import (
     QUEUE_ORDER,
     REQUEST_QUEUE,
     check_intake,
+    check_payload,
     check_requests,
     waiting,
 )
@@ -35,6 +36,7 @@ from casetide.operators.screening import REPORT, listings
 from casetide.operators.series import fill_gaps
 from casetide.operators.timeline import numbered
 from casetide.runs import run_with_retries
+from casetide.session import in_parallel
 from casetide.sources.folders import materialize, new_folder
 from casetide.sources.register import Register
 from casetide.sources.tables import QUEUE_ELEMENTS, Table
@@ -42,6 +44,7 @@ from casetide.sources.versions import StoredTable
 
 ELEMENTS_PER_RUN = 100
 STUCK_AFTER_HOURS = 24
+RELEASED = "release"
 
 STORED_QUEUE = QUEUE_ELEMENTS.plus({"taken_by": "string"})
 ANSWERED_REQUESTS = Table(
@@ -50,13 +53,27 @@ ANSWERED_REQUESTS = Table(
 
 
 def stored_queue(spark: SparkSession, source: str, output: str) -> StoredTable:
-    """The copy of the queue, after adding the source's elements that it does not hold yet."""
+    """The copy of the queue, after taking over what is new or has changed in the source.
+
+    Only the outcomes that these jobs have recorded stand against the source. A released element
+    follows it again as soon as its worker turns out to have gone on after all.
+    """
     queue = StoredTable(spark, output, STORED_QUEUE, ["element_id"])
     arrived = QUEUE_ELEMENTS.read(spark, source)
     if queue.versions():
-        # Only ids are shuffled to find the new ones. Once stored, Spark sees if they are few.
-        new_ids = arrived.select("element_id").join(queue.read(), "element_id", "left_anti")
-        arrived = arrived.join(materialize(new_ids), "element_id", "left_semi")
+        # Only ids and hashes are shuffled to find them. Once stored, Spark sees if they are few.
+        state = "xxhash64({}, started_at, ended_at, message) AS {}"
+        copied = queue.read().selectExpr(
+            "element_id",
+            state.format(f"if(taken_by = '{RELEASED}', 'IN_PROGRESS', status)", "copied"),
+            f"taken_by != '{RELEASED}' AS is_handled",
+        )
+        stale = (
+            arrived.selectExpr("element_id", state.format("status", "state"))
+            .join(copied, "element_id", "left")
+            .where("NOT state <=> copied AND is_handled IS NOT TRUE")
+        )
+        arrived = arrived.join(materialize(stale.select("element_id")), "element_id", "left_semi")
     queue.upsert(arrived.selectExpr("*", "string(NULL) AS taken_by"))
     return queue
 
@@ -71,6 +88,9 @@ def queue_run(
 ) -> DataFrame:
     """Check a queue's oldest waiting elements, and record DONE or FAILED for each.
 
+    Intake elements go to the same two tables as in :func:`queue_drain`, and report requests are
+    answered as in :func:`queue_report_requests`. In any other queue only the payload's form counts.
+
     Returns the whole stored queue, with ``taken`` true for this run's elements. A run is tried up
     to three times. One that is started again with the same ``run_id`` takes no further elements.
     """
@@ -80,7 +100,14 @@ def queue_run(
         queue = stored_queue(spark, source, output)
         if not queue.holds(run_id):
             oldest = waiting(queue.read(), queue_name).orderBy(*QUEUE_ORDER).limit(limit)
-            queue.upsert(check_intake(oldest).withColumn("taken_by", F.lit(run_id)), run_id)
+            if queue_name == INTAKE_QUEUE:
+                handled = materialize(check_intake(oldest).selectExpr("*", "bigint(NULL) run_no"))
+                _store_outcomes(handled, output)
+            elif queue_name == REQUEST_QUEUE:
+                handled = _answer(materialize(oldest), source, output)
+            else:
+                handled = check_payload(oldest)
+            queue.upsert(handled.withColumn("taken_by", F.lit(run_id)), run_id)
         return queue.read()
 
     taken = F.col("taken_by").eqNullSafe(run_id).alias("taken")
@@ -99,51 +126,68 @@ def queue_release_stuck(
     deadline = midnight(as_date(run_date)) - hours(STUCK_AFTER_HOURS)
     unfinished = queue.read().where("status = 'IN_PROGRESS'")
     stuck = unfinished.where(F.coalesce("started_at", "created_at") < deadline)
-    queue.upsert(stuck.withColumns({"status": F.lit("NEW"), "taken_by": F.lit("release")}))
-    still_waiting = queue.read().where("taken_by = 'release'")
+    queue.upsert(stuck.withColumns({"status": F.lit("NEW"), "taken_by": F.lit(RELEASED)}))
+    still_waiting = queue.read().where(F.col("taken_by") == RELEASED)
     return still_waiting.select("element_id", "queue_name", "status", "created_at", "started_at")
 
 
-def queue_drain(
-    spark: SparkSession, source: str, output: str | None = None, queue_name: str = INTAKE_QUEUE
-) -> DataFrame:
-    """Work off the whole backlog into a table of accepted elements and one of quarantined ones.
+def queue_drain(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Work off the intake backlog into a table of accepted elements and one of quarantined ones.
 
     Returns what the two tables hold. ``run_no`` tells which run of :func:`queue_run` would have
-    reached the element. The queue is updated last, so a drain that stops earlier is simply redone.
+    reached the element, and is null if one did. The queue is updated last, so a drain that stops
+    earlier is simply redone.
     """
     output = output or new_folder(spark, "queue")
     queue = stored_queue(spark, source, output)
-    checked = numbered(check_intake(waiting(queue.read(), queue_name)), QUEUE_ORDER, "place")
+    checked = numbered(check_intake(waiting(queue.read(), INTAKE_QUEUE)), QUEUE_ORDER, "place")
     outcomes = checked.withColumn("run_no", F.expr(f"place DIV {ELEMENTS_PER_RUN} + 1"))
-
-    written = []
-    for status, table in OUTCOME_TABLES.items():
-        stored = StoredTable(spark, output, table.plus({"run_no": "bigint"}), ["element_id"])
-        stored.upsert(outcomes.where(F.col("status") == status))
-        written.append(stored.read())
+    _store_outcomes(outcomes, output)
     queue.upsert(outcomes.withColumn("taken_by", F.lit("drain")))
-    handled = stack(written)
+    handled = stack(table.read() for table in _outcome_tables(spark, output).values())
     return handled.select("element_id", "run_no", "status", "message", "case_id", "case_date")
 
 
 def queue_report_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer every waiting request for a date range with the number of rows in its report.
 
-    A request without two real dates is FAILED. The register is screened once, however many requests
-    there are and however they overlap. Returns all answers given so far.
+    A request without two real dates is FAILED. The register is screened once, from the first to
+    the last requested day, however the requests overlap. Returns all answers given so far.
     """
     output = output or new_folder(spark, "queue")
     queue = stored_queue(spark, source, output)
-    requests = check_requests(waiting(queue.read(), REQUEST_QUEUE))
-    register = Register.read(spark, source).between(date.min, date.max)
+    answered = _answer(waiting(queue.read(), REQUEST_QUEUE), source, output)
+    queue.upsert(answered.withColumn("taken_by", F.lit("requests")))
+    return _answers(spark, output).read()
+
+
+def _outcome_tables(spark: SparkSession, output: str) -> dict[str, StoredTable]:
+    return {
+        status: StoredTable(spark, output, table.plus({"run_no": "bigint"}), ["element_id"])
+        for status, table in OUTCOME_TABLES.items()
+    }
+
+
+def _store_outcomes(outcomes: DataFrame, output: str) -> None:
+    spark = outcomes.sparkSession
+    tables = _outcome_tables(spark, output)
+    in_parallel(spark, lambda s: tables[s].upsert(outcomes.where(F.col("status") == s)), tables)
+
+
+def _answers(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, output, ANSWERED_REQUESTS, ["element_id"])
+
+
+def _answer(elements: DataFrame, source: str, output: str) -> DataFrame:
+    """Store the answers to report requests, and return the elements with their outcomes."""
+    spark, requests = elements.sparkSession, check_requests(elements)
+    ranges = requests.where("date_from <= date_to")
+    first, last = ranges.agg(F.min("date_from"), F.max("date_to")).first()
+    register = Register.read(spark, source).between(first or date.max, last or date.min)
     listed = listings(register, RuleSet.read(spark, source))
     answered = materialize(with_row_counts(requests, listed))
-
-    answers = StoredTable(spark, output, ANSWERED_REQUESTS, ["element_id"])
-    answers.upsert(answered)
-    queue.upsert(answered.withColumn("taken_by", F.lit("requests")))
-    return answers.read()
+    _answers(spark, output).upsert(answered)
+    return answered
 
 
 def with_row_counts(requests: DataFrame, listed: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ The payloads, broken ones included, are made up for the tests.
 """
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -18,6 +19,7 @@ from casetide.plans.queues import (
     queue_run,
     stored_queue,
 )
+from casetide.sources.register import Register
 from casetide.sources.versions import StoredTable
 from tests.support import (
     NOON,
@@ -28,6 +30,7 @@ from tests.support import (
     failing_commits,
     info,
     rows_of,
+    write_source,
 )
 
 GOOD = json.dumps({"case_id": "a", "case_date": "2024-06-05", "address": "Vej 1"})
@@ -105,6 +108,41 @@ def test_a_released_element_keeps_its_place_and_is_released_once(spark, make_sou
     assert release() == [2]
 
 
+def test_an_element_that_finishes_in_the_source_is_never_handled_again(spark, tmp_path, output):
+    def source(*statuses):
+        rows = (element(number) | {"status": status} for number, status in enumerate(statuses))
+        return write_source(tmp_path / "-".join(statuses), queue_elements=rows)
+
+    assert taken(queue_run(spark, source("IN_PROGRESS", "IN_PROGRESS", "NEW"), output)) == [2]
+    released = queue_release_stuck(spark, source("DONE", "IN_PROGRESS", "NEW"), output)
+    assert column_of(released, "element_id") == [1]
+    queue = queue_run(spark, source("DONE", "FAILED", "NEW"), output)
+    assert not taken(queue) and column_of(queue, "status") == ["DONE", "DONE", "FAILED"]
+
+
+def test_each_queue_gets_its_own_check_and_requests_their_answers(spark, make_source, output):
+    week = json.dumps({"date_from": "2024-06-03", "date_to": "2024-06-09"})
+    requests = [element(n, payload, "report_request") for n, payload in enumerate([week, week, "{}"])]
+    scans = [element(5, "{}", "archive_scan"), element(6, "[]", "archive_scan")]
+    source = make_source(cases=[case("a")], case_info=[info("a")], queue_elements=requests + scans)
+    queue_run(spark, source, output, "report_request", limit=2)
+    queue = sorted(queue_run(spark, source, output, "archive_scan").collect())
+    assert [row.status for row in queue] == ["NEW", "DONE", "FAILED", "DONE", "FAILED"]
+
+    with patch.object(Register, "between", autospec=True, side_effect=Register.between) as between:
+        answers = sorted(queue_report_requests(spark, source, output).collect())
+    assert answers == [(0, "DONE", 1), (1, "DONE", 1), (2, "FAILED", None)]
+    assert between.call_args.args[1:] == (date(2024, 6, 3), date(2024, 6, 9))
+
+
+def test_a_run_and_a_drain_store_every_outcome(spark, make_source, output):
+    source = make_source(queue_elements=[element(1), element(2), element(3, "{")])
+    with failing_commits("accepted_elements", times=1):
+        queue_run(spark, source, output, limit=2)
+    outcomes = queue_drain(spark, source, output).select("element_id", "run_no", "status")
+    assert sorted(outcomes.collect()) == [(1, 1, "DONE"), (2, None, "DONE"), (3, None, "FAILED")]
+
+
 def test_finished_intake_is_compared_with_the_register(spark, make_source, either_size):
     findings = {
         "agrees": ("a", "2024-06-05", " VEJ,  1"),
