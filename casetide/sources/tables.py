@@ -86,7 +86,8 @@ class Table:
             raise FileNotFoundError(self.path(source))
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # As a pattern the path may also name a single file, which a stream otherwise refuses.
-        return reader.parquet(f"{current_source(spark, source)}/{{{self.name}.parquet}}")
+        pattern = f"{current_source(spark, source)}/{{{self.name}.parquet}}"
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     def check(self, rows: DataFrame) -> None:
         """Raise :class:`SchemaMismatch` unless the rows have every declared column and type."""

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.functions.dates import date_of, hours, monday_run, week_start
-from casetide.operators.frames import stack
+from casetide.functions.dates import date_of, hours, monday_run, month_of, week_start
+from casetide.operators.frames import distinct_dates, stack
 from casetide.operators.narrowing import narrowed_to
 from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.operators.screening import REPORT, REPORT_ORDER, report_rows
 from casetide.operators.skew import join_to_unique
 from casetide.sources.folders import new_folder
 from casetide.sources.register import Register
-from casetide.sources.tables import CASE_FIELDS, CASE_INFO, CASES, Table
-from casetide.sources.versions import StoredTable
+from casetide.sources.tables import CASE_INFO, CASES, Table
+from casetide.sources.versions import MonthlyTable, StoredTable
 from casetide.streaming.runner import CATCH_UP, Pace, follow
 
 INFO_HOURS_BEFORE = 24
@@ -42,17 +42,22 @@ def stream_case_report(
     """Report cases as their files arrive, and return all rows reported so far.
 
     Saved progress takes the place of the date watermark, so a late case is not lost. Each batch
-    writes one report, with the rows that no earlier report holds.
+    writes one report, with the rows that no earlier report holds. It reads only its own months of
+    those reports, and from a store only the months that hold its cases' info and field rows.
+
+    A case is judged once, by the info and field rows that are there when its batch runs. If its
+    address comes later, it is not reported unless its own row is delivered again.
     """
     output = output or new_folder(spark, "stream")
-    reports = StoredTable(spark, output, REPORT)
+    reports = MonthlyTable(spark, output, REPORT, REPORT_ORDER)
 
-    def report(cases: DataFrame, label: str) -> None:
-        register = Register(cases, CASE_INFO.read(spark, source), CASE_FIELDS.read(spark, source))
-        rows = report_rows(register.dated().narrowed(), rules)
+    def report(batch: DataFrame, label: str) -> None:
+        cases = batch.where("case_ts IS NOT NULL")
+        rows = report_rows(Register.read(spark, source).only(cases), rules)
         shown = cases.selectExpr("trim(case_no) AS case_no", "date(case_ts) AS case_date")
-        (earlier,) = narrowed_to(shown, shown.columns, reports.read())
-        reports.append(rows.subtract(earlier).orderBy(*REPORT_ORDER), label)
+        months = distinct_dates(cases, month_of("case_ts"))
+        (earlier,) = narrowed_to(shown, shown.columns, reports.read_months(months))
+        reports.append(rows.subtract(earlier), label)
 
     cases = CASES.read_stream(spark, source, pace.files_per_batch)
     follow(cases, f"{output}/progress/case_report", pace, report)
@@ -85,19 +90,23 @@ def stream_case_info_match(
     """Pair arriving cases with arriving addresses, and flag the cases that get none within a week.
 
     Either side can come first, and at any time. So the arrivals are kept in a table, and each batch
-    judges again the cases that it touches. A join of two streams would keep the same rows, but
-    all those of one case in one task.
+    judges again the cases that it affects, from the few months that can hold their matches. A join
+    of two streams would keep the same rows, but all those of one case in one task.
     """
     output = output or new_folder(spark, "stream")
-    arrivals = StoredTable(spark, output, ARRIVALS)
+    arrivals = MonthlyTable(spark, output, ARRIVALS, ["loaded_at"])
     matches = StoredTable(spark, output, INFO_MATCHES, ["case_id"])
+    # Two arrivals that belong together are at most this far apart, which is under half a month.
+    reach = hours(INFO_HOURS_BEFORE + INFO_HOURS_AFTER)
+    near = month_of(F.col("loaded_at") - reach), month_of(F.col("loaded_at") + reach)
 
     def match(batch: DataFrame, label: str) -> None:
         arrivals.append(batch, label)
         new = arrivals.read_written(label)
-        (stored,) = narrowed_to(new, ["case_id"], arrivals.read(before=label))
+        stored = arrivals.read_months(distinct_dates(new, *near), before=label)
+        (stored,) = narrowed_to(new, ["case_id"], stored)
         earlier = join_to_unique(stored, new.select("case_id").distinct(), "case_id", "left_semi")
-        matches.upsert(_match_outcomes(stack([new, earlier])))
+        matches.upsert(_match_outcomes(stack([new.withColumn("is_new", F.lit(True)), earlier])))
 
     cases = CASES.read_stream(spark, source, pace.files_per_batch).select("case_id", "loaded_at")
     info = CASE_INFO.read_stream(spark, source, pace.files_per_batch).select(*ARRIVALS.columns)
@@ -117,6 +126,7 @@ def _first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def _match_outcomes(arrivals: DataFrame) -> DataFrame:
+    """The outcome of each case that has arrived, or got a match, in a row that ``is_new``."""
     cases = arrivals.where("address IS NULL").groupBy("case_id")
     cases = cases.agg(F.min("loaded_at").alias("case_at"))
     wait = F.col("loaded_at") - F.col("case_at")
@@ -129,6 +139,8 @@ def _match_outcomes(arrivals: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("address").alias("n_addresses"),
             F.expr("min(if(address IS NULL, NULL, greatest(loaded_at, case_at))) AS ready_at"),
+            F.bool_or("is_new").alias("is_affected"),
         )
+        .where("is_affected")
         .withColumn("status", F.expr("if(n_addresses > 0, 'complete', 'overdue')"))
     )

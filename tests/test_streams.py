@@ -1,6 +1,6 @@
 """Streams give the same result however their input is split, ordered or interrupted."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from casetide.jobs import JOBS
+from casetide.operators.screening import REPORT, REPORT_ORDER
+from casetide.sources.versions import MonthlyTable
 from casetide.streaming.incidents import stream_error_bursts
 from casetide.streaming.runner import STATE_SETTINGS, Pace
 from tests.awkward import awkward_tables
@@ -16,12 +18,17 @@ from tests.support import (
     NOON,
     add_rows,
     assert_matches_sql,
+    case,
+    column_of,
     failing_commits,
     files_under,
+    info,
     settings,
     sql_of,
 )
 
+LONG_AGO = datetime(2021, 3, 15)
+
 # Each stream, the table that it writes last in a batch, and the tables that it follows.
 STREAMS = [
     ("stream_case_report", "report", ["cases"]),
@@ -85,6 +92,48 @@ def test_a_small_batch_after_a_large_one(spark, make_source, output, as_if_large
     assert_matches_sql(JOBS[name](spark, source, output), source, sql_of(JOBS[name]))
 
 
+def spoil(files):
+    """Fill files with made-up bytes, so that any attempt to read them fails."""
+    assert (files := list(files))
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
+@pytest.mark.parametrize("name", ["stream_case_report", "stream_case_info_match"])
+def test_a_batch_reads_only_the_months_it_needs_of_what_is_kept(spark, make_source, output, name):
+    old = case("old", LONG_AGO, loaded_at=LONG_AGO), info("old", loaded_at=LONG_AGO)
+    source = make_source(cases=[old[0], case("a")], case_info=[old[1], info("a"), info("b")])
+    JOBS[name](spark, source, output)
+    spoil(Path(output).glob("*/*/month=2021-*/*.parquet"))
+    add_rows(source, "cases", [case("a"), case("b")])
+    add_rows(source, "case_info", [info("old", "Too late 1")])
+    result = JOBS[name](spark, source, output)
+    if name == "stream_case_report":
+        june = MonthlyTable(spark, output, REPORT, REPORT_ORDER).read_months([date(2024, 6, 1)])
+        assert column_of(june, "case_no") == ["a", "b"]
+    else:
+        assert column_of(result, "n_addresses") == [1, 1, 1]
+
+
+def test_a_batch_from_a_store_reads_only_its_months_of_info(spark, make_source, output):
+    cases = [case("undated", None), case("a")]
+    source = make_source(cases=cases, case_info=[info("undated", loaded_at=LONG_AGO), info("a")])
+    JOBS["source_tables_load"](spark, source, output)
+    spoil(Path(output).glob("store/*/case_info.parquet/month=2021-*/*.parquet"))
+    assert column_of(JOBS["stream_case_report"](spark, f"{output}/store"), "case_no") == ["a"]
+
+
+def test_a_row_near_the_turn_of_a_month_spoils_no_older_match(spark, make_source, output):
+    june = datetime(2024, 6, 1)
+    early = info("a", loaded_at=june - timedelta(hours=1))
+    source = make_source(cases=[case("a", loaded_at=june)], case_info=[early])
+    JOBS["stream_case_info_match"](spark, source, output)
+    for days, n_addresses in ((15, 1), (7, 2)):
+        add_rows(source, "case_info", [info("a", f"Vej {days}", loaded_at=june + timedelta(days))])
+        (row,) = JOBS["stream_case_info_match"](spark, source, output).collect()
+        assert row == ("a", "complete", n_addresses, june)
+
+
 def test_one_machine_keeps_one_state_store_per_core_unless_told(spark, awkward, output):
     with settings(spark, {"spark.sql.shuffle.partitions": 8}):
         spark.conf.unset("spark.sql.shuffle.partitions")
