@@ -21,8 +21,9 @@ from casetide.operators.frames import stack
 from casetide.operators.narrowing import narrowed_to
 from casetide.operators.rules import RuleSet
 from casetide.operators.screening import REPORT_ORDER, case_passes, details_pass, report_rows
+from casetide.operators.skew import look_up
 from casetide.operators.timeline import Timeline
-from casetide.sources.folders import new_folder
+from casetide.sources.folders import materialize, new_folder
 from casetide.sources.register import Register
 from casetide.sources.tables import CASE_CHANGES, CASE_VALUES, CASES
 from casetide.sources.versions import StoredTable
@@ -39,7 +40,13 @@ def case_changes_merge(spark: SparkSession, source: str, output: str | None = No
         unusable_changes(changes).distinct()
     )
     stored = StoredTable(spark, output, CASE_STATES, ["case_id"])
-    stored.upsert(newer_states(latest_states(_all_states(spark, source)), stored.read()))
+    cases = CASES.read(spark, source)
+    if stored.versions():
+        # A stored case can move on only by a change, so of the others only the ids are shuffled.
+        new_ids = cases.select("case_id").distinct().join(stored.read(), "case_id", "left_anti")
+        cases = look_up(cases, materialize(new_ids), "case_id", "left_semi")
+    states = latest_states(stack([first_states(cases), changed_states(changes)]))
+    stored.upsert(newer_states(states, stored.read()))
     remaining = stored.read().where("NOT deleted")
     return remaining.selectExpr("case_id", *CASE_VALUES, "change_id AS last_change_id")
 
@@ -49,9 +56,11 @@ def case_version_history(spark: SparkSession, source: str) -> DataFrame:
 
     A change that leaves a case as it was makes no new version.
     """
+    cases, changes = CASES.read(spark, source), CASE_CHANGES.read(spark, source)
+    states = stack([first_states(cases), changed_states(changes)])
     values = F.struct("deleted", *CASE_VALUES)
     versions = (
-        Timeline.of(_all_states(spark, source), "case_id", STATE_ORDER, drop_hot_copies=True)
+        Timeline.of(states, "case_id", STATE_ORDER, drop_hot_copies=True)
         .scan(last_before={"previous": values})
         .where(~values.eqNullSafe(F.col("previous")))
         .scan(sum_before={"n_earlier": F.lit(1)}, first_after={"valid_to": F.col("changed_at")})
@@ -100,16 +109,15 @@ def case_report_as_of(
     register, moment = Register.read(spark, source), midnight(as_date(as_of))
     cases, info, fields = (rows.where(F.col("loaded_at") <= moment) for rows in register.tables)
     changes = CASE_CHANGES.read(spark, source).where(F.col("changed_at") <= moment)
-    states = latest_states(stack([first_states(cases), changed_states(changes)]))
-    corrected = Register(states.where(in_range(date_from, date_to)), info, fields)
+    # Any change supersedes the first state, so one outside the range can never matter.
+    wanted = in_range(date_from, date_to)
+    candidates = stack(rows.where(wanted).select("case_id") for rows in (cases, changes))
+    info, fields, changes = narrowed_to(candidates, ["case_id"], info, fields, changes)
+    states = latest_states(stack([first_states(cases.where(wanted)), changed_states(changes)]))
+    corrected = Register(states.where(wanted), info, fields)
     return report_rows(corrected, RuleSet.read(spark, source)).orderBy(*REPORT_ORDER)
 
 
-def _all_states(spark: SparkSession, source: str) -> DataFrame:
-    cases, changes = CASES.read(spark, source), CASE_CHANGES.read(spark, source)
-    return stack([first_states(cases), changed_states(changes)])
-
-
 def _as_shown(rules: RuleSet) -> Column:
     """What a report shows of a case's own values; null if they keep it off the report."""
     shown = F.expr("struct(date(case_ts) AS day, trim(case_no) AS case_no, trim(title) AS title)")

@@ -2,20 +2,22 @@
 
 from collections import Counter
 from datetime import timedelta
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from casetide.operators.changes import CASE_STATES, QUARANTINED_CHANGES
 from casetide.operators.frames import literal_table
+from casetide.plans import corrections
 from casetide.plans.corrections import case_changes_merge, case_report_as_of
 from casetide.plans.quality import case_outcome_split
 from casetide.plans.replay import report_deliver_once
 from casetide.plans.replay_sql import REPORT_DELIVER_ONCE
 from casetide.sources import versions
+from casetide.sources.commits import VersionedFolder
 from casetide.sources.folders import new_folder
 from casetide.sources.tables import SchemaMismatch, Table
-from casetide.sources.versions import StoredTable, VersionedFolder
+from casetide.sources.versions import StoredTable
 from tests.support import (
     NOON,
     add_rows,
@@ -25,6 +27,7 @@ from tests.support import (
     failing_commits,
     files_under,
     info,
+    plan_of,
     rows_of,
 )
 
@@ -117,6 +120,30 @@ def test_a_past_report_knows_only_the_changes_made_by_then(spark, make_source):
     assert [column_of(report, "title") for report in reports] == [[], ["Carport"], ["Skur"], []]
 
 
+def test_a_past_report_filters_at_the_scan_and_follows_moved_dates(spark, make_source, as_if_large):
+    away = NOON - timedelta(days=90)
+    moves = [change(1, "in", "update", "Skur"), change(2, "out", "update", "Skur") | {"case_ts": away}]
+    others = [f"other {number}" for number in range(30)]
+    source = make_source(
+        cases=[case("stays"), case("out"), *(case(name, away) for name in ["in", *others])],
+        case_info=map(info, ["stays", "in", "out", *others]),
+        case_changes=moves,
+    )
+    report = case_report_as_of(spark, source, date_from="2024-06-03", date_to="2024-06-09")
+    assert "GreaterThanOrEqual(case_ts" in plan_of(report) and "LeftSemi" in plan_of(report)
+    assert column_of(report, "case_no") == ["in", "stays"]
+
+
+def test_a_later_merge_reduces_only_new_cases_and_changes(spark, make_source, output):
+    source = make_source(cases=map(case, "abc"), case_changes=[change(1, "b", "update", "Skur")])
+    case_changes_merge(spark, source, output)
+    add_rows(source, "cases", [case("new")])
+    with patch.object(corrections, "latest_states", wraps=corrections.latest_states) as reduced:
+        merged = case_changes_merge(spark, source, output)
+    assert column_of(reduced.call_args.args[0], "case_id") == ["b", "new"]
+    assert column_of(merged, "case_id") == ["a", "b", "c", "new"]
+
+
 def test_delivering_again_adds_nothing_to_the_ledger(spark, awkward, output):
     report_deliver_once(spark, awkward, output)
     assert_matches_sql(report_deliver_once(spark, awkward, output), awkward, REPORT_DELIVER_ONCE)
