@@ -31,11 +31,13 @@ def address_canonical_forms(spark: SparkSession, source: str) -> DataFrame:
 
     Letter case, spacing, floors and remarks in brackets are dropped. A lost town is restored if the
     house, or failing that the street, is known in just one town. A rare street that is one typing
-    error from a common one in the same town is taken for that street. What cannot be told is not
-    guessed: such an address stays without a town, and a placeholder gets no canonical address.
+    error from a common one in the same town is taken for that street. So is an unknown street
+    without a town, if just one street that is one error away has its house number. What cannot be
+    told is not guessed: such an address stays without a town, and a placeholder gets no canonical
+    address.
     """
     counts = CASE_INFO.read(spark, source).dropna(subset="address").groupBy("address").count()
-    spellings = _with_postcodes(materialize(_parsed(counts)))
+    spellings = _with_postcodes(_with_known_streets(materialize(_parsed(counts))))
     # "aa" is the older way to write "å".
     street_key = F.expr("coalesce(postcode, '') || ' ' || replace(street, 'aa', 'å')")
     spellings = materialize(spellings.withColumn("street_key", street_key))
@@ -52,7 +54,7 @@ def address_canonical_forms(spark: SparkSession, source: str) -> DataFrame:
         .selectExpr(
             "address",
             f"{canonical} AS canonical_address",
-            "street_corrected IS TRUE AS street_corrected",
+            "(street_corrected OR street_found) IS TRUE AS street_corrected",
             "town_restored",
             "count AS n_rows",
         )
@@ -72,6 +74,31 @@ def _parsed(addresses: DataFrame) -> DataFrame:
     return plain.withColumns({name: part(at) for at, name in enumerate(names, 1)}).drop("plain")
 
 
+def _with_known_streets(spellings: DataFrame) -> DataFrame:
+    """Mend the ``street`` of addresses with both a typo and a lost town; see ``street_found``.
+
+    Typos are otherwise compared within a town, and towns are restored by the exact street.
+    """
+    in_a_town = F.bool_or(F.col("postcode").isNotNull()).alias("is_known")
+    streets = spellings.where("street IS NOT NULL").groupBy("street").agg(in_a_town)
+    near = (
+        one_edit_pairs(streets.withColumn("area", F.lit("")), "street", "area")
+        .where("a.is_known != b.is_known")
+        .groupBy(F.expr("if(a.is_known, b.street, a.street) AS street"))
+        .agg(F.expr("collect_list(if(a.is_known, a.street, b.street)) AS near"))
+    )
+    houses = spellings.where("postcode IS NOT NULL").selectExpr("street AS known", "number")
+    found = (
+        join_to_unique(spellings.where("postcode IS NULL"), materialize(near), "street")
+        .select("address", "number", F.explode("near").alias("known"))
+        .join(houses.distinct(), ["known", "number"])
+        .groupBy("address")
+        .agg(F.expr("if(count(*) = 1, min(known), NULL) AS known"))
+    )
+    mended = {"street": F.coalesce("known", "street"), "street_found": F.isnotnull("known")}
+    return materialize(spellings.join(found, "address", "left").withColumns(mended).drop("known"))
+
+
 def _with_postcodes(spellings: DataFrame) -> DataFrame:
     """Fill in ``postcode`` where only one is possible, and tell so in ``town_restored``."""
     spellings = spellings.withColumn("house", F.expr("street || ' ' || number"))

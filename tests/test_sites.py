@@ -56,6 +56,13 @@ def test_each_kind_of_damage_is_repaired_and_nothing_is_guessed(spark, make_sour
     assert canonical_forms(spark, make_source, [*expected, *[site] * 5, None]) == expected
 
 
+def test_an_address_with_both_a_typo_and_a_lost_town_finds_its_site(spark, make_source):
+    sites = ["Pibledalvej 51, 5664 By", "Rugvej 1, 5664 By", "Rågvej 1, 8000 Anden By"]
+    expected = {site: site for site in sites} | {"Piblledalvej 51": sites[0]}
+    expected |= {unsure: unsure for unsure in ("Ragvej 1", "Pibledalsvej 7")}
+    assert canonical_forms(spark, make_source, expected) == expected
+
+
 def test_an_error_that_recurs_on_a_busy_street_is_still_corrected(spark, make_source):
     sites = [f"Hovedgaden {number}, 8000 By" for number in range(1, 401)]
     typos = {site.replace("ga", "gga"): site for site in sites[:4]}
