@@ -18,7 +18,7 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.tasks import ship_package
@@ -77,9 +77,10 @@ class Ellipsoid:
 
 
 def fit_ellipsoids(points: DataFrame, least_spreads: Sequence[float]) -> DataFrame:
-    """``center`` and ``whitener`` per ``pool`` of a stored table of finite ``vector`` values.
+    """``center`` and ``whitener`` per ``pool`` of a stored table of ``vector`` values.
 
-    ``least_spreads`` has, per coordinate, the standard deviation that is added as the ridge.
+    A pool's vectors are finite and distinct. ``least_spreads`` has, per coordinate, the standard
+    deviation that is added as the ridge.
     """
     ship_package(points.sparkSession)
     ridge = np.diag(np.square(least_spreads))
@@ -127,13 +128,15 @@ def fast_mcd(points: np.ndarray, ridge: np.ndarray) -> Ellipsoid:
 
 
 def _starts(points: DataFrame, ridge: np.ndarray) -> DataFrame:
+    """Each pool's estimate from about ``START_POINTS`` points, picked by hash during the scan."""
+
     def start(subset: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack(subset.sort_values("draw")["vector"])
         return fast_mcd(vectors, ridge).as_model(subset["pool"].iloc[0], np.inf, False)
 
-    # Spark applies this limit in every task before the shuffle, so a large pool sends little.
-    draw = F.row_number().over(Window.partitionBy("pool").orderBy(F.xxhash64("vector")))
-    subsets = points.withColumn("draw", draw).where(F.col("draw") <= START_POINTS)
+    sized = look_up(points, materialize(points.groupBy("pool").count()), "pool")
+    drawn = sized.withColumn("draw", F.xxhash64("vector"))
+    subsets = drawn.where(F.pmod("draw", "count") < START_POINTS)
     return subsets.groupBy("pool").applyInPandas(start, MODEL)
 
 
