@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casetide.defaults import HOLD_OUT_FROM
 from casetide.functions.dates import as_date, midnight
 from casetide.learning.terms import words
-from casetide.operators.skew import look_up
+from casetide.operators.skew import join_to_unique, look_up
 from casetide.sources.folders import materialize
 from casetide.sources.tables import CASE_INFO, CASES
 
@@ -68,7 +68,8 @@ def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
         return others.selectExpr("*", *unknown)
 
     terms = F.explode(F.array_append("terms", EVERY_CASE)).alias("term")
-    votes = look_up(others.select("case_id", "label", terms), _model(training, n_cases), "term")
+    uses = others.select("case_id", "label", terms)
+    votes = join_to_unique(uses, _model(training, n_cases), "term")
     unseen = "greatest(1 - aggregate(types.share, 0D, (a, b) -> a + b), 0) * exp(-types[0].score)"
     odds = f"aggregate(types.score, {unseen}, (total, own) -> total + exp(own - types[0].score))"
     return (

@@ -73,7 +73,7 @@ def _word_vectors(wordings: DataFrame, n_cases: int) -> DataFrame:
     def company(described: DataFrame, entry: str) -> DataFrame:
         """Per word, ``entry`` of each dimension's ``share`` in the features of its wordings."""
         summed = _whole_sum("features", F.expr("double(count * ceil(100 / size(terms)))"))
-        shares = "aggregate(summed, 0D, (a, b) -> a + b, total -> transform(summed, n -> n / total))"
+        shares = "aggregate(summed, 0D, (a, b) -> a + b, sum -> transform(summed, n -> n / sum))"
         vector = F.expr(f"transform({shares}, share -> rint({PRECISION} * {entry}))")
         return materialize(
             described.withColumn("word", F.explode("terms"))

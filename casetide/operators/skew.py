@@ -19,6 +19,7 @@ from casetide.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.casetide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_BYTES = 32 << 20
 SAMPLED_ROWS_PER_HOT_KEY = 200
 STORED_BYTES_PER_ROW = 40
 PIECES_PER_TASK = 4
@@ -34,8 +35,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether, by the size of their files, all the rows together are less than one hot key."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) < hot_key_rows(rows.sparkSession) * STORED_BYTES_PER_ROW
+    return _stored_bytes(rows) < hot_key_rows(rows.sparkSession) * STORED_BYTES_PER_ROW
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -81,8 +81,9 @@ def join_to_unique(
 
 
 def look_up(many: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """:func:`join_to_unique` for a stored table, which is counted and broadcast whole if small."""
-    if stored.count() <= hot_key_rows(many.sparkSession):
+    """:func:`join_to_unique` for a stored table, broadcast whole if its bytes and rows are few."""
+    is_small = _stored_bytes(stored) <= MAX_BROADCAST_BYTES
+    if is_small and stored.count() <= hot_key_rows(many.sparkSession):
         return many.join(F.broadcast(stored), key, how)
     return join_to_unique(many, stored, key, how)
 
@@ -107,11 +108,12 @@ def left_join_salted(key: str, *tables: DataFrame) -> DataFrame:
     n_tasks = min(sum(hot.values()), shuffle_partitions(spark) * PIECES_PER_TASK)
 
     def sharded(index: int) -> DataFrame:
-        shards = f"if(_dealer = {index}, array(pmod(_position, _shards)), sequence(0L, _shards - 1))"
+        own, every = "array(pmod(_position, _shards))", "sequence(0L, _shards - 1)"
+        shard = f"explode(if(_dealer = {index}, {own}, {every})) AS _shard"
         table = tables[index]
         rows = table.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) _position")
         dealt = split_hot(rows, key, hot)[0].join(plan, key)
-        dealt = dealt.selectExpr(*table.columns, f"_dealer _dealer{index}", f"explode({shards}) _shard")
+        dealt = dealt.selectExpr(*table.columns, f"_dealer AS _dealer{index}", shard)
         # Spark merges tasks by the bytes that they read, unless their number is stated.
         return dealt.repartition(n_tasks, key, "_shard").hint("merge")
 
@@ -124,6 +126,10 @@ def left_join_salted(key: str, *tables: DataFrame) -> DataFrame:
     return joined_plainly(split_hot(table, key, hot)[1] for table in tables).unionByName(joined)
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _shard_plan(key: str, tables: tuple[DataFrame, ...]) -> DataFrame:
     """For at most ``MAX_HOT_KEYS`` keys: which table deals, and over how many shards."""
     spark = tables[0].sparkSession

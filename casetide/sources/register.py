@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from operator import methodcaller
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,8 @@ class Register:
         if LOAD_MONTHS.exists(spark, source):
             return cls(*(table.read(spark, source) for table in (*STORE_TABLES, LOAD_MONTHS)))
         if checked:
-            return cls(*in_parallel(spark, lambda t: t.read_checked(spark, source), REGISTER_TABLES))
+            read = methodcaller("read_checked", spark, source)
+            return cls(*in_parallel(spark, read, REGISTER_TABLES))
         return cls(*(table.read(spark, source) for table in REGISTER_TABLES))
 
     @property

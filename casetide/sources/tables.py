@@ -108,7 +108,7 @@ class Table:
             field.metadata = {"EXISTS_DEFAULT": ABSENT[kind]}
         tests = {name: f"{name} = {ABSENT[kind]}" for name in names}
         column = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
-        fault = f"CASE {column} END || ' should be {kind} but is missing in ' || _metadata.file_name"
+        fault = f"CASE {column} END || ' is missing in ' || _metadata.file_name"
         rows = spark.read.schema(schema).parquet(path).where(" OR ".join(tests.values()))
         return rows.selectExpr(f"{fault} AS fault")
 

@@ -101,9 +101,8 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """
     books = spark.read.format("binaryFile").load(path).select("content")
     rows = books.mapInArrow(_unpacker(), "cells array<string>")
-    return rows.select(
-        *(_value(rows.cells[at], field.dataType).alias(field.name) for at, field in enumerate(schema))
-    )
+    values = (_value(rows.cells[at], field.dataType) for at, field in enumerate(schema))
+    return rows.select(*values).toDF(*schema.names)
 
 
 def _cell(value: Column, kind: DataType) -> Column:

@@ -122,7 +122,7 @@ def test_an_element_that_finishes_in_the_source_is_never_handled_again(spark, tm
 
 def test_each_queue_gets_its_own_check_and_requests_their_answers(spark, make_source, output):
     week = json.dumps({"date_from": "2024-06-03", "date_to": "2024-06-09"})
-    requests = [element(n, payload, "report_request") for n, payload in enumerate([week, week, "{}"])]
+    requests = [element(n, sent, "report_request") for n, sent in enumerate([week, week, "{}"])]
     scans = [element(5, "{}", "archive_scan"), element(6, "[]", "archive_scan")]
     source = make_source(cases=[case("a")], case_info=[info("a")], queue_elements=requests + scans)
     queue_run(spark, source, output, "report_request", limit=2)

@@ -12,7 +12,7 @@ from tests.support import NOON, case, info, rows_of, write_source
 CHANCE = random.Random(4)
 DATES = [NOON + timedelta(hours=12 * CHANCE.randrange(300)) for _ in range(70)]
 CASES = [
-    case(f"case {number}", at, loaded_at=at + timedelta(days=CHANCE.choice([-2, 0, 0, 1, 9, 25, 60])))
+    case(f"case {number}", at, loaded_at=at + timedelta(CHANCE.choice([-2, 0, 0, 1, 9, 25, 60])))
     for number, at in enumerate(DATES)
 ]
 RUNS = [
@@ -41,7 +41,8 @@ def each_run(look_back_days=0):
             for row in CASES
             if row["loaded_at"] <= run_ts and row["case_ts"] <= datetime.combine(sunday, time())
         }
-        read = {key: day for key, day in due.items() if day >= watermark - timedelta(look_back_days)}
+        first_day = watermark - timedelta(look_back_days)
+        read = {key: day for key, day in due.items() if day >= first_day}
         yield run_id, watermark, sunday, due, read
         watermark = max([watermark, *read.values()])
 

@@ -122,7 +122,7 @@ def test_a_past_report_knows_only_the_changes_made_by_then(spark, make_source):
 
 def test_a_past_report_filters_at_the_scan_and_follows_moved_dates(spark, make_source, as_if_large):
     away = NOON - timedelta(days=90)
-    moves = [change(1, "in", "update", "Skur"), change(2, "out", "update", "Skur") | {"case_ts": away}]
+    moves = [change(1, "in", "update", "A"), change(2, "out", "update", "B") | {"case_ts": away}]
     others = [f"other {number}" for number in range(30)]
     source = make_source(
         cases=[case("stays"), case("out"), *(case(name, away) for name in ["in", *others])],

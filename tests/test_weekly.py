@@ -106,13 +106,16 @@ def test_switching_on_look_back_resends_nothing(spark, register, output):
 
 
 @pytest.mark.parametrize(
-    "text", ["2024-06-05T23:30:00-05:00", "2024-06-05 12:00", "20240605", "2024-W23-3", "2024W233T01"]
+    "text",
+    ["2024-06-05T23:30:00-05:00", "2024-06-05 12:00", "20240605", "2024-W23-3", "2024W233T01"],
 )
 def test_a_watermark_may_be_any_iso_date(text):
     assert written_date(text) == date(2024, 6, 5)
 
 
-@pytest.mark.parametrize("text", ["", "2024-06-05T", "2024-06-05_12", "2024-06-05 25:00", "2024-W54"])
+@pytest.mark.parametrize(
+    "text", ["", "2024-06-05T", "2024-06-05_12", "2024-06-05 25:00", "2024-W54"]
+)
 def test_other_watermarks_are_malformed(text):
     with pytest.raises(ValueError):
         written_date(text)

@@ -75,7 +75,8 @@ def test_versions_skip_repeats_and_changes_that_change_nothing(spark, make_sourc
     changes = [change(1, "a", "update", 1), *[change(2, "a", "update", 2, title="Skur")] * 2]
     changes += [change(4, "a", "insert", 3), change(3, "a", "delete", 3), change(5, "a", None, 4)]
     versions = case_version_history(spark, make_source(cases=[case("a")] * 2, case_changes=changes))
-    assert sorted(versions.select("version", "title", "deleted", "valid_from", "valid_to").collect()) == [
+    found = versions.select("version", "title", "deleted", "valid_from", "valid_to")
+    assert sorted(found.collect()) == [
         (1, "Carport", False, None, first),
         (2, "Skur", False, first, second),
         (3, None, True, second, second),
@@ -108,7 +109,7 @@ def test_only_a_move_after_the_runs_last_upload_failed_needs_resending(spark, ma
 
 
 def test_failures_that_differ_in_numbers_or_details_share_a_cause(spark, make_source):
-    lines = log_lines("a", ["Try failed: timeout 30 s\nline 4", "Try failed: timeout 5 s", "Run ended"])
+    lines = log_lines("a", ["Try failed: timeout 30 s\nline 4", "Try failed: timeout 5 s", None])
     lines += log_lines("b", ["Try failed: timeout 7 s", "Mail failed: timeout 7 s"], 10)
     lines += log_lines("b", ["Try failed: timeout 7 s"], 20, datetime(2024, 6, 10))
     assert sorted(run_failure_causes(spark, make_source(run_logs=lines)).collect()) == [
