@@ -18,8 +18,8 @@ def with_offset(
 ) -> tuple[DataFrame, int]:
     """Add ``offset``, the number or total ``weight`` of the earlier rows. Also returns the total.
 
-    The rows are range-sorted and stored, so that a lost task cannot number them anew. The driver
-    sees one sum per range. Where the ranges were cut has no effect on the result.
+    The rows are range-sorted and stored, so that a lost task cannot number them anew. Only one
+    sum per range is collected. Where the ranges were cut has no effect on the result.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(ranged.withColumn("offset", F.monotonically_increasing_id()))

@@ -19,8 +19,8 @@ def train_classifier(
     """Fit the network to a bounded sample of the labelled documents, from their texts alone.
 
     The sample is the ``max_docs`` labelled documents with the lowest hash of ``doc_id``, and from
-    each at most ``chunks_per_doc`` evenly spaced chunks of about a kilobyte. With the defaults the
-    driver holds 12 MB, at any size of corpus. The same rows always give the same network.
+    each at most ``chunks_per_doc`` evenly spaced chunks of about a kilobyte. With the defaults that
+    collects 12 MB, at any size of corpus. The same rows always give the same network.
 
     Labels other than 0 and 1, null ids and labels without a document are left out. A document
     with several labels counts with their mean, and one with several rows once. Without any

@@ -1,9 +1,9 @@
 """Rejecting documents whose statistics are far from those usual in their language and source."""
 
-import string
 from collections import Counter
 from collections.abc import Sequence
 from itertools import count
+from string import punctuation, whitespace
 from unicodedata import category
 
 import numpy as np
@@ -47,7 +47,7 @@ ASCII = bytes(range(128))
 # Which ASCII characters are in words, symbols, capitals, digits and marks.
 ASCII_CLASSES = np.array(
     [
-        (c not in string.whitespace, c in SYMBOLS, c.isupper(), c.isdigit(), c in string.punctuation)
+        (c not in whitespace, c in SYMBOLS, c.isupper(), c.isdigit(), c in punctuation)
         for c in ASCII.decode()
     ],
     dtype=np.int64,

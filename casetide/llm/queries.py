@@ -107,7 +107,7 @@ def embedding_groups(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def balanced_mix(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's rate in a mix that is balanced by source, language and topic, and its draw."""
+    """Each document's rate and draw in a mix that is balanced by source, language and topic."""
     profiled = mixing.with_tokens_and_topic(DOCUMENTS.read(spark, corpus)).drop("text", "n_chars")
     sampled = mixing.with_sample(profiled, BALANCED_MIX, MIXED_TOKEN_SHARE)
     return sampled.withColumn("kept", F.col("copies") > 0)

@@ -110,7 +110,7 @@ def _cells(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
     """Per dimension, the cell in which the middle one of a value's rows falls in sorted order.
 
     One scan counts all values of all dimensions exactly, so the cells do not depend on how the
-    rows are partitioned. The driver sees at most one value per cell.
+    rows are partitioned. At most one value per cell is collected.
     """
     values = [f"value{number}" for number in range(len(dimensions))]
     grouped_by = F.array(*(F.grouping(value) == 0 for value in values))

@@ -38,7 +38,7 @@ def with_token_ids(
 
     ``parity`` says that SentencePiece gives the same ids, and ``round_trip`` that they decode to
     the text. They do not where the model normalises it, or where it holds the marker U+2581.
-    ``model_file`` is a unigram or BPE model on the driver. Each task encodes its batches on
+    ``model_file`` is the local path of a unigram or BPE model. Each task encodes its batches on
     ``threads`` threads. No start or end token is added, and their names in a text are plain text.
 
     Null and empty texts have no tokens. Rows are encoded one by one, without a shuffle, so

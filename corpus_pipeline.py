@@ -6,11 +6,14 @@ than a part of one stage. All stages but the last return the columns of ``docume
 others.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.llm import line_dedup, mixing, quality_rules, simhash, tokenization
 from casetide.llm.queries import BALANCED_MIX, DOCUMENTS, MIXED_TOKEN_SHARE, default_model_file
+from casetide.session import create_session
 from casetide.sources.folders import materialize
 
 
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.select(*DOCUMENTS.columns)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(create_session(), options.corpus).write.parquet(options.output)

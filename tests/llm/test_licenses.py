@@ -46,8 +46,8 @@ def test_a_notice_is_found_just_if_it_is_within_its_edits(notice):
     for _ in range(40):
         damaged = notice.phrase
         for _ in range(chance.randrange(notice.max_edits + 3)):
-            at = chance.randrange(len(damaged))
-            damaged = damaged[:at] + chance.choice(["", *"xé "]) + damaged[at + chance.randint(0, 1) :]
+            at, typed = chance.randrange(len(damaged)), chance.choice(["", *"xé "])
+            damaged = damaged[:at] + typed + damaged[at + chance.randint(0, 1) :]
         words = f"see {damaged} a".split()
         runs = (" ".join(words[a:b]) for b in range(len(words) + 1) for a in range(b))
         near = (run for run in runs if abs(len(run) - len(notice.phrase)) <= notice.max_edits)

@@ -22,7 +22,7 @@ def test_every_stage_does_its_part(spark, tmp_path):
         103: f"{PASSAGE}\n{prose(103, 90)}",
         104: " ".join(clean[60].split()) + " more",
     }
-    rows = [(n, text, "en", "books" if n % 5 == 0 else "web") for n, text in (clean | planted).items()]
+    rows = [(n, text, "en", "web" if n % 5 else "books") for n, text in (clean | planted).items()]
     docs, after = documents(spark, rows), {}
     corpus = write_corpus(tmp_path, documents=docs)
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -42,13 +42,18 @@ def test_every_stage_does_its_part(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "n_kept"),
-    [("quality_rules", 3), ("line_dedup", 11), ("simhash_dedup", 8), ("sentencepiece_encoding", 11)],
+    ("stage", "n_kept"),
+    [
+        (corpus_pipeline.apply_quality_rules, 3),
+        (corpus_pipeline.delete_repeated_blocks, 11),
+        (corpus_pipeline.drop_near_duplicates, 8),
+        (corpus_pipeline.encode_tokens, 11),
+    ],
 )
-def test_a_stage_takes_odd_rows_on_its_own(spark, name, n_kept):
+def test_a_stage_takes_odd_rows_on_its_own(spark, stage, n_kept):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 50_000), None, None), *[(20, PASSAGE)] * 2]
     docs = with_clashing_columns(documents(spark, rows), "kept", "topic")
-    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    kept = stage(spark, docs, "")
     assert len(kept.collect()) == n_kept and "row" not in kept.columns
 
 

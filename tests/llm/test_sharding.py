@@ -74,7 +74,8 @@ def test_no_rows_give_no_shards(spark, output):
 
 def test_the_query_measures_and_places_every_document_without_python(spark, tmp_path):
     texts = dict(enumerate([*ODD_TEXTS * 5, "é" * 1_000_000]))
-    sharded = document_shards(spark, write_corpus(tmp_path, documents=documents(spark, texts.items())))
+    corpus = write_corpus(tmp_path, documents=documents(spark, texts.items()))
+    sharded = document_shards(spark, corpus)
     assert_even_runs(rows := sharded.collect(), 16)
     content = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     assert sorted(row[:3] for row in rows) == [

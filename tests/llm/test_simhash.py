@@ -46,7 +46,8 @@ def clustered_keys(count):
     chance, keys = random.Random(count), [0, 2**64 - 1, 2**63]
     while len(keys) < count:
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6)))
-        keys.append(chance.choice(keys) ^ flips if chance.random() < 0.8 else chance.getrandbits(64))
+        is_near = chance.random() < 0.8
+        keys.append(chance.choice(keys) ^ flips if is_near else chance.getrandbits(64))
     return sorted(set(keys))
 
 
