@@ -2,27 +2,39 @@
 
 Equal vectors are hashed once, and a crowded bucket is cut into tiles of bounded size. A tile never
 emits its pairs: it reports how many links each vector has there, and a forest that connects them.
+
+A large group of near copies is not compared pair by pair either. Vectors within half the allowed
+angle of one centre are all linked with each other, so they form a *clique* that is just counted.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.components import Forest, components
 from casetide.llm.cross_polytope import CrossPolytopes
+from casetide.llm.rows import key_of
 from casetide.llm.tasks import ship_package
 from casetide.operators.skew import look_up
 from casetide.sources.folders import materialize
+from casetide.sources.tables import Table
 
 MIN_WIDTH = 16
 MIN_BITS = 7
 HOMES_PER_BUCKET = 256
 TILE = ("length", "bucket", "low", "high")
+ROUNDING_MARGIN = 1e-9
+
+LINKS = Table("links", {"node": "bigint", "root": "bigint", "links": "bigint"})
+"""Some of a vector's links: how many they are, and a vector with which they connect it."""
 
 Families = Mapping[int, CrossPolytopes]
 """The hash tables for each width of vector."""
@@ -66,8 +78,10 @@ def embedding_duplicates(
     )
 
     families = _families(distinct, min_cosine, recall, probes)
-    tiles = _tiles(distinct, families, slice_rows)
-    found = materialize(_verified(tiles, families, min_cosine))
+    hashed = _hashed(distinct, families)
+    cliques = _cliques(hashed, min_cosine, slice_rows)
+    tiles = _tiles(look_up(hashed, cliques.select("node", "root"), "node", "left"), slice_rows)
+    found = materialize(_verified(tiles, families, min_cosine)).unionByName(cliques)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.selectExpr("node AS a", "root AS b")).join(links, "node")
     linked = distinct.join(groups, "node", "left").where("copies > 1 OR links > 0")
@@ -105,11 +119,8 @@ def _families(distinct: DataFrame, cosine: float, recall: float, probes: int) ->
     return families
 
 
-def _tiles(distinct: DataFrame, families: Families, slice_rows: int) -> DataFrame:
-    """Each vector once for every bucket it is in and for every tile that its slice is part of.
-
-    A bucket has as many slices as keep them near ``slice_rows``, and a tile for each two of them.
-    """
+def _hashed(distinct: DataFrame, families: Families) -> DataFrame:
+    """A stored table of the vectors with all their ``buckets``."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
@@ -121,19 +132,80 @@ def _tiles(distinct: DataFrame, families: Families, slice_rows: int) -> DataFram
                 found[row] = own.ravel()
         return pa.array(found, pa.list_(pa.int64()))
 
-    hashed = materialize(distinct.drop("content").withColumn("buckets", buckets("vector")))
-    entries = hashed.select(
-        "node", "copies", "vector", F.posexplode("buckets").alias("probe", "bucket")
+    return materialize(distinct.drop("content").withColumn("buckets", buckets("vector")))
+
+
+def _entries(hashed: DataFrame) -> DataFrame:
+    return hashed.select("*", F.posexplode("buckets").alias("probe", "bucket")).drop("buckets")
+
+
+def _cliques(hashed: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
+    """The ``LINKS`` among vectors that lie close to the centre of their most crowded bucket."""
+    sizes = _entries(hashed).groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > slice_rows))
+    if crowded.isEmpty():
+        return LINKS.empty(hashed.sparkSession)
+
+    in_crowds = look_up(_entries(hashed.select("node", "buckets")), crowded, "bucket")
+    fullest = in_crowds.groupBy("node").agg(F.expr("max((count, bucket)).bucket AS bucket"))
+    members = hashed.join(fullest, "node").select(
+        "node", "copies", key_of("bucket", F.size("vector")).alias("crowd"), _direction("vector")
+    )
+    members = materialize(members)
+    mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
+    centres = members.groupBy("crowd").agg(mean.alias("centre"))
+    centres = materialize(centres.select("crowd", _direction("centre")))
+
+    cosine = F.expr("aggregate(zip_with(vector, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)")
+    is_inside = cosine >= math.cos(math.acos(min_cosine) / 2) + ROUNDING_MARGIN
+    inside = look_up(members, centres, "crowd").where(is_inside)
+    inside = materialize(inside.select("crowd", "node", "copies"))
+    totals = inside.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    counted = look_up(inside, materialize(totals), "crowd")
+    return materialize(counted.selectExpr("node", "root", "n - copies AS links"))
+
+
+def _direction(name: str) -> Column:
+    scaled = f"norm -> transform({name}, part -> try_divide(part, norm))"
+    return F.expr(f"aggregate({name}, 0D, (norm, part) -> hypot(norm, part), {scaled}) AS {name}")
+
+
+def _tiles(hashed: DataFrame, slice_rows: int) -> DataFrame:
+    """Each vector once for every bucket it is in and for every tile that its slice is part of.
+
+    A bucket has as many slices as keep them near ``slice_rows``, and a tile for each two of them.
+    Its largest clique gets the last slices to itself, and those need no tiles with each other.
+    """
+    entries = _entries(hashed)
+    largest = F.expr("max(if(root IS NULL, NULL, (count, root))) AS core")
+    crowded = (
+        entries.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("n"), largest)
+        .where(F.col("n") > slice_rows)
+        .selectExpr(
+            "bucket",
+            "core.root AS core",
+            f"ceil((n - coalesce(core.count, 0)) / {slice_rows}) AS n_open",
+            f"ceil(core.count / {slice_rows}) AS n_core",
+        )
+    )
+    sliced = (
+        look_up(entries, materialize(crowded), "bucket", "left")
+        .fillna({"n_open": 1, "n_core": 0})
+        .selectExpr(
+            "*",
+            "if(root = core, n_open + pmod(hash(node), n_core), pmod(hash(node), n_open)) AS slice",
+            "posexplode(array_repeat(0, int(n_open + if(root = core, 0, n_core)))) AS (other, _)",
+        )
     )
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    return (
-        look_up(entries, materialize(sizes.where("slices > 1")), "bucket", "left")
-        .fillna(1, "slices")
-        .withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-        .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
-        .selectExpr("*", "size(vector) length", "least(slice, other) low")
-        .withColumn("high", F.greatest("slice", "other"))
-        .drop("slices", "other")
+    return sliced.selectExpr(
+        *("node", "copies", "vector", "bucket", "probe", "slice"),
+        "coalesce(root, node) AS clique",
+        "size(vector) AS length",
+        "least(slice, other) AS low",
+        "greatest(slice, other) AS high",
     )
 
 
@@ -145,7 +217,7 @@ def _verified(tiles: DataFrame, families: Families, min_cosine: float) -> DataFr
                 yield pa.record_batch(found)
 
     in_order = tiles.repartition(*TILE).sortWithinPartitions("bucket", *TILE)
-    return in_order.mapInArrow(verify, "node bigint, root bigint, links bigint")
+    return in_order.mapInArrow(verify, LINKS.schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +242,8 @@ def _tile_links(tile: pa.RecordBatch, family: CrossPolytopes, min_cosine: float)
     Two vectors can meet in several buckets. Their link counts only in the lowest numbered one.
     """
     bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
-    nodes, copies, slices, probes = (
-        tile[name].to_numpy() for name in ("node", "copies", "slice", "probe")
+    nodes, copies, cliques, slices, probes = (
+        tile[name].to_numpy() for name in ("node", "copies", "clique", "slice", "probe")
     )
     vectors, is_home = _matrix(tile["vector"]), probes % family.probes == 0
     norms, homes = np.linalg.norm(vectors, axis=1), np.flatnonzero(is_home)
@@ -181,7 +253,7 @@ def _tile_links(tile: pa.RecordBatch, family: CrossPolytopes, min_cosine: float)
         rows = homes[start : start + HOMES_PER_BUCKET]
         cosines = vectors[rows] @ vectors.T / np.outer(norms[rows], norms)
         close[start : start + len(rows)] = cosines >= min_cosine
-    close &= ~is_home | (nodes[homes, None] < nodes)
+    close &= (~is_home | (nodes[homes, None] < nodes)) & (cliques[homes, None] != cliques)
     if low != high:
         close &= slices[homes, None] != slices
     left, right = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))

@@ -1,8 +1,11 @@
 """Links and groups of embeddings against all pairs."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from casetide.llm import embedding_dedup
 from casetide.llm.cross_polytope import CrossPolytopes, hadamard
 from casetide.llm.embedding_dedup import embedding_duplicates
 from casetide.llm.queries import embedding_groups
@@ -35,7 +38,7 @@ def vectors():
     chain = [lone[0]]
     for _ in range(12):
         chain.append(turned(chance, chain[-1], 0.93))
-    cloud = turned(chance, np.tile(lone[1], (150, 1)), 0.98)
+    cloud = turned(chance, np.tile(lone[1], (150, 1)), np.linspace(0.93, 0.999, 150)[:, None])
     pairs = turned(chance, lone[10:40], 0.9001), turned(chance, lone[40:70], 0.8999)
     copies = np.tile(cloud[0], (100, 1)), lone[2:5] * 7
     return chance.permutation(np.vstack([lone, chain, cloud, *pairs, *copies])).astype(np.float32)
@@ -75,6 +78,18 @@ def test_cutting_crowded_buckets_into_tiles_loses_and_doubles_no_link(spark, vec
     assert sorted(found.collect()) == brute_force(vectors.astype(float))
 
 
+def test_the_work_for_a_large_group_of_near_copies_is_in_step_with_its_size(spark):
+    chance = np.random.default_rng(5)
+    lone = unit(chance.normal(size=(300, 64)))
+    vectors = np.vstack([lone, turned(chance, np.tile(lone[0], (6_000, 1)), 0.99)])
+    with patch.object(embedding_dedup, "_verified", wraps=embedding_dedup._verified) as verified:
+        found = embedding_duplicates(table(spark, enumerate(vectors), SCHEMA), slice_rows=100)
+    tiles, families, _ = verified.call_args.args
+    assert tiles.count() < 1.5 * len(vectors) * families[64].tables * families[64].probes
+    assert dict(found.groupBy("n_links").count().collect()) == {0: 299, 6_000: 6_001}
+    assert found.where("kept").count() == 300
+
+
 def test_odd_vectors_repeats_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 2.0]), (None, None)]
