@@ -48,6 +48,7 @@ OPTIONS = {
     "rows_per_file": _number("the most rows in one file"),
     "query_file": {"help": "a UTF-8 file with one Spark SQL query"},
     "database": {"help": "read the cases live from this JDBC URL or database file"},
+    "store": {"help": "read the info and field rows from this store, by month"},
     "queue_name": {"help": "the queue to work on"},
     "limit": _number("the most elements to take"),
     "run_id": {"help": "a name for the run, with which starting it again takes nothing more"},

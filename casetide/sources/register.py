@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from operator import methodcaller
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.dates import as_date, date_literal, date_of, in_range, week_start
@@ -55,15 +55,18 @@ class Register:
             month, monday = first.replace(day=1), first - timedelta(first.weekday())
             of_range = F.col(MONTH).between(date_literal(month), date_literal(last))
             weeks = F.col("case_week").between(date_literal(monday), date_literal(last))
-            register = replace(register, cases=register.cases.where(of_range))._months_of(weeks)
+            register = replace(register, cases=register.cases.where(of_range))
+            register = register._within(self.load_months.where(weeks))
         return register.narrowed()
 
     def only(self, cases: DataFrame) -> Self:
-        """Keep some of the cases, given as rows with a date."""
+        """Replace the cases by some rows with a date, which a store need not hold yet."""
         register = replace(self, cases=cases)
         if self.load_months is not None:
             weeks = distinct_dates(cases, week_start(date_of("case_ts")))
-            register = register._months_of(F.col("case_week").isin(weeks))
+            of_weeks = self.load_months.where(F.col("case_week").isin(weeks))
+            of_new_cases = self.load_months.join(cases, "case_id", "left_semi")
+            register = register._within(of_weeks.unionByName(of_new_cases))
         return register.narrowed()
 
     def narrowed(self) -> Self:
@@ -75,8 +78,7 @@ class Register:
         """Keep the cases that have a date."""
         return replace(self, cases=self.cases.where("case_ts IS NOT NULL"))
 
-    def _months_of(self, weeks: Column) -> Self:
-        """Only the store's months that hold info and field rows of some weeks' cases."""
-        months = distinct_dates(self.load_months.where(weeks), F.col(MONTH))
-        needed = F.col(MONTH).isin(months)
+    def _within(self, load_months: DataFrame) -> Self:
+        """Only the info and field rows in some of the store's months."""
+        needed = F.col(MONTH).isin(distinct_dates(load_months, F.col(MONTH)))
         return replace(self, info=self.info.where(needed), fields=self.fields.where(needed))

@@ -180,8 +180,9 @@ EXCLUSION_RULES = Table(
     },
 )
 
-LOAD_MONTHS = Table("load_months", {"case_week": "date", MONTH: "date"})
-"""Kept by the store: for each week of cases, the months that hold their info and field rows."""
+LOAD_MONTHS = Table("load_months", {"case_week": "date", "case_id": "string", MONTH: "date"})
+"""Kept by the store: the months that hold the info and field rows of each week's cases. For a case
+that has no date, or has not arrived yet, its ``case_id`` stands in place of the week."""
 
 REGISTER_TABLES = (CASES, CASE_INFO, CASE_FIELDS)
 STORE_TABLES = tuple(table.plus({MONTH: "date"}) for table in REGISTER_TABLES)

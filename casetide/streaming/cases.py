@@ -38,12 +38,14 @@ def stream_case_report(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     rules: RuleSet = STANDARD_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Report cases as their files arrive, and return all rows reported so far.
 
     Saved progress takes the place of the date watermark, so a late case is not lost. Each batch
     writes one report, with the rows that no earlier report holds. It reads only its own months of
-    those reports, and from a store only the months that hold its cases' info and field rows.
+    those reports. Name a ``store`` to take the info and field rows from, and it reads only the
+    months that hold those of its own cases. Without one it has to scan the source's.
 
     A case is judged once, by the info and field rows that are there when its batch runs. If its
     address comes later, it is not reported unless its own row is delivered again.
@@ -53,7 +55,7 @@ def stream_case_report(
 
     def report(batch: DataFrame, label: str) -> None:
         cases = batch.where("case_ts IS NOT NULL")
-        rows = report_rows(Register.read(spark, source).only(cases), rules)
+        rows = report_rows(Register.read(spark, store or source).only(cases), rules)
         shown = cases.selectExpr("trim(case_no) AS case_no", "date(case_ts) AS case_date")
         months = distinct_dates(cases, month_of("case_ts"))
         (earlier,) = narrowed_to(shown, shown.columns, reports.read_months(months))

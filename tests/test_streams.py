@@ -115,12 +115,16 @@ def test_a_batch_reads_only_the_months_it_needs_of_what_is_kept(spark, make_sour
         assert column_of(result, "n_addresses") == [1, 1, 1]
 
 
-def test_a_batch_from_a_store_reads_only_its_months_of_info(spark, make_source, output):
-    cases = [case("undated", None), case("a")]
-    source = make_source(cases=cases, case_info=[info("undated", loaded_at=LONG_AGO), info("a")])
+def test_a_batch_reads_only_its_own_months_of_a_store(spark, make_source, output):
+    early = info("new", loaded_at=datetime(2023, 1, 1))
+    rows = [info("undated", loaded_at=LONG_AGO), info("a"), early]
+    source = make_source(cases=[case("undated", None), case("a")], case_info=rows)
     JOBS["source_tables_load"](spark, source, output)
     spoil(Path(output).glob("store/*/case_info.parquet/month=2021-*/*.parquet"))
-    assert column_of(JOBS["stream_case_report"](spark, f"{output}/store"), "case_no") == ["a"]
+    report, store = JOBS["stream_case_report"], f"{output}/store"
+    assert column_of(report(spark, store), "case_no") == ["a"]
+    add_rows(source, "cases", [case("new")])
+    assert column_of(report(spark, source, store=store), "case_no") == ["a", "new"]
 
 
 def test_a_row_near_the_turn_of_a_month_spoils_no_older_match(spark, make_source, output):
