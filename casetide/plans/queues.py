@@ -62,14 +62,15 @@ def stored_queue(spark: SparkSession, source: str, output: str) -> StoredTable:
     arrived = QUEUE_ELEMENTS.read(spark, source)
     if queue.versions():
         # Only ids and hashes are shuffled to find them. Once stored, Spark sees if they are few.
-        state = "xxhash64({}, started_at, ended_at, message) AS {}"
-        copied = queue.read().selectExpr(
+        others = [name for name in QUEUE_ELEMENTS.columns if name != "status"]
+        as_copied = F.expr(f"if(taken_by = '{RELEASED}', 'IN_PROGRESS', status)")
+        copied = queue.read().select(
             "element_id",
-            state.format(f"if(taken_by = '{RELEASED}', 'IN_PROGRESS', status)", "copied"),
-            f"taken_by != '{RELEASED}' AS is_handled",
+            F.xxhash64(as_copied, *others).alias("copied"),
+            (F.col("taken_by") != RELEASED).alias("is_handled"),
         )
         stale = (
-            arrived.selectExpr("element_id", state.format("status", "state"))
+            arrived.select("element_id", F.xxhash64("status", *others).alias("state"))
             .join(copied, "element_id", "left")
             .where("NOT state <=> copied AND is_handled IS NOT TRUE")
         )
