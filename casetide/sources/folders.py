@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from casetide.session import is_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps: ContextVar[ExitStack | None] = ContextVar("steps", default=None)
+
 
 class SharedPath:
     """The few file operations that the DataFrame API lacks, through Hadoop's file system."""
@@ -66,6 +70,11 @@ class SharedPath:
         own._files.deleteOnExit(own._path)
         return own
 
+    def _discard(self) -> None:
+        """Remove a folder that :meth:`scratch` has made, and no other."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -79,12 +88,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and read them from there.
 
-    Unlike a cache, the result outlives any executor and has no lineage to replay.
+    Unlike a cache, the result outlives any executor and has no lineage to replay. It is removed
+    when the application ends or, unless it is ``lasting``, with the :func:`temporary_steps` around.
     """
-    spark = rows.sparkSession
-    path = str(SharedPath.scratch(spark))
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark, folder = rows.sparkSession, SharedPath.scratch(rows.sparkSession)
+    if (steps := _steps.get()) and not lasting:
+        steps.callback(folder._discard)
+    rows.write.mode("append").parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, so that they do not pile up."""
+    with ExitStack() as steps:
+        steps.callback(_steps.reset, _steps.set(steps))
+        yield

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.session import is_one_machine
+from casetide.sources.folders import temporary_steps
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,6 +48,11 @@ def follow(
 
     After a stop the last batch can come again, with the same rows and label.
     """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps():
+            handle(batch, f"batch-{batch_id}")
+
     trigger = {"availableNow": True}
     if pace.poll_seconds is not None:
         trigger = {"processingTime": f"{pace.poll_seconds} seconds"}
@@ -54,7 +60,7 @@ def follow(
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", progress)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
+        .foreachBatch(handle_batch)
     )
     with _state_settings(stream.sparkSession):
         query = writer.start()

@@ -15,7 +15,7 @@ from casetide.plans.replay import report_deliver_once
 from casetide.plans.replay_sql import REPORT_DELIVER_ONCE
 from casetide.sources import versions
 from casetide.sources.commits import VersionedFolder
-from casetide.sources.folders import new_folder
+from casetide.sources.folders import SharedPath, materialize, new_folder, temporary_steps
 from casetide.sources.tables import SchemaMismatch, Table
 from casetide.sources.versions import StoredTable
 from tests.support import (
@@ -90,6 +90,15 @@ def test_a_cluster_gets_its_shared_folder_and_never_a_local_one():
         new_folder(cluster, "step")
 
 
+def test_a_block_removes_only_the_steps_that_it_stored_for_itself(spark):
+    earlier = materialize(pairs(spark, a=1))
+    with temporary_steps():
+        files = (step := materialize(earlier)).inputFiles()
+        result = materialize(step, lasting=True)
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+    assert rows_of(materialize(result)) == rows_of(earlier)
+
+
 def test_merging_in_steps_with_a_stop_and_a_late_change(spark, make_source, output):
     source = make_source(
         cases=[case("a"), case("b"), case("c")],
