@@ -3,7 +3,7 @@
 Each stage takes a session, the documents that its predecessor kept and the corpus folder. Its
 result is stored as Parquet in the shared folder and read again, so a lost executor never costs more
 than a part of one stage. All stages but the last return the columns of ``documents``, and drop any
-others.
+others. No documents give no rows. Nulls and repeated rows fare as each stage's operator describes.
 """
 
 from argparse import ArgumentParser
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from casetide.llm import line_dedup, mixing, quality_rules, simhash, tokenization
 from casetide.llm.queries import BALANCED_MIX, DOCUMENTS, MIXED_TOKEN_SHARE, default_model_file
 from casetide.session import create_session
-from casetide.sources.folders import materialize
+from casetide.sources.folders import materialize, temporary_steps
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_steps():
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
     return docs
 
 
