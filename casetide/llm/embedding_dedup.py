@@ -55,9 +55,10 @@ def embedding_duplicates(
     probability ``recall``, closer ones more surely, and equal ones always. The number of buckets
     grows with the table, and the number of hash tables with it, so that this holds at any size.
 
-    A vector that is null, empty or zero, or has a null or non-finite component, links with
-    nothing, and neither do vectors of different lengths. Rows that repeat an id count once, with
-    the largest usable vector. Null ids give one row without links. Other columns are ignored.
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
+    and neither do vectors of different lengths. Rows that repeat an id count once, with the largest
+    usable vector. Null ids give one row without links. Other columns are ignored. An empty table
+    gives no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must be in (0, 1] and the recall in (0, 1)")

@@ -92,7 +92,8 @@ def with_notices(
     that with the fewest edits counts, then the first.
 
     Null and empty texts have no words or notices. Rows are scanned one by one, without a shuffle,
-    so repeated ones stay. Other columns are carried along, unless a result replaces them.
+    so repeated ones stay. Other columns are carried along, unless a result replaces them. An empty
+    table gives no rows.
     """
     if not (notices := tuple(notices)):
         raise ValueError("Give at least one notice")

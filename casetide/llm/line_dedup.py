@@ -61,9 +61,10 @@ def delete_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     document to hold a line always keeps it. A block has its ``first_line`` and ``last_line``,
     from 0, and the ``source_id`` with which it was aligned. Blocks may overlap.
 
-    Null and empty texts stay as they are, and a full copy becomes empty. Repeated rows get the
-    same result, neither being earlier. A row with a null ``doc_id`` neither loses lines nor makes
-    others lose them. Other columns are carried along, unless a result replaces them.
+    Null and empty texts stay as they are, and a full copy becomes empty. Repeated rows get the same
+    result, neither being earlier. A row with a null ``doc_id`` neither loses lines nor makes others
+    lose them. Other columns are carried along, unless a result replaces them. An empty table gives
+    no rows.
     """
     sections = _sections(docs, overlap)
     blocks = _aligned(_pairs(sections, overlap), sections, overlap)

@@ -71,7 +71,8 @@ def with_tokens_and_topic(docs: DataFrame, topics: int = 16, text: str = "text")
     """Add ``n_tokens``, the words of the whole text, and a rough ``topic``, for corpora without.
 
     Documents that have the same commonest long word share a topic; the words are hashed into
-    ``topics`` classes. A text with no long word, as a null or empty one, has a null topic.
+    ``topics`` classes. A text with no long word, as a null or empty one, has a null topic. Of
+    equally common words the first counts.
     """
     profile = per_text(text, "n_tokens bigint, topic int", partial(_profile, topics=topics))
     return with_fields(docs, profile)
@@ -94,8 +95,8 @@ def with_sample(
 
     Null is a value like any other. Null and negative token counts are 0, and a combination of
     values without any tokens is not drawn. Repeated rows all count and share a draw. Other columns
-    are carried along, unless a result replaces them. They are stored once and need no shuffle
-    while the combinations are few.
+    are carried along, unless a result replaces them. They are stored once and need no shuffle while
+    the combinations are few. An empty table gives no rows.
     """
     if not targets or token_share <= 0:
         raise ValueError("Give at least one target and a positive share of the tokens")
@@ -106,7 +107,8 @@ def with_sample(
     draw = F.xxhash64(F.lit(seed), "doc_id", size) / 2.0**64 + 0.5
     stored = materialize(pack(docs, cell=key_of(*targets), tokens=size, draw=draw, **values))
 
-    sums = stored.groupBy("cell", *axes).agg(F.sum("tokens").cast("double").alias("tokens"))
+    total = F.sum("tokens").cast("double").alias("tokens")
+    sums = stored.groupBy("cell").agg(total, *(F.first(axis).alias(axis) for axis in axes))
     cells = materialize(sums.where("tokens > 0"))
     aims = {axis: targets[name] for axis, name in axes.items()}
     cells = _with_goals(cells, aims, token_share, raking.copies)

@@ -51,7 +51,8 @@ def with_score(docs: DataFrame, network: ByteNetwork, text: str = "text") -> Dat
     """Add ``score``, from 0 to 1: how likely the label is 1, judged on every byte of the text.
 
     A null text scores as an empty one, which is a chunk of padding. Rows are scored one by one,
-    without a shuffle, so repeated ones stay. Other columns are kept, except one named ``score``.
+    without a shuffle, so repeated ones stay. Other columns are kept, except one named ``score``. An
+    empty table gives no rows.
     """
     score = over_slices(text, "double", lambda texts: network.probabilities(texts.to_pylist()))
     return docs.withColumn("score", score)

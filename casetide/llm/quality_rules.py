@@ -81,7 +81,8 @@ def with_verdicts(
     Groups of under ``min_group_docs`` share an estimate with the others that differ only in the
     last column: the small sources of a language. Null is a group value like any other. Copies and
     repeated rows count once in the estimate and share a verdict. Other columns are carried along,
-    unless a result replaces them. They are stored once and need no shuffle while groups are few.
+    unless a result replaces them. They are stored once and need no shuffle while groups are few. An
+    empty table gives no rows.
     """
     failed = F.expr(BASE_FAILED)
     vector = F.when(~failed, F.array(*map(F.expr, FEATURES)))

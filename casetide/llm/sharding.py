@@ -32,8 +32,9 @@ def hilbert_shards(
     and cut into runs whose lengths differ by at most one. A cut may fall inside a cell, so a
     value that holds a third of the rows spreads over a third of the shards.
 
-    Null sorts first, as a value of its own. Repeated rows each get a slot. With fewer rows than
-    shards some shards stay empty. Other columns are carried along, unless a result replaces them.
+    Null sorts first, as a value of its own. With fewer rows than shards some shards stay empty.
+    Other columns are carried along, unless a result replaces them. Repeated rows take neighbouring
+    slots. An empty table gives no rows.
     """
     if shards < 1 or not 1 <= bits <= MAX_CELL_BITS:
         raise ValueError(f"Give at least one shard, and 1 to {MAX_CELL_BITS} bits")

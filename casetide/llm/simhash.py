@@ -32,7 +32,8 @@ def with_duplicate_groups(
 
     Null and empty texts have the fingerprint zero, which links like any other. Repeated rows share
     a component. A row with a null ``doc_id`` links nothing and has no component. Other columns are
-    carried along, unless a result replaces them, and so is the text with ``keep_text``.
+    carried along, unless a result replaces them, and so is the text with ``keep_text``. An empty
+    table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, keep_text)
     as_hex = F.lower(F.lpad(F.hex("key"), 16, "0"))
@@ -55,7 +56,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of a whole text: each bit as in most of its shingles' XXH64 hashes.
 
     Words are runs without ASCII white space, with A-Z lower-cased. A shingle counts as often as it
-    occurs, and a text that is too short for one is a shingle itself.
+    occurs, and a text that is too short for one is a shingle itself. A tied bit is 0.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")

@@ -41,8 +41,9 @@ def with_token_ids(
     ``model_file`` is the local path of a unigram or BPE model. Each task encodes its batches on
     ``threads`` threads. No start or end token is added, and their names in a text are plain text.
 
-    Null and empty texts have no tokens. Rows are encoded one by one, without a shuffle, so
-    repeated ones stay. Other columns are carried along, unless a result replaces them.
+    Null and empty texts have no tokens. Rows are encoded one by one, without a shuffle, so repeated
+    ones stay. Other columns are carried along, unless a result replaces them. An empty table gives
+    no rows.
     """
     content = _read_model(model_file)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from casetide.llm.components import components
 from casetide.llm.ordering import step_function, with_offset
+from casetide.llm.queries import archived_pages, deduplicated_lines, document_shards
 from casetide.llm.tasks import over_slices
 from tests.llm.support import smallest_reachable, table
-from tests.support import column_of, settings
+from tests.support import column_of, sample_source, settings
 
 
 @pytest.mark.parametrize("weight", [None, "weight"])
@@ -41,6 +42,14 @@ def test_components_of_paths_stars_and_random_links(spark, either_size):
     assert sorted(found.collect()) == sorted(smallest_reachable([], links).items())
 
 
+@pytest.mark.parametrize("query", [document_shards, deduplicated_lines, archived_pages])
+def test_shuffles_that_are_lost_and_redone_give_the_same_rows(spark, query):
+    result = query(spark, sample_source("sf0.001"))
+    before, environment = sorted(result.collect()), spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_python_sees_whole_texts_in_bounded_slices(spark):
     texts = spark.range(0, 100, 1, 1).selectExpr("repeat('x', if(id = 50, 5000, 100)) AS text")
     held = over_slices("text", "int", lambda part: [len(part)] * len(part), slice_bytes=1_000)
