@@ -15,7 +15,7 @@ from casetide.llm.line_dedup import delete_common_blocks
 from casetide.llm.simhash import with_duplicate_groups
 from casetide.llm.tasks import utf8
 from casetide.llm.tokenization import with_token_ids
-from casetide.sources.folders import SharedPath
+from casetide.sources.folders import SharedPath, materialize
 from casetide.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -48,8 +48,10 @@ def document_shards(spark: SparkSession, corpus: str) -> DataFrame:
     docs = DOCUMENTS.read(spark, corpus).withColumns(
         {"size": F.length(utf8("text")).cast("long") + 1, "text_crc32": F.crc32(utf8("text"))}
     )
+    # Sorting samples its input first, which should not read all the texts a second time.
+    measured = materialize(docs.drop("text"))
     sharded = sharding.hilbert_shards(
-        docs.drop("text"), ("lang", "source", "n_chars"), 16, tie_break=("doc_id", "text_crc32")
+        measured, ("lang", "source", "n_chars"), 16, tie_break=("doc_id", "text_crc32")
     )
     return sharded.selectExpr(
         "doc_id",
