@@ -22,6 +22,7 @@ from casetide.llm.components import Forest
 from casetide.llm.tasks import ship_package
 from casetide.operators.frames import stack
 from casetide.operators.skew import hot_key_rows, look_up
+from casetide.session import shuffle_partitions
 from casetide.sources.folders import materialize
 
 BITS = 64
@@ -144,6 +145,8 @@ def _with_leaves(pairs: DataFrame, leaves: DataFrame) -> DataFrame:
     packed = leaves.groupBy("node").agg(F.collect_list(F.struct("key", "id")).alias("leaves"))
     return (
         pairs.join(packed.toDF("a", "left").hint("merge"), "a")
+        # A dense subtree is few bytes but much work, so Spark must not merge these tasks.
+        .repartition(shuffle_partitions(pairs.sparkSession), "b")
         .join(packed.toDF("b", "right").hint("merge"), "b")
         .selectExpr("left", "if(a = b, NULL, right) AS right")
     )
