@@ -88,6 +88,7 @@ class Codec:
         # The remembered words go first and so keep their numbers. The dictionary's rest is new.
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         new = map(self._encode_words, batched(numbered.dictionary[known:].to_pylist(), BATCH))
         results = pa.concat_arrays([self._results, *new])
         if known < REMEMBERED_WORDS and results.nbytes < REMEMBERED_BYTES:
