@@ -83,10 +83,9 @@ def column_of(frame: DataFrame, name: str) -> list:
 def connect(source: str):
     """A DuckDB connection with a view for each table of a source."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(table.path(source))
+    for path in Path(source).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
