@@ -8,6 +8,7 @@ cells. It gives the chunk's log-odds. A text's probability follows from the mean
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -43,13 +44,25 @@ def as_matrix(chunks: Sequence[bytes]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Training:
-    """Adam on batches of chunks, with a learning rate that falls evenly to zero."""
+    """Adam on batches of chunks, with a learning rate that falls evenly to zero.
+
+    It takes ``steps`` steps, or more if it needs them to see every chunk.
+    """
 
     steps: int = 700
     batch: int = 32
     learning_rate: float = 0.007
     seed: int = 0
 
+    def batches(self, n_chunks: int) -> np.ndarray:
+        """The chunks of each step, a row of numbers, from passes over all in shuffled order."""
+        if not n_chunks:
+            return np.empty((0, self.batch), int)
+        random = np.random.default_rng(self.seed)
+        draws = max(self.steps, ceil(n_chunks / self.batch)) * self.batch
+        passes = [random.permutation(n_chunks) for _ in range(ceil(draws / n_chunks))]
+        return np.concatenate(passes)[:draws].reshape(-1, self.batch)
+
 
 class ByteNetwork(NamedTuple):
     """The weights. ``filters`` has one per offset in a filter, byte value and filter.
@@ -66,8 +79,10 @@ class ByteNetwork(NamedTuple):
     usual: np.ndarray
 
     @classmethod
-    def trained(cls, chunks: np.ndarray, labels: np.ndarray, training: Training) -> Self:
-        """Fit the labels, 0 or 1, of chunks by cross-entropy. Without any, all texts score 0.5."""
+    def trained(cls, texts: Sequence[bytes], labels: Sequence[float], training: Training) -> Self:
+        """Fit every chunk to its text's label, 0 to 1, by cross-entropy. With none, all is 0.5."""
+        chunks, owners = _chunked(texts)
+        targets = np.asarray(labels, float)[owners]
         random = np.random.default_rng(training.seed)
         network = cls(
             filters=random.normal(0, 0.4, (FILTER_BYTES, 256, FILTERS)).astype(np.float32),
@@ -78,11 +93,10 @@ class ByteNetwork(NamedTuple):
             usual=np.zeros(FEATURES, np.float32),
         )
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-        for step in range(1, training.steps + 1 if len(chunks) else 0):
-            batch = random.integers(len(chunks), size=training.batch)
+        for step, batch in enumerate(training.batches(len(chunks)), start=1):
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            gradients, features = network.gradients(chunks[batch], labels[batch])
+            gradients, features = network.gradients(chunks[batch], targets[batch])
             network.usual[:] += features.mean(axis=0) * max(1 / step, 0.05)
             for weights, gradient, (mean, square) in zip(network, gradients, moments):
                 mean += 0.1 * (gradient - mean)
@@ -92,14 +106,12 @@ class ByteNetwork(NamedTuple):
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, how likely its label is 1."""
-        per_text = list(map(chunks_of, texts))
-        chunks = as_matrix([chunk for own in per_text for chunk in own])
+        chunks, owners = _chunked(texts)
         logits = np.empty(len(chunks))
         for start in range(0, len(chunks), CHUNKS_AT_ONCE):
             part = slice(start, start + CHUNKS_AT_ONCE)
             logits[part] = self.logits(chunks[part])
-        counts = np.array(list(map(len, per_text)), dtype=int)
-        return _sigmoid(np.bincount(np.repeat(np.arange(len(texts)), counts), logits) / counts)
+        return _sigmoid(np.bincount(owners, logits) / np.bincount(owners))
 
     def logits(self, chunks: np.ndarray) -> np.ndarray:
         """The log-odds of each chunk."""
@@ -150,6 +162,13 @@ class ByteNetwork(NamedTuple):
         return responses
 
 
+def _chunked(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All chunks of the texts as a matrix, and the number of the text that each is from."""
+    per_text = list(map(chunks_of, texts))
+    owners = np.array([number for number, own in enumerate(per_text) for _ in own], int)
+    return as_matrix([chunk for own in per_text for chunk in own]), owners
+
+
 def _windows(chunks: np.ndarray) -> np.ndarray:
     """The bytes by place in the cell, chunk and cell. A cell's last windows reach into the next."""
     places = np.arange(CELL_BYTES + FILTER_BYTES - 1)[:, None] + np.arange(CELLS) * CELL_BYTES

@@ -1,11 +1,11 @@
 """Learning from labelled documents what good text looks like, and scoring a corpus with it."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.llm.byte_network import ByteNetwork, Training, as_matrix, chunks_of
-from casetide.llm.tasks import over_slices, per_text
+from casetide.llm.byte_network import ByteNetwork, Training
+from casetide.llm.tasks import over_slices, utf8
+from casetide.sources.folders import materialize
 
 
 def train_classifier(
@@ -13,38 +13,30 @@ def train_classifier(
     labels: DataFrame,
     label: str = "quality",
     max_docs: int = 6_000,
-    chunks_per_doc: int = 2,
+    max_bytes: int = 32 << 20,
     training: Training = Training(),
 ) -> ByteNetwork:
-    """Fit the network to a bounded sample of the labelled documents, from their texts alone.
+    """Fit the network to a bounded sample of the labelled documents, from their whole texts alone.
 
-    The sample is the ``max_docs`` labelled documents with the lowest hash of ``doc_id``, and from
-    each at most ``chunks_per_doc`` evenly spaced chunks of about a kilobyte. With the defaults that
-    collects 12 MB, at any size of corpus. The same rows always give the same network.
+    Labelled documents are taken in the order of a hash of ``doc_id``, as long as they stay within
+    ``max_docs`` rows and ``max_bytes`` of text, so no more is collected at any size of corpus. No
+    text is shortened: one that alone exceeds ``max_bytes`` is not sampled. The same rows always
+    give the same network.
 
     Labels other than 0 and 1, null ids and labels without a document are left out. A document
-    with several labels counts with their mean, and one with several rows once. Without any
-    labelled document the network scores 0.5.
+    with several labels counts with their mean, and one with several rows once, with the text that
+    sorts last. A null text is an empty one. Without any labelled document the network scores 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = (
-        known.groupBy("doc_id")
-        .agg(F.avg(label).alias("label"))
-        .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
-        .limit(max_docs)
-    )
-
-    def spaced(text: bytes) -> bytes:
-        chunks = chunks_of(text)
-        taken = min(chunks_per_doc, len(chunks))
-        return b"".join(chunks[(2 * n + 1) * len(chunks) // (2 * taken)] for n in range(taken))
-
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    cut = texts.select("doc_id", "label", per_text("text", "binary", spaced).alias("chunks"))
-    sample = sorted(cut.groupBy("doc_id", "label").agg(F.max("chunks")).collect())
-    per_doc = [len(as_matrix([chunks])) for _, _, chunks in sample]
-    targets = np.repeat([value for _, value, _ in sample], per_doc) if sample else np.empty(0)
-    return ByteNetwork.trained(as_matrix([chunks for _, _, chunks in sample]), targets, training)
+    draw = F.xxhash64(F.lit(training.seed), "doc_id").alias("draw")
+    chosen = known.groupBy("doc_id", draw).agg(F.avg(label).alias("label"))
+    chosen = chosen.orderBy("draw", "doc_id").limit(max_docs)
+
+    texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = materialize(texts.groupBy(chosen.columns).agg(F.max("text").alias("text")))
+    sample = sorted(_first_drawn(texts, max_bytes).collect())
+    targets = [doc.label for doc in sample]
+    return ByteNetwork.trained([doc.text for doc in sample], targets, training)
 
 
 def with_score(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
@@ -56,3 +48,13 @@ def with_score(docs: DataFrame, network: ByteNetwork, text: str = "text") -> Dat
     """
     score = over_slices(text, "double", lambda texts: network.probabilities(texts.to_pylist()))
     return docs.withColumn("score", score)
+
+
+def _first_drawn(texts: DataFrame, max_bytes: int) -> DataFrame:
+    """Of a bounded number of stored rows, those with the lowest ``draw`` whose texts fit."""
+    fitting, total = texts.where(F.length("text") <= max_bytes), 0
+    for draw, size in sorted(fitting.select("draw", F.length("text")).collect()):
+        total += size
+        if total > max_bytes:
+            return fitting.where(F.col("draw") < draw)
+    return fitting

@@ -1,5 +1,7 @@
 """The network against a plain convolution and numeric slopes, and on labels it has not seen."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,33 @@ def test_every_part_of_a_long_text_counts(network):
     assert scores[0] > scores[1] > 0.5 > scores[2]
 
 
+@pytest.mark.parametrize("n_chunks", [1, 50, 5_001])
+def test_training_sees_every_chunk(n_chunks):
+    batches = BRIEF.batches(n_chunks)
+    assert len(batches) >= BRIEF.steps and set(batches.flat) == set(range(n_chunks))
+
+
+def test_training_learns_from_the_end_of_long_texts():
+    start = prose("shared", 700)
+    texts = [f"{start} {(spam, prose)[n % 2](n, 200)[:900]}".encode() for n in range(60)]
+    network = ByteNetwork.trained(texts[:40], [n % 2 for n in range(40)], Training(steps=150))
+    scores = network.probabilities(texts[40:])
+    assert scores[0::2].max() < 0.5 < scores[1::2].min()
+
+
+@pytest.mark.parametrize(
+    ("bounds", "n_docs"), [({}, 21), ({"max_docs": 7}, 7), ({"max_bytes": 54_999}, 10)]
+)
+def test_the_sample_is_whole_texts_within_its_bounds(spark, bounds, n_docs):
+    texts = [*(prose(n, 2_000)[:5_000] for n in range(20)), prose("long", 20_000)]
+    labels = table(spark, [(n, n % 2) for n in range(len(texts))], LABELS.schema)
+    with patch.object(ByteNetwork, "trained") as trained:
+        train_classifier(documents(spark, [*enumerate(texts)] * 2), labels, **bounds)
+    sample, targets, _ = trained.call_args.args
+    assert len(set(sample)) == len(sample) == n_docs
+    assert targets == [texts.index(text.decode()) % 2 for text in sample]
+
+
 def test_odd_rows_and_clashing_columns_are_scored(spark, network):
     rows = [*enumerate(ODD_TEXTS), *[(None, prose(1, 100_000), None, None)] * 2]
     found = with_score(with_clashing_columns(documents(spark, rows), "score"), network).collect()
