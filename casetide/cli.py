@@ -53,6 +53,7 @@ OPTIONS = {
     "limit": _number("the most elements to take"),
     "run_id": {"help": "a name for the run, with which starting it again takes nothing more"},
     "look_back_days": _number("how far behind the watermark to look"),
+    "recheck_days": _number("how long to judge a case again, in case its other rows come late"),
     "choices": _number("the look-back periods to compare, in days", nargs="+"),
     "size": _number("the cases to draw per rule"),
     "topics": _number("the most topics to form"),

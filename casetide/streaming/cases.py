@@ -9,7 +9,7 @@ from casetide.operators.narrowing import narrowed_to
 from casetide.operators.rules import STANDARD_RULES, RuleSet
 from casetide.operators.screening import REPORT, REPORT_ORDER, report_rows
 from casetide.operators.skew import join_to_unique
-from casetide.sources.folders import new_folder
+from casetide.sources.folders import materialize, new_folder
 from casetide.sources.register import Register
 from casetide.sources.tables import CASE_INFO, CASES, Table
 from casetide.sources.versions import MonthlyTable, StoredTable
@@ -18,6 +18,9 @@ from casetide.streaming.runner import CATCH_UP, Pace, follow
 INFO_HOURS_BEFORE = 24
 INFO_HOURS_AFTER = 168
 
+RECENT_CASES = Table("recent_cases", CASES.columns)
+"""The cases that the next batch judges again, since more of their rows may have come by then."""
+
 WEEKLY_COUNTS = Table(
     "weekly_counts", {"week_start": "date", "n_cases": "bigint", "n_late": "bigint"}
 )
@@ -39,6 +42,7 @@ def stream_case_report(
     pace: Pace = CATCH_UP,
     rules: RuleSet = STANDARD_RULES,
     store: str | None = None,
+    recheck_days: int = 0,
 ) -> DataFrame:
     """Report cases as their files arrive, and return all rows reported so far.
 
@@ -47,14 +51,21 @@ def stream_case_report(
     those reports. Name a ``store`` to take the info and field rows from, and it reads only the
     months that hold those of its own cases. Without one it has to scan the source's.
 
-    A case is judged once, by the info and field rows that are there when its batch runs. If its
-    address comes later, it is not reported unless its own row is delivered again.
+    A case is judged by the info and field rows that are there when its batch runs. Where those
+    can come after their case, set ``recheck_days``: every batch then judges it again, up to and
+    including the first that brings a case loaded more than so many days after it.
     """
+    if recheck_days < 0:
+        raise ValueError("The days to recheck cannot be negative")
     output = output or new_folder(spark, "stream")
     reports = MonthlyTable(spark, output, REPORT, REPORT_ORDER)
+    recent = StoredTable(spark, output, RECENT_CASES)
 
     def report(batch: DataFrame, label: str) -> None:
         cases = batch.where("case_ts IS NOT NULL")
+        if recheck_days:
+            cases = materialize(stack([cases, recent.read(before=label)]).distinct())
+            recent.replace(_loaded_last(cases, recheck_days), label)
         rows = report_rows(Register.read(spark, store or source).only(cases), rules)
         shown = cases.selectExpr("trim(case_no) AS case_no", "date(case_ts) AS case_date")
         months = distinct_dates(cases, month_of("case_ts"))
@@ -117,6 +128,13 @@ def stream_case_info_match(
     return matches.read()
 
 
+def _loaded_last(cases: DataFrame, days: int) -> DataFrame:
+    """The cases that were loaded at most so many days before the newest of them."""
+    day = date_of("loaded_at")
+    newest = F.lit(cases.agg(F.max(day)).first()[0]).cast("date")
+    return cases.where(day >= F.date_sub(newest, days))
+
+
 def _first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it. Needs the update mode.
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from casetide.jobs import JOBS
 from casetide.operators.screening import REPORT, REPORT_ORDER
-from casetide.sources.versions import MonthlyTable
+from casetide.sources.versions import MonthlyTable, StoredTable
+from casetide.streaming.cases import RECENT_CASES
 from casetide.streaming.incidents import stream_error_bursts
 from casetide.streaming.runner import STATE_SETTINGS, Pace
 from tests.awkward import awkward_tables
@@ -21,6 +22,7 @@ from tests.support import (
     case,
     column_of,
     failing_commits,
+    field,
     files_under,
     info,
     settings,
@@ -127,6 +129,33 @@ def test_a_batch_reads_only_its_own_months_of_a_store(spark, make_source, output
     assert column_of(report(spark, source, store=store), "case_no") == ["a", "new"]
 
 
+def test_recent_cases_are_reported_once_their_other_rows_arrive(spark, make_source, output):
+    def loaded(case_id, days):
+        return case(case_id, loaded_at=NOON + timedelta(days))
+
+    def reported():
+        rows = JOBS["stream_case_report"](spark, source, output, recheck_days=7)
+        return column_of(rows, "case_no")
+
+    source = make_source(
+        case_info=[info("prompt"), info("late field")],
+        case_fields=[field("late field", "Juridisk")],
+    )
+    assert reported() == []
+    first = loaded("prompt", 0), loaded("late field", 0), loaded("late address", -7)
+    add_rows(source, "cases", [*first, *first, loaded("given up", -8)])
+    assert reported() == ["prompt"]
+
+    add_rows(source, "case_info", [info("late address"), info("given up")])
+    add_rows(source, "case_fields", [field("late field", "Bolig")])
+    add_rows(source, "cases", [loaded("next", 30)])
+    for stop in (failing_commits("report"), stopping_before_progress_is_saved()):
+        with stop, pytest.raises(StreamingQueryException, match="made-up outage"):
+            reported()
+    assert reported() == ["late address", "late field", "prompt"]
+    assert column_of(StoredTable(spark, output, RECENT_CASES).read(), "case_id") == ["next"]
+
+
 def test_a_row_near_the_turn_of_a_month_spoils_no_older_match(spark, make_source, output):
     june = datetime(2024, 6, 1)
     early = info("a", loaded_at=june - timedelta(hours=1))
