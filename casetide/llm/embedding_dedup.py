@@ -3,6 +3,9 @@
 Equal vectors are hashed once, and a crowded bucket is cut into tiles of bounded size. A tile never
 emits its pairs: it reports how many links each vector has there, and a forest that connects them.
 
+A vector lies in dozens of tiles and has no link in most. So only its sketch, an eighth of the size,
+goes to all of them. The vector follows where the sketches cannot rule a link out.
+
 A large group of near copies is not compared pair by pair either. Vectors within half the allowed
 angle of one centre are all linked with each other, so they form a *clique* that is just counted.
 """
@@ -18,10 +21,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from casetide.llm.components import Forest, components
 from casetide.llm.cross_polytope import CrossPolytopes
-from casetide.llm.rows import key_of
+from casetide.llm.rows import key_of, with_fields
+from casetide.llm.sketches import expanded, sketched
 from casetide.llm.tasks import ship_package
 from casetide.operators.skew import look_up
 from casetide.sources.folders import materialize
@@ -32,6 +37,7 @@ MIN_BITS = 7
 HOMES_PER_BUCKET = 256
 TILE = ("length", "bucket", "low", "high")
 ROUNDING_MARGIN = 1e-9
+HASHES = pa.struct({"buckets": pa.list_(pa.int64()), "sketch": pa.binary(), "error": pa.float32()})
 
 LINKS = Table("links", {"node": "bigint", "root": "bigint", "links": "bigint"})
 """Some of a vector's links: how many they are, and a vector with which they connect it."""
@@ -80,9 +86,10 @@ def embedding_duplicates(
 
     families = _families(distinct, min_cosine, recall, probes)
     hashed = _hashed(distinct, families)
-    cliques = _cliques(hashed, min_cosine, slice_rows)
+    cliques = _cliques(hashed, distinct, min_cosine, slice_rows)
     tiles = _tiles(look_up(hashed, cliques.select("node", "root"), "node", "left"), slice_rows)
-    found = materialize(_verified(tiles, families, min_cosine)).unionByName(cliques)
+    candidates = _screened(tiles, families, min_cosine).join(distinct.drop("content"), "node")
+    found = materialize(_verified(candidates, families, min_cosine)).unionByName(cliques)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.selectExpr("node AS a", "root AS b")).join(links, "node")
     linked = distinct.join(groups, "node", "left").where("copies > 1 OR links > 0")
@@ -121,26 +128,30 @@ def _families(distinct: DataFrame, cosine: float, recall: float, probes: int) ->
 
 
 def _hashed(distinct: DataFrame, families: Families) -> DataFrame:
-    """A stored table of the vectors with all their ``buckets``."""
+    """A stored table of each ``node`` with the ``length`` and the ``HASHES`` of its vector."""
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        lengths, found = pc.list_value_length(vectors).to_numpy(), np.empty(len(vectors), object)
+    @F.arrow_udf(from_arrow_type(HASHES))
+    def hashes(vectors: pa.Array) -> pa.Array:
+        lengths, found = pc.list_value_length(vectors).to_numpy(), [None] * len(vectors)
         for length in np.unique(lengths).tolist():
-            rows = np.flatnonzero(lengths == length)
-            codes = families[_width(length)].buckets(_matrix(vectors.take(rows)))
-            for row, own in zip(rows, codes):
-                found[row] = own.ravel()
-        return pa.array(found, pa.list_(pa.int64()))
+            rows, family = np.flatnonzero(lengths == length), families[_width(length)]
+            matrix = _matrix(vectors.take(rows))
+            results = zip(rows, family.buckets(matrix), *sketched(matrix, family.width))
+            for row, buckets, sketch, error in results:
+                found[row] = buckets.ravel(), sketch.tobytes(), error
+        return pa.array(found, HASHES)
 
-    return materialize(distinct.drop("content").withColumn("buckets", buckets("vector")))
+    vectors = distinct.selectExpr("node", "vector", "size(vector) AS length")
+    return materialize(with_fields(vectors, hashes("vector")).drop("vector"))
 
 
 def _entries(hashed: DataFrame) -> DataFrame:
     return hashed.select("*", F.posexplode("buckets").alias("probe", "bucket")).drop("buckets")
 
 
-def _cliques(hashed: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
+def _cliques(
+    hashed: DataFrame, distinct: DataFrame, min_cosine: float, slice_rows: int
+) -> DataFrame:
     """The ``LINKS`` among vectors that lie close to the centre of their most crowded bucket."""
     sizes = _entries(hashed).groupBy("bucket").count()
     crowded = materialize(sizes.where(F.col("count") > slice_rows))
@@ -149,7 +160,7 @@ def _cliques(hashed: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame
 
     in_crowds = look_up(_entries(hashed.select("node", "buckets")), crowded, "bucket")
     fullest = in_crowds.groupBy("node").agg(F.expr("max((count, bucket)).bucket AS bucket"))
-    members = hashed.join(fullest, "node").select(
+    members = distinct.join(fullest, "node").select(
         "node", "copies", key_of("bucket", F.size("vector")).alias("crowd"), _direction("vector")
     )
     members = materialize(members)
@@ -172,7 +183,7 @@ def _direction(name: str) -> Column:
 
 
 def _tiles(hashed: DataFrame, slice_rows: int) -> DataFrame:
-    """Each vector once for every bucket it is in and for every tile that its slice is part of.
+    """Each sketch once for every bucket it is in and for every tile that its slice is part of.
 
     A bucket has as many slices as keep them near ``slice_rows``, and a tile for each two of them.
     Its largest clique gets the last slices to itself, and those need no tiles with each other.
@@ -202,14 +213,30 @@ def _tiles(hashed: DataFrame, slice_rows: int) -> DataFrame:
         )
     )
     return sliced.selectExpr(
-        *("node", "copies", "vector", "bucket", "probe", "slice"),
+        *("node", "length", "sketch", "error", "bucket", "probe", "slice"),
         "coalesce(root, node) AS clique",
-        "size(vector) AS length",
         "least(slice, other) AS low",
         "greatest(slice, other) AS high",
     )
 
 
+def _screened(tiles: DataFrame, families: Families, min_cosine: float) -> DataFrame:
+    """The rows that may have a link in their tile, without their sketches. No link is lost."""
+    kept = tiles.drop("sketch", "error").schema
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _runs(batches):
+            family, errors = families[_width(tile["length"][0].as_py())], tile["error"].to_numpy()
+            content = b"".join(tile["sketch"].to_numpy(zero_copy_only=False))
+            rounded = expanded(np.frombuffer(content, np.uint8).reshape(len(tile), -1))
+            widest = np.minimum(math.acos(min_cosine) + errors + errors.max(), math.pi)
+            left, right, _ = _close_pairs(tile, family, rounded, np.cos(widest))
+            if len(left):
+                yield tile.select(kept.names).take(np.union1d(left, right))
+
+    return _by_tile(tiles).mapInArrow(screen, kept)
+
+
 def _verified(tiles: DataFrame, families: Families, min_cosine: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in _runs(batches):
@@ -217,8 +244,11 @@ def _verified(tiles: DataFrame, families: Families, min_cosine: float) -> DataFr
             if found := _tile_links(tile, family, min_cosine):
                 yield pa.record_batch(found)
 
-    in_order = tiles.repartition(*TILE).sortWithinPartitions("bucket", *TILE)
-    return in_order.mapInArrow(verify, LINKS.schema)
+    return _by_tile(tiles).mapInArrow(verify, LINKS.schema)
+
+
+def _by_tile(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition(*TILE).sortWithinPartitions("bucket", *TILE)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,31 +267,44 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pieces)
 
 
-def _tile_links(tile: pa.RecordBatch, family: CrossPolytopes, min_cosine: float) -> dict | None:
-    """Compare the vectors that are at home in a tile's bucket with all in the other slice.
+def _close_pairs(
+    tile: pa.RecordBatch, family: CrossPolytopes, vectors: np.ndarray, min_cosines: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare the rows that are at home in a tile's bucket with all in the other slice.
 
-    Two vectors can meet in several buckets. Their link counts only in the lowest numbered one.
+    Returns the homes that reach their own least cosine with some row, those rows, and a matrix of
+    which does so with which. It has each pair once, and none within a clique.
     """
-    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
-    nodes, copies, cliques, slices, probes = (
-        tile[name].to_numpy() for name in ("node", "copies", "clique", "slice", "probe")
+    nodes, cliques, slices, probes = (
+        tile[name].to_numpy() for name in ("node", "clique", "slice", "probe")
     )
-    vectors, is_home = _matrix(tile["vector"]), probes % family.probes == 0
+    is_home = probes % family.probes == 0
     norms, homes = np.linalg.norm(vectors, axis=1), np.flatnonzero(is_home)
 
     close = np.empty((len(homes), len(vectors)), bool)
     for start in range(0, len(homes), HOMES_PER_BUCKET):
         rows = homes[start : start + HOMES_PER_BUCKET]
         cosines = vectors[rows] @ vectors.T / np.outer(norms[rows], norms)
-        close[start : start + len(rows)] = cosines >= min_cosine
+        close[start : start + len(rows)] = cosines >= min_cosines[rows, None]
     close &= (~is_home | (nodes[homes, None] < nodes)) & (cliques[homes, None] != cliques)
-    if low != high:
+    if tile["low"][0] != tile["high"][0]:
         close &= slices[homes, None] != slices
     left, right = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    return homes[left], right, close[np.ix_(left, right)]
+
+
+def _tile_links(tile: pa.RecordBatch, family: CrossPolytopes, min_cosine: float) -> dict | None:
+    """The ``LINKS`` of a tile, by exact cosines.
+
+    Two vectors can meet in several buckets. Their link counts only in the lowest numbered one.
+    """
+    vectors = _matrix(tile["vector"])
+    left, right, close = _close_pairs(tile, family, vectors, np.full(len(tile), min_cosine))
     if not len(left):
         return None
 
-    close, left = close[np.ix_(left, right)], homes[left]
+    bucket = tile["bucket"][0].as_py()
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     codes = np.split(family.buckets(vectors[np.concatenate([left, right])]), [len(left)])
     close &= ~(_met_before(*codes, bucket) | _met_before(*reversed(codes), bucket).T)
 

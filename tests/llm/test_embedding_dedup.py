@@ -9,6 +9,7 @@ from casetide.llm import embedding_dedup
 from casetide.llm.cross_polytope import CrossPolytopes, hadamard
 from casetide.llm.embedding_dedup import embedding_duplicates
 from casetide.llm.queries import embedding_groups
+from casetide.llm.sketches import expanded, sketched
 from tests.llm.support import smallest_reachable, table, with_clashing_columns, write_corpus
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -66,6 +67,30 @@ def test_calibrated_tables_reach_their_recall_and_probes_save_tables(width, bits
     assert family.tables < CrossPolytopes(width, bits, probes=1).calibrated(0.9, 0.99).tables
 
 
+@pytest.mark.parametrize(("length", "width"), [(2, 16), (64, 64), (768, 1_024)])
+def test_the_angle_of_two_sketches_is_off_by_at_most_their_errors(length, width):
+    def angles(rows):
+        return np.arccos(np.clip(unit(rows) @ unit(rows).T, -1, 1))
+
+    chance = np.random.default_rng(6)
+    plain, spiky = chance.normal(size=(100, length)), chance.standard_cauchy((100, length))
+    vectors = np.vstack([plain, -plain, spiky, np.eye(length)[:20], np.ones(length)])
+    sketches, errors = sketched(vectors, width)
+    assert sketches.nbytes == len(vectors) * width // 2 and errors.max() < 0.25
+    assert (abs(angles(expanded(sketches)) - angles(vectors)) <= errors[:, None] + errors).all()
+
+
+def test_only_vectors_with_a_close_partner_are_sent_to_their_tiles(spark):
+    chance = np.random.default_rng(7)
+    lone = unit(chance.normal(size=(1_000, 64)))
+    vectors = np.vstack([lone, turned(chance, lone[:10], 0.900001)])
+    with patch.object(embedding_dedup, "_verified", wraps=embedding_dedup._verified) as verified:
+        found = embedding_duplicates(table(spark, enumerate(vectors), SCHEMA))
+    assert sorted(found.collect()) == brute_force(vectors)
+    sent = {node for (node,) in verified.call_args.args[0].select("node").collect()}
+    assert sent == {*range(10), *range(1_000, 1_010)}
+
+
 def test_the_query_equals_brute_force(spark, vectors, tmp_path):
     rows = table(spark, enumerate(vectors), "vec_id bigint, embedding array<float>")
     found = embedding_groups(spark, write_corpus(tmp_path, embeddings=rows))
@@ -82,9 +107,9 @@ def test_the_work_for_a_large_group_of_near_copies_is_in_step_with_its_size(spar
     chance = np.random.default_rng(5)
     lone = unit(chance.normal(size=(300, 64)))
     vectors = np.vstack([lone, turned(chance, np.tile(lone[0], (6_000, 1)), 0.99)])
-    with patch.object(embedding_dedup, "_verified", wraps=embedding_dedup._verified) as verified:
+    with patch.object(embedding_dedup, "_screened", wraps=embedding_dedup._screened) as screened:
         found = embedding_duplicates(table(spark, enumerate(vectors), SCHEMA), slice_rows=100)
-    tiles, families, _ = verified.call_args.args
+    tiles, families, _ = screened.call_args.args
     assert tiles.count() < 1.5 * len(vectors) * families[64].tables * families[64].probes
     assert dict(found.groupBy("n_links").count().collect()) == {0: 299, 6_000: 6_001}
     assert found.where("kept").count() == 300
