@@ -33,9 +33,14 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, from that of their files. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether, by the size of their files, all the rows together are less than one hot key."""
-    return _stored_bytes(rows) < hot_key_rows(rows.sparkSession) * STORED_BYTES_PER_ROW
+    return stored_bytes(rows) < hot_key_rows(rows.sparkSession) * STORED_BYTES_PER_ROW
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -82,7 +87,7 @@ def join_to_unique(
 
 def look_up(many: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """:func:`join_to_unique` for a stored table, broadcast whole if its bytes and rows are few."""
-    is_small = _stored_bytes(stored) <= MAX_BROADCAST_BYTES
+    is_small = stored_bytes(stored) <= MAX_BROADCAST_BYTES
     if is_small and stored.count() <= hot_key_rows(many.sparkSession):
         return many.join(F.broadcast(stored), key, how)
     return join_to_unique(many, stored, key, how)
@@ -126,10 +131,6 @@ def left_join_salted(key: str, *tables: DataFrame) -> DataFrame:
     return joined_plainly(split_hot(table, key, hot)[1] for table in tables).unionByName(joined)
 
 
-def _stored_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _shard_plan(key: str, tables: tuple[DataFrame, ...]) -> DataFrame:
     """For at most ``MAX_HOT_KEYS`` keys: which table deals, and over how many shards."""
     spark = tables[0].sparkSession
