@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from casetide.llm.components import Forest, components
 from casetide.llm.cross_polytope import CrossPolytopes
-from casetide.llm.rows import key_of, with_fields
+from casetide.llm.rows import with_fields
 from casetide.llm.sketches import expanded, sketched
 from casetide.llm.tasks import ship_package
 from casetide.operators.skew import look_up
@@ -35,6 +35,7 @@ from casetide.sources.tables import Table
 MIN_WIDTH = 16
 MIN_BITS = 7
 HOMES_PER_BUCKET = 256
+CROWD_ROWS = 64
 TILE = ("length", "bucket", "low", "high")
 ROUNDING_MARGIN = 1e-9
 HASHES = pa.struct({"buckets": pa.list_(pa.int64()), "sketch": pa.binary(), "error": pa.float32()})
@@ -86,7 +87,8 @@ def embedding_duplicates(
 
     families = _families(distinct, min_cosine, recall, probes)
     hashed = _hashed(distinct, families)
-    cliques = _cliques(hashed, distinct, min_cosine, slice_rows)
+    centres = _centres(hashed, distinct, probes, min(slice_rows, CROWD_ROWS))
+    cliques = _cliques(hashed, distinct, centres, families, min_cosine)
     tiles = _tiles(look_up(hashed, cliques.select("node", "root"), "node", "left"), slice_rows)
     candidates = _screened(tiles, families, min_cosine).join(distinct.drop("content"), "node")
     found = materialize(_verified(candidates, families, min_cosine)).unionByName(cliques)
@@ -149,29 +151,49 @@ def _entries(hashed: DataFrame) -> DataFrame:
     return hashed.select("*", F.posexplode("buckets").alias("probe", "bucket")).drop("buckets")
 
 
+def _centres(hashed: DataFrame, distinct: DataFrame, probes: int, least: int) -> DataFrame | None:
+    """A stored table of each ``crowd`` with its ``count`` and ``centre``, if there is any.
+
+    A crowd is at least so many vectors with the same homes in the first two tables, which unrelated
+    ones seldom have. It may be only a part of its group, but its mean is near that of the whole.
+    """
+    homes = hashed.selectExpr("node", f"xxhash64(length, buckets[0], get(buckets, {probes})) crowd")
+    crowds = materialize(homes.groupBy("crowd").count().where(F.col("count") >= least))
+    if crowds.isEmpty():
+        return None
+    members = look_up(homes, crowds, "crowd").join(distinct, "node")
+    members = members.select("crowd", "count", _direction("vector"))
+    mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
+    means = members.groupBy("crowd", "count").agg(mean.alias("centre"))
+    means = means.where("exists(centre, part -> part != 0)")
+    return materialize(means.select("crowd", "count", _direction("centre")))
+
+
 def _cliques(
-    hashed: DataFrame, distinct: DataFrame, min_cosine: float, slice_rows: int
+    hashed: DataFrame,
+    distinct: DataFrame,
+    centres: DataFrame | None,
+    families: Families,
+    min_cosine: float,
 ) -> DataFrame:
-    """The ``LINKS`` among vectors that lie close to the centre of their most crowded bucket."""
-    sizes = _entries(hashed).groupBy("bucket").count()
-    crowded = materialize(sizes.where(F.col("count") > slice_rows))
-    if crowded.isEmpty():
-        return LINKS.empty(hashed.sparkSession)
+    """The ``LINKS`` among vectors that lie close to the same centre.
 
-    in_crowds = look_up(_entries(hashed.select("node", "buckets")), crowded, "bucket")
-    fullest = in_crowds.groupBy("node").agg(F.expr("max((count, bucket)).bucket AS bucket"))
-    members = distinct.join(fullest, "node").select(
-        "node", "copies", key_of("bucket", F.size("vector")).alias("crowd"), _direction("vector")
-    )
-    members = materialize(members)
-    mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
-    centres = members.groupBy("crowd").agg(mean.alias("centre"))
-    centres = materialize(centres.select("crowd", _direction("centre")))
+    The centres are hashed too. A vector tries that of the largest crowd in each of its buckets, and
+    joins the largest that is close enough. So a group ends in one clique, whatever its homes.
+    """
+    if centres is None:
+        return LINKS.empty(hashed.sparkSession)
+    placed = _hashed(centres.selectExpr("crowd AS node", "centre AS vector"), families)
+    offers = _entries(placed.selectExpr("node AS crowd", "buckets").join(centres, "crowd"))
+    largest = F.expr("max((count, crowd)).crowd AS crowd")
+    offers = materialize(offers.groupBy("bucket").agg(largest))
+    near = look_up(_entries(hashed), offers, "bucket").select("node", "crowd").distinct()
+    near = near.join(distinct, "node").select("node", "copies", "crowd", _direction("vector"))
 
     cosine = F.expr("aggregate(zip_with(vector, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)")
     is_inside = cosine >= math.cos(math.acos(min_cosine) / 2) + ROUNDING_MARGIN
-    inside = look_up(members, centres, "crowd").where(is_inside)
-    inside = materialize(inside.select("crowd", "node", "copies"))
+    inside = look_up(near, centres, "crowd").where(is_inside)
+    inside = materialize(inside.groupBy("node", "copies").agg(largest))
     totals = inside.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
     counted = look_up(inside, materialize(totals), "crowd")
     return materialize(counted.selectExpr("node", "root", "n - copies AS links"))

@@ -115,6 +115,18 @@ def test_the_work_for_a_large_group_of_near_copies_is_in_step_with_its_size(spar
     assert found.where("kept").count() == 300
 
 
+def test_a_group_that_shares_no_single_bucket_is_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MIN_BITS", 21)
+    chance = np.random.default_rng(8)
+    vectors = turned(chance, np.tile(unit(chance.normal(size=64)), (1_500, 1)), 0.985)
+    with patch.object(embedding_dedup, "_screened", side_effect=InterruptedError) as screened:
+        with pytest.raises(InterruptedError):
+            embedding_duplicates(table(spark, enumerate(vectors), SCHEMA), probes=2, slice_rows=20)
+    tiles = screened.call_args.args[0].select("node", "bucket", "clique").distinct()
+    assert tiles.groupBy("bucket").count().where(f"count = {len(vectors)}").isEmpty()
+    assert tiles.select("clique").distinct().collect() == [(0,)]
+
+
 def test_odd_vectors_repeats_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 2.0]), (None, None)]
