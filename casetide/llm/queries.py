@@ -13,7 +13,7 @@ from casetide.llm import licenses, mixing, quality_classifier, quality_rules, sh
 from casetide.llm.embedding_dedup import embedding_duplicates
 from casetide.llm.line_dedup import delete_common_blocks
 from casetide.llm.simhash import with_duplicate_groups
-from casetide.llm.tasks import utf8
+from casetide.llm.tasks import spread, utf8
 from casetide.llm.tokenization import with_token_ids
 from casetide.sources.folders import SharedPath, materialize
 from casetide.sources.tables import Table
@@ -43,6 +43,11 @@ def default_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """All documents, in enough tasks for heavy work on their texts."""
+    return spread(DOCUMENTS.read(spark, corpus))
+
+
 def document_shards(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's place in 16 equally long shards, ordered by language, source and length."""
     docs = DOCUMENTS.read(spark, corpus).withColumns(
@@ -67,7 +72,7 @@ def document_shards(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's statistics, and whether the quality rules keep it."""
-    measured = quality_rules.with_statistics(DOCUMENTS.read(spark, corpus)).drop("text")
+    measured = quality_rules.with_statistics(read_documents(spark, corpus)).drop("text")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = quality_rules.with_verdicts(measured)
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
@@ -87,7 +92,7 @@ def archived_pages(spark: SparkSession, corpus: str, output: str | None = None)
 
 def license_notices(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's licence notices. The base ones name a common licence without any error."""
-    scanned = licenses.with_notices(DOCUMENTS.read(spark, corpus))
+    scanned = licenses.with_notices(read_documents(spark, corpus))
     phrases = [notice.phrase for notice in licenses.BASE_NOTICES]
     base = F.filter("notices", lambda found: (found["edits"] == 0) & found["phrase"].isin(phrases))
     return scanned.withColumn("base", base).selectExpr(
@@ -110,7 +115,7 @@ def embedding_groups(spark: SparkSession, corpus: str) -> DataFrame:
 
 def balanced_mix(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's rate and draw in a mix that is balanced by source, language and topic."""
-    profiled = mixing.with_tokens_and_topic(DOCUMENTS.read(spark, corpus)).drop("text", "n_chars")
+    profiled = mixing.with_tokens_and_topic(read_documents(spark, corpus)).drop("text", "n_chars")
     sampled = mixing.with_sample(profiled, BALANCED_MIX, MIXED_TOKEN_SHARE)
     return sampled.withColumn("kept", F.col("copies") > 0)
 
@@ -125,18 +130,18 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     docs = DOCUMENTS.read(spark, corpus)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     network = quality_classifier.train_classifier(docs, LABELS.read(spark, corpus).where(~held_out))
-    return quality_classifier.with_score(docs, network).select(
+    return quality_classifier.with_score(spread(docs), network).select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
     )
 
 
 def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's fingerprint, and its group by links of up to three differing bits."""
-    docs = DOCUMENTS.read(spark, corpus).select("doc_id", "text")
+    docs = read_documents(spark, corpus).select("doc_id", "text")
     return with_duplicate_groups(docs, shingle_words=3, max_distance=3, keep_text=False)
 
 
 def token_ids(spark: SparkSession, corpus: str, model_file: str | None = None) -> DataFrame:
     """Each document's token ids, whether SentencePiece agrees, and whether they decode to it."""
-    docs = DOCUMENTS.read(spark, corpus).select("doc_id", "text")
+    docs = read_documents(spark, corpus).select("doc_id", "text")
     return with_token_ids(docs, model_file or default_model_file()).drop("text")

@@ -9,16 +9,20 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from casetide.operators.skew import stored_bytes
 from casetide.sources.folders import SharedPath
 
 PACKAGE = Path(__file__).resolve().parents[1]
 ARCHIVE = f"{PACKAGE.name}.zip"
 SLICE_BYTES = 1 << 20
+ROW_GROUP_BYTES = 128 << 20
+MIN_SPREAD_GAIN = 4
+"""Shuffling texts pays only if at least so many times as many tasks then work on them."""
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -35,6 +39,20 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(path.uri)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """The same rows, dealt over the cores if their files would leave most of those idle.
+
+    One task reads a whole Parquet row group, which can be minutes of work for Python. A table with
+    enough row groups, as any large one has, is not shuffled.
+    """
+    size = stored_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // SLICE_BYTES)
+    few = tasks // MIN_SPREAD_GAIN
+    if size <= few * ROW_GROUP_BYTES and 0 < len(scan.inputFiles()) <= few:
+        return scan.repartition(tasks)
+    return scan
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes; null has none."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -3,14 +3,17 @@
 import random
 from bisect import bisect_right
 from itertools import accumulate, pairwise
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from casetide.llm.components import components
 from casetide.llm.ordering import step_function, with_offset
 from casetide.llm.queries import archived_pages, deduplicated_lines, document_shards
-from casetide.llm.tasks import over_slices
+from casetide.llm.tasks import over_slices, spread
+from casetide.sources.folders import materialize
 from tests.llm.support import smallest_reachable, table
 from tests.support import column_of, sample_source, settings
 
@@ -50,6 +53,18 @@ def test_shuffles_that_are_lost_and_redone_give_the_same_rows(spark, query):
     assert sorted(result.collect()) == before
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "n_files", "n_tasks"),
+    [(50_000, 1, 4), (50_000, 2, None), (9, 1, None), (0, 1, None)],
+)
+def test_only_much_text_in_few_files_is_spread(spark, n_rows, n_files, n_tasks):
+    scan = materialize(spark.range(0, n_rows, 1, n_files).selectExpr("sha2(string(id), 512) text"))
+    with patch.object(SparkContext, "defaultParallelism", 4):
+        dealt = spread(scan)
+    assert (None if dealt is scan else dealt.rdd.getNumPartitions()) == n_tasks
+    assert column_of(dealt, "text") == column_of(scan, "text")
+
+
 def test_python_sees_whole_texts_in_bounded_slices(spark):
     texts = spark.range(0, 100, 1, 1).selectExpr("repeat('x', if(id = 50, 5000, 100)) AS text")
     held = over_slices("text", "int", lambda part: [len(part)] * len(part), slice_bytes=1_000)
