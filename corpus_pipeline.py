@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casetide.llm import line_dedup, mixing, quality_rules, simhash, tokenization
 from casetide.llm.queries import BALANCED_MIX, DOCUMENTS, MIXED_TOKEN_SHARE, default_model_file
+from casetide.llm.tasks import spread
 from casetide.session import create_session
 from casetide.sources.folders import materialize, temporary_steps
 
@@ -65,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs = spread(DOCUMENTS.read(spark, sf_dir))
     for _, stage in STAGES:
         with temporary_steps():
             docs = materialize(stage(spark, docs, sf_dir), lasting=True)
