@@ -91,6 +91,7 @@ def embedding_duplicates(
     cliques = _cliques(hashed, distinct, centres, families, min_cosine)
     tiles = _tiles(look_up(hashed, cliques.select("node", "root"), "node", "left"), slice_rows)
     candidates = _screened(tiles, families, min_cosine).join(distinct.drop("content"), "node")
+    candidates = candidates.join(hashed.select("node", "buckets"), "node")
     found = materialize(_verified(candidates, families, min_cosine)).unionByName(cliques)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.selectExpr("node AS a", "root AS b")).join(links, "node")
@@ -327,8 +328,9 @@ def _tile_links(tile: pa.RecordBatch, family: CrossPolytopes, min_cosine: float)
 
     bucket = tile["bucket"][0].as_py()
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    codes = np.split(family.buckets(vectors[np.concatenate([left, right])]), [len(left)])
-    close &= ~(_met_before(*codes, bucket) | _met_before(*reversed(codes), bucket).T)
+    codes = tile["buckets"].flatten().to_numpy().reshape(len(tile), family.tables, -1)
+    close &= ~_met_before(codes[left], codes[right], bucket)
+    close &= ~_met_before(codes[right], codes[left], bucket).T
 
     links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
     for start in range(0, len(left), HOMES_PER_BUCKET):
