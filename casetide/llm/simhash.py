@@ -45,10 +45,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of :func:`with_duplicate_groups`: that with the smallest id.
 
-    Of repeated rows one stays. Rows with a null ``doc_id`` all stay.
+    Of repeated rows one stays. If that id is used for several texts, one row per fingerprint stays,
+    so that none is lost to an unrelated text. Rows with a null ``doc_id`` all stay.
     """
     grouped = _grouped(docs, shingle_words, max_distance, keep_text=True)
-    leaders = grouped.where("id = group").dropDuplicates(["id"])
+    leaders = grouped.where("id = group").dropDuplicates(["id", "key"])
     return unpack(grouped.where("group IS NULL").unionByName(leaders))
 
 

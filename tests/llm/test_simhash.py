@@ -100,5 +100,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert len(groups) == len(rows) and dict(groups) == {2: 2, 3: 2, 5: 5, 6: 5, None: None, 7: 7}
 
 
+def test_no_text_is_lost_to_an_unrelated_one_with_the_same_id(spark):
+    first, second = prose("first", 60), prose("second", 60)
+    docs = documents(spark, [(1, first), (1, second), (2, first), (3, second)])
+    kept = drop_near_duplicates(docs).select("doc_id", "text").collect()
+    assert sorted(kept) == sorted([(1, first), (1, second)])
+
+
 def test_no_documents_give_no_groups(spark):
     assert with_duplicate_groups(documents(spark, [])).isEmpty()
