@@ -28,6 +28,8 @@ from casetide.llm.cross_polytope import CrossPolytopes
 from casetide.llm.rows import with_fields
 from casetide.llm.sketches import expanded, sketched
 from casetide.llm.tasks import ship_package
+from casetide.operators.frames import stack
+from casetide.operators.narrowing import narrowed_to
 from casetide.operators.skew import look_up
 from casetide.sources.folders import materialize
 from casetide.sources.tables import Table
@@ -65,37 +67,32 @@ def embedding_duplicates(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Rows that repeat an id count once, with the largest
     usable vector. Null ids give one row without links. Other columns are ignored. An empty table
-    gives no rows.
+    gives no rows. The vectors are read twice, so store them first if they are costly to compute.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must be in (0, 1] and the recall in (0, 1)")
     ship_package(embeddings.sparkSession)
 
-    values = F.col(vector).cast("array<double>")
-    # Null, infinite and NaN components all fail the first test.
-    finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
-    usable = finite & F.exists(values, lambda value: value != 0) & F.col(id_column).isNotNull()
-    items = embeddings.groupBy(F.col(id_column).cast("long").alias("id")).agg(
-        F.max(F.when(usable, F.col(vector))).alias("vector")
-    )
-    items = materialize(items.withColumn("content", _content_key(F.col("vector"))))
-    distinct = materialize(
-        items.where("vector IS NOT NULL")
+    rows = embeddings.select(F.col(id_column).cast("long"), _usable(vector)).toDF("id", "vector")
+    rows = _one_per_id(rows).withColumn("content", _content_key(F.col("vector")))
+    items = materialize(rows.selectExpr("id", "content", "array_size(vector) AS length"))
+    distinct = (
+        rows.where("vector IS NOT NULL")
         .groupBy("content", "vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
 
-    families = _families(distinct, min_cosine, recall, probes)
-    hashed = _hashed(distinct, families)
-    centres = _centres(hashed, distinct, probes, min(slice_rows, CROWD_ROWS))
-    cliques = _cliques(hashed, distinct, centres, families, min_cosine)
-    tiles = _tiles(look_up(hashed, cliques.select("node", "root"), "node", "left"), slice_rows)
-    candidates = _screened(tiles, families, min_cosine).join(distinct.drop("content"), "node")
-    candidates = candidates.join(hashed.select("node", "buckets"), "node")
+    families = _families(items, min_cosine, recall, probes)
+    hashed = materialize(_with_hashes(distinct, families))
+    centres = _centres(hashed, probes, min(slice_rows, CROWD_ROWS))
+    cliques = _cliques(hashed, centres, families, min_cosine)
+    sketches = hashed.drop("content", "copies", "vector")
+    tiles = _tiles(look_up(sketches, cliques.select("node", "root"), "node", "left"), slice_rows)
+    candidates = _fetched(_screened(tiles, families, min_cosine), hashed)
     found = materialize(_verified(candidates, families, min_cosine)).unionByName(cliques)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.selectExpr("node AS a", "root AS b")).join(links, "node")
-    linked = distinct.join(groups, "node", "left").where("copies > 1 OR links > 0")
+    linked = hashed.join(groups, "node", "left").where("copies > 1 OR links > 0")
     linked = linked.selectExpr(
         "content",
         "copies - 1 + coalesce(links, 0) AS n_links",
@@ -109,6 +106,28 @@ def embedding_duplicates(
     )
 
 
+def _usable(vector: str) -> Column:
+    """The vector if it has a direction, and else null."""
+    values = F.col(vector).cast("array<double>")
+    peak = F.greatest(F.array_max(values), -F.array_min(values))
+    # The search gives null, and so fails the test too, if a component is null.
+    is_whole = ~F.array_contains(values, math.nan)
+    return F.when(is_whole & (peak > 0) & (peak < math.inf), F.col(vector))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Each ``id`` with its largest ``vector``, and a null id with none.
+
+    The ids are counted first, so that no vector is shuffled where they are unique.
+    """
+    repeated = materialize(rows.groupBy("id").count().where("count > 1 OR id IS NULL").select("id"))
+    if repeated.isEmpty():
+        return rows
+    single = look_up(rows.where("id IS NOT NULL"), repeated, "id", "anti")
+    others = stack([look_up(rows, repeated, "id", "semi"), repeated]).groupBy("id")
+    return materialize(single.unionByName(others.agg(F.max("vector").alias("vector"))))
+
+
 def _content_key(vector: Column) -> Column:
     """128 bits of a vector's hash, so that copies are found without joining on whole vectors."""
     halves = (F.hex(F.xxhash64(F.lit(seed), vector)) for seed in (1, 2))
@@ -119,19 +138,20 @@ def _width(length: int) -> int:
     return max(MIN_WIDTH, 1 << (length - 1).bit_length())
 
 
-def _families(distinct: DataFrame, cosine: float, recall: float, probes: int) -> Families:
+def _families(items: DataFrame, cosine: float, recall: float, probes: int) -> Families:
     """Hash tables that suit the number of vectors of each width, of which there are under 32."""
-    width_bits = F.length(F.bin(F.greatest(F.size("vector"), F.lit(MIN_WIDTH)) - 1))
+    width_bits = F.length(F.bin(F.greatest("length", F.lit(MIN_WIDTH)) - 1))
+    widths = items.where("content IS NOT NULL").groupBy(width_bits)
     families = {}
-    for exponent, n_vectors in distinct.groupBy(width_bits).count().collect():
+    for exponent, n_vectors in widths.agg(F.approx_count_distinct("content")).collect():
         bits = max(MIN_BITS, (n_vectors // HOMES_PER_BUCKET).bit_length())
         family = CrossPolytopes(1 << exponent, bits, probes)
         families[family.width] = family.calibrated(cosine, recall)
     return families
 
 
-def _hashed(distinct: DataFrame, families: Families) -> DataFrame:
-    """A stored table of each ``node`` with the ``length`` and the ``HASHES`` of its vector."""
+def _with_hashes(items: DataFrame, families: Families) -> DataFrame:
+    """Add the ``length`` and the ``HASHES`` of each ``vector``."""
 
     @F.arrow_udf(from_arrow_type(HASHES))
     def hashes(vectors: pa.Array) -> pa.Array:
@@ -144,26 +164,33 @@ def _hashed(distinct: DataFrame, families: Families) -> DataFrame:
                 found[row] = buckets.ravel(), sketch.tobytes(), error
         return pa.array(found, HASHES)
 
-    vectors = distinct.selectExpr("node", "vector", "size(vector) AS length")
-    return materialize(with_fields(vectors, hashes("vector")).drop("vector"))
+    return with_fields(items.withColumn("length", F.size("vector")), hashes("vector"))
+
+
+def _fetched(wanted: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Add each ``node``'s vector, buckets and copies. Few nodes need no shuffle of the others."""
+    wanted = materialize(wanted)
+    stored = hashed.select("node", "vector", "buckets", "copies")
+    (needed,) = narrowed_to(wanted.select("node").distinct(), ["node"], stored)
+    return wanted.join(needed, "node")
 
 
 def _entries(hashed: DataFrame) -> DataFrame:
     return hashed.select("*", F.posexplode("buckets").alias("probe", "bucket")).drop("buckets")
 
 
-def _centres(hashed: DataFrame, distinct: DataFrame, probes: int, least: int) -> DataFrame | None:
+def _centres(hashed: DataFrame, probes: int, least: int) -> DataFrame | None:
     """A stored table of each ``crowd`` with its ``count`` and ``centre``, if there is any.
 
     A crowd is at least so many vectors with the same homes in the first two tables, which unrelated
     ones seldom have. It may be only a part of its group, but its mean is near that of the whole.
     """
-    homes = hashed.selectExpr("node", f"xxhash64(length, buckets[0], get(buckets, {probes})) crowd")
+    crowd = f"xxhash64(length, buckets[0], get(buckets, {probes})) AS crowd"
+    homes = hashed.selectExpr(crowd, "vector")
     crowds = materialize(homes.groupBy("crowd").count().where(F.col("count") >= least))
     if crowds.isEmpty():
         return None
-    members = look_up(homes, crowds, "crowd").join(distinct, "node")
-    members = members.select("crowd", "count", _direction("vector"))
+    members = look_up(homes, crowds, "crowd").select("crowd", "count", _direction("vector"))
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
     means = members.groupBy("crowd", "count").agg(mean.alias("centre"))
     means = means.where("exists(centre, part -> part != 0)")
@@ -171,11 +198,7 @@ def _centres(hashed: DataFrame, distinct: DataFrame, probes: int, least: int) ->
 
 
 def _cliques(
-    hashed: DataFrame,
-    distinct: DataFrame,
-    centres: DataFrame | None,
-    families: Families,
-    min_cosine: float,
+    hashed: DataFrame, centres: DataFrame | None, families: Families, min_cosine: float
 ) -> DataFrame:
     """The ``LINKS`` among vectors that lie close to the same centre.
 
@@ -184,12 +207,11 @@ def _cliques(
     """
     if centres is None:
         return LINKS.empty(hashed.sparkSession)
-    placed = _hashed(centres.selectExpr("crowd AS node", "centre AS vector"), families)
-    offers = _entries(placed.selectExpr("node AS crowd", "buckets").join(centres, "crowd"))
+    offers = _entries(_with_hashes(centres.withColumnRenamed("centre", "vector"), families))
     largest = F.expr("max((count, crowd)).crowd AS crowd")
     offers = materialize(offers.groupBy("bucket").agg(largest))
     near = look_up(_entries(hashed), offers, "bucket").select("node", "crowd").distinct()
-    near = near.join(distinct, "node").select("node", "copies", "crowd", _direction("vector"))
+    near = _fetched(near, hashed).select("node", "copies", "crowd", _direction("vector"))
 
     cosine = F.expr("aggregate(zip_with(vector, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)")
     is_inside = cosine >= math.cos(math.acos(min_cosine) / 2) + ROUNDING_MARGIN
