@@ -2,7 +2,10 @@
 
 import struct
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -76,6 +79,28 @@ class PieceModel:
         is_local = self.squeeze_spaces or not self.charsmap
         return self.dummy_prefix and is_local and not any(MARKER in text for text in inner)
 
+    def parts(self, text: str, least: int) -> Iterator[str]:
+        """Cut a text, after every ``least`` or more characters, where no piece reaches across.
+
+        Its ids are those of its parts, if only the first gets the dummy prefix. The text stays
+        whole for a model that normalises it or fuses unknown characters, as both look across cuts.
+        """
+        start, cut = 0, least
+        if self.byte_fallback and not self.charsmap and not self.squeeze_spaces:
+            marked = text.replace(" ", MARKER)
+            while cut < len(text):
+                if (marked[cut - 1], marked[cut]) in self._neighbours:
+                    cut += 1
+                else:
+                    yield text[start:cut]
+                    start, cut = cut, cut + least
+        yield text[start:]
+
+    @cached_property
+    def _neighbours(self) -> set[tuple[str, str]]:
+        spelled = (piece.text for piece in self.pieces if piece.kind != BYTE)
+        return {pair for text in spelled for pair in pairwise(text)}
+
     def tokenizer(self) -> Tokenizer:
         """The same normaliser, marker, pieces, byte fallback and ids, for ``tokenizers``."""
         names = list(map(self._name, self.pieces))
@@ -138,6 +163,12 @@ class PieceModel:
         )
 
 
+def without_dummy_prefix(content: bytes) -> bytes:
+    """The same model file for the middle of a text. A field that comes again overrides itself."""
+    setting = bytes([ADD_DUMMY_PREFIX << 3 | VARINT, False])
+    return content + bytes([NORMALIZER_SPEC << 3 | DELIMITED, len(setting)]) + setting
+
+
 def _piece(message: bytes) -> Piece:
     values = _last_values(message)
     (score,) = struct.unpack("<f", values.get(SCORE, bytes(4)))

@@ -3,11 +3,15 @@
 In most models no piece reaches over the start of a word. A text's ids are then just those of its
 words, so each worker encodes a word once and remembers it. That leaves the time to hold every word
 against SentencePiece itself and to decode it again. Other models get each text as one word.
+
+The library needs over a hundred bytes per character of a word, and a text without spaces, as in
+Chinese, is a single word. So a long word is encoded in parts, cut where that changes no id.
 """
 
 import os
-from functools import lru_cache
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, lru_cache
+from itertools import batched, groupby
 from operator import eq
 from pathlib import Path
 
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from casetide.llm.piece_model import MARKER, PieceModel
+from casetide.llm.piece_model import MARKER, PieceModel, without_dummy_prefix
 from casetide.llm.rows import with_fields
 from casetide.llm.tasks import over_slices, ship_package
 
@@ -29,6 +33,7 @@ SLICE_BYTES = 4 << 20
 REMEMBERED_WORDS = 750_000
 REMEMBERED_BYTES = 48 << 20
 BATCH = 1_000
+PART_CHARS = 256
 
 
 def with_token_ids(
@@ -72,14 +77,30 @@ def with_text(
     return encoded.withColumn("text", decode(ids))
 
 
-class Codec:
-    """A rebuilt tokenizer, SentencePiece to check it, and the words that both have seen."""
+class _CheckedTokenizer:
+    """A rebuilt tokenizer, and SentencePiece to check it."""
 
     def __init__(self, content: bytes):
-        model = PieceModel.parse(content)
-        self._by_words = model.keeps_words_apart
-        self._tokenizer = model.tokenizer()
+        self.model = PieceModel.parse(content)
+        self.rebuilt = self.model.tokenizer()
         self._original = SentencePieceProcessor(model_proto=content)
+
+    def encode(self, words: Sequence[str]) -> pa.StructArray:
+        """The fields of ``WORD`` for each word."""
+        encodings = self.rebuilt.encode_batch_fast(words, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        parity = map(eq, ids, self._original.encode(list(words), num_threads=1))
+        round_trip = map(eq, words, self.rebuilt.decode_batch(ids, skip_special_tokens=False))
+        return pa.array(list(zip(ids, parity, round_trip)), WORD)
+
+
+class Codec:
+    """Encodes and decodes whole texts, and remembers the words that it has seen."""
+
+    def __init__(self, content: bytes):
+        self._content = content
+        self._tokenizer = _CheckedTokenizer(content)
+        self._by_words = self._tokenizer.model.keeps_words_apart
         self._words, self._results = pa.array([], pa.binary()), pa.array([], WORD)
 
     def encode(self, texts: pa.BinaryArray) -> pa.StructArray:
@@ -89,7 +110,7 @@ class Codec:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         pa.default_memory_pool().release_unused()
-        new = map(self._encode_words, batched(numbered.dictionary[known:].to_pylist(), BATCH))
+        new = self._encode_words(numbered.dictionary[known:].to_pylist())
         results = pa.concat_arrays([self._results, *new])
         if known < REMEMBERED_WORDS and results.nbytes < REMEMBERED_BYTES:
             self._words, self._results = numbered.dictionary, results
@@ -107,7 +128,7 @@ class Codec:
         texts = []
         for start in range(0, len(sequences), BATCH):
             batch = sequences[start : start + BATCH].to_pylist()
-            texts += self._tokenizer.decode_batch([ids or [] for ids in batch])
+            texts += self._tokenizer.rebuilt.decode_batch([ids or [] for ids in batch])
         return pa.array(texts, pa.string(), mask=np.asarray(sequences.is_null()))
 
     def _cut(self, texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -130,13 +151,26 @@ class Codec:
         buffers = [None, pa.py_buffer(cuts), content]
         return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), cuts.searchsorted(ends)
 
-    def _encode_words(self, spaced: tuple[bytes, ...]) -> pa.StructArray:
-        words = [word[1:].decode(errors="replace") for word in spaced]
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        parity = map(eq, ids, self._original.encode(words, num_threads=1))
-        round_trip = map(eq, words, self._tokenizer.decode_batch(ids, skip_special_tokens=False))
-        return pa.array(list(zip(ids, parity, round_trip)), WORD)
+    def _encode_words(self, spaced: Iterable[bytes]) -> Iterator[pa.StructArray]:
+        words = (word[1:].decode(errors="replace") for word in spaced)
+        for is_long, run in groupby(words, lambda word: len(word) > PART_CHARS):
+            if is_long:
+                yield from map(self._encode_in_parts, run)
+            else:
+                yield from map(self._tokenizer.encode, batched(run, BATCH))
+
+    def _encode_in_parts(self, word: str) -> pa.StructArray:
+        parts = self._tokenizer.model.parts(word, PART_CHARS)
+        first = self._tokenizer.encode([next(parts)])
+        rest = (self._mid_word.encode(batch) for batch in batched(parts, BATCH))
+        ids, *checks = pa.concat_arrays([first, *rest]).flatten()
+        joined = pa.ListArray.from_arrays([0, len(ids.values)], ids.values)
+        passed = ([check.false_count == 0] for check in checks)
+        return pa.StructArray.from_arrays([joined, *passed], fields=list(WORD))
+
+    @cached_property
+    def _mid_word(self) -> _CheckedTokenizer:
+        return _CheckedTokenizer(without_dummy_prefix(self._content))
 
 
 def _read_model(model_file: str) -> bytes:

@@ -102,10 +102,32 @@ def test_the_public_model_agrees_on_runs_and_special_names(original, monkeypatch
     ],
     ids=str,
 )
-def test_every_kind_of_model_agrees(algorithm, options):
+@pytest.mark.parametrize("part_chars", [2, tokenization.PART_CHARS])
+def test_every_kind_of_model_agrees(algorithm, options, part_chars, monkeypatch):
+    monkeypatch.setattr(tokenization, "PART_CHARS", part_chars)
     assert_parity(model_of(algorithm, **options), random_texts(1_500))
 
 
+@pytest.mark.parametrize("part_chars", [1, tokenization.PART_CHARS])
+def test_texts_without_spaces_get_the_same_ids_in_parts(original, part_chars, monkeypatch):
+    monkeypatch.setattr(tokenization, "PART_CHARS", part_chars)
+    chance, content = random.Random(9), original.serialized_model_proto()
+    alphabets = "中文的一是了。😀", "abcdefABCDEF0123+/", ["the\n", "ab\r\n", "=" * 9, "<s>"]
+    texts = ["".join(chance.choices(alphabet, k=5_000)) for alphabet in alphabets]
+    model = PieceModel.parse(content)
+    assert all(len(part) < 500 for text in texts for part in model.parts(text, part_chars))
+
+    texts += [f"{texts[0]}  {texts[1]} ", " " * 700 + "x", "a" * 700]
+    found = assert_parity(content, texts).encode(pa.array([text.encode() for text in texts]))
+    assert all(found.field("round_trip").to_pylist())
+
+
+def test_one_part_that_does_not_come_back_marks_its_whole_text(original):
+    texts = pa.array([f"{'中' * 900}{middle}{'文' * 900}".encode() for middle in ("▁", "。")])
+    found = Codec(original.serialized_model_proto()).encode(texts)
+    assert found.field("round_trip").to_pylist() == [False, True]
+
+
 def test_a_piece_of_the_user_is_kept_whole_by_unigram_and_refused_for_bpe():
     own = [("[sep]", 0.0, proto.USER_DEFINED)]
     assert_parity(model_of(proto.UNIGRAM, more=own), random_texts(1_500))
