@@ -12,7 +12,8 @@ if one huge document overlaps thousands of others. The texts are shuffled once,
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from io import BytesIO
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -141,10 +142,9 @@ def _aligned(pairs: DataFrame, sections: DataFrame, overlap: Overlap) -> DataFra
 
 def _cut(text: bytes, overlap: Overlap) -> Iterator[tuple]:
     """The sections of a text, as in ``SECTIONS``."""
-    stripped = enumerate(map(bytes.strip, text.split(b"\n")))
-    lines = [(xxh3_128_digest(line), len(line.split()), at) for at, line in stripped if line]
-    for number, start in enumerate(range(0, len(lines), overlap.section_lines)):
-        own = lines[start : start + overlap.section_lines + overlap.passage_words - 1]
+    stripped = enumerate(map(bytes.strip, BytesIO(text)))
+    lines = ((xxh3_128_digest(line), len(line.split()), at) for at, line in stripped if line)
+    for number, own in enumerate(_windows(lines, overlap.section_lines, overlap.passage_words - 1)):
         digests, words, numbers = zip(*own)
         is_short = range(overlap.rare_line_words, overlap.passage_words).__contains__
         short_lines = {_key(digest) for digest, n_words, _ in own if is_short(n_words)}
@@ -152,6 +152,14 @@ def _cut(text: bytes, overlap: Overlap) -> Iterator[tuple]:
         yield number, (b"".join(digests), words, numbers), sorted(short_lines), sorted(passages)
 
 
+def _windows(items: Iterator, step: int, extra: int) -> Iterator[list]:
+    """Every ``step`` items with the ``extra`` ones that follow, holding no more than those."""
+    window = []
+    while window := window + list(islice(items, step + extra - len(window))):
+        yield window
+        window = window[step:]
+
+
 def _key(digests: bytes) -> int:
     return xxh3_64_intdigest(digests) - (1 << 63)
 
