@@ -141,7 +141,8 @@ def test_odd_vectors_repeats_and_clashing_columns(spark):
 
 
 def test_a_repeated_id_counts_with_its_largest_usable_vector(spark, as_if_large):
-    rows = [(1, [0.0, 1.0]), (1, [1.0, 0.0]), (1, [np.inf, 1.0]), (1, None), *[(2, [3.0, 0.1])] * 20]
+    rows = [(1, [0.0, 1.0]), (1, [1.0, 0.0]), (1, [np.inf, 1.0]), (1, None)]
+    rows += [(2, [3.0, 0.1])] * 20
     rows += [(3, [0.0, 1.0]), (4, [-np.inf, 1.0]), (5, [-1.0, 0.0]), (6, [-2.0, -0.0])]
     found = embedding_duplicates(table(spark, [*rows, (None, [1.0, 0.0])], SCHEMA)).collect()
     expected = {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (1, 5), 6: (1, 5), None: (0, None)}
