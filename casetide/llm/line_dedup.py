@@ -1,9 +1,9 @@
 """Deleting from each document the blocks of lines that it has in common with an earlier one.
 
-Documents overlap if they share a rare line. Each is aligned with the first document that has that
-line, not with all that do, so the pairs grow with the lines and never with their square. A
-frequent line, like a footer, is no sign of copying by itself. A whole passage is, however many
-documents have it, so every run of lines that is long enough is hashed and looked up as well.
+Documents overlap if they share a passage: a run of whole lines with enough words to be deleted.
+Every passage is hashed and looked up, however many documents have it. Each document is aligned with
+the first that has the passage, not with all that do, so the pairs grow with the lines and never
+with their square.
 
 Pairs are formed of sections of a few hundred lines, as hashes. That bounds what a pair costs even
 if one huge document overlaps thousands of others. The texts are shuffled once, to be edited.
@@ -29,7 +29,7 @@ from casetide.sources.folders import materialize
 DIGEST_BYTES = 16
 SECTIONS = (
     "array<struct<number: int, lines: struct<digests: binary, words: array<int>, "
-    "numbers: array<int>>, short_lines: array<bigint>, passages: array<bigint>>>"
+    "numbers: array<int>>, passages: array<bigint>>>"
 )
 
 
@@ -37,17 +37,8 @@ SECTIONS = (
 class Overlap:
     """What makes two documents overlap, and what of theirs is deleted."""
 
-    rare_line_words: int = 6
-    """A shorter line is too easily repeated by chance to pair documents."""
-
-    rare_line_holders: int = 16
-    """A line that more sections hold is not rare."""
-
-    passage_words: int = 25
-    """A run of lines this long pairs documents, and is deleted, however frequent it is."""
-
     block_words: int = 10
-    """An aligned block with fewer words stays."""
+    """A run of lines this long pairs documents, and is deleted, however frequent it is."""
 
     section_lines: int = 256
     """Sections overlap by one passage, so that none is lost at a cut."""
@@ -58,9 +49,10 @@ def delete_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
 
     Earlier means a smaller ``doc_id``. Lines are compared without the white space around them.
     Blank lines play no part, but go with a block that surrounds them. Every passage of whole lines
-    that an earlier document holds is deleted, also if it was moved or is repeated, and the first
-    document to hold a line always keeps it. A block has its ``first_line`` and ``last_line``,
-    from 0, and the ``source_id`` with which it was aligned. Blocks may overlap.
+    with at least ``block_words`` words that an earlier document holds is deleted, also if it was
+    moved or is repeated, and the first document to hold a line always keeps it. A block has its
+    ``first_line`` and ``last_line``, from 0, and the ``source_id`` with which it was aligned.
+    Blocks may overlap.
 
     Null and empty texts stay as they are, and a full copy becomes empty. Repeated rows get the same
     result, neither being earlier. A row with a null ``doc_id`` neither loses lines nor makes others
@@ -68,7 +60,7 @@ def delete_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     no rows.
     """
     sections = _sections(docs, overlap)
-    blocks = _aligned(_pairs(sections, overlap), sections, overlap)
+    blocks = _aligned(_pairs(sections), sections, overlap)
     edits = blocks.groupBy("doc").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
 
     packed = pack(docs, doc=_identity())
@@ -100,22 +92,12 @@ def _sections(docs: DataFrame, overlap: Overlap) -> DataFrame:
     return materialize(sections.dropDuplicates(["section", "doc"]))
 
 
-def _pairs(sections: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``section`` with every ``partner`` that is the first to hold a rare line or passage."""
-    hashes = sections.selectExpr(
-        "doc.id",
-        "section",
-        "size(passages) AS n_passages",
-        "posexplode(concat(passages, short_lines)) AS (place, hash)",
-    )
-    holders = hashes.groupBy("hash").agg(
-        F.count("*").alias("n"),
-        F.expr("bool_or(place < n_passages) AS is_passage"),
-        F.min("id").alias("first_id"),
-    )
-    telling = holders.where(f"n > 1 AND (n <= {overlap.rare_line_holders} OR is_passage)")
-    telling = materialize(telling.select("hash", "first_id"))
-    shared = materialize(look_up(hashes.select("hash", "id", "section"), telling, "hash"))
+def _pairs(sections: DataFrame) -> DataFrame:
+    """Each ``section`` with every ``partner`` that is the first to hold one of its passages."""
+    hashes = sections.selectExpr("explode(passages) AS hash", "doc.id", "section")
+    holders = hashes.groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
+    repeated = materialize(holders.where("n > 1").select("hash", "first_id"))
+    shared = materialize(look_up(hashes, repeated, "hash"))
 
     firsts = shared.where("id = first_id").groupBy("hash").agg(F.min("section").alias("partner"))
     pairs = look_up(shared.where("id > first_id"), materialize(firsts), "hash")
@@ -144,12 +126,10 @@ def _cut(text: bytes, overlap: Overlap) -> Iterator[tuple]:
     """The sections of a text, as in ``SECTIONS``."""
     stripped = enumerate(map(bytes.strip, BytesIO(text)))
     lines = ((xxh3_128_digest(line), len(line.split()), at) for at, line in stripped if line)
-    for number, own in enumerate(_windows(lines, overlap.section_lines, overlap.passage_words - 1)):
+    for number, own in enumerate(_windows(lines, overlap.section_lines, overlap.block_words - 1)):
         digests, words, numbers = zip(*own)
-        is_short = range(overlap.rare_line_words, overlap.passage_words).__contains__
-        short_lines = {_key(digest) for digest, n_words, _ in own if is_short(n_words)}
         passages = {_key(b"".join(digests[a:b])) for a, b in _passages(words, overlap)}
-        yield number, (b"".join(digests), words, numbers), sorted(short_lines), sorted(passages)
+        yield number, (b"".join(digests), words, numbers), sorted(passages)
 
 
 def _windows(items: Iterator, step: int, extra: int) -> Iterator[list]:
@@ -169,7 +149,7 @@ def _passages(words: Sequence[int], overlap: Overlap) -> list[tuple[int, int]]:
 
     Any longer run is covered by those that lie within it.
     """
-    before, least = list(accumulate(words, initial=0)), overlap.passage_words
+    before, least = list(accumulate(words, initial=0)), overlap.block_words
     runs = {(at, bisect_left(before, total + least)) for at, total in enumerate(before)}
     runs |= {(bisect_right(before, total - least) - 1, at) for at, total in enumerate(before)}
     return sorted((start, stop) for start, stop in runs if start >= 0 and stop <= len(words))

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pytest
+
 from casetide.llm.line_dedup import Overlap, delete_common_blocks
 from casetide.llm.patience import common_blocks
 from casetide.llm.queries import DOCUMENTS, deduplicated_lines
@@ -42,7 +44,7 @@ def assert_whole_and_sound(texts, rows):
             for stop in range(start + 1, min(start + 12, len(lines)) + 1):
                 numbers, run = zip(*lines[start:stop])
                 if first_holder.setdefault(run, row.doc_id) < row.doc_id:
-                    assert gone >= set(numbers) or len(words_of(" ".join(run))) < 25
+                    assert gone >= set(numbers) or len(words_of(" ".join(run))) < 10
 
 
 def test_unique_lines_anchor_the_alignment_rather_than_frequent_ones():
@@ -79,13 +81,24 @@ def test_copied_moved_and_repeated_blocks_go_from_the_later_document(spark):
     assert found[2].deleted_blocks == [(1, 4, 0)]
 
 
-def test_a_frequent_footer_stays_but_a_frequent_passage_goes(spark, either_size):
+@pytest.mark.parametrize(("footer", "left"), [("a", "a"), ("ab", "")])
+def test_frequent_lines_stay_only_if_they_are_less_than_a_block(spark, either_size, footer, left):
     def text(number, shared):
         return f"{prose(number, 30)}\n{text_of(shared)}".strip()
 
-    docs = documents(spark, [(n, text(n, "ab" if n % 2 else "cdef")) for n in range(80)])
+    docs = documents(spark, [(n, text(n, footer if n % 2 else "cdef")) for n in range(80)])
     found = [row.text for row in sorted(delete_common_blocks(docs).collect())]
-    assert found == [text(0, "cdef"), *(text(n, "ab" * (n % 2)) for n in range(1, 80))]
+    assert found[:2] == [text(0, "cdef"), text(1, footer)]
+    assert found[2:] == [text(n, left * (n % 2)) for n in range(2, 80)]
+
+
+@pytest.mark.parametrize("copies", [16, 17, 1_000])
+def test_a_short_block_goes_however_many_documents_hold_it(spark, copies):
+    blocks = [prose("ten", 10), text_of("ab"), prose("24", 24), prose("list", 10, line_words=1)]
+    own = [f"own {n}\n{prose('nine', 9)}" for n in range(copies * len(blocks))]
+    texts = [f"{blocks[n % len(blocks)]}\n{rest}" for n, rest in enumerate(own)]
+    found = sorted(delete_common_blocks(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found] == texts[: len(blocks)] + own[len(blocks) :]
 
 
 def test_no_passage_is_lost_among_frequent_lines_or_at_the_cuts_between_sections(spark):
