@@ -93,8 +93,9 @@ class ByteNetwork(NamedTuple):
             usual=np.zeros(FEATURES, np.float32),
         )
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-        for step, batch in enumerate(training.batches(len(chunks)), start=1):
-            rate = training.learning_rate * (1 - (step - 1) / training.steps)
+        batches = training.batches(len(chunks))
+        for step, batch in enumerate(batches, start=1):
+            rate = training.learning_rate * (1 - (step - 1) / len(batches))
             rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             gradients, features = network.gradients(chunks[batch], targets[batch])
             network.usual[:] += features.mean(axis=0) * max(1 / step, 0.05)

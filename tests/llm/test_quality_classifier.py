@@ -81,6 +81,16 @@ def test_training_sees_every_chunk(n_chunks):
     assert len(batches) >= BRIEF.steps and set(batches.flat) == set(range(n_chunks))
 
 
+def test_training_keeps_learning_in_the_steps_added_to_see_every_chunk():
+    texts = [(spam, prose)[n % 2](n, 40).encode() for n in range(1_000)]
+    labels, training = np.arange(len(texts)) % 2, Training(steps=30, batch=8)
+    network = ByteNetwork.trained(texts[:800], labels[:800], training)
+    assert np.mean((network.probabilities(texts[800:]) >= 0.5) == labels[800:]) >= 0.95
+
+    planned = ByteNetwork.trained(texts[:800], labels[:800], Training(steps=100, batch=8))
+    assert all(map(np.array_equal, network, planned))
+
+
 def test_training_learns_from_the_end_of_long_texts():
     start = prose("shared", 700)
     texts = [f"{start} {(spam, prose)[n % 2](n, 200)[:900]}".encode() for n in range(60)]
