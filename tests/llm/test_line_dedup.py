@@ -101,6 +101,13 @@ def test_a_short_block_goes_however_many_documents_hold_it(spark, copies):
     assert [row.text for row in found] == texts[: len(blocks)] + own[len(blocks) :]
 
 
+def test_a_block_goes_although_each_of_its_lines_first_occurs_elsewhere(spark):
+    docs = documents(spark, enumerate(map(text_of, ["Ax", "By", "CxyE", "DxyF"])))
+    found = sorted(delete_common_blocks(docs).collect())
+    assert [row.text for row in found] == list(map(text_of, ["Ax", "By", "CxyE", "DF"]))
+    assert found[3].deleted_blocks == [(1, 2, 2)]
+
+
 def test_no_passage_is_lost_among_frequent_lines_or_at_the_cuts_between_sections(spark):
     chance = random.Random(6)
     pool = [prose(n, size) for n, size in enumerate([0, 1, 3, 7, 7, 12, 12, 24])]
