@@ -10,7 +10,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -61,8 +61,9 @@ def write_archive(
     response and the others revisit it. Payloads are shuffled once.
 
     Null html is an empty payload, a null or empty URL is ``about:blank``, and a null id stays null.
-    Repeated rows give one record, no rows an empty manifest, and other columns are ignored. After
-    a failure, call it again with the same folder. A folder with a manifest is refused.
+    Repeated rows give a record each, alike but for the record id. No rows give an empty manifest,
+    and other columns are ignored. After a failure, call it again with the same folder. A folder
+    with a manifest is refused.
     """
     spark = pages.sparkSession
     if shards is not None and not 1 <= shards <= MAX_SHARDS:
@@ -176,12 +177,12 @@ def _revisits(index: DataFrame) -> DataFrame:
 
 def _members(rows: Iterable[dict], recorder: Recorder) -> Iterator[tuple[Page, bytes]]:
     for key, same in groupby(rows, itemgetter(*Page._fields)):
-        page, first = Page(*key), next(same)
-        if first["original"]:
-            payload = next(row["payload"] for row in same if not row["original"])
-            yield page, recorder.page(page, payload, page._replace(**first["original"]))
-        else:
-            yield page, recorder.page(page, first["payload"], None)
+        page, original, occurrences = Page(*key), None, count()
+        for row in same:
+            if row["original"]:
+                original = page._replace(**row["original"])
+            else:
+                yield page, recorder.page(page, row["payload"], original, next(occurrences))
 
 
 def _write_shard(

@@ -22,7 +22,7 @@ class DamagedArchive(ValueError):
 
 
 class Page(NamedTuple):
-    """What identifies a record. ``digest`` is the SHA-1 of the payload in hex."""
+    """What identifies a page. ``digest`` is the SHA-1 of the payload in hex."""
 
     url: str | None
     page_id: int | None
@@ -46,8 +46,13 @@ class Recorder:
         block = b"software: casetide\r\nformat: WARC File Format 1.1\r\n"
         return self._member("warcinfo", (shard, part), fields, block)
 
-    def page(self, page: Page, payload: bytes, original: Page | None) -> bytes:
-        """A response, or with an ``original`` a revisit, which keeps only the HTTP headers."""
+    def page(self, page: Page, payload: bytes, original: Page | None, occurrence: int = 0) -> bytes:
+        """A response, or with an ``original`` a revisit, which keeps only the HTTP headers.
+
+        ``occurrence`` counts the earlier records of the same page, so that each has its own id.
+        A revisit refers to the first record of its original.
+        """
+        identity = (*page, occurrence) if occurrence else page
         http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
         head = _head("HTTP/1.1 200 OK", http)
         fields = {
@@ -57,7 +62,7 @@ class Recorder:
             "Content-Type": "application/http; msgtype=response",
         }
         if original is None:
-            return self._member("response", page, fields, head + payload)
+            return self._member("response", identity, fields, head + payload)
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
             "WARC-Refers-To": self._record_id(original),
@@ -65,7 +70,7 @@ class Recorder:
             "WARC-Refers-To-Date": self.date,
             "Refers-To-Page-ID": original.page_id,
         }
-        return self._member("revisit", page, fields, head)
+        return self._member("revisit", identity, fields, head)
 
     def _record_id(self, identity: tuple) -> str:
         return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ascii((self.date, *identity)))}>"

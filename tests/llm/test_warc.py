@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import zlib
+from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
 
@@ -97,11 +98,26 @@ def test_a_changed_payload_is_noticed(spark, output):
         read_archive(spark, output).collect()
 
 
-def test_repeated_rows_give_one_record_and_a_null_id_stays(spark, output):
+def test_repeated_rows_give_a_record_each_and_a_null_id_stays(spark, output):
     rows = [(1, None, "x" * 1_000), (2, None, "x" * 1_000), (None, "u", "x" * 1_000)] * 2
     write_archive(with_clashing_columns(table(spark, rows, PAGES.schema), "digest"), output)
     found = read_archive(spark, output).select("page_id", "refers_to").collect()
-    assert len(found) == 3 and dict(found) == {1: 2, 2: None, None: 2}
+    assert Counter(found) == {(1, 2): 2, (2, None): 2, (None, 2): 2}
+
+    records = [headers for file in archives_in(output).values() for headers in members_of(file)]
+    kinds = {headers["WARC-Record-ID"]: headers["WARC-Type"] for headers in records}
+    assert len(kinds) == len(records)
+    assert {kinds[h["WARC-Refers-To"]] for h in records if "WARC-Profile" in h} == {"response"}
+
+
+def test_the_query_matches_its_sql_on_repeated_rows(spark, tmp_path):
+    rows = [(1, "a", "x" * 1_000), (2, "b", "x" * 1_000), (3, "c", "short"), (4, None, None)] * 3
+    corpus = write_corpus(tmp_path, pages=table(spark, rows, PAGES.schema))
+    connection = duckdb.connect()
+    connection.read_parquet(f"{corpus}/pages.parquet/*.parquet").create_view("pages")
+    found = archived_pages(spark, corpus).collect()
+    assert len(found) == len(rows)
+    assert Counter(found) == Counter(connection.sql(ARCHIVED_PAGES).fetchall())
 
 
 def test_no_pages_give_an_empty_archive(spark, output):
