@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from casetide.defaults import HOLD_OUT_FROM
 from casetide.functions.dates import as_date, midnight
 from casetide.learning.terms import words
-from casetide.operators.skew import join_to_unique, look_up
+from casetide.operators.frames import stack
+from casetide.operators.skew import hot_key_rows, join_to_unique, look_up
+from casetide.session import shuffle_partitions
 from casetide.sources.folders import materialize
 from casetide.sources.tables import CASE_INFO, CASES
 
@@ -19,6 +21,12 @@ that was seen once says little, and no term has to be left out for being rare.""
 EVERY_CASE = ""
 """A term that all cases have. It makes the commonest type a candidate for each."""
 
+MAX_BROADCAST_WEIGHTS = 2_000_000
+"""How much of the model every executor gets, at 16 bytes a weight. The rest is joined."""
+
+VOTES_PER_TASK = 1_000_000
+"""About how many weights one task adds up, so that its sums fit in memory."""
+
 
 def case_type_classifier(
     spark: SparkSession, source: str, hold_out_from: date | str = HOLD_OUT_FROM
@@ -67,34 +75,59 @@ def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
         unknown = "string(NULL) AS predicted_type", "double(NULL) AS confidence"
         return others.selectExpr("*", *unknown)
 
+    typed = training.withColumnRenamed("label", "type")
+    shares = typed.groupBy("type").agg((F.count("*") / n_cases).alias("share"))
+    shares = materialize(shares.withColumn("type_no", F.monotonically_increasing_id()))
     terms = F.explode(F.array_append("terms", EVERY_CASE)).alias("term")
-    uses = others.select("case_id", "label", terms)
-    votes = join_to_unique(uses, _model(training, n_cases), "term")
+    votes = _votes(others.select("case_id", "label", terms), _model(typed, shares))
+    sums = votes.groupBy("case_id", "label", "type_no").agg(F.sum("weight").alias("weight"))
     unseen = "greatest(1 - aggregate(types.share, 0D, (a, b) -> a + b), 0) * exp(-types[0].score)"
     odds = f"aggregate(types.score, {unseen}, (total, own) -> total + exp(own - types[0].score))"
     return (
-        votes.select("case_id", "label", F.inline("types"))
-        .groupBy("case_id", "label", "type", "share")
-        .agg(F.expr("ln(share) + sum(weight) AS score"))
+        look_up(sums, shares, "type_no")
+        .selectExpr("*", "ln(share) + weight AS score")
         .groupBy("case_id", "label")
         .agg(F.expr("sort_array(collect_list(struct(score, type, share)), false) AS types"))
         .selectExpr("*", "types[0].type AS predicted_type", f"1 / {odds} AS confidence")
     )
 
 
-def _model(training: DataFrame, n_cases: int) -> DataFrame:
-    """Per ``term``, the ``types`` it was seen with, each with its share and the term's weight.
+def _model(typed: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per ``term``, its ``weights`` by the ``type_no`` of each type that it was seen with.
 
     The weight follows from Cestnik's m-estimate. It is a decimal, whose sums have no order.
     """
-    typed = training.withColumnRenamed("label", "type")
-    shares = materialize(typed.groupBy("type").agg((F.count("*") / n_cases).alias("share")))
     counts = typed.select("type", F.explode("terms").alias("term")).groupBy("type", "term").count()
     commonest = shares.orderBy(F.desc("share"), "type").limit(1)
     weight = F.expr(f"CAST(log1p(count / share / {PRIOR_CASES}) AS decimal(8, 6)) AS weight")
-    return materialize(
+    return (
         look_up(counts, shares, "type")
         .unionByName(commonest.withColumns({"term": F.lit(EVERY_CASE), "count": F.lit(0)}))
         .groupBy("term")
-        .agg(F.collect_list(F.struct("type", "share", weight)).alias("types"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("type_no", weight))).alias("weights"))
+    )
+
+
+def _votes(uses: DataFrame, model: DataFrame) -> DataFrame:
+    """A ``type_no`` and ``weight`` for every type of every term of a case, partitioned by case.
+
+    Votes far outnumber cases, so they are made only in the task that adds them up. The terms that
+    cast the most get their weights there, from a broadcast. All others bring theirs along.
+    """
+    spark = uses.sparkSession
+    used = model.join(uses.groupBy("term").count(), "term")
+    used = materialize(used.selectExpr("term", "weights", "count * size(weights) AS n_votes"))
+    n_votes, most_types = used.selectExpr("sum(n_votes)", "max(size(weights))").first()
+    n_tasks = max(shuffle_partitions(spark), (n_votes or 0) // VOTES_PER_TASK + 1)
+    n_common = min(hot_key_rows(spark), MAX_BROADCAST_WEIGHTS // (most_types or 1))
+
+    common = used.orderBy(F.desc("n_votes"), "term").limit(n_common)
+    common = F.broadcast(materialize(common.selectExpr("term", "weights AS common_weights")))
+    of_rare_terms = join_to_unique(uses.join(common, "term", "left_anti"), used, "term")
+    weights = F.explode(F.coalesce("weights", "common_weights")).alias("type_no", "weight")
+    return (
+        stack([uses.join(common, "term", "left_semi"), of_rare_terms])
+        .repartition(n_tasks, "case_id")
+        .join(common, "term", "left")
+        .select("case_id", "label", weights)
     )

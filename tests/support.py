@@ -159,6 +159,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Compute the frame, and add up the uncompressed size of the rows that its plan shuffled."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def groups_of(members: Iterable[tuple]) -> list[set]:
     """The sets of nodes that ``(node, link)`` pairs connect, by plain merging."""
     group_of, first_of = {}, {}
