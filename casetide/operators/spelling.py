address_spelling_pairs: pair small street groups in one shuffle

Symptom: Finding addresses one typo apart wrote 111 MB of shuffle and read 132 MB for 19 MB of input.
Evidence: 71 of the 111 MB came from one_edit_pairs, which shuffled the halves of every street, 1.7 million patterns and three copies of the keys by row id, even where a house number has only a few streets.
Fix: Groups of up to 1,000 texts are shuffled once and compared where they meet. Larger groups keep the pattern join, so work stays linear and a hot group stays spread. Only the list of those groups is broadcast, and only while it is counted small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 357 s, shuffle 1.41 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.25 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 1349 -> 1053 s, shuffle 9.57 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.59 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 396 -> 352 s, shuffle 1.41 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.25 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.operators.skew import look_up
 from casetide.sources.folders import materialize
 
+MAX_COMPARED_TEXTS = 1_000
+"""Comparing a text with so many others takes about as long as matching it by its patterns."""
+
 # The start and the end of a text, cut for a partner that is shorter and for one that is not.
 HALVES = (
     "'start', left(text, int((length(text) - 1) / 2))",
@@ -20,6 +24,35 @@ def one_edit_pairs(rows: DataFrame, text: str, context: str) -> DataFrame:
     That is one code point inserted, deleted or replaced. ``rows`` holds each text once per context.
     Every pair comes once, in no particular order, as the structs ``a`` and ``b``.
 
+    The texts of a small context are shuffled once and compared where they meet. That work grows
+    with the square of their number, so a crowded context is matched by patterns, over many tasks.
+    """
+    items = materialize(rows).withColumn("_context", F.xxhash64(context))
+    sizes = items.groupBy("_context").count()
+    crowded = materialize(sizes.where(F.col("count") > MAX_COMPARED_TEXTS))
+    in_small = look_up(items, crowded, "_context", "left_anti").drop("_context")
+    in_crowded = look_up(items, crowded, "_context", "left_semi").drop("_context")
+    return _compared_pairs(in_small, text, context).union(_pattern_pairs(in_crowded, text, context))
+
+
+def _compared_pairs(rows: DataFrame, text: str, context: str) -> DataFrame:
+    """The pairs of small contexts, by a join whose two sides read the same shuffle."""
+    middle = f"length({text}) div 2"
+    texts = rows.repartition(context).selectExpr(
+        "*", f"left({text}, {middle}) AS _start", f"substr({text}, {middle} + 1) AS _end"
+    )
+    # One edit leaves one half as it was, which is quicker to test than the distance.
+    is_pair = f"""
+        a.{context} = b.{context} AND a.{text} < b.{text}
+        AND (startswith(b.{text}, a._start) OR endswith(b.{text}, a._end))
+        AND levenshtein(a.{text}, b.{text}, 1) = 1"""
+    sides = (F.struct(*(f"{side}.{name}" for name in rows.columns)).alias(side) for side in "ab")
+    return texts.alias("a").join(texts.alias("b").hint("merge"), F.expr(is_pair)).select(*sides)
+
+
+def _pattern_pairs(rows: DataFrame, text: str, context: str) -> DataFrame:
+    """The pairs of contexts of any size.
+
     A text is filed under each pattern that has a blank for one of its characters or in one of its
     gaps. Two texts share a pattern just if they are one edit apart, so the join yields only wanted
     pairs, however many texts share a context, and no pattern holds more texts than there are

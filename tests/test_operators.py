@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from casetide.operators import narrowing, schedule
+from casetide.operators import narrowing, schedule, spelling
 from casetide.operators.frames import literal_table
 from casetide.operators.graph import chain_ends, linked_groups
 from casetide.operators.skew import hot_keys, join_to_unique, left_join_salted
@@ -27,6 +27,7 @@ from tests.support import (
     plan_of,
     rows_of,
     settings,
+    shuffled_bytes,
 )
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -145,7 +146,10 @@ def test_groups_of_paths_stars_and_random_links(spark, either_size):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-def test_all_pairs_one_edit_apart_come_once(spark):
+@pytest.mark.parametrize("most_compared", [0, spelling.MAX_COMPARED_TEXTS])
+def test_all_pairs_one_edit_apart_come_once(spark, monkeypatch, most_compared):
+    monkeypatch.setattr(spelling, "MAX_COMPARED_TEXTS", most_compared)
+
     def shorter(text):
         return [text[:at] + text[at + 1 :] for at in range(len(text))]
 
@@ -160,3 +164,27 @@ def test_all_pairs_one_edit_apart_come_once(spark):
     found = Counter(frozenset((a.word, b.word)) for a, b in pairs.collect())
     expected = (frozenset(pair) for pair in combinations(texts, 2) if is_one_edit(*pair))
     assert found == Counter(expected)
+
+
+def test_the_texts_of_small_contexts_are_shuffled_once(spark, as_if_large):
+    rows = spark.range(2_000).selectExpr("'word ' || id % 4 AS word", "id div 4 AS place")
+    pairs = one_edit_pairs(rows, "word", "place")
+    assert shuffled_bytes(pairs) <= shuffled_bytes(rows.repartition("place"))
+    assert pairs.count() == 500 * 6
+
+
+def test_a_crowded_context_is_paired_in_many_tasks(spark, as_if_large):
+    rows = spark.range(3_000).selectExpr("md5(string(id div 2)) || id % 2 AS word", "0 AS place")
+    with settings(spark, UNMERGED_TASKS):
+        pairs = one_edit_pairs(rows, "word", "place")
+        assert pairs.count() == 1_500 and largest_task_share(pairs) < 0.25
+
+
+def test_small_and_crowded_contexts_treat_odd_rows_alike(spark, either_size, monkeypatch):
+    monkeypatch.setattr(spelling, "MAX_COMPARED_TEXTS", 5)
+    words, places = [None, "", "a", "ab", "ab"], ["", *map(str, range(20))]
+    rows = [*product(words, [None, *places]), *product(["xxx", "yyy", "zzz"], places[:10])]
+    pairs = one_edit_pairs(literal_table(spark, rows, "word string, place string"), "word", "place")
+    found = Counter((a.place, b.place, *sorted([a.word, b.word])) for a, b in pairs.collect())
+    expected = [("", "a"), ("a", "ab"), ("a", "ab")]
+    assert found == Counter((place, place, *pair) for place in places for pair in expected)

@@ -3,6 +3,7 @@
 import pytest
 
 from casetide.jobs import JOBS
+from casetide.operators import spelling
 from tests.support import assert_matches_sql, plan_of, rows_of, sql_of
 
 EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
@@ -55,3 +56,15 @@ def test_shuffles_that_are_lost_and_redone_give_the_same_rows(spark, awkward, as
     before, environment = rows_of(result), spark.sparkContext._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert rows_of(result) == before
+
+
+@pytest.mark.parametrize("most_compared", [0, 3])
+def test_crowded_addresses_give_the_same_pairs_also_after_lost_shuffles(
+    spark, awkward, as_if_large, monkeypatch, most_compared
+):
+    monkeypatch.setattr(spelling, "MAX_COMPARED_TEXTS", most_compared)
+    job, environment = JOBS["address_spelling_pairs"], spark.sparkContext._jsc.sc().env()
+    result = job(spark, awkward)
+    assert_matches_sql(result, awkward, sql_of(job))
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(result, awkward, sql_of(job))
