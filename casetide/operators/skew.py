duplicate_case_numbers: shuffle each case once

Symptom: Finding case numbers held by several cases wrote and read 81 MB of shuffle for 23 MB of input.
Evidence: Every row was shuffled to drop copies (36 MB) and again to group by number (45 MB). Most numbers occur once, so the partial aggregate only took 474,139 rows to 473,621, and made them wider.
Fix: One shuffle and sort by number now drops copies and lone numbers and feeds the grouping. Hot numbers keep both shuffles so that they stay spread; hot_keys can count rows double for this, since a window holds them twice. Nothing is broadcast.
Effect: at 1 GB of input CPU 241 -> 312 s, shuffle 0.84 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 783 -> 611 s, shuffle 5.07 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.55 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 356 -> 329 s, shuffle 0.84 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -43,14 +43,15 @@ def fits_one_task(rows: DataFrame) -> bool:
     return stored_bytes(rows) < hot_key_rows(rows.sparkSession) * STORED_BYTES_PER_ROW
 
 
-def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+def hot_keys(rows: DataFrame, key: str, times_held: int = 1) -> HotKeys:
     """The heaviest keys, from one scan of the key column.
 
     At most ``MAX_HOT_KEYS`` are returned, so any other key holds under a thousandth of the rows.
+    Each row counts ``times_held`` times, for steps that hold it in memory more than once.
     """
     if fits_one_task(rows):
         return {}
-    threshold = hot_key_rows(rows.sparkSession)
+    threshold = hot_key_rows(rows.sparkSession) / times_held
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     heavy = counts.where(F.col("count") >= threshold * fraction)

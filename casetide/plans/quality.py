@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetide.functions.text import address_key, case_number, fits, is_blank
 from casetide.operators.frames import rows_per_key, stack
 from casetide.operators.intake import INTAKE_QUEUE, check_intake, with_status
-from casetide.operators.skew import hot_keys, join_to_unique
+from casetide.operators.skew import hot_keys, join_to_unique, split_hot
 from casetide.sources.commits import VersionedFolder
 from casetide.sources.folders import materialize, new_folder
 from casetide.sources.register import Register
@@ -134,17 +134,32 @@ def duplicate_case_numbers(spark: SparkSession, source: str) -> DataFrame:
     )
     content = F.struct("case_date", "title")
     kind = F.when(F.min(content) == F.max(content), "double entry").otherwise("reused")
-    return (
-        cases.where("number != ''")
-        .distinct()
-        .groupBy("number")
-        .agg(
+    numbered = cases.where("number != ''")
+    # A window holds a number's rows in both its sort and its buffer. A hot number takes a second
+    # shuffle instead, so that its copies are dropped in many tasks.
+    hot, others = split_hot(numbered, "number", hot_keys(numbered, "number", times_held=2))
+    numbers = stack(
+        rows.groupBy("number").agg(
             F.count("*").alias("n_cases"),
             F.expr("min_by(case_id, (loaded_at, case_id)) AS first_case_id"),
             kind.alias("kind"),
         )
-        .where("n_cases > 1")
+        for rows in (hot.distinct(), _with_repeated_number(others))
     )
+    return numbers.where("n_cases > 1")
+
+
+def _with_repeated_number(cases: DataFrame) -> DataFrame:
+    """The distinct rows of the numbers that occur more than once, shuffled and sorted by number.
+
+    Grouping them by number needs no further shuffle or sort. Copies are found in the same sort,
+    since the hash tables of ``distinct`` would take memory on top of it.
+    """
+    in_order = Window.partitionBy("number").orderBy(*cases.drop("number").columns)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_repeated = F.count("*").over(whole) > 1
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    return cases.withColumn("keep", is_repeated & is_first_copy).where("keep").drop("keep")
 
 
 def case_number_gaps(spark: SparkSession, source: str) -> DataFrame:

@@ -56,6 +56,12 @@ def test_joining_hot_keys_apart_equals_a_plain_join(spark, as_if_large, how):
     assert rows_of(join_to_unique(many, unique, "key", how)) == expected
 
 
+def test_a_key_whose_rows_are_held_twice_is_hot_at_half_the_rows(spark, as_if_large):
+    rows = materialize(literal_table(spark, zip([1] * 8 + [2] * 4 + [3] * 3), "key int"))
+    assert hot_keys(rows, "key") == {1: 8}
+    assert hot_keys(rows, "key", times_held=2) == {1: 8, 2: 4}
+
+
 def test_a_hot_key_is_joined_in_many_tasks(spark, skewed):
     unique = materialize(spark.range(3_000).selectExpr("id AS key", "-id AS x"))
     assert largest_task_share(unique.join(skewed, "key")) > 0.6
